@@ -1,0 +1,108 @@
+"""Where streams write, so that a batch replayed after a restart changes nothing."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import MappingProxyType
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from rosterlake.operators.dedup import keep_last
+from rosterlake.schemas import LONG, schema_of
+from rosterlake.storage.versioned import VersionedTable
+
+# The arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}.
+Trigger = Mapping[str, Any]
+# Work through what has arrived, then stop.
+UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
+
+
+def append_parquet(
+    stream: DataFrame, uri: str, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append a stream to a Parquet dataset, exactly once."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.start(uri, "parquet")
+
+
+def for_each_new_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], Any],
+    last_table: VersionedTable,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Pass the changed rows of each batch to `handle`, unless the batch was already handled.
+
+    The last thing that `handle` does must be to commit the batch's id as a version of `last_table`.
+    """
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        done = last_table.version()
+        if done is None or done < batch_id:
+            handle(batch, batch_id)
+        elif done == batch_id:
+            # Still computed, because that is when the stream's own state moves on.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{last_table.root} is ahead of the checkpoint {checkpoint}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.outputMode("update").foreachBatch(handle_once).start()
+
+
+def wait_for(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped."""
+    queries = list(queries)
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+class KeyedTable:
+    """A stored table of one row per key, into which batches are merged.
+
+    A merge writes only the changed rows and a read takes each key's newest, so a batch costs what
+    it changes rather than the size of the table. Every `compact_every` batches the changes are
+    folded into one version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 20,
+    ):
+        self.versions = VersionedTable(spark, root, schema_of(schema, batch_id=LONG))
+        self._keys, self._compact_every = list(keys), compact_every
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Store `changes`, which has at most one row per key, in place of those keys' rows."""
+        stamped = changes.withColumn("batch_id", F.lit(batch_id))
+        if (batch_id + 1) % self._compact_every:
+            self.versions.append(stamped, batch_id)
+        else:
+            self.versions.replace(self._newest(stamped.unionByName(self.versions.read())), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self.versions.read()).drop("batch_id")
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some non-null keys. Other keys' rows are dropped before merging."""
+        wanted = self.versions.read().join(keys.select(self._keys), self._keys, "left_semi")
+        return self._newest(wanted).drop("batch_id")
+
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows that a batch merged."""
+        return self.versions.read(batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self._keys, "batch_id")
