@@ -1,0 +1,207 @@
+"""Turn raw staff files into clean lake datasets and a warehouse table."""
+
+import argparse
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterlake.jobs.backfill import backfill_days
+from rosterlake.jobs.incremental import IncrementalIngest
+from rosterlake.jobs.landing import folder_drops, land, report_missing
+from rosterlake.jobs.load import export_snapshot, load_parquet, restate_departments, upsert_feed
+from rosterlake.jobs.publish import log_listing, publish_parquet, republish_from_raw
+from rosterlake.jobs.refresh import run_daily_refresh, run_typed_refresh
+from rosterlake.jobs.stages import RETRY_ONCE, Counts, Retry
+from rosterlake.jobs.transform import transform_raw_files
+from rosterlake.plans.typed import CleaningRules
+from rosterlake.queries.catalog import all_queries
+from rosterlake.session import build_session
+from rosterlake.sinks.parquet import replace_dataset
+from rosterlake.sources.tables import Tables
+from rosterlake.storage.lake import EMPLOYEES, EMPLOYEES_PARQUET, INTERMEDIATE, PROCESSED, RAW, Lake
+from rosterlake.storage.objects import list_objects
+from rosterlake.warehouse import EMPLOYEES_TABLE, connect
+from rosterlake.warehouse.table import WarehouseTable
+
+# The environment variables that hold the warehouse's JDBC properties.
+CREDENTIAL_VARIABLES = {"user": "WAREHOUSE_USER", "password": "WAREHOUSE_PASSWORD"}
+
+
+def _land(spark: SparkSession, args: Namespace) -> Counts:
+    """Copy a folder's CSV and JSON files to the raw zone."""
+    return {"files_landed": land(_drops(spark, args), args.lake)}
+
+
+def _transform(spark: SparkSession, args: Namespace) -> Counts:
+    """Clean, deduplicate and join the raw files into the intermediate dataset."""
+    output = args.lake.path(INTERMEDIATE, EMPLOYEES_PARQUET)
+    return transform_raw_files(spark, args.lake.path(RAW), output, args.run_at, _rules(args))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> Counts:
+    """Publish the intermediate dataset to the processed zone."""
+    dataset = args.lake.path(INTERMEDIATE, EMPLOYEES_PARQUET)
+    return {"published": publish_parquet(spark, dataset, args.lake).n_rows}
+
+
+def _load(spark: SparkSession, args: Namespace) -> Counts:
+    """Replace the warehouse table's rows with the intermediate dataset."""
+    dataset = args.lake.path(INTERMEDIATE, EMPLOYEES_PARQUET)
+    return load_parquet(spark, dataset, _table(spark, args), args.lake.rejected_rows)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> Counts:
+    """Land, transform, publish and load in one go."""
+    drops, table = _drops(spark, args), _table(spark, args)
+    return run_typed_refresh(drops, args.lake, table, args.run_at, _rules(args))
+
+
+def _daily(spark: SparkSession, args: Namespace) -> Counts:
+    """The scheduled refresh: lookup rules, JSON output, and a retry for each stage."""
+    retry = Retry(args.retries, timedelta(seconds=args.retry_delay))
+    drops, table = _drops(spark, args), _table(spark, args)
+    return run_daily_refresh(drops, args.lake, table, args.run_at, args.strict, retry)
+
+
+def _reprocess(spark: SparkSession, args: Namespace) -> Counts:
+    """Rebuild the processed dataset from the raw zone, for instance under a new rule."""
+    return {"published": republish_from_raw(spark, args.lake, args.run_at, _rules(args)).n_rows}
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> Counts:
+    """Add the new employees of raw files that no earlier run took."""
+    lake = args.lake
+    return IncrementalIngest(spark, lake.path(RAW, EMPLOYEES), lake.path(PROCESSED, "ingested")).run()
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> Counts:
+    """Transform a range of delivery days of the feed, one folder per day."""
+    tables, dataset = Tables(spark, args.tables), args.lake.path(PROCESSED, "employees_by_day")
+    days = args.first_day, args.last_day
+    return {"published": backfill_days(tables.employees, tables.departments, dataset, *days).n_rows}
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> Counts:
+    """Merge each employee's latest feed record into the warehouse table."""
+    tables, table = Tables(spark, args.tables), _table(spark, args)
+    rejects = args.lake.rejected_rows
+    return upsert_feed(tables.employees, tables.departments, table, rejects, args.run_at)
+
+
+def _restate(spark: SparkSession, args: Namespace) -> Counts:
+    """Bring the warehouse table's department columns up to date."""
+    departments = Tables(spark, args.tables).departments
+    return restate_departments(departments, _table(spark, args), args.run_at)
+
+
+def _export(spark: SparkSession, args: Namespace) -> Counts:
+    """Save a snapshot of the warehouse table in the processed zone, and show some of it."""
+    snapshot = export_snapshot(_table(spark, args), args.lake.path(PROCESSED, "warehouse_snapshot"))
+    snapshot.read().show()
+    return {"exported": snapshot.n_rows}
+
+
+def _list(spark: SparkSession, args: Namespace) -> Counts:
+    """List the objects under a folder of the lake."""
+    listing = list_objects(spark, args.lake.root, args.prefix, parallel_levels=2)
+    log_listing(listing, args.prefix)
+    return {"objects": listing.count()}
+
+
+def _query(spark: SparkSession, args: Namespace) -> Counts:
+    """Run a report, check or rehearsal on the input tables."""
+    rows = all_queries()[args.name](spark, args.tables)
+    if args.output:
+        return {"written": replace_dataset(rows, args.output).n_rows}
+    rows.show()
+    return {}
+
+
+OPTIONS = {
+    "name": dict(choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"),
+    "--source": dict(required=True, help="folder of employee CSV and department JSON files"),
+    "--expect": dict(nargs="+", default=[], metavar="FILE", help="report these files if missing"),
+    "--strict": dict(action="store_true", help="stop on a missing file or a rejected raw record"),
+    "--lake": dict(required=True, type=Lake, help="root URI of the lake"),
+    "--tables": dict(required=True, help="folder of the input tables"),
+    "--warehouse": dict(required=True, help="JDBC URL, or a folder for a Parquet warehouse"),
+    "--table": dict(default=EMPLOYEES_TABLE, help="database.table (default: %(default)s)"),
+    "--run-at": dict(
+        type=datetime.fromisoformat,
+        help="audit time, UTC unless stated (default: now); repeat it to resume a failed refresh",
+    ),
+    "--trim-department-names": dict(action="store_true", help="ignore outer spaces when joining"),
+    "--retries": dict(type=int, default=RETRY_ONCE.times, help="default: %(default)s"),
+    "--retry-delay": dict(
+        type=float, default=RETRY_ONCE.delay.total_seconds(), help="seconds (default: %(default)s)"
+    ),
+    "--first-day": dict(type=date.fromisoformat, help="default: the first delivery"),
+    "--last-day": dict(type=date.fromisoformat, help="default: the last delivery"),
+    "--prefix": dict(default="", help="folder under the lake root"),
+    "--output": dict(help="write the result here as Parquet instead of showing its first rows"),
+}
+
+_DELIVERY = ["--source", "--expect", "--strict", "--lake"]
+_WAREHOUSE = ["--warehouse", "--table"]
+_TYPED_RUN = ["--run-at", "--trim-department-names"]
+
+COMMANDS = {
+    "land": (_land, _DELIVERY),
+    "transform": (_transform, ["--lake", *_TYPED_RUN]),
+    "publish": (_publish, ["--lake"]),
+    "load": (_load, ["--lake", *_WAREHOUSE]),
+    "refresh": (_refresh, [*_DELIVERY, *_WAREHOUSE, *_TYPED_RUN]),
+    "daily": (_daily, [*_DELIVERY, *_WAREHOUSE, "--run-at", "--retries", "--retry-delay"]),
+    "reprocess": (_reprocess, ["--lake", *_TYPED_RUN]),
+    "ingest": (_ingest, ["--lake"]),
+    "backfill": (_backfill, ["--tables", "--lake", "--first-day", "--last-day"]),
+    "upsert": (_upsert, ["--tables", "--lake", *_WAREHOUSE, "--run-at"]),
+    "restate": (_restate, ["--tables", *_WAREHOUSE, "--run-at"]),
+    "export": (_export, ["--lake", *_WAREHOUSE]),
+    "list": (_list, ["--lake", "--prefix"]),
+    "query": (_query, ["name", "--tables", "--output"]),
+}
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
+    """The options of a command, with the function that runs it as `run`."""
+    parser = argparse.ArgumentParser(prog="rosterlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
+        command.set_defaults(run=run, run_at=datetime.now(timezone.utc))
+    return parser.parse_args(argv)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its row counts."""
+    args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rosterlake").setLevel(logging.INFO)
+    for measure, count in args.run(build_session(), args).items():
+        print(f"{measure}: {count}")
+
+
+def _drops(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.expect:
+        report_missing(spark, args.source, args.expect, fail=args.strict)
+    return folder_drops(spark, args.source)
+
+
+def _rules(args: Namespace) -> CleaningRules:
+    return CleaningRules(trim_department_names=args.trim_department_names)
+
+
+def _table(spark: SparkSession, args: Namespace) -> WarehouseTable:
+    credentials = {
+        name: os.environ[variable]
+        for name, variable in CREDENTIAL_VARIABLES.items()
+        if variable in os.environ
+    }
+    return connect(spark, args.warehouse, args.table, credentials)

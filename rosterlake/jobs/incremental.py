@@ -13,8 +13,7 @@ from rosterlake.plans.typed import clean_employees
 from rosterlake.schemas import EMPLOYEE, INSTANT, LONG, TEXT, schema_of
 from rosterlake.sinks.parquet import Written
 from rosterlake.sources.csv_files import scan_csv_typed
-from rosterlake.sources.origin import FILE_ORDER, key_under
-from rosterlake.storage.folders import Folder
+from rosterlake.sources.origin import FILE_ORDER
 from rosterlake.storage.objects import list_objects
 from rosterlake.storage.versioned import APPEND, VersionedTable
 
@@ -32,7 +31,7 @@ class IncrementalIngest:
     """
 
     def __init__(self, spark: SparkSession, raw_folder: str, root: str):
-        self._spark, self._raw_folder = spark, Folder(spark, raw_folder).uri
+        self._spark, self._raw_folder = spark, raw_folder
         self.employees = VersionedTable(spark, f"{root}/employees", INGESTED)
         self.taken = VersionedTable(spark, f"{root}/files", TAKEN_FILE)
 
@@ -57,8 +56,8 @@ class IncrementalIngest:
         oldest = F.timestamp_seconds(F.lit(files.metrics["oldest"]))
         recent = F.col("_metadata.file_modification_time") >= oldest
         records = scan_csv_typed(self._spark, self._raw_folder, EMPLOYEE, only=recent)
-        keyed = records.withColumn("object_key", key_under(self._raw_folder, F.col("source_file")))
-        return balanced_join(keyed, files.read().select("object_key"), "object_key", how="left_semi")
+        keys = files.read().select("object_key")
+        return balanced_join(records, keys, "source_file", "object_key", "left_semi")
 
     def _unknown_employees(self, records: DataFrame) -> DataFrame:
         needed = records.select(FILE_ORDER, "file_id", *EMPLOYEE.names)

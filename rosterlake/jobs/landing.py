@@ -5,13 +5,15 @@ A frame of *drops* says what to land: an `object_key` under the lake root, and e
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.operators.dedup import keep_last
-from rosterlake.operators.frames import spread_small_input
+from rosterlake.operators.frames import small_frame, spread_small_input
 from rosterlake.operators.joins import balanced_join
+from rosterlake.schemas import TEXT, schema_of
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW, Lake
 from rosterlake.storage.objects import describe_objects, list_objects, put_objects
@@ -41,6 +43,8 @@ def folder_drops(spark: SparkSession, source: str) -> DataFrame:
         *(F.when(F.lower(name).endswith(ending), each) for each, ending in EXTENSIONS.items())
     )
     found = list_objects(spark, source, parallel_levels=1).where(dataset.isNotNull())
+    if found.isEmpty():
+        raise FileNotFoundError(f"no CSV or JSON files under {source}")
     return found.repartition(spark.sparkContext.defaultParallelism, name).select(
         F.concat_ws("/", F.lit(RAW), dataset, name).alias("object_key"),
         F.concat_ws("/", F.lit(source), name).alias("source_uri"),
@@ -54,6 +58,20 @@ def check_present(expected: DataFrame, root: str) -> DataFrame:
     return found.select(*expected.columns, F.col("size_bytes").isNotNull().alias("present"))
 
 
+def report_missing(
+    spark: SparkSession, root: str, keys: Sequence[str], fail: bool = False
+) -> list[str]:
+    """Log and return those of a few named files that are not under `root`, or `fail` on any."""
+    expected = small_frame(spark, zip(keys), schema_of(object_key=TEXT))
+    absent = check_present(expected, root).where(~F.col("present"))
+    missing = sorted(row.object_key for row in absent.collect())
+    if missing and fail:
+        raise FileNotFoundError(f"missing from {root}: {', '.join(missing)}")
+    for key in missing:
+        log.warning("%s is missing from %s; any older copy stays in use", key, root)
+    return missing
+
+
 def land(drops: DataFrame, lake: Lake) -> int:
     """Store the drops, replacing older copies, and return their number."""
     for dataset in EXTENSIONS:

@@ -5,10 +5,10 @@ When a refresh starts is left to whatever scheduler calls it.
 
 import json
 import logging
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,7 +117,7 @@ def _run_stage(
             if attempt > retry.times:
                 raise StageFailedError(f"stage {name} failed on attempt {attempt}") from error
             log.warning("stage %s failed; trying again in %s", name, retry.delay)
-            time.sleep(retry.delay.total_seconds())
+            sleep(retry.delay.total_seconds())
             attempt += 1
         else:
             run_log.record(Attempt(run_no, name, attempt, OK, counts))

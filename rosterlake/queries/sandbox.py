@@ -53,19 +53,19 @@ def loaded_warehouse(
 
 
 def new_database_table(spark: SparkSession) -> WarehouseTable:
-    """A JDBC table that does not exist yet: in the configured database, else in embedded Derby.
-
-    Only its own process sees an embedded database, so a cluster needs the setting.
-    """
-    url = spark.conf.get(DATABASE_SETTING, None)
-    if url is None:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
-        jvm_properties = spark._jvm.java.lang.System.getProperties()
-        jvm_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-        url = "jdbc:derby:memory:rosterlake;create=true"
+    """A JDBC table that does not exist yet: in the configured database, else in an embedded one."""
+    url = spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
     return connect(spark, url, _new_table_name())
 
 
+def embedded_database_url(spark: SparkSession) -> str:
+    """The in-memory Derby database that ships with Spark. Only its own process can see it."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
+    jvm_properties = spark._jvm.java.lang.System.getProperties()
+    jvm_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return "jdbc:derby:memory:rosterlake;create=true"
+
+
 def _new_table_name() -> str:
     return f"{EMPLOYEES_TABLE}_{uuid.uuid4().hex}"

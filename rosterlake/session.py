@@ -1,29 +1,17 @@
 """Starting a session, and reading the settings that size a job."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.ui.enabled": "false",
-}
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """The session of the command line. Without `master`, spark-submit's choice applies.
+def build_session() -> SparkSession:
+    """The session of the command line; its master and sizes are left to spark-submit.
 
     No credentials are set here: Hadoop's and Arrow's object store clients both take them from the
     environment or from the machine's role.
     """
-    builder = SparkSession.builder.appName("rosterlake")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("rosterlake").config(map=SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

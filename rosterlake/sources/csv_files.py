@@ -16,6 +16,7 @@ from rosterlake.sources.origin import (
     file_order,
     scan_whole_files,
     scanned_file_key,
+    scanned_path,
 )
 from rosterlake.storage.scratch import materialize
 
@@ -31,14 +32,15 @@ def scan_csv_typed(
     """Records bound to `schema` by position, with `source_file`, `file_id` and `file_order`.
 
     Empty, missing and unreadable fields are null and surplus ones are dropped. This is Spark's own
-    splittable CSV scan; files whose `_metadata` fails `only` are not opened.
+    splittable CSV scan, which looks for the header only in a file's first split of several
+    megabytes. Files whose `_metadata` fails `only` are not opened.
     """
     text = spark.read.schema(_as_text(schema)).options(**CSV_OPTIONS).csv(uri)
     text = text if only is None else text.where(only)
     located = text.select(
         *(_typed(F.col(field.name), field) for field in schema),
-        *scanned_file_key(),
-        F.col("_metadata.file_path").alias("source_file"),
+        *scanned_file_key(spark, uri),
+        scanned_path(spark, uri).alias("source_file"),
         *_position_in_split(),
     )
     return located.select("source_file", "file_id", file_order("split", "serial"), *schema.names)
@@ -49,7 +51,7 @@ def stream_csv_typed(
 ) -> DataFrame:
     """The records of each file that appears in a folder, bound as `scan_csv_typed` binds them."""
     text = spark.readStream.schema(_as_text(schema)).options(**CSV_OPTIONS, **options).csv(uri)
-    file_id, _ = scanned_file_key()
+    file_id, _ = scanned_file_key(spark, uri)
     return text.select(file_id, *(_typed(F.col(field.name), field) for field in schema))
 
 
@@ -71,7 +73,7 @@ def scan_csv_records(
     long_files = spark.read.text(uri, recursiveFileLookup=True).where(~is_small)
     if long_files.isEmpty():
         return records
-    return records.unionByName(_with_fields(_number_split_lines(long_files)))
+    return records.unionByName(_with_fields(_number_split_lines(long_files, uri)))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -138,10 +140,10 @@ def _position_in_split() -> list[Column]:
     ]
 
 
-def _number_split_lines(scan: DataFrame) -> DataFrame:
+def _number_split_lines(scan: DataFrame, uri: str) -> DataFrame:
     # Stored first, because two scans of the same files need not be split and numbered alike.
     lines = scan.where(~is_blank("value")).select(
-        *scanned_file_key(),
+        *scanned_file_key(scan.sparkSession, uri),
         F.col("_metadata.file_path").alias("source_file"),
         *_position_in_split(),
         F.col("value").alias("line"),

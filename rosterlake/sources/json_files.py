@@ -40,8 +40,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def scan_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a folder as one row, including the empty ones that Spark's scans skip."""
     empty = list_objects(spark, folder).where(F.col("size_bytes") == 0)
-    path = F.concat(F.lit(f"{folder}/"), "object_key")
-    empty = empty.select(*file_key(path), F.lit("").alias("content"))
+    empty = empty.select(*file_key(F.col("object_key")), F.lit("").alias("content"))
     return scan_whole_files(spark, folder).unionByName(empty)
 
 
@@ -57,7 +56,7 @@ def scan_json_inferred(spark: SparkSession, uri: str) -> DataFrame:
     """
     reader = spark.read.options(**_STANDARD_JSON, recursiveFileLookup=True)
     objects = reader.json(uri, multiLine=True, mode="FAILFAST")
-    order = F.struct(*scanned_file_key(), F.monotonically_increasing_id().alias("serial"))
+    order = F.struct(*scanned_file_key(spark, uri), F.monotonically_increasing_id().alias("serial"))
     return objects.withColumn(FILE_ORDER, order)
 
 
@@ -69,7 +68,7 @@ def scan_json_strict(spark: SparkSession, folder: str, schema: StructType) -> Da
 def scan_json_in_order(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The output of `write_json_arrays`, with each record's `position` from 1 across all files."""
     files = scan_whole_files(spark, folder)
-    part = F.regexp_extract("file_path", r"/part-([0-9]+)[^/]*\z", 1).cast("long").alias("part")
+    part = F.regexp_extract("file_path", r"\Apart-([0-9]+)", 1).cast("long").alias("part")
     sizes = files.select(part, F.json_array_length("content").alias("n_records"))
     # Sums one number per file, not the records.
     before = F.sum("n_records").over(Window.orderBy("part")) - F.col("n_records")

@@ -1,40 +1,38 @@
 """Which file a record came from, and where it stands among the files of a folder.
 
-A file called `<number>.<extension>` has that number as its `file_id`, and such files are in the
-order of their numbers, which must be unique within a dataset. Any other file has a null `file_id`
-and is known by its `file_path` instead; these come first, in the order of their paths.
+A file called `<number>.<extension>` directly in the folder has that number as its `file_id`, and
+such files are in the order of their numbers. Any other file has a null `file_id` and is known by
+its `file_path` below the folder instead; these come first, in the order of their paths.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.numbers import parse_integer
 from rosterlake.operators.frames import spread_small_input
+from rosterlake.storage.folders import Folder
 
 FILE_KEY = ["file_id", "file_path"]
 FILE_ORDER = "file_order"
 
+_NUMBERED_FILE = r"\A-?[0-9]+(\.[A-Za-z]\w*)+\z"
+
 
 def file_key(path: Column) -> list[Column]:
-    """`file_id` and `file_path`. Only one is set, which keeps long paths out of shuffles."""
-    stem = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
-    number = parse_integer(stem)
+    """`file_id` and `file_path` for a path below the folder. Only one of the two is set."""
+    number = _file_number(path)
     return [number.alias("file_id"), F.when(number.isNull(), path).alias("file_path")]
 
 
-def scanned_file_key() -> list[Column]:
-    """The `file_key` of the file that a scan is reading."""
-    return file_key(F.col("_metadata.file_path"))
+def scanned_file_key(spark: SparkSession, folder: str) -> list[Column]:
+    """The `file_key` of the file that a scan of `folder` is reading."""
+    number = _file_number(_url_below(spark, folder))
+    path = F.when(number.isNull(), scanned_path(spark, folder))
+    return [number.alias("file_id"), path.alias("file_path")]
 
 
-def key_under(folder_uri: str, scanned_path: Column) -> Column:
-    """The plain path below a folder, given by its full URI, of a file that a scan names by URL."""
-    scheme_and_host = r"\A[\w+.-]+:(//[^/]*)?"
-    decoded = F.url_decode(F.replace(scanned_path, F.lit("+"), F.lit("%2B")))
-    start = len(re.sub(scheme_and_host, "", folder_uri)) + 2
-    return F.substr(F.regexp_replace(decoded, scheme_and_host, ""), F.lit(start))
+def scanned_path(spark: SparkSession, folder: str) -> Column:
+    """The path below `folder` of the file that a scan is reading, as a listing would give it."""
+    return F.url_decode(F.replace(_url_below(spark, folder), F.lit("+"), F.lit("%2B")))
 
 
 def file_order(*position: Column | str) -> Column:
@@ -46,10 +44,19 @@ def scan_whole_files(spark: SparkSession, uri: str, only: Column | None = None)
     """The file key and `content` of each non-empty file whose `_metadata` passes `only`."""
     files = spark.read.text(uri, wholetext=True, recursiveFileLookup=True)
     files = files if only is None else files.where(only)
-    return files.select(*scanned_file_key(), F.col("value").alias("content"))
+    return files.select(*scanned_file_key(spark, uri), F.col("value").alias("content"))
 
 
 def as_whole_files(dropped_files: DataFrame) -> DataFrame:
     """A table of dropped files in the shape of `scan_whole_files`, to parse it without landing."""
     files = spread_small_input(dropped_files.select("file_id", "content"), "file_id")
     return files.withColumn("file_path", F.lit(None).cast("string"))
+
+
+def _url_below(spark: SparkSession, folder: str) -> Column:
+    url, depth = F.col("_metadata.file_path"), Folder(spark, folder).uri.rstrip("/").count("/")
+    return F.substr(url, F.length(F.substring_index(url, "/", depth + 1)) + 2)
+
+
+def _file_number(path: Column) -> Column:
+    return F.when(path.rlike(_NUMBERED_FILE), F.substring_index(path, ".", 1).try_cast("long"))

@@ -51,7 +51,9 @@ class HourlyCountStream:
         unusable = F.coalesce(is_late(), F.lit(True))
         # A sender's clock may run ahead. Capping event time at the landing time keeps such a record
         # from pushing the watermark past records that are on time; it still counts under its own hour.
-        event_time = clock_to_instant(F.least("exported_at", "landed_at"))
+        # The floor is where Spark's watermark starts.
+        capped = clock_to_instant(F.least("exported_at", "landed_at"))
+        event_time = F.greatest(capped, F.timestamp_seconds(F.lit(0)))
         counts = (
             feed.where(~unusable)
             .withColumns({"event_time": event_time, "hour_start": start_of_hour(F.col("exported_at"))})

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from rosterlake.operators.clean import project
@@ -98,7 +99,9 @@ class JdbcTable(WarehouseTable):
 
     def _stage(self, rows: DataFrame, staging: str) -> int:
         """Fill the staging table, again if a task lost after its commit left its rows twice."""
-        n_rows = rows.count()
+        n_rows, n_too_wide = rows.agg(F.count("*"), F.count(self.definition.too_wide_column())).first()
+        # Checked here because a database, depending on its settings, may cut such text silently.
+        self.definition.refuse_too_wide(n_too_wide)
         options = {"batchsize": ROWS_PER_TRIP, "numPartitions": str(self._connections)}
         for _ in range(STAGING_ATTEMPTS):
             rows.write.jdbc(self._url, staging, "overwrite", {**options, **self._properties})

@@ -46,8 +46,7 @@ class ParquetTable(WarehouseTable):
     def _change(self, rows: DataFrame, mode: str) -> int:
         self._require_table()
         staged = self.versions.stage(rows, n_too_wide=F.count(self.definition.too_wide_column()))
-        if n_too_wide := staged.metrics["n_too_wide"]:
-            raise ValueError(f"{n_too_wide} rows are too wide for {self.definition.name}")
+        self.definition.refuse_too_wide(staged.metrics["n_too_wide"])
         return self.versions.commit(staged, mode)
 
     def _require_table(self) -> None:

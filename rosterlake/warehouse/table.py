@@ -32,6 +32,11 @@ class TableDefinition:
         offenders = (F.when(F.length(name) > width, name) for name, width in self.widths.items())
         return F.coalesce(*offenders, F.lit(None).cast("string"))
 
+    def refuse_too_wide(self, n_rows: int) -> None:
+        """Fail if any rows were found to have a `too_wide_column`."""
+        if n_rows:
+            raise ValueError(f"{n_rows} rows are too wide for {self.name}")
+
 
 class WarehouseTable(ABC):
     """Every change is all or nothing, and returns the number of rows it wrote.
