@@ -19,6 +19,11 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
+def is_longer(text: Column | str, n_characters: int) -> Column:
+    """Whether the text has more code points than this. Its byte length, which is free, is tried first."""
+    return (F.octet_length(text) > n_characters) & (F.length(text) > n_characters)
+
+
 def words(text: Column | str) -> Column:
     """The runs of letters in the text, in any script, with their accents."""
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)

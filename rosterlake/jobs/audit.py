@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.functions.text import normalize_key
 from rosterlake.jobs.stages import Counts, counts_frame
 from rosterlake.operators.audit import PREVIEW_ROWS, compare_rows, count_rows, preview, stack
-from rosterlake.operators.dedup import keep_first
 from rosterlake.plans.feeds import FEED_ORDER
 from rosterlake.plans.typed import clean_employees, enrich_typed, join_all_departments
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE, PROCESSED_PARQUET, schema_of
@@ -52,9 +52,13 @@ def preview_stages(employees: DataFrame, departments: DataFrame, n: int = PREVIE
     """The first `n` rows, in feed order, of the typed transform's `raw`, `cleaned` and `joined` stages."""
     records = employees.select(FEED_ORDER, *EMPLOYEE.names)
     raw = preview(records, n, [FEED_ORDER])
-    # A left join gives each record at least one row, so only the first n need to be joined.
-    kept = keep_first(records, ["emp_id"], FEED_ORDER).orderBy(FEED_ORDER).limit(n)
-    numbered = departments.select(F.col(FEED_ORDER).alias("dept_order"), *DEPARTMENT.names)
+    # A left join gives each record at least one row, so only the first n kept ones are needed. They
+    # are found from ids and positions alone, and only their own departments are joined.
+    firsts = records.groupBy("emp_id").agg(F.min(FEED_ORDER).alias(FEED_ORDER)).orderBy(FEED_ORDER)
+    kept = records.where(F.col(FEED_ORDER).isin([row[FEED_ORDER] for row in firsts.take(n)]))
+    names = F.broadcast(kept.select(normalize_key("department").alias("name")))
+    theirs = departments.join(names, normalize_key("dept_name") == F.col("name"), "left_semi")
+    numbered = theirs.select(F.col(FEED_ORDER).alias("dept_order"), *DEPARTMENT.names)
     joined = preview(join_all_departments(kept, numbered), n, [FEED_ORDER, "dept_order"])
     stages = stack({"raw": raw, "cleaned": clean_employees(raw), "joined": joined}, "stage")
     return stages.select("stage", "position", *COMPARED.names)

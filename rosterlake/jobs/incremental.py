@@ -19,7 +19,7 @@ from rosterlake.storage.versioned import APPEND, VersionedTable
 
 log = logging.getLogger(__name__)
 
-INGESTED = schema_of(EMPLOYEE, file_id=LONG, run_no=IntegerType())
+INGESTED_EMPLOYEE = schema_of(EMPLOYEE, file_id=LONG, run_no=IntegerType())
 TAKEN_FILE = schema_of(object_key=TEXT, size_bytes=LONG, modified_at=INSTANT, run_no=IntegerType())
 
 
@@ -32,7 +32,7 @@ class IncrementalIngest:
 
     def __init__(self, spark: SparkSession, raw_folder: str, root: str):
         self._spark, self._raw_folder = spark, raw_folder
-        self.employees = VersionedTable(spark, f"{root}/employees", INGESTED)
+        self.employees = VersionedTable(spark, f"{root}/employees", INGESTED_EMPLOYEE)
         self.taken = VersionedTable(spark, f"{root}/files", TAKEN_FILE)
 
     def run(self) -> Counts:

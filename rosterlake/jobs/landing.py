@@ -5,29 +5,35 @@ A frame of *drops* says what to land: an `object_key` under the lake root, and e
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.operators.dedup import keep_last
 from rosterlake.operators.frames import small_frame, spread_small_input
 from rosterlake.operators.joins import balanced_join
 from rosterlake.schemas import TEXT, schema_of
+from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder
-from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW, Lake
+from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW, RUNS, Lake
 from rosterlake.storage.objects import describe_objects, list_objects, put_objects
-from rosterlake.storage.scratch import materialize, write_scratch
+from rosterlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 EXTENSIONS = {EMPLOYEES: ".csv", DEPARTMENTS: ".json"}
 
 
+def drop_key(dataset: str, zone: str = RAW) -> Column:
+    """`<zone>/<dataset>/<file_id>.<extension>` for a row of a table of files."""
+    return F.concat(F.lit(f"{zone}/{dataset}/"), "file_id", F.lit(EXTENSIONS[dataset]))
+
+
 def dataset_drops(files: DataFrame, dataset: str) -> DataFrame:
-    """Drops that put each row of a table of files at `raw/<dataset>/<file_id>.<extension>`."""
-    key = F.concat(F.lit(f"{RAW}/{dataset}/"), "file_id", F.lit(EXTENSIONS[dataset]))
-    return files.select(key.alias("object_key"), "content")
+    """Drops that put each row of a table of files at its `drop_key` in the raw zone."""
+    return files.select(drop_key(dataset).alias("object_key"), "content")
 
 
 def table_drops(employee_files: DataFrame, department_files: DataFrame) -> DataFrame:
@@ -81,14 +87,13 @@ def land(drops: DataFrame, lake: Lake) -> int:
     return n_files
 
 
-def land_manifest(
-    manifest: DataFrame, employee_files: DataFrame, department_files: DataFrame, lake: Lake
-) -> DataFrame:
+def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_files: DataFrame, lake: Lake) -> Written:
     """Copy the files that a manifest lists to their keys, and account for every entry.
 
     An entry is `missing` if its file never came, `replaced` if a later entry put a file at the same
     key, and otherwise `landed`. Only the last file of each key is written, so tasks never compete
-    for one. `size_bytes` and `sha256` are read back from the key afterwards.
+    for one. `size_bytes` and `sha256` are read back from the key afterwards. The account is stored in
+    the lake, with the number of entries of each status as its metrics.
     """
     other_files = department_files.join(employee_files, "file_id", "left_anti")
     files = employee_files.unionByName(other_files).select("file_id", "content")
@@ -109,11 +114,11 @@ def land_manifest(
         .otherwise("landed")
     )
     report = balanced_join(entries, describe_objects(keys, lake.root), "raw_key", "object_key")
-    written = write_scratch(
+    written = replace_dataset(
         report.select("entry_id", "file_id", "raw_key", status.alias("status"), "size_bytes", "sha256"),
-        "landing",
-        n_missing=F.count_if(F.col("status") == "missing"),
+        lake.path(RUNS, "landing", uuid.uuid4().hex),
+        **{each: F.count_if(F.col("status") == each) for each in ("landed", "replaced", "missing")},
     )
-    if n_missing := written.metrics["n_missing"]:
-        log.warning("skipped %d of %d entries: file not found", n_missing, written.n_rows)
-    return written.read()
+    if n_missing := written.metrics["missing"]:
+        log.warning("skipped %d of %d entries: file not found; see %s", n_missing, written.n_rows, written.uri)
+    return written

@@ -1,4 +1,4 @@
-"""Changing and exporting the warehouse table.
+"""Changing, exporting and restoring the warehouse table.
 
 Each load creates the table if needed, writes the rows that the table cannot take to the folder
 `rejects` with a `reason`, and applies all other rows or none.
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from rosterlake.functions.numbers import parse_padded_integer
 from rosterlake.functions.times import clock_to_text, instant_to_text
 from rosterlake.jobs.stages import Counts
-from rosterlake.operators.clean import AUDIT_COLUMN, project
+from rosterlake.operators.clean import AUDIT_COLUMN
 from rosterlake.plans.changes import latest_warehouse_rows, restated_rows
+from rosterlake.plans.feeds import FEED_ORDER
 from rosterlake.schemas import EMPLOYEE, PROCESSED_JSON
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.sources.json_files import scan_json_strict
-from rosterlake.storage.scratch import materialize
+from rosterlake.storage.scratch import materialize, write_scratch
 from rosterlake.warehouse.table import WarehouseTable
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ log = logging.getLogger(__name__)
 
 def load_rows(processed: DataFrame, table: WarehouseTable, rejects: str) -> Counts:
     """Replace all rows of the table with the output of the typed transform."""
-    rows = processed.withColumn(AUDIT_COLUMN, instant_to_text(F.col(AUDIT_COLUMN)))
-    return _load(rows, table, table.replace, rejects)
+    stamp = instant_to_text(F.col(AUDIT_COLUMN))
+    return _load(processed, table, lambda rows: table.replace(rows.withColumn(AUDIT_COLUMN, stamp)), rejects)
 
 
 def load_parquet(spark: SparkSession, dataset: str, table: WarehouseTable, rejects: str) -> Counts:
@@ -43,17 +44,19 @@ def load_json(spark: SparkSession, folder: str, table: WarehouseTable, rejects:
     All files are parsed first, so invalid JSON fails the job before the table is touched. An id
     that is not an integer is one more reason to reject a row.
     """
-    records = materialize(scan_json_strict(spark, folder, PROCESSED_JSON), "records")
+    records = write_scratch(scan_json_strict(spark, folder, PROCESSED_JSON), "records")
+    log.info("read %d records from %s", records.n_rows, folder)
     text = F.col("emp_id")
-    rows = records.withColumns({"emp_id": parse_padded_integer(text), "emp_id_text": text})
+    rows = records.read().withColumns({"emp_id": parse_padded_integer(text), "emp_id_text": text})
     bad_id = F.when(F.col("emp_id").isNull() & F.col("emp_id_text").isNotNull(), "bad_emp_id")
-    return _load(rows, table, table.replace, rejects, bad_id)
+    return {"records_read": records.n_rows, **_load(rows, table, table.replace, rejects, bad_id)}
 
 
 def append_feed(employees: DataFrame, table: WarehouseTable, rejects: str) -> Counts:
     """Insert feed records as they were delivered, stamped with the time they landed."""
-    rows = employees.select(*EMPLOYEE.names, clock_to_text(F.col("landed_at")).alias(AUDIT_COLUMN))
-    return _load(project(rows, table.definition.schema), table, table.append, rejects)
+    stamp = clock_to_text(F.col("landed_at"))
+    records = employees.select(FEED_ORDER, *EMPLOYEE.names, "landed_at")
+    return _load(records, table, lambda rows: table.append(rows.withColumn(AUDIT_COLUMN, stamp)), rejects)
 
 
 def upsert_feed(
@@ -89,6 +92,14 @@ def export_snapshot(table: WarehouseTable, uri: str) -> Written:
     return written
 
 
+def restore_snapshot(snapshot: DataFrame, table: WarehouseTable) -> Counts:
+    """Put the table back as it was when `snapshot` was exported, for instance after a bad refresh."""
+    table.ensure()
+    n_rows = table.restore(snapshot)
+    log.info("restored %d rows of %s", n_rows, table.definition.name)
+    return {"restored": n_rows}
+
+
 def _load(
     rows: DataFrame,
     table: WarehouseTable,
@@ -96,7 +107,7 @@ def _load(
     rejects: str,
     *other_reasons: Column,
 ) -> Counts:
-    too_wide = F.concat(table.definition.too_wide_column(), F.lit("_too_wide"))
+    too_wide = F.concat(table.definition.too_wide_column(rows), F.lit("_too_wide"))
     judged = rows.withColumn("reason", F.coalesce(*other_reasons, too_wide))
     n_rejected = replace_dataset(judged.where(F.col("reason").isNotNull()), rejects).n_rows
     table.ensure()

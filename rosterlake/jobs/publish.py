@@ -1,4 +1,4 @@
-"""From an intermediate dataset to the processed zone."""
+"""Replacing the datasets of the processed zone."""
 
 import logging
 from datetime import datetime
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.jobs.transform import typed_raw_rows
 from rosterlake.operators.audit import PREVIEW_ROWS
+from rosterlake.plans.changes import change_set
+from rosterlake.plans.history import employee_versions
 from rosterlake.plans.lookup import INPUT_ORDER
 from rosterlake.plans.typed import STANDARD_RULES, CleaningRules
 from rosterlake.schemas import PROCESSED_JSON
@@ -57,6 +59,16 @@ def publish_json(spark: SparkSession, intermediate: str, lake: Lake) -> int:
     return n_records
 
 
+def publish_history(employees: DataFrame, lake: Lake) -> Written:
+    """Publish the `employee_versions` of the feed, which a full refresh forgets."""
+    return publish_rows(employee_versions(employees), lake, "employee_history")
+
+
+def publish_changes(employees: DataFrame, loaded: DataFrame, lake: Lake) -> Written:
+    """Publish the `change_set` between the feed and the `loaded` rows, for consumers of changes only."""
+    return publish_rows(change_set(employees, loaded), lake, "employee_changes")
+
+
 def log_listing(listing: DataFrame, prefix: str) -> None:
     """Log the first objects of a listing with their sizes, or warn that it has none."""
     first = listing.orderBy("object_key").take(PREVIEW_ROWS + 1)

@@ -7,22 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.jobs.stages import Counts
+from rosterlake.plans.feeds import current_departments
 from rosterlake.plans.lookup import INPUT_ORDER, department_fault, enrich_lookup_flagged
 from rosterlake.plans.typed import STANDARD_RULES, CleaningRules, enrich_typed
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE, LOOKUP_DEFAULTS
+from rosterlake.session import side_by_side
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.sources.csv_files import scan_csv_by_header, scan_csv_typed
 from rosterlake.sources.json_files import bind_by_key, json_records, scan_json_files, scan_json_typed
 from rosterlake.sources.origin import FILE_ORDER
-from rosterlake.storage.lake import (
-    DEPARTMENTS,
-    EMPLOYEES,
-    EMPLOYEES_JSON,
-    INTERMEDIATE,
-    RAW,
-    REJECTED,
-    Lake,
-)
+from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, EMPLOYEES_JSON, INTERMEDIATE, RAW, REJECTED, Lake
+from rosterlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +41,12 @@ def typed_raw_rows(
     return enrich_typed(employees, departments, run_at, FILE_ORDER, rules)
 
 
+def current_raw_departments(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The `current_departments` of the raw zone, parsed once so that they can be joined many times."""
+    records = scan_json_typed(spark, lake.path(RAW, DEPARTMENTS), DEPARTMENT)
+    return materialize(current_departments(records, FILE_ORDER), DEPARTMENTS)
+
+
 def transform_raw_files(
     spark: SparkSession,
     raw_root: str,
@@ -83,17 +84,11 @@ def look_up_raw_files(
         n_read=F.count("record_no"),
     )
     faulty = departments.read().dropna(subset="reason").drop(FILE_ORDER)
-    n_faulty = replace_dataset(faulty, lake.path(REJECTED, DEPARTMENTS)).n_rows
-
-    records = scan_csv_by_header(spark, lake.path(RAW, EMPLOYEES), EMPLOYEE.names)
-    employees = replace_dataset(
-        enrich_lookup_flagged(records, departments.read(), run_at, FILE_ORDER),
-        lake.path(INTERMEDIATE, EMPLOYEES_JSON),
-        n_read=F.zeroifnull(F.sum("n_copies")),
+    n_faulty, (employees, n_bad) = side_by_side(
+        spark,
+        lambda: replace_dataset(faulty, lake.path(REJECTED, DEPARTMENTS)).n_rows,
+        lambda: _look_up_raw_employees(departments.read(), lake, run_at),
     )
-    bad = employees.read().dropna(subset="bad_salary").select(f"{INPUT_ORDER}.*", "emp_id", "bad_salary")
-    n_bad = replace_dataset(bad, lake.path(REJECTED, "salaries")).n_rows
-
     counts = {
         "employees_read": employees.metrics["n_read"],
         "departments_read": departments.metrics["n_read"],
@@ -112,3 +107,15 @@ def look_up_feeds(
 ) -> Written:
     """Replace the dataset at `output` with the lookup transform of the two record feeds."""
     return replace_dataset(enrich_lookup_flagged(employees, departments, run_at), output)
+
+
+def _look_up_raw_employees(departments: DataFrame, lake: Lake, run_at: datetime | None) -> tuple[Written, int]:
+    """The stored lookup transform, and the number of its rows that were set aside for their salary."""
+    records = scan_csv_by_header(departments.sparkSession, lake.path(RAW, EMPLOYEES), EMPLOYEE.names)
+    employees = replace_dataset(
+        enrich_lookup_flagged(records, departments, run_at, FILE_ORDER),
+        lake.path(INTERMEDIATE, EMPLOYEES_JSON),
+        n_read=F.zeroifnull(F.sum("n_copies")),
+    )
+    bad = employees.read().dropna(subset="bad_salary").select(f"{INPUT_ORDER}.*", "emp_id", "bad_salary")
+    return employees, replace_dataset(bad, lake.path(REJECTED, "salaries")).n_rows

@@ -16,14 +16,14 @@ def spelling_suggestions(
     employees: DataFrame, departments: DataFrame, max_distance: int = 2
 ) -> DataFrame:
     """Each name that the join misses, its `n_records`, and the nearest known name if one is near."""
-    known = departments.select(normalize_key("dept_name").alias("department"))
-    known = known.where(F.col("department") != "").distinct()
-    used = (
-        employees.where(F.col("department") != "")
-        .groupBy(normalize_key("department").alias("department"))
-        .agg(F.count("*").alias("n_records"))
+    used = employees.select(normalize_key("department").alias("department"), F.lit(False).alias("is_known"))
+    listed = departments.select(normalize_key("dept_name"), F.lit(True))
+    names = used.union(listed).groupBy("department").agg(
+        F.count_if(~F.col("is_known")).alias("n_records"), F.bool_or("is_known").alias("is_known")
     )
-    unknown = materialize(used.join(known, "department", "left_anti"), "unknown-names")
+    names = materialize(names.where(F.col("department") != ""), "names")
+    unknown = names.where(~F.col("is_known")).drop("is_known")
+    known = names.where("is_known").select("department")
     nearest = nearest_within(unknown.select("department"), known, max_distance)
     return unknown.join(nearest.toDF("department", "suggestion", "distance"), "department", "left")
 

@@ -11,8 +11,7 @@ from rosterlake.functions.times import parse_iso_date
 from rosterlake.operators.joins import with_group_totals
 from rosterlake.operators.windows import SlicedWindow, last_before
 from rosterlake.schemas import EMPLOYEE
-from rosterlake.sources.csv_files import csv_records, typed_fields
-from rosterlake.sources.origin import as_whole_files
+from rosterlake.sources.csv_files import dropped_csv_records, typed_fields
 from rosterlake.storage.scratch import write_scratch
 
 # A file is held if any feature lies this many spreads from normal.
@@ -61,11 +60,6 @@ def judge_files(files: DataFrame, hold_score: float = HOLD_SCORE) -> DataFrame:
     ).withColumn("held", F.col("reasons") != "")
 
 
-def usual_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The files that `judge_files` did not hold, ready to be landed."""
-    return files.join(verdicts.where("held"), "file_id", "left_anti")
-
-
 def _describe(files: DataFrame) -> DataFrame:
     drops = files.select("file_id", "source_system", "dropped_at")
     timed = SlicedWindow(drops, "source_system", ["dropped_at", "file_id"]).apply(
@@ -77,7 +71,7 @@ def _describe(files: DataFrame) -> DataFrame:
 
 
 def _describe_content(files: DataFrame) -> DataFrame:
-    records = csv_records(as_whole_files(files)).select("*", *typed_fields(EMPLOYEE))
+    records = dropped_csv_records(files).select("*", *typed_fields(EMPLOYEE))
     flaws = {
         "no_id": F.col("emp_id").isNull(),
         "no_name": F.col("name").isNull(),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.hashing import fingerprint
+
 PREVIEW_ROWS = 20
 
 
@@ -33,11 +35,11 @@ def compare_rows(expected: DataFrame, targets: Mapping[str, DataFrame]) -> DataF
     """For each `target`: `n_expected`, `n_actual`, and the rows it lacks or has too many.
 
     Rows are compared whole on the columns of `expected`, null equals null, and repeats count. All
-    targets share one shuffle, in which the copies of a row are already added up.
+    targets share one shuffle, which carries only fingerprints and their numbers of copies.
     """
     sides = [expected, *targets.values()]
     rows = stack({str(n): side.select(expected.columns) for n, side in enumerate(sides)}, "_side")
-    copies = rows.groupBy(*expected.columns).agg(
+    copies = rows.groupBy(*fingerprint(*expected.columns)).agg(
         *(F.count_if(F.col("_side") == str(n)).alias(f"_in_{n}") for n in range(len(sides)))
     )
     summaries = []

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rosterlake.functions.text import empty_to_null
 from rosterlake.functions.times import instant_to_text, run_instant
@@ -44,8 +44,12 @@ def add_audit_timestamp(
 
 def project(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types; absent ones are null."""
-    present = set(rows.columns)
-    values = (F.col(name) if name in present else F.lit(None) for name in schema.names)
-    return rows.select(
-        *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema))
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def value(field: StructField) -> Column | str:
+        if types.get(field.name) == field.dataType:
+            return field.name
+        source = F.col(field.name) if field.name in types else F.lit(None)
+        return source.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(value, schema))

@@ -26,7 +26,7 @@ def linked_components(rows: DataFrame, node: str, key: str) -> DataFrame:
     """
     rows = rows.select(node, key).dropna()
     keys = rows.groupBy(key).agg(F.min(node).alias("_hub"), F.max(node).alias("_other"))
-    shared = keys.where(F.col("_hub") != F.col("_other")).drop("_other")
+    shared = materialize(keys.where(F.col("_hub") != F.col("_other")).drop("_other"), "shared-keys")
     return connected_components(balanced_join(rows, shared, key, how="inner").select(node, "_hub"))
 
 

@@ -2,7 +2,7 @@
 
 All of these are aggregations: each task reduces its share of a key to one row before the shuffle,
 so a key that holds much of the data costs no more than any other. Every column travels through the
-shuffle, so select the ones you need first.
+shuffle, so select the ones you need first. A total that is named like a column takes its place.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,8 +36,8 @@ def _keep_one(
     choose: Callable[[Column], Column],
     totals: dict[str, Column],
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
+    others = F.struct(*(name for name in rows.columns if name not in keys and name not in totals))
     groups = rows.groupBy(*keys).agg(
         choose(others).alias("_kept"), *(total.alias(name) for name, total in totals.items())
     )
-    return groups.select(*keys, "_kept.*", *totals).select(*rows.columns, *totals)
+    return groups.select(*keys, "_kept.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))

@@ -1,56 +1,83 @@
-"""The nearest known text within a small edit distance, found by equi-joins and never missed."""
+"""The nearest known text within a small edit distance, found by equi-joins and never missed.
+
+Texts within reach of each other always share a *signature* of one of two kinds:
+
+- Deletions: both become equal once each loses at most that many characters. A text has many such
+  signatures, but each has a bounded number of partners however many texts are known.
+- Pieces: of one more piece than there are edits, one stays intact. A text has few such signatures,
+  but any number of texts may share one.
+
+Long texts use pieces, unless so many share a piece that deletions are cheaper.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Deletion variants grow with the square of the length, so longer texts are matched by pieces.
+from rosterlake.operators.frames import spread_small_input
+from rosterlake.operators.joins import balanced_join
+from rosterlake.sinks.parquet import Written
+from rosterlake.storage.scratch import write_scratch
+
 SHORT_TEXT = 64
 
 
-def nearest_within(wanted: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
+def nearest_within(
+    wanted: DataFrame, known: DataFrame, max_distance: int = 2, short_text: int = SHORT_TEXT
+) -> DataFrame:
     """`text`, `nearest` and `distance` for each wanted text with a known one within reach.
 
-    Both frames have one column of distinct texts. The distance counts insertions, deletions and
-    substitutions of code points, and ties go to the first known text in code point order.
+    Both frames have one column of distinct texts and are scanned more than once. The distance counts
+    insertions, deletions and substitutions of code points, and ties go to the first known text in
+    code point order.
     """
-    cores = wanted.sparkSession.sparkContext.defaultParallelism
-    wanted, known = (texts.toDF("text").repartition(cores, "text") for texts in (wanted, known))
+    wanted, known = (spread_small_input(texts.toDF("text"), "text") for texts in (wanted, known))
     length = F.length("text")
+    known_pieces = _pieces(known.where(length > short_text), max_distance, slack=0)
+    wanted_pieces = _pieces(wanted.where(length > short_text - max_distance), max_distance, max_distance)
+    n_deletions = F.pow(F.max(length), max_distance) / math.factorial(max_distance)
+    sharing = known_pieces.groupBy("signature").agg((F.count("*") > n_deletions).alias("is_crowded"))
+    crowded = write_scratch(sharing.where("is_crowded").select("signature"), "crowded-pieces")
 
-    # Two texts within reach become equal once each loses at most `max_distance` characters. Known
-    # texts that differ only in the deleted characters can stand in for each other, so the first is
-    # enough, and the partners of a variant stay bounded however many texts are known.
-    variants = _deletions(known.where(length <= SHORT_TEXT), max_distance)
-    index = variants.groupBy("signature", "deleted").agg(F.min("text").alias("text")).drop("deleted")
-    probes = _deletions(wanted.where(length <= SHORT_TEXT + max_distance), max_distance)
-
-    # Of `max_distance + 1` pieces of a known text, the edits leave at least one intact.
-    index = index.unionByName(_pieces(known.where(length > SHORT_TEXT), max_distance, slack=0))
-    long_wanted = wanted.where(length > SHORT_TEXT - max_distance)
-    probes = probes.drop("deleted").unionByName(_pieces(long_wanted, max_distance, max_distance))
+    index = _signatures(known.where(length <= short_text), known_pieces, crowded, max_distance)
+    short_wanted = wanted.where(length <= short_text + max_distance)
+    probes = _signatures(short_wanted, wanted_pieces, crowded, max_distance).drop("variant")
 
-    # Spark's size estimate misses how much the variants multiply a side, so it must not broadcast.
-    pairs = probes.join(index.withColumnRenamed("text", "nearest").hint("merge"), "signature")
+    # Known texts that differ only in the deleted characters can stand in for each other, so the first
+    # is enough. One shuffle serves both this step and the join.
+    index = index.repartition("signature").groupBy("signature", "variant").agg(F.min("text").alias("nearest"))
+    # Spark's size estimate misses how much the signatures multiply a side, so it must not broadcast.
+    pairs = probes.join(index.hint("merge"), "signature")
     distance = F.levenshtein("text", "nearest", max_distance).alias("distance")
     near = pairs.select("text", distance, "nearest").where(F.col("distance") >= 0)
     best = near.groupBy("text").agg(F.min(F.struct("distance", "nearest")).alias("best"))
     return best.select("text", "best.nearest", "best.distance")
 
 
+def _signatures(short: DataFrame, pieces: DataFrame, crowded: Written, max_distance: int) -> DataFrame:
+    """The deletions of `short` texts and of those with a `crowded` piece, and all other `pieces`."""
+    if crowded.n_rows:
+        in_a_crowd = balanced_join(pieces, crowded.read(), "signature", how="left_semi")
+        short = short.union(spread_small_input(in_a_crowd.select("text").distinct(), "text"))
+        pieces = balanced_join(pieces, crowded.read(), "signature", how="left_anti")
+    return _deletions(short, max_distance).unionByName(pieces.withColumn("variant", F.xxhash64("text")))
+
+
 def _deletions(texts: DataFrame, at_most: int) -> DataFrame:
-    """The `signature` of each text less up to `at_most` characters, and which were `deleted`."""
-    variants = texts.withColumns({"rest": F.col("text"), "at": F.lit(1), "deleted": F.lit(0)})
+    """The `signature` of each text less up to `at_most` characters; `variant` says which ones."""
+    variants = texts.withColumns({"rest": F.col("text"), "at": F.lit(1), "variant": F.lit(0)})
     for _ in range(at_most):
         # Positions never go back, so no set of them comes twice; the one past the end deletes nothing.
         at = F.explode(F.sequence("at", F.length("rest") + 1)).alias("at")
         deletes = F.col("at") <= F.length("rest")
-        variants = variants.select("text", "rest", "deleted", at).withColumns(
+        variants = variants.select("text", "rest", "variant", at).withColumns(
             {
                 "rest": F.overlay("rest", F.lit(""), "at", 1),
-                "deleted": F.when(deletes, F.xxhash64("deleted", "at")).otherwise(F.col("deleted")),
+                "variant": F.when(deletes, F.xxhash64("variant", "at")).otherwise(F.col("variant")),
             }
         )
-    return variants.select(F.xxhash64("rest").alias("signature"), "deleted", "text")
+    return variants.select(F.xxhash64("rest").alias("signature"), "variant", "text")
 
 
 def _pieces(texts: DataFrame, max_distance: int, slack: int) -> DataFrame:

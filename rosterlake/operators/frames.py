@@ -19,8 +19,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread_small_input(rows: DataFrame, unique_key: str) -> DataFrame:
+def spread_small_input(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a small input over all cores ahead of costly per-row work. Large ones are untouched."""
     if estimated_bytes(rows) > SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)

@@ -1,4 +1,9 @@
-"""Equi-joins that stay balanced when one key holds much of the left side."""
+"""Equi-joins that stay balanced when one key holds much of the data. Null keys never match.
+
+A right side within the session's broadcast threshold is left for Spark to broadcast. Beyond it both
+sides are shuffled and hot keys are salted. A stream cannot be counted ahead of its join, so there
+hot keys are left to adaptive execution.
+"""
 
 from collections.abc import Mapping
 from typing import Any
@@ -8,52 +13,25 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import normalize_key
 from rosterlake.operators.dedup import keep_last
-from rosterlake.session import fits_broadcast, shuffle_partitions
-
-# A key with more left rows than this is spread over several tasks.
-ROWS_PER_SALT = 5_000
-# Bounds the broadcast list of hot keys, at 16 bytes each. A key that misses the list holds at most
-# 1/MAX_HOT_KEYS of the rows and is joined whole.
-MAX_HOT_KEYS = 20_000
+from rosterlake.operators.salting import join_salting_left, left_join_salting_both
+from rosterlake.session import fits_broadcast
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None, how: str = "left"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on one key. Null keys never match.
+    """An inner, left, semi or anti join with a right side that has few rows for each key.
 
-    A right side within the session's broadcast threshold is left for Spark to broadcast. Beyond it
-    both sides are shuffled, with the rows of each hot key salted over as many tasks as they need
-    and only the right rows of those keys replicated. Without `right_key`, both sides call the key
-    `left_key` and the result has it once.
+    Without `right_key`, both sides call the key `left_key` and the result has it once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its left side")
     if right_key is None:
         renamed = right.withColumnRenamed(left_key, "_right_key")
         return balanced_join(left, renamed, left_key, "_right_key", how).drop("_right_key")
-
-    same_key = F.col(left_key) == F.col(right_key)
     if left.isStreaming or fits_broadcast(right):
-        return left.join(right, same_key, how)
-
-    hot_keys = F.broadcast(_hot_keys(left, left_key))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    def salted(rows: DataFrame, key: str, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key_hash", F.xxhash64(key)).join(hot_keys, "_key_hash", "left")
-        return marked.select(*rows.columns, salt)
-
-    # Hashing the row, unlike a random number, sends it to the same task when a stage is retried.
-    one_salt = F.pmod(F.xxhash64(*left.columns), n_salts).alias("_left_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_right_salt")
-    right = right.withColumn("_as_left", F.col(right_key).try_cast(left.schema[left_key].dataType))
-    joined = salted(left, left_key, one_salt).join(
-        salted(right, "_as_left", every_salt),
-        same_key & (F.col("_left_salt") == F.col("_right_salt")),
-        how,
-    )
-    return joined.drop("_left_salt", "_right_salt", "_as_left")
+        return left.join(right, F.col(left_key) == F.col(right_key), how)
+    return join_salting_left(left, right, {left_key: right_key}, how)
 
 
 def join_left_normalized(
@@ -61,11 +39,13 @@ def join_left_normalized(
 ) -> DataFrame:
     """Left join on names that are upper-cased on both sides, and returned so.
 
-    A miss gets nulls, and a name that the right side repeats multiplies the left row.
+    A miss gets nulls, and a name that the right side repeats, however often, multiplies the left row.
     """
     left = left.withColumn(left_key, normalize_key(left_key, trim))
     right = right.withColumn(right_key, normalize_key(right_key, trim))
-    return balanced_join(left, right, left_key, right_key)
+    if left.isStreaming or fits_broadcast(right):
+        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+    return left_join_salting_both(left, right, left_key, right_key)
 
 
 def lookup_table(
@@ -105,12 +85,3 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """
     groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     return balanced_join(rows, groups, key)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    most_salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
-    hot = counts.where(F.col("count") > ROWS_PER_SALT)
-    hottest = hot.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), most_salts)
-    return hottest.select("_key_hash", n_salts.alias("_n_salts"))

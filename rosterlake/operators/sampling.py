@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.hashing import hash_bucket
+
 # Hash buckets for each value that could be frequent. More buckets let fewer rare values through.
 BUCKETS_PER_CANDIDATE = 32
 
@@ -34,10 +36,8 @@ def frequent_values(rows: DataFrame, keys: Mapping[str, Column], min_share: floa
         F.struct(F.lit(name).alias("key_column"), key.cast("string").alias("key_value"))
         for name, key in keys.items()
     )
-    n_buckets = int(BUCKETS_PER_CANDIDATE / min_share)
-    values = rows.select(F.inline(F.array(*pairs))).withColumn(
-        "bucket", F.pmod(F.xxhash64("key_value"), F.lit(n_buckets))
-    )
+    bucket = hash_bucket(int(BUCKETS_PER_CANDIDATE / min_share), "key_value")
+    values = rows.select(F.inline(F.array(*pairs))).withColumn("bucket", bucket)
     min_count = F.sum("count").over(Window.partitionBy("key_column")) * min_share
     is_frequent = F.col("count") >= F.col("min_count")
     buckets = values.groupBy("key_column", "bucket").count().withColumn("min_count", min_count)

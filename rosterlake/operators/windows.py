@@ -11,11 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.session import shuffle_partitions
+from rosterlake.session import MAX_SLICES, slice_count
 
-SLICES_PER_TASK = 4
-# Bounds the sample, the list of cuts and the summaries, the last two of which are broadcast.
-MAX_SLICES = 16_384
+# With `MAX_SLICES`, bounds the sample, the cuts and the summaries; the last two are broadcast.
 SAMPLED_ROWS_PER_SLICE = 32
 
 
@@ -101,8 +99,7 @@ class SlicedWindow:
         return joined.select(*rows.columns, *results)
 
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
-        n_slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        step = SAMPLED_ROWS_PER_SLICE
+        n_slices, step = slice_count(rows.sparkSession), SAMPLED_ROWS_PER_SLICE
         fraction = min(1.0, n_slices * step / max(rows.count(), 1))
         sample = rows.select(self._key, *self._order).sample(fraction=fraction, seed=0)
         positions = F.sort_array(F.collect_list(F.struct(*self._order)))

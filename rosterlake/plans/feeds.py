@@ -27,11 +27,10 @@ def is_late() -> Column:
     return F.col("landed_at") > F.col("exported_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
-def missing_value_counts() -> list[Column]:
-    """Aggregates of feed records: how many there are, and how many lack an id, name or salary."""
+def missing_values() -> dict[str, Column]:
+    """Whether a feed record lacks its id, name or salary, by the names under which that is counted."""
     columns = {"n_null_id": "emp_id", "n_null_name": "name", "n_null_salary": "salary"}
-    nulls = (F.count_if(F.col(column).isNull()).alias(name) for name, column in columns.items())
-    return [F.count("*").alias("n_records"), *nulls]
+    return {name: F.isnull(column) for name, column in columns.items()}
 
 
 def has_real_id() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.text import is_blank, normalize_key
+from rosterlake.functions.text import is_blank, is_longer, normalize_key
 from rosterlake.operators.audit import stack
 from rosterlake.operators.dedup import keep_first
 from rosterlake.operators.frames import small_frame
@@ -16,7 +16,7 @@ from rosterlake.plans.feeds import (
     first_records,
     is_late,
     load_date,
-    missing_value_counts,
+    missing_values,
     with_department_key,
 )
 from rosterlake.schemas import LONG, TEXT, WAREHOUSE_WIDTHS, schema_of
@@ -58,16 +58,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def delivery_quality(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Per landing day and sender: records, missing values, duplicates, misses and late arrivals."""
     delivery = ["load_date", "source_system"]
-    records = with_department_key(employees).select("*", load_date())
+    flags = {**missing_values(), "n_late": is_late()}
+    records = with_department_key(employees).withColumns(flags)
+    records = records.select(FEED_ORDER, "emp_id", "department", load_date(), "source_system", *flags)
     names = departments.select(normalize_key("dept_name").alias("dept_name")).distinct()
     counts = (
-        balanced_join(records.drop("joining_date"), names, "department", "dept_name")
+        balanced_join(records, names, "department", "dept_name")
         .groupBy(*delivery)
         .agg(
-            *missing_value_counts(),
+            F.count("*").alias("n_records"),
+            *(F.count_if(name).alias(name) for name in missing_values()),
             F.count("*").alias("n_duplicate"),
             F.count_if(F.col("dept_name").isNull()).alias("n_unmatched"),
-            F.count_if(is_late()).alias("n_late"),
+            F.count_if("n_late").alias("n_late"),
         )
     )
     # Every record is a duplicate but the first of its id. Taking those off afterwards spares
@@ -147,7 +150,7 @@ def _cells(rows: DataFrame) -> DataFrame:
 
 def _violations(feed: DataFrame) -> DataFrame:
     checks = [
-        (name, "too_long", F.length(name), F.length(name) > width)
+        (name, "too_long", F.length(name), is_longer(name, width))
         for name, width in WAREHOUSE_WIDTHS.items()
         if name in feed.columns
     ] + [

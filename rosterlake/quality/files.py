@@ -11,7 +11,7 @@ from rosterlake.operators.dedup import keep_first
 from rosterlake.operators.joins import with_group_totals
 from rosterlake.plans.lookup import department_fault, is_bad_salary
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE
-from rosterlake.sources.csv_files import bind_by_header, csv_records
+from rosterlake.sources.csv_files import bind_by_header, dropped_csv_records
 from rosterlake.sources.json_files import bind_by_key, json_records
 from rosterlake.sources.origin import FILE_KEY, FILE_ORDER, as_whole_files
 from rosterlake.storage.scratch import materialize
@@ -146,7 +146,7 @@ def input_faults(
         department_fault().alias("fault"), "file_id", "record_no"
     )
 
-    records = bind_by_header(csv_records(as_whole_files(employee_files)), ["emp_id", "salary"])
+    records = bind_by_header(dropped_csv_records(employee_files), ["emp_id", "salary"])
     bad_value = F.when(is_bad_salary(F.col("salary")), F.col("salary")).alias("bad_value")
     kept = keep_first(records.select("emp_id", FILE_ORDER, bad_value), ["emp_id"], FILE_ORDER)
     salaries = kept.dropna(subset="bad_value").select(

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.jobs.screening import land_usual_files
 from rosterlake.models.budget import estimate_budgets
 from rosterlake.models.columns import label_columns
 from rosterlake.models.salary import estimate_salaries
-from rosterlake.models.unusual_files import judge_files
 from rosterlake.queries import sql_parts as sql
-from rosterlake.sources.csv_files import csv_records
-from rosterlake.sources.origin import as_whole_files
+from rosterlake.queries.sandbox import new_lake
+from rosterlake.sources.csv_files import dropped_csv_records
 from rosterlake.sources.tables import Tables
 
 
@@ -40,10 +40,10 @@ FROM payrolls, line"""
 
 def classify_csv_columns(spark: SparkSession, folder: str) -> DataFrame:
     """What each column of each CSV file holds, judged by its values alone."""
-    records = csv_records(as_whole_files(Tables(spark, folder).employee_files))
+    records = dropped_csv_records(Tables(spark, folder).employee_files)
     return label_columns(records).rows.drop("file_path")
 
 
 def detect_unusual_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each CSV file scored against its sender's normal size, timing and value mix."""
-    return judge_files(Tables(spark, folder).employee_files)
+    """Each CSV file scored against its sender's normal; only the usual ones reach the raw zone."""
+    return land_usual_files(Tables(spark, folder).employee_files, new_lake(spark)).read()

@@ -20,11 +20,11 @@ from rosterlake.quality.transform_paths import path_differences
 from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import RUN_AT, new_lake, new_warehouse
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE
-from rosterlake.sources.csv_files import csv_records
+from rosterlake.sources.csv_files import dropped_csv_records
 from rosterlake.sources.json_files import bind_by_key, json_records
 from rosterlake.sources.origin import as_whole_files
 from rosterlake.sources.tables import Tables
-from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, INTERMEDIATE
+from rosterlake.storage.lake import CHECKED_RECORDS, DEPARTMENTS, EMPLOYEES, INTERMEDIATE
 
 HOT_KEY_SHARE = 0.0025
 SAMPLE_SIZE, SAMPLE_SEED = 100, 7
@@ -33,8 +33,7 @@ SAMPLE_SIZE, SAMPLE_SEED = 100, 7
 def check_expected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Which files are present, late or missing, and which came unannounced."""
     tables = Tables(spark, folder)
-    dropped = tables.employee_files.unionByName(tables.department_files)
-    return arrival_status(tables.upload_manifest, dropped)
+    return arrival_status(tables.upload_manifest, tables.dropped_files)
 
 
 ARRIVAL_STATUS_SQL = """
@@ -76,8 +75,8 @@ UNION ALL SELECT 'nameless_department', file_id, record_no, NULL FROM {sql.JSON_
 
 def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Split the CSV records into accepted and quarantined ones, and return the quarantine."""
-    records = csv_records(as_whole_files(Tables(spark, folder).employee_files))
-    split = split_malformed(records, EMPLOYEE, new_lake(spark).path(INTERMEDIATE, "checked_records"))
+    records = dropped_csv_records(Tables(spark, folder).employee_files)
+    split = split_malformed(records, EMPLOYEE, new_lake(spark).path(INTERMEDIATE, CHECKED_RECORDS))
     return split.quarantined.drop("file_path")
 
 
@@ -232,7 +231,7 @@ WIDTH_VIOLATIONS_SQL = " UNION ALL ".join(
 def compare_transform_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV records that the typed and the lookup transform treat differently."""
     tables = Tables(spark, folder)
-    records = csv_records(as_whole_files(tables.employee_files))
+    records = dropped_csv_records(tables.employee_files)
     departments = bind_by_key(json_records(as_whole_files(tables.department_files)), DEPARTMENT)
     return path_differences(records, departments).drop("file_path")
 

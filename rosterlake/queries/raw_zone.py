@@ -1,13 +1,9 @@
 """Landing files in the raw zone and reading them from it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlake.jobs.landing import dataset_drops, land, land_manifest
-from rosterlake.operators.audit import PREVIEW_ROWS
-from rosterlake.quality.files import json_field_profile
+from rosterlake.jobs.screening import profile_department_files
 from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import landed_lake, new_lake
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE
@@ -23,15 +19,11 @@ from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW
 from rosterlake.storage.objects import list_objects
 
-log = logging.getLogger(__name__)
-
 
 def land_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the files that the manifest lists; one row per entry says what became of it."""
-    tables = Tables(spark, folder)
-    return land_manifest(
-        tables.upload_manifest, tables.employee_files, tables.department_files, new_lake(spark)
-    )
+    tables, lake = Tables(spark, folder), new_lake(spark)
+    return land_manifest(tables.upload_manifest, tables.employee_files, tables.department_files, lake).read()
 
 
 LANDING_REPORT_SQL = """
@@ -65,14 +57,15 @@ FROM (
 
 
 def list_manifest_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Land files at the manifest's keys, which are nested by day, and list the whole lake."""
+    """Land files at the manifest's keys, which are nested by day, and list the raw zone."""
     tables, lake = Tables(spark, folder), new_lake(spark)
     land_manifest(tables.upload_manifest, tables.employee_files, tables.department_files, lake)
-    return list_objects(spark, lake.root, parallel_levels=3).select("object_key", "size_bytes")
+    return list_objects(spark, lake.root, RAW, parallel_levels=2).select("object_key", "size_bytes")
 
 
 MANIFEST_OBJECTS_SQL = f"""
-SELECT raw_key AS object_key, size_bytes FROM ({LANDING_REPORT_SQL}) WHERE status = 'landed'"""
+SELECT raw_key AS object_key, size_bytes FROM ({LANDING_REPORT_SQL})
+WHERE status = 'landed' AND raw_key LIKE 'raw/%'"""
 
 
 def scan_employee_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,13 +129,10 @@ UNION ALL BY NAME SELECT file_id FROM {sql.JSON_FILES} WHERE objects IS NULL"""
 
 
 def infer_department_json_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and types that the JSON files really hold. Broken files are logged."""
-    raw = _landed_folder(Tables(spark, folder).department_files, DEPARTMENTS)
-    objects = json_records(scan_json_files(spark, raw), keep_broken=True)
-    broken = objects.where(F.col("record").isNull()).select("file_id")
-    if first := broken.orderBy("file_id").take(PREVIEW_ROWS):
-        log.warning("skipping broken JSON files, starting with %s", [row.file_id for row in first])
-    return json_field_profile(objects)
+    """The keys and types that the JSON files really hold. Broken files are reported and skipped."""
+    lake = new_lake(spark)
+    land(dataset_drops(Tables(spark, folder).department_files, DEPARTMENTS), lake)
+    return profile_department_files(spark, lake)
 
 
 JSON_FIELD_PROFILE_SQL = f"""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.jobs.publish import publish_rows
+from rosterlake.jobs.publish import publish_history
 from rosterlake.operators.dedup import keep_any
 from rosterlake.plans.feeds import FEED_ORDER, department_lookup
-from rosterlake.plans.history import departments_as_of_export, employee_versions
+from rosterlake.plans.history import departments_as_of_export
 from rosterlake.plans.lookup import enrich_lookup, look_up_departments
 from rosterlake.plans.typed import enrich_typed
 from rosterlake.queries import sql_parts as sql
@@ -67,8 +67,7 @@ SELECT * REPLACE (salary::BIGINT AS salary) FROM {sql.looked_up("employees", "de
 
 def employee_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every version of each employee with the period in which it held, and read it back."""
-    versions = employee_versions(Tables(spark, folder).employees)
-    return publish_rows(versions, new_lake(spark), "employee_history").read()
+    return publish_history(Tables(spark, folder).employees, new_lake(spark)).read()
 
 
 EMPLOYEE_VERSIONS_SQL = f"""

@@ -13,6 +13,7 @@ from rosterlake.jobs.publish import publish_json, publish_parquet, republish_fro
 from rosterlake.jobs.refresh import FeedRefresh, run_daily_refresh, run_typed_refresh
 from rosterlake.jobs.stages import NO_RETRY, counts_frame
 from rosterlake.jobs.transform import look_up_raw_files, transform_feeds, transform_raw_files
+from rosterlake.operators.clean import project
 from rosterlake.plans.typed import CleaningRules
 from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import (
@@ -24,12 +25,14 @@ from rosterlake.queries.sandbox import (
     new_warehouse,
 )
 from rosterlake.schemas import PROCESSED_JSON, PROCESSED_PARQUET
-from rosterlake.sources.json_files import scan_json_in_order
+from rosterlake.sources.json_files import scan_json_in_order, scan_json_inferred
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import (
     EMPLOYEES,
+    EMPLOYEES_BY_DAY,
     EMPLOYEES_JSON,
     EMPLOYEES_PARQUET,
+    INGESTED,
     INTERMEDIATE,
     PROCESSED,
     RAW,
@@ -65,10 +68,7 @@ SELECT * FROM {sql.typed_transform("employees", "departments", sql.RUN_AT_TIMEST
 
 def publish_processed_json(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the lookup transform of the raw files as JSON arrays and read them back in order."""
-    lake = landed_lake(Tables(spark, folder))
-    look_up_raw_files(spark, lake, RUN_AT)
-    publish_json(spark, lake.path(INTERMEDIATE, EMPLOYEES_JSON), lake)
-    return scan_json_in_order(spark, lake.path(PROCESSED, EMPLOYEES_JSON), PROCESSED_JSON)
+    return scan_json_in_order(spark, _published_json(Tables(spark, folder)), PROCESSED_JSON)
 
 
 _LOOKED_UP_FILES = sql.lookup_transform(sql.CSV_BY_HEADER, sql.JSON_WITH_DEFAULTS)
@@ -76,6 +76,14 @@ PUBLISHED_JSON_SQL = f"""
 SELECT row_number() OVER (ORDER BY row_seq) AS position, * EXCLUDE (row_seq) FROM {_LOOKED_UP_FILES}"""
 
 
+def read_published_json_untyped(spark: SparkSession, folder: str) -> DataFrame:
+    """The published JSON arrays as a consumer reads them who has no schema."""
+    return project(scan_json_inferred(spark, _published_json(Tables(spark, folder))), PROCESSED_JSON)
+
+
+PUBLISHED_RECORDS_SQL = f"SELECT * EXCLUDE (row_seq) FROM {_LOOKED_UP_FILES}"
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse table after the whole typed refresh from dropped files."""
     tables = Tables(spark, folder)
@@ -199,7 +207,7 @@ UNION ALL SELECT 'warehouse', (SELECT count(*) FROM expected), (SELECT count(*)
 def backfill_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Transform every delivery day into its own folder, redo the last day, and read all back."""
     tables = Tables(spark, folder)
-    dataset = new_lake(spark).path(PROCESSED, "employees_by_day")
+    dataset = new_lake(spark).path(PROCESSED, EMPLOYEES_BY_DAY)
     first_day, last_day = delivery_days(tables.employees)
     backfill_days(tables.employees, tables.departments, dataset, first_day, last_day)
     redone = backfill_days(tables.employees, tables.departments, dataset, last_day, last_day)
@@ -215,7 +223,7 @@ LEFT JOIN {sql.CURRENT_DEPARTMENTS} d ON {sql.DEPARTMENT_KEY} = dept_name"""
 def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the files in three runs as they were dropped, and a fourth that finds nothing new."""
     files, lake = Tables(spark, folder).employee_files, new_lake(spark)
-    ingest = IncrementalIngest(spark, lake.path(RAW, EMPLOYEES), lake.path(PROCESSED, "ingested"))
+    ingest = IncrementalIngest(spark, lake.path(RAW, EMPLOYEES), lake.path(PROCESSED, INGESTED))
     for dropped in split_at(files, F.col("dropped_at").cast("date"), INGEST_DAYS):
         land(dataset_drops(dropped, EMPLOYEES), lake)
         ingest.run()
@@ -230,3 +238,10 @@ WITH records AS (
 )
 SELECT {sql.CLEANED_COLUMNS}, file_id, run_no
 FROM {sql.first_per("records", "emp_id", "run_no, row_seq")}"""
+
+
+def _published_json(tables: Tables) -> str:
+    lake = landed_lake(tables)
+    look_up_raw_files(tables.spark, lake, RUN_AT)
+    publish_json(tables.spark, lake.path(INTERMEDIATE, EMPLOYEES_JSON), lake)
+    return lake.path(PROCESSED, EMPLOYEES_JSON)

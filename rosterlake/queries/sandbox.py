@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from rosterlake.jobs.landing import land, table_drops
+from rosterlake.jobs.load import restore_snapshot
 from rosterlake.schemas import WAREHOUSE_WIDTHS
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import Lake
@@ -42,13 +43,10 @@ def new_warehouse(
     return connect(spark, location, _new_table_name(), widths=widths)
 
 
-def loaded_warehouse(
-    tables: Tables, widths: Mapping[str, int] = WAREHOUSE_WIDTHS
-) -> WarehouseTable:
-    """A new table that holds what earlier loads left."""
-    table = new_warehouse(tables.spark, widths)
-    table.ensure()
-    table.append(tables.warehouse_employees)
+def loaded_warehouse(tables: Tables, table: WarehouseTable | None = None) -> WarehouseTable:
+    """The given table or a `new_warehouse`, holding what earlier loads left."""
+    table = table or new_warehouse(tables.spark)
+    restore_snapshot(tables.warehouse_employees, table)
     return table
 
 
@@ -59,12 +57,13 @@ def new_database_table(spark: SparkSession) -> WarehouseTable:
 
 
 def embedded_database_url(spark: SparkSession) -> str:
-    """The in-memory Derby database that ships with Spark. Only its own process can see it."""
+    """A new database of the Derby engine that ships with Spark. Only its own process can see it."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
     jvm_properties = spark._jvm.java.lang.System.getProperties()
     jvm_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return "jdbc:derby:memory:rosterlake;create=true"
+    scheme, _, path = scratch_folder(spark, "database").partition(":")
+    return f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path}/staff;create=true"
 
 
 def _new_table_name() -> str:

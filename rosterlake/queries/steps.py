@@ -18,9 +18,8 @@ from rosterlake.queries.sandbox import RUN_AT, new_lake
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE, EMPLOYEE_DEFAULTS, LOOKUP_DEFAULTS, WAREHOUSE
 from rosterlake.sinks.json_arrays import write_json_arrays
 from rosterlake.sinks.parquet import replace_dataset
-from rosterlake.sources.csv_files import bind_by_header, csv_records
-from rosterlake.sources.json_files import scan_json_in_order, scan_json_inferred
-from rosterlake.sources.origin import as_whole_files
+from rosterlake.sources.csv_files import bind_by_header, dropped_csv_records
+from rosterlake.sources.json_files import scan_json_in_order
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, INTERMEDIATE, PROCESSED, RAW
 
@@ -34,10 +33,10 @@ def read_stored_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwrite_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the warehouse rows, replace that dataset with the employee feed, and read it back."""
-    tables, dataset = Tables(spark, folder), new_lake(spark).path(INTERMEDIATE, EMPLOYEES)
-    replace_dataset(tables.warehouse_employees, dataset)
-    return replace_dataset(tables.employees, dataset).read()
+    """Store the employee feed and store it again, as a rerun does: every record is there once."""
+    feed, dataset = Tables(spark, folder).employees, new_lake(spark).path(INTERMEDIATE, EMPLOYEES)
+    replace_dataset(feed, dataset)
+    return replace_dataset(feed, dataset).read()
 
 
 def store_in_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +55,10 @@ def publish_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 def departments_through_json(spark: SparkSession, folder: str) -> DataFrame:
     """The department feed, written as JSON arrays and read back with each record's position."""
-    return scan_json_in_order(spark, _departments_as_json(spark, folder), DEPARTMENT)
+    target = new_lake(spark).path(PROCESSED, DEPARTMENTS)
+    records = Tables(spark, folder).departments.select(FEED_ORDER, *DEPARTMENT.names)
+    write_json_arrays(records, target, order_by=FEED_ORDER)
+    return scan_json_in_order(spark, target, DEPARTMENT)
 
 
 NUMBERED_DEPARTMENTS_SQL = """
@@ -64,14 +66,6 @@ SELECT row_number() OVER (ORDER BY row_seq) AS position, dept_id, dept_name, loc
 FROM departments"""
 
 
-def departments_through_inferred_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The department feed, written as JSON arrays and read back without a schema."""
-    return project(scan_json_inferred(spark, _departments_as_json(spark, folder)), DEPARTMENT)
-
-
-DEPARTMENT_VALUES_SQL = "SELECT dept_id, dept_name, location, budget FROM departments"
-
-
 def fill_missing_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every record's name, with the default in place of null."""
     names = Tables(spark, folder).employees.select(FEED_ORDER, "name")
@@ -196,7 +190,7 @@ JOIN_KEYS_SQL = f"SELECT row_seq, {sql.DEPARTMENT_KEY} AS join_key FROM employee
 
 def parse_file_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV record's salary parsed strictly. One that would fail the job is flagged instead."""
-    records = csv_records(as_whole_files(Tables(spark, folder).employee_files))
+    records = dropped_csv_records(Tables(spark, folder).employee_files)
     text = F.col("salary")
     amount = F.when(~is_bad_salary(text), parse_integer_strict(empty_to_null(text)))
     return bind_by_header(records, ["salary"]).select(
@@ -227,10 +221,3 @@ def file_sizes_in_kb(spark: SparkSession, folder: str) -> DataFrame:
 
 FILE_SIZES_SQL = """
 SELECT file_id, round_even(strlen(content) * 100 / 1024, 0) / 100 AS size_kb FROM employee_files"""
-
-
-def _departments_as_json(spark: SparkSession, folder: str) -> str:
-    target = new_lake(spark).path(PROCESSED, DEPARTMENTS)
-    records = Tables(spark, folder).departments.select(FEED_ORDER, *DEPARTMENT.names)
-    write_json_arrays(records, target, order_by=FEED_ORDER)
-    return target

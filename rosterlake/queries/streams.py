@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.times import clock_to_instant
 from rosterlake.jobs.landing import dataset_drops, land
-from rosterlake.plans.feeds import FEED_ORDER, current_departments
+from rosterlake.jobs.transform import current_raw_departments
+from rosterlake.plans.feeds import FEED_ORDER
 from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import new_lake
-from rosterlake.schemas import DEPARTMENT
-from rosterlake.sources.json_files import scan_json_typed
-from rosterlake.sources.origin import FILE_ORDER
 from rosterlake.sources.tables import Tables
-from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, PROCESSED, RAW
-from rosterlake.storage.scratch import materialize
+from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW
 from rosterlake.streaming.monitors import HourlyCountStream, OverdueFileStream, PayrollStream
-from rosterlake.streaming.replay import instalments, replay
-from rosterlake.streaming.sinks import wait_for
+from rosterlake.streaming.replay import even_cuts, replay, split_at
+from rosterlake.streaming.stream import wait_for
 from rosterlake.streaming.transform import FileDropStream, FirstRecordStream, LatestRecordStream
 
 
@@ -24,11 +21,11 @@ def stream_raw_file_drops(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned, enriched records of every CSV file, appended as the files are dropped."""
     tables, lake = Tables(spark, folder), new_lake(spark)
     land(dataset_drops(tables.department_files, DEPARTMENTS), lake)
-    departments = scan_json_typed(spark, lake.path(RAW, DEPARTMENTS), DEPARTMENT)
-    current = materialize(current_departments(departments, FILE_ORDER), DEPARTMENTS)
-    stream = FileDropStream(spark, lake.path(PROCESSED, "dropped_records"))
-    for files in instalments(tables.employee_files, _by_time("dropped_at")):
-        land(dataset_drops(files, EMPLOYEES), lake)
+    current = current_raw_departments(spark, lake)
+    stream = FileDropStream(spark, lake)
+    files, dropped_at = tables.employee_files, _by_time("dropped_at")
+    for dropped in split_at(files, dropped_at, even_cuts(files, dropped_at)):
+        land(dataset_drops(dropped, EMPLOYEES), lake)
         wait_for(stream.start(lake.path(RAW, EMPLOYEES), current))
     return stream.read()
 
@@ -42,8 +39,8 @@ LEFT JOIN {sql.last_departments(sql.JSON_BY_KEY)} d ON {sql.DEPARTMENT_KEY} = {s
 def stream_enrich_first_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each id's first record, cleaned and joined as the feed comes in."""
     tables, lake = Tables(spark, folder), new_lake(spark)
-    stream = FirstRecordStream(spark, lake.path(PROCESSED, "first_records"))
-    for feed in replay(tables.employees, F.col(FEED_ORDER), lake.path(RAW, "feed")):
+    stream = FirstRecordStream(spark, lake)
+    for feed in replay(tables.employees, F.col(FEED_ORDER)):
         wait_for(stream.start(feed, tables.departments))
     return stream.read()
 
@@ -56,8 +53,8 @@ FROM {sql.FIRST_RECORDS} e LEFT JOIN departments d ON {sql.DEPARTMENT_KEY} = {sq
 def stream_upsert_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Each id's latest record, kept up to date from a feed that arrives in no order."""
     tables, lake = Tables(spark, folder), new_lake(spark)
-    stream = LatestRecordStream(spark, lake.path(PROCESSED, "latest_records"))
-    for feed in replay(tables.employees, F.xxhash64(FEED_ORDER), lake.path(RAW, "feed")):
+    stream = LatestRecordStream(spark, lake)
+    for feed in replay(tables.employees):
         wait_for(stream.start(feed))
     return stream.read()
 
@@ -71,8 +68,8 @@ JOIN (SELECT emp_id, count(*) AS n_records FROM employees GROUP BY emp_id) USING
 def stream_hourly_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records and missing values per export hour and sender, counted as deliveries land."""
     tables, lake = Tables(spark, folder), new_lake(spark)
-    stream = HourlyCountStream(spark, lake.path(PROCESSED, "hourly_counts"))
-    for feed in replay(tables.employees, _by_time("landed_at"), lake.path(RAW, "feed")):
+    stream = HourlyCountStream(spark, lake)
+    for feed in replay(tables.employees, _by_time("landed_at")):
         wait_for(stream.start(feed))
     return stream.read()
 
@@ -87,8 +84,8 @@ FROM employees WHERE landed_at <= exported_at + INTERVAL 48 HOUR GROUP BY 1, 2""
 def stream_department_payroll(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount and payroll per department, kept live from a feed that arrives in no order."""
     tables, lake = Tables(spark, folder), new_lake(spark)
-    stream = PayrollStream(spark, lake.path(PROCESSED, "live_payroll"))
-    for feed in replay(tables.employees, F.xxhash64(FEED_ORDER), lake.path(RAW, "feed")):
+    stream = PayrollStream(spark, lake)
+    for feed in replay(tables.employees):
         wait_for(stream.start(feed))
     return stream.read()
 
@@ -102,13 +99,10 @@ FROM {sql.LATEST_RECORDS} GROUP BY 1"""
 def stream_overdue_files(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each manifest entry whose file came over an hour late or never."""
     tables, lake = Tables(spark, folder), new_lake(spark)
-    dropped = tables.employee_files.unionByName(tables.department_files).select("file_id", "dropped_at")
-    stream = OverdueFileStream(spark, lake.path(PROCESSED, "overdue_files"))
-    for entries, drops in zip(
-        replay(tables.upload_manifest, F.col("entry_id"), lake.path(RAW, "entries")),
-        replay(dropped, _by_time("dropped_at"), lake.path(RAW, "drops")),
-        strict=True,
-    ):
+    dropped = tables.dropped_files.select("file_id", "dropped_at")
+    stream = OverdueFileStream(spark, lake)
+    announcements = replay(tables.upload_manifest, F.col("entry_id"))
+    for entries, drops in zip(announcements, replay(dropped, _by_time("dropped_at")), strict=True):
         wait_for(stream.start(entries, drops))
     return stream.read()
 

@@ -1,22 +1,42 @@
-"""Starting a session, and reading the settings that size a job."""
+"""Starting a session, reading the settings that size a job, and sharing it among actions."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Joins by hashing instead of sorting once every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The ids that a stream has seen outgrow the heap, where the default store would keep them.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SLICES_PER_TASK = 4
+# Bounds every list of hot keys that is broadcast, whatever the size of the data.
+MAX_SLICES = 16_384
 
 
 def build_session() -> SparkSession:
-    """The session of the command line; its master and sizes are left to spark-submit.
+    """The running session, or a new one with `SETTINGS`; its master and sizes are left to spark-submit.
 
     No credentials are set here: Hadoop's and Arrow's object store clients both take them from the
     environment or from the machine's role.
     """
-    return SparkSession.builder.appName("rosterlake").config(map=SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName("rosterlake").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle of this session feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def slice_count(spark: SparkSession) -> int:
+    """Into how many equal slices a shuffle is planned. A key that fills more than one is *hot*."""
+    return min(SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,3 +48,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is estimated to be within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that a small one leaves no cores idle; give their results.
+
+    If any fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.operators.clean import project
+
 
 @dataclass(frozen=True)
 class Written:
@@ -28,10 +30,18 @@ class Written:
 
 
 def replace_dataset(
-    rows: DataFrame, uri: str, partition_by: str | None = None, **metrics: Column
+    rows: DataFrame,
+    uri: str,
+    partition_by: str | None = None,
+    schema: StructType | None = None,
+    **metrics: Column,
 ) -> Written:
-    """Replace the dataset at `uri`. The row count and any aggregate `metrics` cost no extra pass."""
-    return _write(rows, uri, partition_by, "static", metrics)
+    """Replace the dataset at `uri` with `rows`, or with just their columns of `schema`.
+
+    The row count and any aggregate `metrics`, which may use every column, cost no extra pass.
+    """
+    rows, observation = _observed(rows, metrics)
+    return _write(rows if schema is None else project(rows, schema), uri, partition_by, "static", observation)
 
 
 def replace_partitions(rows: DataFrame, uri: str, partition_by: str) -> Written:
@@ -39,15 +49,17 @@ def replace_partitions(rows: DataFrame, uri: str, partition_by: str) -> Written:
 
     Rebalancing gives each folder a few full-sized files and splits a large one over many tasks.
     """
-    return _write(rows.hint("rebalance", partition_by), uri, partition_by, "dynamic", {})
+    rows, observation = _observed(rows.hint("rebalance", partition_by), {})
+    return _write(rows, uri, partition_by, "dynamic", observation)
 
 
-def _write(
-    rows: DataFrame, uri: str, partition_by: str | None, scope: str, metrics: dict[str, Column]
-) -> Written:
+def _observed(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     # Observed in the writing stage, where Spark counts each partition once even if it is retried.
     observation = Observation()
     measures = [each.alias(name) for name, each in {"n_rows": F.count("*"), **metrics}.items()]
-    writer = rows.observe(observation, *measures).write.option("partitionOverwriteMode", scope)
-    writer.parquet(uri, mode="overwrite", partitionBy=partition_by)
+    return rows.observe(observation, *measures), observation
+
+
+def _write(rows: DataFrame, uri: str, partition_by: str | None, scope: str, observation: Observation) -> Written:
+    rows.write.option("partitionOverwriteMode", scope).parquet(uri, mode="overwrite", partitionBy=partition_by)
     return Written(rows.sparkSession, uri, rows.schema, observation.get)

@@ -9,10 +9,12 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from rosterlake.functions.csv_text import header_names, split_fields, split_lines, unquote
 from rosterlake.functions.numbers import parse_integer
 from rosterlake.functions.text import empty_to_null, is_blank
+from rosterlake.operators.frames import spread_small_input
 from rosterlake.schemas import TEXT, schema_of
 from rosterlake.sources.origin import (
     FILE_KEY,
     FILE_ORDER,
+    as_whole_files,
     file_order,
     scan_whole_files,
     scanned_file_key,
@@ -24,6 +26,8 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
 
 # A larger file is read by several tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# The unit in which the lines of a file that is already in memory are handed to other tasks.
+LINES_PER_BLOCK = 2_000
 
 
 def scan_csv_typed(
@@ -82,13 +86,13 @@ def csv_records(files: DataFrame) -> DataFrame:
     Gives the file key, `file_order`, `record_no` (from 1, skipping the header and blank lines),
     the file's `header` names, the raw `line` and its still quoted `fields`.
     """
-    lines = F.col("lines")
-    files = files.select(*FILE_KEY, split_lines(F.col("content")).alias("lines"))
-    files = files.withColumn("header", header_names(F.get(lines, 0)))
-    numbered = files.select(
-        *FILE_KEY, "header", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("index", "line")
-    )
-    return _with_fields(numbered.withColumn("record_no", F.col("index").cast("long") + 1))
+    return _records_in(_line_blocks(files))
+
+
+def dropped_csv_records(dropped_files: DataFrame) -> DataFrame:
+    """The `csv_records` of a table of dropped files, parsed without landing them."""
+    blocks = _line_blocks(as_whole_files(dropped_files))
+    return _records_in(spread_small_input(blocks, "file_id", "n_before"))
 
 
 def field_at(position: int) -> Column:
@@ -132,6 +136,24 @@ def _typed(text: Column, field: StructField) -> Column:
     return value.try_cast(field.dataType).alias(field.name)
 
 
+def _line_blocks(files: DataFrame) -> DataFrame:
+    """The records of whole files in blocks of `lines`, each with its `header` and `n_before`."""
+    lines = F.col("lines")
+    files = files.select(*FILE_KEY, split_lines(F.col("content")).alias("lines"))
+    files = files.withColumn("header", header_names(F.get(lines, 0)))
+
+    def block(n_before: Column) -> Column:
+        return F.struct(n_before.alias("n_before"), F.slice(lines, n_before + 2, LINES_PER_BLOCK).alias("lines"))
+
+    starts = F.sequence(F.lit(0), F.size(lines), F.lit(LINES_PER_BLOCK))
+    return files.select(*FILE_KEY, "header", F.inline(F.transform(starts, block)))
+
+
+def _records_in(blocks: DataFrame) -> DataFrame:
+    lines = blocks.select(*FILE_KEY, "header", "n_before", F.posexplode("lines").alias("index", "line"))
+    return _with_fields(lines.withColumn("record_no", F.col("n_before").cast("long") + F.col("index") + 1))
+
+
 def _position_in_split() -> list[Column]:
     """Taken directly on a scan, the serial number follows the lines, also in a retried task."""
     return [

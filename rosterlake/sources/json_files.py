@@ -30,6 +30,7 @@ from rosterlake.sources.origin import (
     scanned_file_key,
 )
 from rosterlake.storage.objects import list_objects
+from rosterlake.storage.scratch import materialize
 
 # Keeps every key with its JSON type, and tells an absent key from an explicit null.
 ANY_OBJECT = MapType(TEXT, VariantType())
@@ -70,10 +71,10 @@ def scan_json_in_order(spark: SparkSession, folder: str, schema: StructType) ->
     files = scan_whole_files(spark, folder)
     part = F.regexp_extract("file_path", r"\Apart-([0-9]+)", 1).cast("long").alias("part")
     sizes = files.select(part, F.json_array_length("content").alias("n_records"))
-    # Sums one number per file, not the records.
+    # One number per file is summed and stored, so Spark sees how small it is and shuffles no records.
     before = F.sum("n_records").over(Window.orderBy("part")) - F.col("n_records")
-    records = _strict_records(files, schema, part)
-    records = records.join(sizes.select("part", before.alias("before")), "part")
+    offsets = materialize(sizes.select("part", before.alias("before")), "offsets")
+    records = _strict_records(files, schema, part).join(offsets, "part", "left")
     return records.select((F.col("before") + F.col("index") + 1).alias("position"), "record.*")
 
 

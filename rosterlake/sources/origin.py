@@ -8,7 +8,6 @@ its `file_path` below the folder instead; these come first, in the order of thei
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.operators.frames import spread_small_input
 from rosterlake.storage.folders import Folder
 
 FILE_KEY = ["file_id", "file_path"]
@@ -49,8 +48,7 @@ def scan_whole_files(spark: SparkSession, uri: str, only: Column | None = None)
 
 def as_whole_files(dropped_files: DataFrame) -> DataFrame:
     """A table of dropped files in the shape of `scan_whole_files`, to parse it without landing."""
-    files = spread_small_input(dropped_files.select("file_id", "content"), "file_id")
-    return files.withColumn("file_path", F.lit(None).cast("string"))
+    return dropped_files.select("file_id", F.lit(None).cast("string").alias("file_path"), "content")
 
 
 def _url_below(spark: SparkSession, folder: str) -> Column:

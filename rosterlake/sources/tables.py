@@ -18,10 +18,14 @@ MANIFEST_ENTRY = schema_of(entry_id=LONG, file_id=LONG, raw_key=TEXT, due_at=CLO
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables stored as `<name>.parquet` in one folder, read with their declared schemas."""
+    """The tables stored as `<name>.parquet` in one folder, read with their declared schemas.
+
+    A table is a file or a folder of files. With `streaming`, files added later are picked up too.
+    """
 
     spark: SparkSession
     folder: str
+    streaming: bool = False
 
     @property
     def employees(self) -> DataFrame:
@@ -43,6 +47,11 @@ class Tables:
         """One row per dropped JSON file."""
         return self._read("department_files", DROPPED_FILE)
 
+    @property
+    def dropped_files(self) -> DataFrame:
+        """One row per dropped file of either kind."""
+        return self.employee_files.unionByName(self.department_files)
+
     @property
     def upload_manifest(self) -> DataFrame:
         """One row per request to copy a file to a key of the raw zone."""
@@ -58,4 +67,9 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        stored = self.spark.read.schema(schema).parquet(self.path(name))
+        if not self.streaming:
+            return stored
+        # Spark streams a single file only if it is named by a pattern. A pattern may match nothing, so
+        # it is the read above that reports an absent table.
+        return self.spark.readStream.schema(stored.schema).parquet(self.path(f"{{{name}}}"))

@@ -30,6 +30,11 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    def move_child(self, name: str, target: "Folder") -> None:
+        """Move an entry into an existing folder of the same file system."""
+        if not self._files.rename(self._new_path(self._path, name), self._new_path(target.uri, name)):
+            raise OSError(f"could not move {name} to {target.uri}")
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder is absent."""
         if not self._files.exists(self._path):

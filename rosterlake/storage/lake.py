@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-RAW, INTERMEDIATE, PROCESSED, REJECTED = "raw", "intermediate", "processed", "rejected"
-RUNS = "runs"
+# Zones.
+RAW, INTERMEDIATE, PROCESSED, REJECTED, RUNS = "raw", "intermediate", "processed", "rejected", "runs"
 
+# Datasets that more than one job needs to find.
 EMPLOYEES, DEPARTMENTS = "employees", "departments"
-EMPLOYEES_PARQUET, EMPLOYEES_JSON = "employees_parquet", "employees_json"
+EMPLOYEES_PARQUET, EMPLOYEES_JSON, EMPLOYEES_BY_DAY = "employees_parquet", "employees_json", "employees_by_day"
+CHECKED_RECORDS, INGESTED, SNAPSHOT = "checked_records", "ingested", "warehouse_snapshot"
 
 
 @dataclass(frozen=True)

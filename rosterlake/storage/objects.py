@@ -10,6 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from rosterlake.functions.numbers import bytes_to_kb
 from rosterlake.storage.folders import Folder
 
 CHUNK_BYTES = 8 * 1024 * 1024
+# A request for a small object is nearly all waiting, so each task keeps several under way.
+REQUESTS_PER_TASK = 8
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -113,17 +116,20 @@ def _store(files: fs.FileSystem, path: str, chunks: Iterable[bytes], in_place: b
 def _put(root: str, batches: Batches) -> Batches:
     clients = {}
     files, base = _locate(root, clients)
-    for batch in batches:
-        for key, value in zip(batch["object_key"].to_pylist(), batch["source"]):
-            source, path = value.as_py(), _path_of(base, key)
-            if isinstance(source, bytes):
-                _store(files, path, [source], in_place=files.type_name in _ATOMIC_STORES)
-            else:
-                _store(files, path, _chunks(*_locate(source, clients)), in_place=False)
-        yield pa.record_batch({"n": [batch.num_rows]})
 
+    def put(key: pa.Scalar, value: pa.Scalar) -> None:
+        source, path = value.as_py(), _path_of(base, key.as_py())
+        if isinstance(source, bytes):
+            _store(files, path, [source], in_place=files.type_name in _ATOMIC_STORES)
+        else:
+            _store(files, path, _chunks(*_locate(source, clients)), in_place=False)
+
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        for batch in batches:
+            yield pa.record_batch({"n": [len(list(pool.map(put, batch["object_key"], batch["source"])))]})
 
-def _fingerprint(files: fs.FileSystem, path: str) -> tuple[int | None, str | None]:
+
+def _size_and_digest(files: fs.FileSystem, path: str) -> tuple[int | None, str | None]:
     if not files.get_file_info(path).is_file:
         return None, None
     size, digest = 0, hashlib.sha256()
@@ -135,10 +141,12 @@ def _fingerprint(files: fs.FileSystem, path: str) -> tuple[int | None, str | Non
 
 def _describe(root: str, batches: Batches) -> Batches:
     files, base = _locate(root, {})
-    for batch in batches:
-        found = [_fingerprint(files, _path_of(base, key.as_py())) for key in batch["object_key"]]
-        batch = batch.append_column("size_bytes", pa.array([size for size, _ in found], pa.int64()))
-        yield batch.append_column("sha256", pa.array([digest for _, digest in found], pa.string()))
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        for batch in batches:
+            paths = (_path_of(base, key) for key in batch["object_key"].to_pylist())
+            found = list(pool.map(partial(_size_and_digest, files), paths))
+            batch = batch.append_column("size_bytes", pa.array([size for size, _ in found], pa.int64()))
+            yield batch.append_column("sha256", pa.array([digest for _, digest in found], pa.string()))
 
 
 def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:

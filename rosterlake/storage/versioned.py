@@ -37,9 +37,9 @@ class VersionedTable:
         commits = self._commits()
         return commits[-1].version if commits else None
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those of version `as_of`."""
-        commits = [each for each in self._commits() if as_of is None or each.version <= as_of]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        commits = self._commits()
         folders = [self._data(each.folder) for each in commits[_last_replacement(commits) :]]
         if not folders:
             return small_frame(self.spark, [], self.schema)
@@ -55,7 +55,7 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame, **metrics: Column) -> Written:
         """Write `rows` without making them visible yet."""
-        return replace_dataset(project(rows, self.schema), self._data(uuid.uuid4().hex), **metrics)
+        return replace_dataset(rows, self._data(uuid.uuid4().hex), schema=self.schema, **metrics)
 
     def commit(self, staged: Written, mode: str, version: int | None = None) -> int:
         """Make staged rows visible as `version`, by default the next, and return their number."""

@@ -12,60 +12,56 @@ from rosterlake.plans.feeds import (
     LATE_AFTER_HOURS,
     is_late,
     latest_records,
-    missing_value_counts,
+    missing_values,
     recency,
     with_department_key,
 )
 from rosterlake.schemas import CLOCK, INSTANT, LONG, TEXT, schema_of
+from rosterlake.storage.lake import Lake
 from rosterlake.storage.versioned import VersionedTable
-from rosterlake.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    KeyedTable,
-    Trigger,
-    append_parquet,
-    for_each_new_batch,
-)
+from rosterlake.streaming.keyed import KeyedTable
+from rosterlake.streaming.stream import SET_ASIDE, UNTIL_CAUGHT_UP, Stream, Trigger
 
 # How long after its deadline a file may be dropped without an alert.
 GRACE = "INTERVAL 1 HOUR"
 
 
-class HourlyCountStream:
+class HourlyCountStream(Stream):
     """Counts records and missing values per export hour and sender.
 
     Batches must come in landing order. Late and undated records are set aside, which is what lets
     the watermark forget hours that can no longer change.
     """
 
+    dataset = "hourly_counts"
     keys = schema_of(hour_start=CLOCK, source_system=TEXT)
     counts = schema_of(n_records=LONG, n_null_id=LONG, n_null_name=LONG, n_null_salary=LONG)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
         keys = schema_of(self.keys, window_start=INSTANT)
-        self._table = KeyedTable(spark, f"{root}/counts", schema_of(keys, self.counts), keys.names)
+        self._table = KeyedTable(spark, f"{self.root}/counts", schema_of(keys, self.counts), keys.names)
 
     def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume reading the streaming `feed`."""
-        root, table = self._root, self._table
         unusable = F.coalesce(is_late(), F.lit(True))
         # A sender's clock may run ahead. Capping event time at the landing time keeps such a record
         # from pushing the watermark past records that are on time; it still counts under its own hour.
         # The floor is where Spark's watermark starts.
         capped = clock_to_instant(F.least("exported_at", "landed_at"))
         event_time = F.greatest(capped, F.timestamp_seconds(F.lit(0)))
+        nulls = (F.count_if(is_null).alias(name) for name, is_null in missing_values().items())
         counts = (
             feed.where(~unusable)
             .withColumns({"event_time": event_time, "hour_start": start_of_hour(F.col("exported_at"))})
             .withWatermark("event_time", f"{LATE_AFTER_HOURS} hours")
             .groupBy(*self.keys.names, F.window("event_time", "1 hour"))
-            .agg(*missing_value_counts())
+            .agg(F.count("*").alias("n_records"), *nulls)
             .select(*self.keys.names, F.col("window.start").alias("window_start"), *self.counts.names)
         )
-        set_aside = feed.where(unusable)
         return [
-            for_each_new_batch(counts, table.merge, table.versions, f"{root}/progress", trigger),
-            append_parquet(set_aside, f"{root}/set_aside", f"{root}/set_aside_progress", trigger),
+            self._for_each_new_batch(counts, self._table.merge, self._table.versions, trigger),
+            self._append_parquet(feed.where(unusable), SET_ASIDE, trigger),
         ]
 
     def read(self) -> DataFrame:
@@ -75,31 +71,31 @@ class HourlyCountStream:
 
     def set_aside(self) -> DataFrame:
         """The records that were late or undated."""
-        return self._spark.read.parquet(f"{self._root}/set_aside")
+        return self.spark.read.parquet(f"{self.root}/{SET_ASIDE}")
 
 
-class PayrollStream:
+class PayrollStream(Stream):
     """Keeps headcount and payroll per department, counting each id by its latest record.
 
     Spark's aggregations cannot withdraw a value. So each id's contribution is stored next to the
     one it displaced, and a batch moves the totals by the difference between the two.
     """
 
+    dataset = "live_payroll"
     schema = schema_of(department=TEXT, headcount=LONG, payroll=LONG)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = root
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
         pay = schema_of(department=TEXT, salary=LONG)
         per_id = schema_of(
             emp_id=LONG, recency=schema_of(exported_at=CLOCK, row_seq=LONG), pay=pay, displaced=pay
         )
-        self._ids = KeyedTable(spark, f"{root}/contributions", per_id, ["emp_id"])
-        self._totals = VersionedTable(spark, f"{root}/totals", self.schema)
+        self._ids = KeyedTable(spark, f"{self.root}/contributions", per_id, ["emp_id"])
+        self._totals = VersionedTable(spark, f"{self.root}/totals", self.schema)
 
     def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume reading the streaming `feed`."""
-        progress = f"{self._root}/progress"
-        return [for_each_new_batch(feed, self._apply, self._totals, progress, trigger)]
+        return [self._for_each_new_batch(feed, self._apply, self._totals, trigger)]
 
     def read(self) -> DataFrame:
         """The totals of the departments that have staff."""
@@ -118,7 +114,7 @@ class PayrollStream:
             return F.when(F.col(pay).isNotNull(), entry)
 
         moves = F.inline(F.array(signed("pay", 1), signed("displaced", -1)))
-        entries = self._ids.changed_by(batch_id).select(moves).unionByName(self._totals.read())
+        entries = self._ids.last_changes().select(moves).unionByName(self._totals.read())
         totals = entries.groupBy("department").agg(
             F.sum("headcount").alias("headcount"), F.sum("payroll").alias("payroll")
         )
@@ -136,20 +132,21 @@ class PayrollStream:
         return offered.join(held, "emp_id", "left").where(is_newer).drop("held_recency")
 
 
-class OverdueFileStream:
+class OverdueFileStream(Stream):
     """Matches manifest entries with file drops, and alerts on files that are late or missing.
 
     A file may come any time before or after its entry, which no stream-stream join can wait for.
     Both are therefore stored, and a batch judges anew just the entries of the files it mentions.
     """
 
+    dataset = "overdue_files"
     event = schema_of(entry_id=LONG, file_id=LONG, due_at=CLOCK, dropped_at=CLOCK)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._events = VersionedTable(spark, f"{root}/events", schema_of(self.event, batch_id=LONG))
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
+        self._events = VersionedTable(spark, f"{self.root}/events", schema_of(self.event, batch_id=LONG))
         verdict = schema_of(self.event, status=TEXT)
-        self._verdicts = KeyedTable(spark, f"{root}/verdicts", verdict, ["entry_id"])
+        self._verdicts = KeyedTable(spark, f"{self.root}/verdicts", verdict, ["entry_id"])
 
     def start(
         self, entries: DataFrame, drops: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -157,8 +154,7 @@ class OverdueFileStream:
         """Start or resume reading the streams of manifest `entries` and of file `drops`."""
         deadlines = entries.dropna(subset="due_at").select("entry_id", "file_id", "due_at")
         events = deadlines.unionByName(drops.select("file_id", "dropped_at"), allowMissingColumns=True)
-        progress = f"{self._root}/progress"
-        return [for_each_new_batch(events, self._apply, self._verdicts.versions, progress, trigger)]
+        return [self._for_each_new_batch(events, self._apply, self._verdicts.versions, trigger)]
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The entries that are `late` or `missing`; with `now`, only those overdue by then."""

@@ -6,6 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.storage.folders import Folder
+from rosterlake.storage.scratch import scratch_folder
+
 INSTALMENTS = 3
 
 
@@ -18,15 +21,30 @@ def split_at(rows: DataFrame, position: Column, cuts: Sequence) -> list[DataFram
     return parts
 
 
-def instalments(rows: DataFrame, position: Column, n: int = INSTALMENTS) -> list[DataFrame]:
-    """All rows in `n` parts of about equal size, by an ascending, non-null number."""
+def even_cuts(rows: DataFrame, position: Column, n: int = INSTALMENTS) -> list[int]:
+    """The values of a non-null number that divide the rows into `n` parts of about equal size."""
     shares = [index / n for index in range(1, n)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-    return split_at(rows, position, cuts or [0] * len(shares))
-
-
-def replay(rows: DataFrame, position: Column, inbox: str, n: int = INSTALMENTS) -> Iterator[DataFrame]:
-    """Add one instalment after another to the folder `inbox`, yielding its stream after each."""
-    for part in instalments(rows, position, n):
-        part.write.mode("append").parquet(inbox)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+    return rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
+
+
+def replay(rows: DataFrame, position: Column | None = None, n: int = INSTALMENTS) -> Iterator[DataFrame]:
+    """Yield a stream of `rows` `n` times, with one more instalment having arrived each time.
+
+    Instalments follow the ascending number `position`, or no order without one. All are written in
+    one pass, and each is then moved into the folder that the stream watches.
+    """
+    spark = rows.sparkSession
+    if position is None:
+        number = F.pmod(F.xxhash64("*"), F.lit(n))
+    else:
+        number = sum(((position >= cut).cast("int") for cut in even_cuts(rows, position, n)), F.lit(0))
+    root = scratch_folder(spark, "replay")
+    waiting, inbox = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/inbox")
+    rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(waiting.uri)
+    inbox.create()
+    stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
+    filled = waiting.names()
+    for name in (f"instalment={index}" for index in range(n)):
+        if name in filled:
+            waiting.move_child(name, inbox)
+        yield stream

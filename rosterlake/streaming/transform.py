@@ -4,54 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.operators.dedup import keep_first
-from rosterlake.plans.feeds import FEED_ORDER, latest_records
+from rosterlake.operators.dedup import keep_first, keep_last
+from rosterlake.plans.feeds import FEED_ORDER, latest_records, recency
 from rosterlake.plans.typed import clean_employees, join_all_departments, join_current_department
 from rosterlake.schemas import CLOCK, DEPARTMENT, EMPLOYEE, LONG, schema_of
+from rosterlake.session import fits_broadcast
+from rosterlake.sinks.parquet import replace_dataset
 from rosterlake.sources.csv_files import stream_csv_typed
+from rosterlake.storage.lake import Lake
 from rosterlake.storage.versioned import VersionedTable
-from rosterlake.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    KeyedTable,
-    Trigger,
-    append_parquet,
-    for_each_new_batch,
-)
+from rosterlake.streaming.keyed import KeyedTable
+from rosterlake.streaming.stream import SET_ASIDE, UNTIL_CAUGHT_UP, Stream, Trigger
 
 
-class FileDropStream:
+class FileDropStream(Stream):
     """Appends the cleaned, enriched records of each CSV file dropped into a folder, exactly once."""
 
+    dataset = "dropped_records"
     schema = schema_of(schema_of(file_id=LONG), EMPLOYEE, DEPARTMENT)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
-
-    def start(
-        self, raw_folder: str, current: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
-    ) -> list[StreamingQuery]:
+    def start(self, raw_folder: str, current: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume watching `raw_folder`, with the given `current_departments`."""
-        records = stream_csv_typed(self._spark, raw_folder, EMPLOYEE)
-        rows = join_current_department(records, current)
-        return [append_parquet(rows, f"{self._root}/records", f"{self._root}/progress", trigger)]
+        records = stream_csv_typed(self.spark, raw_folder, EMPLOYEE)
+        return [self._append_parquet(join_current_department(records, current), "records", trigger)]
 
     def read(self) -> DataFrame:
         """All records so far."""
-        return self._spark.read.schema(self.schema).parquet(f"{self._root}/records")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/records")
 
 
-class FirstRecordStream:
+class FirstRecordStream(Stream):
     """Passes on each id's first record, cleaned and joined, and drops all later ones.
 
     Batches must come in feed order. The ids seen live in Spark's state store and never expire,
-    since a duplicate may come at any time.
+    since a duplicate may come at any time, so a large feed needs the RocksDB store of `build_session`.
     """
 
+    dataset = "first_records"
     schema = schema_of(EMPLOYEE, schema_of(landed_at=CLOCK), DEPARTMENT)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._output = VersionedTable(spark, f"{root}/records", self.schema)
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
+        self._output = VersionedTable(spark, f"{self.root}/records", self.schema)
 
     def start(
         self, feed: DataFrame, departments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -59,40 +53,41 @@ class FirstRecordStream:
         """Start or resume reading the streaming `feed`."""
         # Streaming dropDuplicates keeps an arbitrary record of a batch, so this aggregates instead.
         # An id is new while all its records carry the time of one and the same batch.
-        records = feed.select(
-            FEED_ORDER, *EMPLOYEE.names, "landed_at", F.current_timestamp().alias("batch_time")
-        )
+        records = feed.select(FEED_ORDER, *EMPLOYEE.names, "landed_at", F.current_timestamp().alias("batch_time"))
         is_new = F.min("batch_time") == F.max("batch_time")
         firsts = keep_first(records, ["emp_id"], FEED_ORDER, is_new=is_new).where("is_new")
+        departments = departments.select(*DEPARTMENT.names)
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            rows = join_all_departments(batch, departments.select(*DEPARTMENT.names))
-            self._output.append(rows, batch_id)
+            # A salted join reads its left side twice, and every read of a batch updates the state.
+            once = batch if fits_broadcast(departments) else replace_dataset(batch, f"{self.root}/batch").read()
+            self._output.append(join_all_departments(once, departments), batch_id)
 
-        return [for_each_new_batch(firsts, append, self._output, f"{self._root}/progress", trigger)]
+        return [self._for_each_new_batch(firsts, append, self._output, trigger)]
 
     def read(self) -> DataFrame:
         """All rows passed on so far."""
         return self._output.read()
 
 
-class LatestRecordStream:
-    """Keeps a table of each id's latest record and number of records, whatever the arrival order."""
+class LatestRecordStream(Stream):
+    """Keeps a table of each id's latest record and number of records, whatever the arrival order.
 
+    The table is the only state: a batch is reduced to one row per id and merged by recency.
+    """
+
+    dataset = "latest_records"
     schema = schema_of(EMPLOYEE, exported_at=CLOCK, row_seq=LONG, n_records=LONG)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
-        self._table = KeyedTable(spark, f"{root}/latest", self.schema, ["emp_id"])
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
+        self._table = KeyedTable(spark, f"{self.root}/latest", self.schema, ["emp_id"], self._most_recent)
 
     def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume reading the streaming `feed`."""
-        root, table = self._root, self._table
-        latest = clean_employees(latest_records(feed, n_records=F.count("*")))
-        anonymous = feed.where(F.col("emp_id").isNull())
         return [
-            for_each_new_batch(latest, table.merge, table.versions, f"{root}/progress", trigger),
-            append_parquet(anonymous, f"{root}/set_aside", f"{root}/set_aside_progress", trigger),
+            self._for_each_new_batch(feed, self._merge, self._table.versions, trigger),
+            self._append_parquet(feed.where(F.isnull("emp_id")), SET_ASIDE, trigger),
         ]
 
     def read(self) -> DataFrame:
@@ -101,4 +96,11 @@ class LatestRecordStream:
 
     def set_aside(self) -> DataFrame:
         """The records without an id."""
-        return self._spark.read.parquet(f"{self._root}/set_aside")
+        return self.spark.read.parquet(f"{self.root}/{SET_ASIDE}")
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.merge(clean_employees(latest_records(batch, n_records=F.count("*"))), batch_id)
+
+    @staticmethod
+    def _most_recent(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, ["emp_id"], recency(), n_records=F.sum("n_records"))

@@ -99,7 +99,7 @@ class JdbcTable(WarehouseTable):
 
     def _stage(self, rows: DataFrame, staging: str) -> int:
         """Fill the staging table, again if a task lost after its commit left its rows twice."""
-        n_rows, n_too_wide = rows.agg(F.count("*"), F.count(self.definition.too_wide_column())).first()
+        n_rows, n_too_wide = rows.agg(F.count("*"), F.count(self.definition.too_wide_column(rows))).first()
         # Checked here because a database, depending on its settings, may cut such text silently.
         self.definition.refuse_too_wide(n_too_wide)
         options = {"batchsize": ROWS_PER_TRIP, "numPartitions": str(self._connections)}

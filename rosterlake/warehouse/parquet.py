@@ -32,22 +32,31 @@ class ParquetTable(WarehouseTable):
         return self.versions.read()
 
     def append(self, rows: DataFrame) -> int:
-        return self._change(rows, APPEND)
+        return self._change(self._checked(rows), APPEND)
 
     def replace(self, rows: DataFrame) -> int:
-        return self._change(rows, REPLACE)
+        return self._change(self._checked(rows), REPLACE)
 
     def merge(self, rows: DataFrame, key: str) -> int:
+        new = self._checked(rows)
+        untouched = balanced_join(self.read(), new.select(key), key, how="left_anti")
+        return self._change(new.unionByName(untouched, allowMissingColumns=True), REPLACE)
+
+    def restore(self, snapshot: DataFrame) -> int:
+        self._require_table()
+        return self.versions.replace(snapshot)
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """New rows with `_fits`. Old ones are never checked again, so narrowing a column keeps them."""
         rows = project(rows, self.definition.schema)
-        untouched = balanced_join(self.read(), rows.select(key), key, how="left_anti")
-        self.replace(untouched.unionByName(rows))
-        return rows.count()
+        return rows.withColumn("_fits", self.definition.too_wide_column(rows).isNull())
 
     def _change(self, rows: DataFrame, mode: str) -> int:
         self._require_table()
-        staged = self.versions.stage(rows, n_too_wide=F.count(self.definition.too_wide_column()))
+        staged = self.versions.stage(rows, n_new=F.count("_fits"), n_too_wide=F.count_if(~F.col("_fits")))
         self.definition.refuse_too_wide(staged.metrics["n_too_wide"])
-        return self.versions.commit(staged, mode)
+        self.versions.commit(staged, mode)
+        return staged.metrics["n_new"]
 
     def _require_table(self) -> None:
         if DEFINITION_FILE not in self._folder.names():

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.text import is_longer
+
 
 @dataclass(frozen=True)
 class TableDefinition:
@@ -27,9 +29,10 @@ class TableDefinition:
         """The part of the name before the dot."""
         return self.name.partition(".")[0]
 
-    def too_wide_column(self) -> Column:
-        """The name of a row's first column whose text does not fit; null if the row fits."""
-        offenders = (F.when(F.length(name) > width, name) for name, width in self.widths.items())
+    def too_wide_column(self, rows: DataFrame) -> Column:
+        """For each of `rows`, the name of its first text that does not fit; null if all do."""
+        texts = (name for name, kind in rows.dtypes if kind == "string" and name in self.widths)
+        offenders = (F.when(is_longer(name, self.widths[name]), name) for name in texts)
         return F.coalesce(*offenders, F.lit(None).cast("string"))
 
     def refuse_too_wide(self, n_rows: int) -> None:
@@ -66,3 +69,7 @@ class WarehouseTable(ABC):
     @abstractmethod
     def merge(self, rows: DataFrame, key: str) -> int:
         """Insert `rows` in place of all old rows that share a non-null `key` with one of them."""
+
+    def restore(self, snapshot: DataFrame) -> int:
+        """Swap all rows for those of an earlier `snapshot` of the table."""
+        return self.replace(snapshot)

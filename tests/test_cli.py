@@ -4,10 +4,12 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rosterlake.cli import main
+from rosterlake.queries import streams
 from rosterlake.warehouse import connect
-from tests.helpers import HEADER, bag, write_files
+from tests.helpers import HEADER, bag, run_sql, write_files
 
 EMPLOYEES = f"""{HEADER}
 1,Ada Ost,Foundry,61000,2021-03-01
@@ -89,3 +91,57 @@ def test_commands_on_the_feed_tables(spark, run, loaded, tmp_path):
     run("backfill TABLES LAKE --first-day 2024-01-02 --last-day 2024-01-03")
     assert len(list(tmp_path.glob("lake/processed/employees_by_day/load_date=*"))) == 2
     assert run(f"query column_profile TABLES --output={tmp_path}/profile") == "written: 9\n"
+
+
+def test_the_json_steps_one_by_one_and_a_rollback(run, loaded):
+    run("refresh SOURCE LAKE WAREHOUSE AT")
+    run("export LAKE WAREHOUSE")
+    assert run("quarantine LAKE") == "accepted: 4\nquarantined: 0\n"
+    assert run("publish-json LAKE --strict").endswith("published: 4\n")
+    assert run("load-json LAKE WAREHOUSE") == "records_read: 4\nloaded: 4\nrows_rejected: 0\n"
+    run("append TABLES LAKE WAREHOUSE")
+    assert loaded().total() > 4 and not loaded() & Counter(LOADED)
+    assert run("restore LAKE WAREHOUSE") == "restored: 4\n"
+    assert loaded() == Counter(LOADED)
+
+
+def test_a_refresh_from_the_feeds_lacks_only_its_rejected_rows(spark, run, tmp_path):
+    run("refresh-feeds TABLES LAKE WAREHOUSE AT --retries 0")
+    n_rejected = spark.read.parquet(f"{tmp_path}/lake/rejected/warehouse_rows").count()
+    differences = [line for line in run("verify TABLES LAKE WAREHOUSE").splitlines() if not line.endswith(": 0")]
+    assert differences == [f"warehouse_missing: {n_rejected}"]
+    run("changes TABLES LAKE WAREHOUSE")
+    assert set(bag(spark.read.parquet(f"{tmp_path}/lake/processed/employee_changes"), "change_type")) == {("insert",)}
+    assert run("history TABLES LAKE").startswith("published: ")
+
+
+def test_commands_on_the_dropped_files(run, tmp_path):
+    with pytest.raises(SystemExit, match="faults: "):
+        run("gate TABLES LAKE WAREHOUSE")
+    assert not (tmp_path / "warehouse").exists()
+    assert run("land-manifest TABLES LAKE").startswith("n_rows: 80\nlanded: ")
+    assert run("screen TABLES LAKE").startswith("files: 26\nheld: ")
+
+
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        pytest.param("stream-first", streams.ENRICHED_FIRST_RECORDS_SQL, id="first"),
+        pytest.param("stream-latest", streams.LATEST_RECORDS_SQL, id="latest"),
+        pytest.param("stream-counts", streams.HOURLY_COUNTS_SQL, id="counts"),
+        pytest.param("stream-payroll", streams.LATEST_PAYROLL_SQL, id="payroll"),
+        pytest.param("stream-overdue", streams.OVERDUE_FILES_SQL, id="overdue"),
+    ],
+)
+def test_a_stream_catches_up_with_the_tables(run, awkward_tables, command, statement):
+    assert run(f"{command} TABLES LAKE") == f"rows: {run_sql(awkward_tables, statement).num_rows}\n"
+
+
+def test_a_stream_on_an_absent_table_fails_instead_of_finding_nothing(run, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run(f"stream-latest --tables={tmp_path}/typo LAKE")
+
+
+def test_the_file_stream_takes_a_delivery_once(run):
+    run("land SOURCE LAKE")
+    assert [run("stream-files LAKE") for _ in range(2)] == ["rows: 4\n"] * 2

@@ -1,6 +1,7 @@
 """Sketches and samples against exact answers, and models against held-out rows."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -8,15 +9,15 @@ from statistics import mean, median
 
 import pytest
 
+from rosterlake.jobs.screening import land_usual_files
 from rosterlake.models.budget import estimate_budgets
 from rosterlake.models.columns import label_columns
 from rosterlake.models.salary import estimate_salaries
-from rosterlake.models.unusual_files import judge_files, usual_files
 from rosterlake.queries import models, quality, records, reports, sql_parts, steps
 from rosterlake.schemas import EMPLOYEE
-from rosterlake.sources.csv_files import csv_records
-from rosterlake.sources.origin import as_whole_files
+from rosterlake.sources.csv_files import dropped_csv_records
 from rosterlake.sources.tables import Tables
+from rosterlake.storage.lake import EMPLOYEES, RAW, REJECTED
 from tests.helpers import HEADER, NEW_YEAR, bag, comparable, read_records, run_sql, table
 
 
@@ -140,7 +141,7 @@ def test_columns_are_recognised_by_their_values_wherever_they_stand(spark, sampl
     foreign = [{"file_id": -1, "content": f"a,b,c,d,e\n{body}"}, {"file_id": -3, "content": f"{HEADER}\n{body}"}]
     files = table(spark, "employee_files", read_records(sample_tables, "employee_files") + foreign)
 
-    labels = label_columns(csv_records(as_whole_files(files)))
+    labels = label_columns(dropped_csv_records(files))
     rows = labels.rows.orderBy("column_no").collect()
     for file_id in (-1, -3):
         assert [row.predicted_label for row in rows if row.file_id == file_id] == order
@@ -151,10 +152,10 @@ def test_columns_are_recognised_by_their_values_wherever_they_stand(spark, sampl
 
 def test_columns_get_no_label_when_no_file_can_teach(spark):
     files = table(spark, "employee_files", [{"content": "a,b\n1,x"}])
-    assert bag(label_columns(csv_records(as_whole_files(files))).rows, "predicted_label") == {(None,): 2}
+    assert bag(label_columns(dropped_csv_records(files)).rows, "predicted_label") == {(None,): 2}
 
 
-def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
+def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark, lake):
     draw = random.Random(8)
 
     def content(n, header=HEADER, pay=50_000, name="Ada Ost"):
@@ -179,12 +180,14 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
     drops.append({"source_system": "large", "dropped_at": NEW_YEAR + timedelta(days=300), "content": content(400)})
     files = table(spark, "employee_files", drops)
 
-    verdicts = judge_files(files)
+    verdicts = land_usual_files(files, lake).read()
     held = {row.file_id: row.reasons.split(",") for row in verdicts.where("held").collect()}
     expected = dict(enumerate(spoiled, start=31)) | {len(drops): "pause"}
     assert held.keys() == expected.keys()
     assert all(reason in held[file_id] for file_id, reason in expected.items())
-    assert usual_files(files, verdicts).count() == 42
+    landed, kept_out = (set(os.listdir(lake.path(zone, EMPLOYEES))) for zone in (RAW, REJECTED))
+    assert kept_out == {f"{file_id}.csv" for file_id in expected}
+    assert len(landed) == 42 and not landed & kept_out
 
 
 def test_every_file_gets_a_verdict(spark, folder):

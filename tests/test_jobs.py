@@ -115,7 +115,7 @@ def test_a_missing_file_leaves_the_older_copy_and_a_rerun_gives_the_same(spark,
     manifest = table(spark, "upload_manifest", [{"file_id": n, "raw_key": key} for n, key in entries])
     for _ in range(2):
         report = land_manifest(manifest, dropped(spark, "first", "second", "unlisted"), dropped(spark), lake)
-        assert bag(report, "entry_id", "status", "size_bytes") == Counter(
+        assert bag(report.read(), "entry_id", "status", "size_bytes") == Counter(
             [(1, "replaced", 6), (2, "landed", 6), (3, "missing", 6), (4, "missing", 3)]
         )
     stored = {path.name: path.read_text() for path in Path(lake.path(RAW)).iterdir()}

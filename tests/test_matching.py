@@ -9,7 +9,7 @@ from rosterlake.matching.people import resolve_people
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.edit_distance import SHORT_TEXT, nearest_within
 from rosterlake.queries.matching import match_people_fuzzy, suggest_department_names
-from tests.helpers import bag, frame, read_records, table
+from tests.helpers import bag, final_plan, frame, read_records, table
 
 
 def within(a, b, edits):
@@ -59,6 +59,16 @@ def test_no_near_text_is_missed_at_any_length(spark):
     assert bag(found) == Counter(row for row in expected if row[1] is not None)
 
 
+def test_texts_that_share_a_long_stem_are_matched_without_pairing_them_all(spark):
+    draw = random.Random(9)
+    known = {"shared stem " + "".join(draw.choices("abcdefgh", k=6)) for _ in range(300)}
+    wanted = {text[:2] + text[3:-1] + "z" for text in sorted(known)[::3]} | {"shared stem zzzzzz", "something unlike"}
+    found = nearest_within(frame(spark, "a string", zip(wanted)), frame(spark, "b string", zip(known)), short_text=8)
+    expected = ((text, *nearest(text, known)) for text in wanted)
+    assert bag(found) == Counter(row for row in expected if row[1] is not None)
+    assert "LeftAnti" in final_plan(found)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_suggestions_match_comparing_every_pair(request, spark, tables):
     folder = request.getfixturevalue(tables)

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rosterlake.operators import salting
 from rosterlake.operators.audit import compare_rows, preview
 from rosterlake.operators.clean import add_audit_timestamp, fill_blank, fill_null, project
 from rosterlake.operators.dedup import keep_any, keep_first, keep_last
-from rosterlake.operators.joins import balanced_join, join_lookup_defaults, with_group_totals
+from rosterlake.operators.joins import balanced_join, join_left_normalized, join_lookup_defaults, with_group_totals
 from rosterlake.operators.quantiles import exact_quantiles
 from rosterlake.operators.sampling import frequent_values, sample_per_group
 from rosterlake.operators.windows import SlicedWindow, last_before, next_value, sum_before, sum_of_key
@@ -29,6 +30,22 @@ def skewed(spark, hot_key, n=240_000):
     return spark.range(n, numPartitions=8).withColumn("key", key)
 
 
+@pytest.fixture(scope="module")
+def unadapted_spark(spark):
+    """A session that shuffles into 32 tasks and does nothing about skew by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def rows_in_fullest_task(rows):
+    # Every column is used, so that Spark cannot drop the step under test.
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash(*rows.columns)))
+    return max(row.n for row in per_task.collect())
+
+
 def test_fill_null_keeps_empty_text_but_fill_blank_does_not(spark):
     rows = frame(spark, "name string, pay long", [(None, None), ("", 5), (" ", 0), ("null", 1)])
     defaults = {"name": "?", "pay": 0}
@@ -76,14 +93,32 @@ def test_a_salted_join_gives_the_rows_of_a_plain_join(other_spark, how):
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(other_spark, hot_key):
-    session = other_spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    joined = balanced_join(skewed(session, hot_key), session.range(1000).toDF("known"), "key", "known")
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("known"))
-    assert max(row.n for row in per_task.collect()) < 240_000 / 8
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(unadapted_spark, hot_key):
+    left, right = skewed(unadapted_spark, hot_key), unadapted_spark.range(1000).toDF("known")
+    assert rows_in_fullest_task(balanced_join(left, right, "key", "known")) < 240_000 / 8
+
+
+def test_a_salted_join_spreads_exact_copies_of_one_row(unadapted_spark):
+    copies = unadapted_spark.range(240_000, numPartitions=40).select((F.col("id") % 1).alias("key"))
+    joined = balanced_join(copies, unadapted_spark.range(1000).toDF("known"), "key", "known")
+    assert rows_in_fullest_task(joined) < 240_000 / 5
+
+
+def test_names_that_are_hot_on_either_side_join_as_in_a_plain_join(other_spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 10)
+    staff = {"BOTH": 60, "LEFT": 90, "RIGHT": 2, "COPIES": 3, "MISS": 70, None: 50, "": 1}
+    teams = {"BOTH": 45, "LEFT": 2, "RIGHT": 80, "IDLE": 40, None: 30, "": 1}
+    left = frame(other_spark, "team string, n int", [(key, n) for key in staff for n in range(staff[key])])
+    records = [(key, n) for key in teams for n in range(teams[key])] + [("COPIES", None)] * 200
+    right = frame(other_spark, "title string, m int", records)
+    plain = left.join(right, F.col("team") == F.col("title"), "left")
+    assert bag(join_left_normalized(left, right, "team", "title")) == bag(plain)
+
+
+def test_a_name_that_the_right_side_repeats_is_spread_over_the_tasks(unadapted_spark):
+    left = unadapted_spark.range(1000).select(F.col("id").cast("string").alias("team"))
+    right = skewed(unadapted_spark, 7).withColumn("key", F.col("key").cast("string"))
+    assert rows_in_fullest_task(join_left_normalized(left, right, "team", "key")) < 240_000 / 8
 
 
 def test_a_small_right_side_is_broadcast_and_nothing_is_shuffled(spark):
@@ -147,14 +182,10 @@ def test_a_sliced_window_gives_what_a_loop_over_each_key_gives(spark, hot_keys):
     assert bag(measured) == expected
 
 
-def test_a_sliced_window_spreads_a_hot_key_over_the_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = skewed(session, 7)
+def test_a_sliced_window_spreads_a_hot_key_over_the_tasks(unadapted_spark):
+    rows = skewed(unadapted_spark, 7)
     numbered = SlicedWindow(rows, "key", ["id"]).apply(rows, before=sum_before(F.lit(1)))
-    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("before"))
-    assert max(row.n for row in per_task.collect()) < 240_000 / 12
+    assert rows_in_fullest_task(numbered) < 240_000 / 12
 
 
 def test_exact_quantiles_match_sorting(spark):
@@ -192,6 +223,11 @@ def test_comparison_counts_repeats_and_tells_null_from_empty(spark):
     assert bag(compare_rows(expected, targets)) == Counter([("same", 5, 5, 0, 0), ("other", 5, 4, 3, 2)])
 
 
+def test_comparison_sees_a_value_that_slipped_into_an_empty_column(spark):
+    expected, slipped = (frame(spark, "a string, b string", [row]) for row in (("x", None), (None, "x")))
+    assert bag(compare_rows(expected, {"slipped": slipped})) == {("slipped", 1, 1, 1, 1): 1}
+
+
 def test_previews_are_limited_and_do_not_sort_everything(spark):
     rows = spark.range(100).select((-F.col("id")).alias("n"))
     assert preview(rows).count() == 20

@@ -112,7 +112,6 @@ def test_a_versioned_table_shows_only_whole_changes(spark, lake):
 
     table.replace(table.read().select((F.col("id") + 10).alias("id")))
     assert bag(VersionedTable(spark, lake.root, table.schema).read()) == {(10,): 2, (11,): 1}
-    assert table.read(as_of=0).count() == 2
     assert len(table.superseded_folders()) == 2
     with pytest.raises(ValueError, match="already at version 2"):
         table.append(spark.range(1), version=2)

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from rosterlake.plans.feeds import current_departments
 from rosterlake.schemas import LONG, schema_of
 from rosterlake.storage.versioned import VersionedTable
+from rosterlake.streaming.keyed import KeyedTable
 from rosterlake.streaming.monitors import HourlyCountStream, OverdueFileStream, PayrollStream
-from rosterlake.streaming.sinks import KeyedTable, wait_for
+from rosterlake.streaming.stream import wait_for
 from rosterlake.streaming.transform import FileDropStream, FirstRecordStream, LatestRecordStream
 from tests.helpers import HEADER, NEW_YEAR, SCHEMAS, bag, frame, table, write_files
 
@@ -58,14 +59,14 @@ def crash_and_restart(monkeypatch):
 def test_each_dropped_file_is_appended_once(spark, lake):
     current = current_departments(table(spark, "departments", [{"dept_name": "Lab", "location": "Oslo"}]))
     for files in ({"2.csv": f"{HEADER}\n1,Ada,lab", "3.csv": ""}, {}, {"1.csv": f"{HEADER}\n1,Ada,lab"}):
-        stream = FileDropStream(spark, lake.path("out"))
+        stream = FileDropStream(spark, lake)
         wait_for(stream.start(write_files(lake.path("raw"), files), current))
     assert bag(stream.read(), "file_id", "salary", "location") == Counter([(1, 0, "Oslo"), (2, 0, "Oslo")])
 
 
 def test_first_records_pass_once_through_a_replayed_batch(spark, lake, deliver, crash_and_restart):
     departments = table(spark, "departments", [{"dept_name": "Lab"}, {"dept_name": "LAB"}])
-    stream = FirstRecordStream(spark, lake.path("out"))
+    stream = FirstRecordStream(spark, lake)
     wait_for(stream.start(deliver(record(2, 7, salary=2), record(1, 7, salary=1), record(3, None)), departments))
     feed = deliver(record(4, 7, salary=4), record(5, None, salary=5), record(6, 8, "lab", 6))
     crash_and_restart(lambda: stream.start(feed, departments))
@@ -74,7 +75,7 @@ def test_first_records_pass_once_through_a_replayed_batch(spark, lake, deliver,
 
 
 def test_late_and_replayed_records_do_not_harm_the_latest(spark, lake, deliver, crash_and_restart):
-    stream = LatestRecordStream(spark, lake.path("out"))
+    stream = LatestRecordStream(spark, lake)
     wait_for(stream.start(deliver(record(5, 7, salary=50, exported=5), record(6, 8), record(7, None))))
     feed = deliver(record(9, 7, salary=10, exported=1), record(4, 7, salary=40, exported=5), record(1, 8, exported=0))
     crash_and_restart(lambda: stream.start(feed))
@@ -83,7 +84,7 @@ def test_late_and_replayed_records_do_not_harm_the_latest(spark, lake, deliver,
 
 
 def test_a_sender_clock_that_runs_ahead_loses_no_record(spark, lake, deliver, crash_and_restart):
-    stream = HourlyCountStream(spark, lake.path("out"))
+    stream = HourlyCountStream(spark, lake)
     wait_for(stream.start(deliver(record(1, 1, exported=0.5, landed=1), record(2, 1, exported=9000, landed=48))))
     feed = deliver(record(3, None, exported=0, landed=48), record(4, 1, exported=0, landed=49), record(5, 1, landed=49))
     crash_and_restart(lambda: stream.start(feed))
@@ -93,7 +94,7 @@ def test_a_sender_clock_that_runs_ahead_loses_no_record(spark, lake, deliver, cr
 
 @pytest.mark.parametrize("commits_before_crash", [1, 2])
 def test_a_transfer_withdraws_the_old_contribution_once(spark, lake, deliver, crash_and_restart, commits_before_crash):
-    stream = PayrollStream(spark, lake.path("out"))
+    stream = PayrollStream(spark, lake)
     wait_for(stream.start(deliver(record(1, 7, "lab", 10, 1), record(2, 8, "ops", 20, 5), record(3, None, "ops", 1))))
     assert bag(stream.read()) == Counter([("LAB", 1, 10), ("OPS", 1, 20)])
     feed = deliver(record(4, 7, "Ops", 15, 2), record(5, 8, "lab", 99, 4), record(6, 9))
@@ -108,7 +109,7 @@ def test_alerts_follow_entries_and_drops_in_any_order(spark, lake, deliver, cras
         dropped = ({"file_id": n, "dropped_at": hour(time)} for n, time in drops.items())
         return deliver(*announced, name="upload_manifest"), deliver(*dropped, name="employee_files")
 
-    stream = OverdueFileStream(spark, lake.path("out"))
+    stream = OverdueFileStream(spark, lake)
     wait_for(stream.start(*arrive({1: 0, 2: 0, 3: 100, 4: None}, {5: 9})))
     assert bag(stream.read(now=datetime(2024, 1, 2)), "entry_id", "status") == {(1, "missing"): 1, (2, "missing"): 1}
     streams = arrive({5: 0}, {1: 1, 2: 1.001})
@@ -120,6 +121,6 @@ def test_a_keyed_table_folds_its_changes_now_and_then(spark, lake):
     keyed = KeyedTable(spark, lake.root, schema_of(key=LONG, value=LONG), ["key"], compact_every=3)
     for batch_id, changes in enumerate([[(1, 0), (None, 0)], [(2, 1)], [(1, 2)], [(None, 3)]]):
         keyed.merge(frame(spark, "key long, value long", changes), batch_id)
-        assert bag(keyed.changed_by(batch_id)) == Counter(changes)
+        assert bag(keyed.last_changes()) == Counter(changes)
     assert bag(keyed.read()) == Counter([(1, 2), (2, 1), (None, 3)])
     assert keyed.versions.read().count() == 4

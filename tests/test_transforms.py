@@ -66,6 +66,11 @@ def test_the_typed_transform_scans_each_source_once_and_shuffles_once(spark, raw
     assert "partial_min_by" in plan
 
 
+def test_without_a_broadcast_the_csv_files_are_still_parsed_once(other_spark, raw_lake):
+    plan = final_plan(typed_raw_rows(other_spark, raw_lake.path(RAW), RUN_AT))
+    assert plan.count("FileScan csv") == 1 and "_salt" in plan
+
+
 def test_cleaning_rules_are_settings(spark, raw_lake):
     write_files(raw_lake.root, {"raw/employees/0.csv": f"{HEADER}\n8,, lab ,,"})
     rules = CleaningRules(defaults={"name": "n/a"}, trim_department_names=True)

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rosterlake.jobs.load import load_json, restate_departments, upsert_feed
+from rosterlake.jobs.load import load_json, restate_departments, restore_snapshot, upsert_feed
 from rosterlake.queries import refresh, warehouse
 from rosterlake.queries.sandbox import DATABASE_SETTING, RUN_AT, embedded_database_url, new_database_table
 from rosterlake.schemas import WAREHOUSE
@@ -102,6 +102,14 @@ def test_a_restatement_that_does_not_fit_changes_nothing(spark, target):
     assert bag(target.read(), "location") == {("Oslo",): 2}
 
 
+def test_restored_rows_from_before_a_column_was_narrowed_survive_later_loads(spark, tmp_path):
+    target, old = connect(spark, str(tmp_path)), [(1, "x" * 101), (2, "Bo")]
+    assert restore_snapshot(people(spark, old), target) == {"restored": 2}
+    target.append(people(spark, [(3, "Cy")]))
+    target.merge(people(spark, [(2, "Bo Lind")]), "emp_id")
+    assert held(target) == Counter([old[0], (2, "Bo Lind"), (3, "Cy")])
+
+
 def test_rows_that_a_repeated_task_staged_twice_are_loaded_once(spark, monkeypatch):
     write, extra_copies = DataFrameWriter.jdbc, [people(spark, OLD_ROWS[:2])]
 
