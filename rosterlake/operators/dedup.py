@@ -37,7 +37,9 @@ def _keep_one(
     totals: dict[str, Column],
 ) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys and name not in totals))
-    groups = rows.groupBy(*keys).agg(
-        choose(others).alias("_kept"), *(total.alias(name) for name, total in totals.items())
-    )
+    results = [choose(others).alias("_kept"), *(total.alias(name) for name, total in totals.items())]
+    groups = rows.groupBy(*keys).agg(*results)
+    if totals:
+        # Tied together, or a branch of the plan that needs only some of them would get its own shuffle.
+        groups = groups.select(*keys, F.inline(F.array(F.struct("_kept", *totals))))
     return groups.select(*keys, "_kept.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))

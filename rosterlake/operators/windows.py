@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.session import MAX_SLICES, slice_count
+from rosterlake.session import slice_count
 
-# With `MAX_SLICES`, bounds the sample, the cuts and the summaries; the last two are broadcast.
+# With `slice_count`, bounds the sample, the cuts and the summaries; the last two are broadcast.
 SAMPLED_ROWS_PER_SLICE = 32
 
 
@@ -74,8 +74,27 @@ class SlicedWindow:
         cuts = self._sample_cuts(like)
         found = cuts.toArrow()
         self.hot_keys = found["_hot_key"].to_pylist()
+        self._most_cuts = max(map(len, found["_cuts"]), default=0)
         self._cuts = like.sparkSession.createDataFrame(found, cuts.schema) if found else None
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with `_slice`: how many of their key's cuts they have reached, found by bisection.
+
+        Calls of `apply` that hand this column on to each other share one shuffle.
+        """
+        if not self.hot_keys or "_slice" in rows.columns:
+            return rows
+        position = F.struct(*self._order)
+        strides = [2**power for power in reversed(range(self._most_cuts.bit_length()))]
+
+        def advance(reached: Column, stride: Column) -> Column:
+            cut = F.try_element_at("_cuts", reached + stride)
+            return F.when(cut <= position, reached + stride).otherwise(reached)
+
+        number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.aggregate(F.lit(strides), F.lit(0), advance))
+        marked = rows.join(F.broadcast(self._cuts), F.col(self._key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*rows.columns, number.alias("_slice"))
+
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each named measure."""
         if not self.hot_keys:
@@ -85,7 +104,7 @@ class SlicedWindow:
             )
 
         one_slice = Window.partitionBy(self._key, "_slice").orderBy(*self._order)
-        inside = self._with_slice(rows).withColumns(
+        inside = self.sliced(rows).withColumns(
             {name: each.over(each.value, one_slice) for name, each in measures.items()}
         )
         same_slice = F.col(self._key).eqNullSafe(F.col("_hot_key")) & (
@@ -107,29 +126,13 @@ class SlicedWindow:
         keys = sample.groupBy(F.col(self._key).alias("_hot_key")).agg(cuts.alias("_cuts"))
         return keys.where(F.size("_cuts") > 0)
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: how many of the key's cuts the row has reached, found by bisection."""
-        position = F.struct(*self._order)
-        strides = [2**power for power in reversed(range(MAX_SLICES.bit_length()))]
-
-        def advance(reached: Column, stride: Column) -> Column:
-            cut = F.try_element_at("_cuts", reached + stride)
-            return F.when(cut <= position, reached + stride).otherwise(reached)
-
-        number = F.when(F.col("_cuts").isNull(), 0).otherwise(
-            F.aggregate(F.lit(strides), F.lit(0), advance)
-        )
-        same_key = F.col(self._key).eqNullSafe(F.col("_hot_key"))
-        marked = rows.join(F.broadcast(self._cuts), same_key, "left")
-        return marked.select(*rows.columns, number.alias("_slice"))
-
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a hot key inherits from the key's other slices."""
         key = F.col(self._key)
         is_hot = key.isin(self.hot_keys) | (key.isNull() & F.lit(None in self.hot_keys))
         position = F.struct(*self._order)
         summaries = (
-            self._with_slice(rows.where(is_hot))
+            self.sliced(rows.where(is_hot))
             .groupBy(key.alias("_hot_key"), F.col("_slice").alias("_hot_slice"))
             .agg(*(each.summarize(each.value, position).alias(n) for n, each in measures.items()))
         )

@@ -20,7 +20,7 @@ def employee_versions(employees: DataFrame) -> DataFrame:
     states = with_department_key(dated).select(
         "emp_id", "exported_at", FEED_ORDER, F.struct(*EMPLOYEE_VALUES).alias("state")
     )
-    states = keep_last(states, ["emp_id", "exported_at"], FEED_ORDER)
+    states = per_id.sliced(keep_last(states, ["emp_id", "exported_at"], FEED_ORDER))
     compared = per_id.apply(states, previous=last_before(F.col("state")))
     changes = compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous")
     versions = per_id.apply(

@@ -1,17 +1,17 @@
 """JSON array files, for consumers that cannot read Spark's one-object-per-line JSON."""
 
-import math
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # An array has to be parsed whole, so files are kept to a few tens of megabytes.
 RECORDS_PER_FILE = 100_000
-# Smaller outputs are still spread over the cores, down to files of this many records.
-MIN_RECORDS_PER_FILE = 10_000
 
 _JSON_OPTIONS = {"pretty": "true", "ignoreNullFields": "false"}
 _INDENT = "  "
@@ -23,36 +23,42 @@ def write_json_arrays(
     """Replace the folder at `uri` with indented JSON arrays and return the number of records.
 
     Null fields are written, and no rows give one file holding `[]`. With `order_by`, a unique
-    column that is not written itself, the files in order of their part number hold the rows in
-    order. `rows` is scanned more than once, so pass a stored dataset.
+    column that is not written itself, the files in order of their names hold the rows in order.
+    Without it nothing is shuffled.
     """
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    if n_rows == 0:
-        spark.range(1, numPartitions=1).select(F.lit("[]")).write.mode("overwrite").text(uri)
-        return 0
-
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_RECORDS_PER_FILE)
-    n_files = max(math.ceil(n_rows / records_per_file), busy_cores)
-    if order_by is None:
-        rows = rows.repartition(n_files)
-    else:
-        rows = rows.repartitionByRange(n_files, order_by).sortWithinPartitions(order_by)
-        rows = rows.drop(order_by)
-
+    if order_by is not None:
+        rows = rows.repartitionByRange(order_by).sortWithinPartitions(order_by).drop(order_by)
     record = F.to_json(F.struct("*"), _JSON_OPTIONS)
     indented = F.concat(F.lit(_INDENT), F.replace(record, F.lit("\n"), F.lit("\n" + _INDENT)))
-    lines = rows.select(indented.alias("value")).mapInArrow(_enclose_in_array, "value string")
-    lines.write.mode("overwrite").text(uri)
-    return n_rows
+    counted = Observation()
+    records = rows.select(indented.alias("value")).observe(counted, F.count("*").alias("n_rows"))
+
+    # Spark starts a new file at the same records at which the task starts a new array.
+    texts = records.mapInArrow(partial(_punctuate, records_per_file), "value string")
+    texts.write.option("maxRecordsPerFile", records_per_file).mode("overwrite").text(uri)
+    if counted.get["n_rows"] == 0:
+        rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]")).write.mode("overwrite").text(uri)
+    return counted.get["n_rows"]
+
+
+def _punctuate(array_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the brackets and commas that make arrays of a task's records, one batch at a time."""
 
+    def punctuated(records: pa.Array, n_before: int, is_last: bool) -> pa.RecordBatch:
+        place = (n_before + np.arange(len(records))) % array_length
+        opening = pc.if_else(place == 0, "[\n", "")
+        closing = pc.if_else((place == array_length - 1) | is_last, "\n]", ",")
+        return pa.record_batch({"value": pc.binary_join_element_wise(opening, records, closing, "")})
 
-def _enclose_in_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put brackets around a task's records and commas between them, one batch at a time."""
-    yield pa.record_batch({"value": ["["]})
-    last = pa.array([], pa.string())
+    # A record is held back until it is known whether another follows.
+    n_done, held = 0, pa.array([], pa.string())
     for batch in batches:
-        records = pa.concat_arrays([last, batch["value"].cast(pa.string())])
-        yield pa.record_batch({"value": pc.binary_join_element_wise(records[:-1], ",", "")})
-        last = records[-1:]
-    yield pa.record_batch({"value": [*last.to_pylist(), "]"]})
+        records = pa.concat_arrays([held, batch["value"].cast(pa.string())])
+        ready, held = records[:-1], records[-1:]
+        yield punctuated(ready, n_done, is_last=False)
+        n_done += len(ready)
+    if len(held):
+        yield punctuated(held, n_done, is_last=True)
+    elif TaskContext.get().partitionId() == 0:
+        # The first task writes a file even without rows, and an empty file is not JSON.
+        yield pa.record_batch({"value": ["[]"]})

@@ -16,13 +16,15 @@ from rosterlake.sources.origin import (
     FILE_ORDER,
     as_whole_files,
     file_order,
-    scan_whole_files,
+    is_compressed,
+    scan_plain_files,
     scanned_file_key,
     scanned_path,
 )
 from rosterlake.storage.scratch import materialize
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+# The parser's default buffer takes megabytes, and every file gets a new one.
+CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true", "inputBufferSize": "32768"}
 
 # A larger file is read by several tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -69,11 +71,11 @@ def scan_csv_records(
 ) -> DataFrame:
     """The numbered records of all files at `uri`, in the shape of `csv_records`.
 
-    A small file is one row to Spark, so its header and record numbers cost no shuffle. Files over
-    `whole_file_bytes` are read in splits, and the splits are then put in order.
+    A small file is one row to Spark, so its header and record numbers cost no shuffle. Files that are
+    compressed or over `whole_file_bytes` are read line by line in splits, which are then put in order.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = csv_records(scan_whole_files(spark, uri, only=is_small))
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed()
+    records = csv_records(scan_plain_files(spark, uri, only=is_small))
     long_files = spark.read.text(uri, recursiveFileLookup=True).where(~is_small)
     if long_files.isEmpty():
         return records

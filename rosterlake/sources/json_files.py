@@ -69,12 +69,14 @@ def scan_json_strict(spark: SparkSession, folder: str, schema: StructType) -> Da
 def scan_json_in_order(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The output of `write_json_arrays`, with each record's `position` from 1 across all files."""
     files = scan_whole_files(spark, folder)
-    part = F.regexp_extract("file_path", r"\Apart-([0-9]+)", 1).cast("long").alias("part")
-    sizes = files.select(part, F.json_array_length("content").alias("n_records"))
+    sizes = files.select("file_path", F.json_array_length("content").alias("n_records"))
+    # The order of names, also once a number in them has outgrown its padding.
+    task = F.regexp_extract("file_path", r"\Apart-([0-9]+)", 1).cast("long")
+    by_name = Window.orderBy(task, F.length("file_path"), "file_path")
     # One number per file is summed and stored, so Spark sees how small it is and shuffles no records.
-    before = F.sum("n_records").over(Window.orderBy("part")) - F.col("n_records")
-    offsets = materialize(sizes.select("part", before.alias("before")), "offsets")
-    records = _strict_records(files, schema, part).join(offsets, "part", "left")
+    before = F.sum("n_records").over(by_name) - F.col("n_records")
+    offsets = materialize(sizes.select("file_path", before.alias("before")), "offsets")
+    records = _strict_records(files, schema).join(offsets, "file_path", "left")
     return records.select((F.col("before") + F.col("index") + 1).alias("position"), "record.*")
 
 
@@ -124,9 +126,8 @@ def _value(field: StructField, if_absent: Any) -> Column:
     return F.when(variant.isNull(), F.lit(if_absent)).otherwise(value).alias(field.name)
 
 
-def _strict_records(files: DataFrame, schema: StructType, *per_file: Column) -> DataFrame:
+def _strict_records(files: DataFrame, schema: StructType) -> DataFrame:
     name = F.coalesce("file_path", F.col("file_id").cast("string"))
     failure = F.raise_error(F.concat(F.lit("not a JSON array of the expected records: "), name))
-    arrays = parse_arrays(files, schema).select("*", *per_file)
     records = F.posexplode(F.coalesce("records", failure)).alias("index", "record")
-    return arrays.select("*", records).drop("records")
+    return parse_arrays(files, schema).select(*FILE_KEY, records)

@@ -13,6 +13,8 @@ from rosterlake.storage.folders import Folder
 FILE_KEY = ["file_id", "file_path"]
 FILE_ORDER = "file_order"
 
+CODEC_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+
 _NUMBERED_FILE = r"\A-?[0-9]+(\.[A-Za-z]\w*)+\z"
 
 
@@ -39,21 +41,35 @@ def file_order(*position: Column | str) -> Column:
     return F.struct(*FILE_KEY, *position).alias(FILE_ORDER)
 
 
-def scan_whole_files(spark: SparkSession, uri: str, only: Column | None = None) -> DataFrame:
-    """The file key and `content` of each non-empty file whose `_metadata` passes `only`."""
+def is_compressed() -> Column:
+    """Whether the file that a scan is reading has the ending of a codec that Spark unpacks."""
+    return F.lower(F.substring_index("_metadata.file_name", ".", -1)).isin(*CODEC_ENDINGS)
+
+
+def scan_whole_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The file key and `content` of each non-empty file."""
     files = spark.read.text(uri, wholetext=True, recursiveFileLookup=True)
-    files = files if only is None else files.where(only)
     return files.select(*scanned_file_key(spark, uri), F.col("value").alias("content"))
 
 
+def scan_plain_files(spark: SparkSession, uri: str, only: Column) -> DataFrame:
+    """`scan_whole_files` for those whose `_metadata` passes `only`: twice as fast, but unpacks nothing."""
+    files = spark.read.load(uri, "binaryFile", recursiveFileLookup=True).where(only)
+    return files.select(*scanned_file_key(spark, uri), F.col("content").cast("string"))
+
+
 def as_whole_files(dropped_files: DataFrame) -> DataFrame:
     """A table of dropped files in the shape of `scan_whole_files`, to parse it without landing."""
     return dropped_files.select("file_id", F.lit(None).cast("string").alias("file_path"), "content")
 
 
 def _url_below(spark: SparkSession, folder: str) -> Column:
-    url, depth = F.col("_metadata.file_path"), Folder(spark, folder).uri.rstrip("/").count("/")
-    return F.substr(url, F.length(F.substring_index(url, "/", depth + 1)) + 2)
+    url, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    prefix = Folder(spark, folder).uri.rstrip("/") + "/"
+    # This runs for every record, so the usual case is told by lengths, without searching the URL.
+    is_directly_below = F.octet_length(url) - F.octet_length(name) == len(prefix.encode())
+    searched = F.substr(url, F.length(F.substring_index(url, "/", prefix.count("/"))) + 2)
+    return F.when(is_directly_below, name).otherwise(searched)
 
 
 def _file_number(path: Column) -> Column:

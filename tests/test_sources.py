@@ -1,14 +1,24 @@
 """Reading raw files. The damaged files here are made up for the tests."""
 
+import csv
 import gzip
 from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE
-from rosterlake.sources.csv_files import scan_csv_by_header, scan_csv_records, scan_csv_typed
+from rosterlake.sources.csv_files import (
+    CSV_OPTIONS,
+    LINES_PER_BLOCK,
+    dropped_csv_records,
+    field_named,
+    scan_csv_by_header,
+    scan_csv_records,
+    scan_csv_typed,
+)
 from rosterlake.sources.json_files import (
     bind_by_key,
     json_records,
@@ -18,7 +28,7 @@ from rosterlake.sources.json_files import (
     scan_json_typed,
 )
 from rosterlake.sources.origin import FILE_ORDER
-from tests.helpers import HEADER, bag, write_files
+from tests.helpers import HEADER, bag, table, write_files
 
 BROKEN_JSON = ["", " ", "null", "{}", "[1]", "[null]", "[[]]", "[{},]", "[{}", "[{}]]", "[{}] x", "[{}],[{}]"]
 BROKEN_JSON += ['[{"budget": NaN}]', '[{"budget": 01}]', "[{'budget': 1}]", "[{}] // note", "[{} {}]"]
@@ -58,6 +68,34 @@ def test_a_file_read_in_splits_gets_the_same_header_and_numbers_as_one_read_whol
     assert [row.record_no for row in in_splits] == [*range(1, 301), *range(1, 601), 1]
 
 
+def test_a_long_file_in_a_table_keeps_its_numbers_when_its_lines_are_shared_out(spark):
+    n_records = 6 * LINES_PER_BLOCK
+    records = dropped_csv_records(table(spark, "employee_files", [{"content": long_file(n_records)}]))
+    found = records.select("record_no", field_named("emp_id"), F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n + 1, str(n)) for n in range(n_records)]
+    assert len({row[2] for row in found}) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_fields_longer_than_the_parser_buffer_stay_whole(spark, tmp_path):
+    size = int(CSV_OPTIONS["inputBufferSize"])
+    names = ["x" * length + ending for length in range(size - 8, size + 2) for ending in ("", "  ", '"', ',"" ')]
+    with open(tmp_path / "1.csv", "w", newline="") as file:
+        csv.writer(file).writerows([EMPLOYEE.names, *((1, name, name, 5) for name in names)])
+    records = scan_csv_typed(spark, str(tmp_path), EMPLOYEE)
+    assert bag(records, "name", "department", "salary") == Counter((name, name, 5) for name in names)
+
+
+@pytest.mark.parametrize("folder", ["plain", "with space", "ü%"])
+def test_only_files_directly_in_the_folder_are_numbered(spark, tmp_path, folder):
+    files = dict.fromkeys(["7.csv", "a/7.csv", "ü +%.csv"], f"{HEADER}\n1")
+    for records in (
+        scan_csv_typed(spark, write_files(tmp_path / folder, files), EMPLOYEE),
+        scan_csv_records(spark, str(tmp_path / folder)),
+    ):
+        origins = bag(records, f"{FILE_ORDER}.file_id", f"{FILE_ORDER}.file_path")
+        assert origins == Counter([(7, None), (None, "a/7.csv"), (None, "ü +%.csv")])
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "4.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,Ada".encode()))
     assert bag(scan_csv_typed(spark, str(tmp_path), EMPLOYEE), "file_id", "name") == {(4, "Ada"): 1}

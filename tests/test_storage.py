@@ -94,6 +94,15 @@ def test_json_arrays_are_indented_ordered_and_keep_nulls(spark, lake):
     assert bag(positions) == {(25_000 - n, n): 1 for n in range(25_000)}
 
 
+@pytest.mark.parametrize("records_per_file", [1, 3, 5, 100])
+def test_every_json_file_is_a_whole_array_even_if_a_task_has_no_rows(spark, lake, records_per_file):
+    rows = spark.range(20, numPartitions=4).where("id BETWEEN 5 AND 14")
+    assert write_json_arrays(rows, lake.root, records_per_file=records_per_file) == 10
+    arrays = [json.loads(path.read_text()) for path in sorted(Path(lake.root).glob("part-*"))]
+    assert max(map(len, arrays)) <= records_per_file
+    assert [record["id"] for array in arrays for record in array] == list(range(5, 15))
+
+
 def test_no_records_replace_earlier_json_with_one_empty_array(spark, lake):
     write_json_arrays(spark.range(10), lake.root, records_per_file=4)
     assert write_json_arrays(spark.range(0), lake.root) == 0

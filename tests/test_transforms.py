@@ -9,11 +9,15 @@ from pyspark.errors import PySparkException
 
 from rosterlake.jobs.publish import publish_json
 from rosterlake.jobs.transform import FaultyInputError, look_up_raw_files, transform_raw_files, typed_raw_rows
-from rosterlake.plans.lookup import enrich_lookup
+from rosterlake.plans.lookup import enrich_lookup, enrich_lookup_flagged
 from rosterlake.plans.typed import CleaningRules, enrich_typed
 from rosterlake.queries.sandbox import RUN_AT
-from rosterlake.schemas import PROCESSED_JSON
+from rosterlake.schemas import DEPARTMENT, EMPLOYEE, PROCESSED_JSON
+from rosterlake.sources.csv_files import scan_csv_by_header
+from rosterlake.sources.json_files import scan_json_typed
+from rosterlake.sources.origin import FILE_ORDER
 from rosterlake.storage.lake import EMPLOYEES_JSON, INTERMEDIATE, PROCESSED, RAW, REJECTED
+from rosterlake.storage.scratch import materialize
 from tests.helpers import HEADER, bag, final_plan, frame, table, write_files
 
 RAW_FILES = {
@@ -67,8 +71,13 @@ def test_the_typed_transform_scans_each_source_once_and_shuffles_once(spark, raw
 
 
 def test_without_a_broadcast_the_csv_files_are_still_parsed_once(other_spark, raw_lake):
-    plan = final_plan(typed_raw_rows(other_spark, raw_lake.path(RAW), RUN_AT))
-    assert plan.count("FileScan csv") == 1 and "_salt" in plan
+    records = scan_csv_by_header(other_spark, raw_lake.path(RAW, "employees"), EMPLOYEE.names)
+    departments = scan_json_typed(other_spark, raw_lake.path(RAW, "departments"), DEPARTMENT)
+    looked_up = enrich_lookup_flagged(records, materialize(departments, "departments"), RUN_AT, FILE_ORDER)
+    typed = typed_raw_rows(other_spark, raw_lake.path(RAW), RUN_AT)
+    for rows, scan in ((typed, "FileScan csv"), (looked_up, "FileScan binaryFile")):
+        plan = final_plan(rows)
+        assert plan.count(scan) == 1 and "_salt" in plan
 
 
 def test_cleaning_rules_are_settings(spark, raw_lake):
