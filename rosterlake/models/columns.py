@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from rosterlake.functions.csv_text import unquote
+from rosterlake.functions.hashing import hash_bucket
 from rosterlake.functions.text import words
 from rosterlake.operators.frames import small_frame
 from rosterlake.schemas import EMPLOYEE, LONG, schema_of
@@ -51,7 +52,7 @@ def label_columns(records: DataFrame, labels: Sequence[str] = tuple(EMPLOYEE.nam
     tokens = columns.select(*_COLUMN, "n_values", "subset", F.inline("tokens"))
     model = _fit(tokens.where(F.col("subset") == TRAIN))
     scores = [
-        F.struct(F.sum(F.col("count") * model[label]).alias("score"), F.lit(label).alias("label"))
+        F.struct(F.sum(F.col("weight") * model[label]).alias("score"), F.lit(label).alias("label"))
         for label in model.columns[1:]
     ]
     best = F.array_max(F.array(*scores))["label"] if scores else F.lit(None).cast("string")
@@ -75,7 +76,10 @@ def _shape(value: Column) -> Column:
 
 
 def _count_tokens(records: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per column, with its `tokens` and their counts."""
+    """One row per column, with its `tokens`, of which there are at most 2 * TOKEN_BUCKETS.
+
+    The words of a value share one unit of `weight`, so a long remark cannot outvote the other values.
+    """
     fields = records.select(*FILE_KEY, "header", F.posexplode("fields").alias("index", "field"))
     values = fields.select(
         *FILE_KEY,
@@ -84,22 +88,25 @@ def _count_tokens(records: DataFrame, labels: Sequence[str]) -> DataFrame:
         unquote(F.col("field")).alias("value"),
     ).where(F.col("header_name").isNotNull() & (F.col("value") != ""))
 
-    texts = F.concat(F.array(_shape(F.col("value"))), words(F.upper("value")))
-    offset = F.when(F.col("index") == 0, 0).otherwise(TOKEN_BUCKETS)
-    token = (F.pmod(F.xxhash64("text"), F.lit(TOKEN_BUCKETS)) + offset).alias("token")
+    worded = values.withColumn("words", words(F.upper("value")))
+    texts = F.concat(F.array(_shape(F.col("value"))), "words")
+    is_shape = F.col("index") == 0
+    token = (hash_bucket(TOKEN_BUCKETS, "text") + F.when(is_shape, 0).otherwise(TOKEN_BUCKETS)).alias("token")
+    weight = F.when(is_shape, 1.0).otherwise(1 / F.col("n_words"))
     subset = (
         F.when(~F.col("header_name").isin(*labels), UNLABELLED)
         .when(F.col("file_id") % HOLD_OUT_EVERY == 0, TEST)
         .otherwise(TRAIN)
     )
     return (
-        values.select(*_COLUMN, F.posexplode(texts).alias("index", "text"))
+        worded.withColumn("n_words", F.size("words"))
+        .select(*_COLUMN, "n_words", F.posexplode(texts).alias("index", "text"))
         .groupBy(*_COLUMN, token)
-        .count()
+        .agg(F.sum(weight).alias("weight"))
         .groupBy(*_COLUMN)
         .agg(
-            F.sum(F.when(F.col("token") < TOKEN_BUCKETS, F.col("count"))).alias("n_values"),
-            F.collect_list(F.struct("token", "count")).alias("tokens"),
+            F.sum(F.when(F.col("token") < TOKEN_BUCKETS, F.col("weight"))).cast("long").alias("n_values"),
+            F.collect_list(F.struct("token", "weight")).alias("tokens"),
         )
         .withColumn("subset", subset)
     )
@@ -107,7 +114,7 @@ def _count_tokens(records: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def _fit(tokens: DataFrame) -> DataFrame:
     """Per seen `token`, its log-probability under each label. Every column weighs the same."""
-    weight = F.sum(F.col("count") / F.col("n_values"))
+    weight = F.sum(F.col("weight") / F.col("n_values"))
     learned = tokens.groupBy("header_name", "token").agg(weight).collect()
     weights, totals = Counter(), Counter()
     for label, token, amount in learned:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.text import normalize_key
 from rosterlake.operators.dedup import keep_first, keep_last
 from rosterlake.operators.joins import lookup_table
-from rosterlake.schemas import DEPARTMENT, EMPLOYEE, PLACEHOLDER_ID
+from rosterlake.schemas import DEPARTMENT, EMPLOYEE, PLACEHOLDER_ID, PLACEHOLDER_NAMES
 
 FEED_ORDER = "row_seq"
 
@@ -38,6 +38,12 @@ def has_real_id() -> Column:
     return F.col("emp_id").isNotNull() & (F.col("emp_id") != PLACEHOLDER_ID)
 
 
+def real_name() -> Column:
+    """A record's name, upper-cased and without outer spaces; null if it is a placeholder."""
+    name = normalize_key("name", trim=True)
+    return F.when(~name.isin(*PLACEHOLDER_NAMES), name)
+
+
 def recency() -> Column:
     """Orders feed records by export time, undated ones first, and then by position."""
     return F.struct("exported_at", FEED_ORDER)

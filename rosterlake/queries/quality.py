@@ -16,15 +16,18 @@ from rosterlake.quality.feeds import (
     width_violations,
 )
 from rosterlake.quality.files import arrival_status, header_drift, resent_files
+from rosterlake.quality.lineage import record_outcomes
 from rosterlake.quality.transform_paths import path_differences
 from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import RUN_AT, new_lake, new_warehouse
-from rosterlake.schemas import DEPARTMENT, EMPLOYEE
+from rosterlake.schemas import DEPARTMENT, EMPLOYEE, WAREHOUSE, WAREHOUSE_WIDTHS
 from rosterlake.sources.csv_files import dropped_csv_records
 from rosterlake.sources.json_files import bind_by_key, json_records
 from rosterlake.sources.origin import as_whole_files
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import CHECKED_RECORDS, DEPARTMENTS, EMPLOYEES, INTERMEDIATE
+from rosterlake.warehouse import EMPLOYEES_TABLE
+from rosterlake.warehouse.table import TableDefinition
 
 HOT_KEY_SHARE = 0.0025
 SAMPLE_SIZE, SAMPLE_SEED = 100, 7
@@ -231,9 +234,7 @@ WIDTH_VIOLATIONS_SQL = " UNION ALL ".join(
 def compare_transform_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV records that the typed and the lookup transform treat differently."""
     tables = Tables(spark, folder)
-    records = dropped_csv_records(tables.employee_files)
-    departments = bind_by_key(json_records(as_whole_files(tables.department_files)), DEPARTMENT)
-    return path_differences(records, departments).drop("file_path")
+    return path_differences(dropped_csv_records(tables.employee_files), _filed_departments(tables)).drop("file_path")
 
 
 _COMPARABLE = f"""file_id, record_no, coalesce(nullif(name, ''), 'Unknown') AS name,
@@ -255,6 +256,34 @@ SELECT * FROM (
 ) WHERE difference IS NOT NULL"""
 
 
+def trace_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What the typed refresh does with every CSV record, and which record displaces a duplicate."""
+    tables, table = Tables(spark, folder), TableDefinition(EMPLOYEES_TABLE, WAREHOUSE, WAREHOUSE_WIDTHS)
+    outcomes = record_outcomes(dropped_csv_records(tables.employee_files), _filed_departments(tables), table)
+    kept = {f"kept_{name}": F.col("kept")[name] for name in ("file_id", "record_no")}
+    return outcomes.withColumns(kept).drop("file_path", "kept")
+
+
+RECORD_OUTCOMES_SQL = f"""
+WITH records AS {sql.CSV_BY_POSITION}, joined AS (
+    SELECT e.file_id, e.record_no, {sql.CLEANED_COLUMNS}, {sql.DEPT_NAME_KEY} AS dept_name, location
+    FROM {sql.first_per("records", "emp_id", "row_seq")} e
+    LEFT JOIN {sql.JSON_BY_KEY} d ON {sql.DEPARTMENT_KEY} = {sql.DEPT_NAME_KEY}
+), kept AS (
+    SELECT emp_id, file_id AS kept_file_id, record_no AS kept_record_no, count(*) AS n_rows,
+        count(*) FILTER ({sql.FITS_WAREHOUSE}) AS n_fitting, count(dept_name) AS n_matches
+    FROM joined GROUP BY 1, 2, 3
+), traced AS (
+    SELECT file_id, record_no, kept.*, (file_id, record_no) = (kept_file_id, kept_record_no) AS is_kept
+    FROM records JOIN kept ON records.emp_id IS NOT DISTINCT FROM kept.emp_id
+)
+SELECT file_id, record_no, emp_id,
+    CASE WHEN NOT is_kept THEN 'duplicate' WHEN n_fitting = 0 THEN 'too_wide'
+        WHEN n_matches = 0 THEN 'unmatched' ELSE 'loaded' END AS outcome,
+    if(is_kept, n_rows, 0) AS n_published, if(is_kept, n_fitting, 0) AS n_loaded, kept_file_id, kept_record_no
+FROM traced"""
+
+
 def approx_hot_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids and department names that dominate the feed, such as placeholders and re-sends."""
     keys = {"emp_id": F.col("emp_id"), "department": normalize_key("department")}
@@ -273,3 +302,7 @@ def sample_records_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of each sender's records, for checking by eye."""
     records = Tables(spark, folder).employees.select(FEED_ORDER, "source_system", *EMPLOYEE.names)
     return sample_per_group(records, "source_system", FEED_ORDER, SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def _filed_departments(tables: Tables) -> DataFrame:
+    return bind_by_key(json_records(as_whole_files(tables.department_files)), DEPARTMENT)

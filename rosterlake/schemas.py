@@ -51,5 +51,6 @@ WAREHOUSE_WIDTHS = {
 EMPLOYEE_DEFAULTS = {"name": "Unknown", "salary": 0}
 LOOKUP_DEFAULTS = {"dept_name": "", "location": "", "budget": 0}
 
-# The id that senders write when they have none.
+# The id, and the upper-cased names, that senders write when they have none.
 PLACEHOLDER_ID = 0
+PLACEHOLDER_NAMES = ("", "NULL", "UNKNOWN")

@@ -150,6 +150,14 @@ def test_columns_are_recognised_by_their_values_wherever_they_stand(spark, sampl
     assert labels.test_accuracy == pytest.approx(mean(row.predicted_label == row.header_name for row in held_out))
 
 
+def test_one_long_remark_does_not_decide_what_a_column_is(spark):
+    # Made-up files: the remark is a name where the model learns, and a department where it is asked.
+    remark, usual = "see the note " * 400, "\n".join(f"{n},Ada Ost,Cold Store 7,500,2020-01-02" for n in range(20))
+    contents = {1: f"{HEADER}\n{usual}\n1,{remark}", 3: f"{HEADER}\n{usual}\n1,Bo,{remark}"}
+    files = table(spark, "employee_files", [{"file_id": n, "content": text} for n, text in contents.items()])
+    assert label_columns(dropped_csv_records(files)).test_accuracy == 1
+
+
 def test_columns_get_no_label_when_no_file_can_teach(spark):
     files = table(spark, "employee_files", [{"content": "a,b\n1,x"}])
     assert bag(label_columns(dropped_csv_records(files)).rows, "predicted_label") == {(None,): 2}
