@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 from rosterlake.jobs.landing import land, table_drops
 from rosterlake.jobs.load import restore_snapshot
 from rosterlake.schemas import WAREHOUSE_WIDTHS
+from rosterlake.session import runs_in_one_process
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import Lake
-from rosterlake.storage.scratch import runs_in_one_process, scratch_folder
+from rosterlake.storage.scratch import scratch_folder
 from rosterlake.warehouse import EMPLOYEES_TABLE, connect
 from rosterlake.warehouse.table import WarehouseTable
 

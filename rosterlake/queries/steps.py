@@ -15,7 +15,7 @@ from rosterlake.plans.feeds import FEED_ORDER
 from rosterlake.plans.lookup import BLANK_DEFAULTS, is_bad_salary
 from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import RUN_AT, new_lake
-from rosterlake.schemas import DEPARTMENT, EMPLOYEE, EMPLOYEE_DEFAULTS, LOOKUP_DEFAULTS, WAREHOUSE
+from rosterlake.schemas import DEPARTMENT, EMPLOYEE_DEFAULTS, LOOKUP_DEFAULTS, WAREHOUSE
 from rosterlake.sinks.json_arrays import write_json_arrays
 from rosterlake.sinks.parquet import replace_dataset
 from rosterlake.sources.csv_files import bind_by_header, dropped_csv_records

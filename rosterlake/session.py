@@ -1,7 +1,8 @@
 """Starting a session, reading the settings that size a job, and sharing it among actions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,11 +13,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins by hashing instead of sorting once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The ids that a stream has seen outgrow the heap, where the default store would keep them.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 SLICES_PER_TASK = 4
@@ -34,6 +30,24 @@ def build_session() -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the user has not set."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many equal slices a shuffle is planned. A key that fills more than one is *hot*."""
     return min(SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)

@@ -5,17 +5,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rosterlake.session import runs_in_one_process
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
     name = f"rosterlake-{label}-{uuid.uuid4().hex}"

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rosterlake.operators.clean import project
 from rosterlake.operators.frames import small_frame
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder

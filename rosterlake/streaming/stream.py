@@ -8,6 +8,8 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterlake.session import defaults, runs_in_one_process
+from rosterlake.storage.folders import Folder
 from rosterlake.storage.lake import PROCESSED, Lake
 from rosterlake.storage.versioned import VersionedTable
 
@@ -19,6 +21,22 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 SET_ASIDE = "set_aside"
 POLL_SECONDS = 5
 
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# No result here waits for a watermark, so a batch without data would only rewrite the state.
+SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# The state of a feed that needs a cluster outgrows the heap, where the default store would keep it.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, Spark's default starts several shell commands for every checkpoint file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class Stream(ABC):
     """Keeps its outputs and its progress under `processed/<dataset>`, and resumes from there."""
@@ -38,7 +56,7 @@ class Stream(ABC):
 
     def _append_parquet(self, rows: DataFrame, name: str, trigger: Trigger) -> StreamingQuery:
         """Append a stream to the Parquet dataset `name`, exactly once."""
-        return self._writer(rows, name, trigger).start(f"{self.root}/{name}", "parquet")
+        return self._start(rows.writeStream.format("parquet").option("path", f"{self.root}/{name}"), name, trigger)
 
     def _for_each_new_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], Any], last_table: VersionedTable, trigger: Trigger
@@ -58,10 +76,18 @@ class Stream(ABC):
             else:
                 raise RuntimeError(f"{last_table.root} is ahead of the progress under {self.root}")
 
-        return self._writer(rows, "batches", trigger).outputMode("update").foreachBatch(handle_once).start()
-
-    def _writer(self, rows: DataFrame, name: str, trigger: Trigger) -> DataStreamWriter:
-        return rows.writeStream.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**trigger)
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle_once), "batches", trigger)
+
+    def _start(self, writer: DataStreamWriter, name: str, trigger: Trigger) -> StreamingQuery:
+        progress = Folder(self.spark, f"{self.root}/progress/{name}").uri
+        settings = {
+            **SETTINGS,
+            **({} if runs_in_one_process(self.spark) else CLUSTER_SETTINGS),
+            **(LOCAL_DISK_SETTINGS if progress.startswith("file:") else {}),
+        }
+        # A query keeps the settings that it was started with.
+        with defaults(self.spark, settings):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

@@ -37,7 +37,7 @@ class FirstRecordStream(Stream):
     """Passes on each id's first record, cleaned and joined, and drops all later ones.
 
     Batches must come in feed order. The ids seen live in Spark's state store and never expire,
-    since a duplicate may come at any time, so a large feed needs the RocksDB store of `build_session`.
+    since a duplicate may come at any time. On a cluster that store is RocksDB, on disk.
     """
 
     dataset = "first_records"

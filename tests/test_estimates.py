@@ -86,7 +86,8 @@ def test_every_id_gets_a_finite_positive_salary_estimate(spark, folder):
 
     rows = models.impute_missing_salary(spark, folder).collect()
     identified = (row for row in first_records(folder) if row["emp_id"] is not None)
-    assert Counter(row[:3] for row in rows) == Counter((row["emp_id"], subset(row), row["salary"]) for row in identified)
+    expected = Counter((row["emp_id"], subset(row), row["salary"]) for row in identified)
+    assert Counter(row[:3] for row in rows) == expected
     assert all(0 < row.predicted_salary < math.inf for row in rows)
 
 
@@ -200,5 +201,6 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark, lake):
 
 def test_every_file_gets_a_verdict(spark, folder):
     verdicts = models.detect_unusual_files(spark, folder).collect()
-    assert sorted(row.file_id for row in verdicts) == sorted(row["file_id"] for row in read_records(folder, "employee_files"))
+    files = read_records(folder, "employee_files")
+    assert sorted(row.file_id for row in verdicts) == sorted(row["file_id"] for row in files)
     assert all(math.isfinite(row.score) and (row.held or row.n_records) for row in verdicts)

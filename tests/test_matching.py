@@ -97,7 +97,8 @@ def test_records_with_hidden_ids_and_spoiled_names_find_their_person(spark, samp
         {**draw.choice(complete), "row_seq": -n, "emp_id": 0, "name": draw.choice(complete)["name"][::-1]}
         for n in range(1, 401)
     ]
-    people = {row.row_seq: row for row in resolve_people(table(spark, "employees", feed + copies + strangers)).collect()}
+    resolved = resolve_people(table(spark, "employees", feed + copies + strangers))
+    people = {row.row_seq: row for row in resolved.collect()}
 
     found = sum(people[n].person_key == people[row["row_seq"]].person_key for n, row in hidden.items())
     assert found >= 0.97 * len(hidden)
@@ -108,7 +109,8 @@ def test_records_with_hidden_ids_and_spoiled_names_find_their_person(spark, samp
 
 def test_every_record_gets_one_person_and_nameless_ones_stay_apart(spark, awkward_tables):
     rows = match_people_fuzzy(spark, awkward_tables).collect()
-    assert sorted(row.row_seq for row in rows) == sorted(row["row_seq"] for row in read_records(awkward_tables, "employees"))
+    feed = read_records(awkward_tables, "employees")
+    assert sorted(row.row_seq for row in rows) == sorted(row["row_seq"] for row in feed)
     identified = {(row.emp_id, row.person_key) for row in rows if row.emp_id}
     assert len(identified) == len(dict(identified))
     nameless = [row for row in rows if not row.emp_id and row.name in (None, "", " ", "null", "Unknown")]

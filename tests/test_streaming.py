@@ -2,16 +2,19 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rosterlake.plans.feeds import current_departments
 from rosterlake.schemas import LONG, schema_of
 from rosterlake.storage.versioned import VersionedTable
 from rosterlake.streaming.keyed import KeyedTable
 from rosterlake.streaming.monitors import HourlyCountStream, OverdueFileStream, PayrollStream
-from rosterlake.streaming.stream import wait_for
+from rosterlake.streaming.replay import replay
+from rosterlake.streaming.stream import CLUSTER_SETTINGS, wait_for
 from rosterlake.streaming.transform import FileDropStream, FirstRecordStream, LatestRecordStream
 from tests.helpers import HEADER, NEW_YEAR, SCHEMAS, bag, frame, table, write_files
 
@@ -74,6 +77,28 @@ def test_first_records_pass_once_through_a_replayed_batch(spark, lake, deliver,
     assert bag(stream.read(), "emp_id", "salary") == {(7, 1): 1, (None, 0): 1, (8, 6): 2}
 
 
+def test_on_a_cluster_the_ids_are_kept_in_rocksdb_and_the_session_is_left_as_it_was(other_spark, lake, monkeypatch):
+    monkeypatch.setattr("rosterlake.streaming.stream.runs_in_one_process", lambda _: False)
+    records = table(other_spark, "employees", [record(n, n % 2, "lab", n) for n in range(6)])
+    stream = FirstRecordStream(other_spark, lake)
+    for feed in replay(records, F.col("row_seq"), n=2):
+        wait_for(stream.start(feed, table(other_spark, "departments", [{"dept_name": "Lab", "dept_id": 3}])))
+    assert bag(stream.read(), "emp_id", "salary", "dept_id") == Counter([(0, 0, 3), (1, 1, 3)])
+    assert any(Path(stream.root).rglob("*.changelog"))
+    assert all(other_spark.conf.get(name, None) is None for name in CLUSTER_SETTINGS)
+
+
+def test_a_failed_query_stops_one_that_would_run_for_ever(spark, lake, deliver, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(VersionedTable, "commit", fail)
+    failing, endless = LatestRecordStream(spark, lake).start(deliver(record(1, 7)), {"processingTime": "1 second"})
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        wait_for([endless, failing])
+    assert not endless.isActive
+
+
 def test_late_and_replayed_records_do_not_harm_the_latest(spark, lake, deliver, crash_and_restart):
     stream = LatestRecordStream(spark, lake)
     wait_for(stream.start(deliver(record(5, 7, salary=50, exported=5), record(6, 8), record(7, None))))
