@@ -1,7 +1,7 @@
 """The transform for a range of delivery days, each kept in a folder that can be replaced alone."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ def backfill_days(
     """
     landed_at = F.col("landed_at")
     if first_day is not None:
-        employees = employees.where(landed_at >= F.lit(first_day).cast(CLOCK))
+        employees = employees.where(landed_at >= F.lit(f"{first_day} {time.min}").cast(CLOCK))
     if last_day is not None:
-        employees = employees.where(landed_at < F.lit(last_day + timedelta(days=1)).cast(CLOCK))
+        employees = employees.where(landed_at <= F.lit(f"{last_day} {time.max}").cast(CLOCK))
     records = employees.select(load_date(), FEED_ORDER, *EMPLOYEE.names)
     kept = keep_first(records, ["load_date", "emp_id"], FEED_ORDER).drop(FEED_ORDER)
     rows = join_current_department(kept, current_departments(departments))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rosterlake.jobs.landing import table_drops
 from rosterlake.jobs.refresh import run_daily_refresh
 from rosterlake.quality.files import input_faults
-from rosterlake.sinks.parquet import Written, replace_dataset
+from rosterlake.sinks.parquet import Written, replace_findings
 from rosterlake.storage.lake import REJECTED, Lake
 from rosterlake.warehouse.table import WarehouseTable
 
@@ -38,7 +38,7 @@ def run_gated_refresh(
 ) -> Verdict:
     """List all faults at once, so that one fix clears them, and refresh only if there are none."""
     faults = input_faults(manifest, employee_files, department_files)
-    verdict = Verdict(replace_dataset(faults, lake.path(REJECTED, "input_faults")))
+    verdict = Verdict(replace_findings(faults, lake.path(REJECTED, "input_faults")))
     if verdict.passed:
         drops = table_drops(employee_files, department_files)
         run_daily_refresh(drops, lake, table, run_at, strict=True)

@@ -18,12 +18,13 @@ from rosterlake.schemas import TEXT, schema_of
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW, RUNS, Lake
-from rosterlake.storage.objects import describe_objects, list_objects, put_objects
+from rosterlake.storage.objects import describe_objects, is_valid_key, list_objects, put_objects
 from rosterlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 EXTENSIONS = {EMPLOYEES: ".csv", DEPARTMENTS: ".json"}
+SKIP_REASONS = {"missing": "file not found", "invalid_key": "key is no plain relative path"}
 
 
 def drop_key(dataset: str, zone: str = RAW) -> Column:
@@ -90,10 +91,10 @@ def land(drops: DataFrame, lake: Lake) -> int:
 def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_files: DataFrame, lake: Lake) -> Written:
     """Copy the files that a manifest lists to their keys, and account for every entry.
 
-    An entry is `missing` if its file never came, `replaced` if a later entry put a file at the same
-    key, and otherwise `landed`. Only the last file of each key is written, so tasks never compete
-    for one. `size_bytes` and `sha256` are read back from the key afterwards. The account is stored in
-    the lake, with the number of entries of each status as its metrics.
+    An entry is `missing` if its file never came, `invalid_key` if its key is no plain relative path,
+    `replaced` if a later entry put a file at the same key, and otherwise `landed`. Only the last file
+    of each key is written, so tasks never compete for one. `size_bytes` and `sha256` are read back from
+    the key afterwards. The account is stored in the lake, with the count of each status as its metrics.
     """
     other_files = department_files.join(employee_files, "file_id", "left_anti")
     files = employee_files.unionByName(other_files).select("file_id", "content")
@@ -101,8 +102,9 @@ def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_fil
     entries = balanced_join(manifest.select("entry_id", "file_id", "raw_key"), arrived, "file_id")
     entries = materialize(entries, "manifest")
 
+    valid = entries.where(is_valid_key(F.col("raw_key")))
     # An entry whose file is missing comes last only where no file came at all.
-    final = keep_last(entries, ["raw_key"], F.struct("arrived", "entry_id")).withColumnsRenamed(
+    final = keep_last(valid, ["raw_key"], F.struct("arrived", "entry_id")).withColumnsRenamed(
         {"raw_key": "object_key", "entry_id": "final_entry"}
     )
     put_objects(balanced_join(final, files, "file_id", how="inner"), lake.root)
@@ -110,6 +112,7 @@ def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_fil
     keys = spread_small_input(final.select("object_key", "final_entry"), "object_key")
     status = (
         F.when(F.col("arrived").isNull(), "missing")
+        .when(F.col("final_entry").isNull(), "invalid_key")
         .when(F.col("entry_id") < F.col("final_entry"), "replaced")
         .otherwise("landed")
     )
@@ -117,8 +120,9 @@ def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_fil
     written = replace_dataset(
         report.select("entry_id", "file_id", "raw_key", status.alias("status"), "size_bytes", "sha256"),
         lake.path(RUNS, "landing", uuid.uuid4().hex),
-        **{each: F.count_if(F.col("status") == each) for each in ("landed", "replaced", "missing")},
+        **{each: F.count_if(F.col("status") == each) for each in ("landed", "replaced", *SKIP_REASONS)},
     )
-    if n_missing := written.metrics["missing"]:
-        log.warning("skipped %d of %d entries: file not found; see %s", n_missing, written.n_rows, written.uri)
+    for each, reason in SKIP_REASONS.items():
+        if n_skipped := written.metrics[each]:
+            log.warning("skipped %d of %d entries: %s; see %s", n_skipped, written.n_rows, reason, written.uri)
     return written

@@ -19,7 +19,7 @@ from rosterlake.operators.clean import AUDIT_COLUMN
 from rosterlake.plans.changes import latest_warehouse_rows, restated_rows
 from rosterlake.plans.feeds import FEED_ORDER
 from rosterlake.schemas import EMPLOYEE, PROCESSED_JSON
-from rosterlake.sinks.parquet import Written, replace_dataset
+from rosterlake.sinks.parquet import Written, replace_dataset, replace_findings
 from rosterlake.sources.json_files import scan_json_strict
 from rosterlake.storage.scratch import materialize, write_scratch
 from rosterlake.warehouse.table import WarehouseTable
@@ -109,7 +109,7 @@ def _load(
 ) -> Counts:
     too_wide = F.concat(table.definition.too_wide_column(rows), F.lit("_too_wide"))
     judged = rows.withColumn("reason", F.coalesce(*other_reasons, too_wide))
-    n_rejected = replace_dataset(judged.where(F.col("reason").isNotNull()), rejects).n_rows
+    n_rejected = replace_findings(judged.where(F.col("reason").isNotNull()), rejects).n_rows
     table.ensure()
     n_loaded = apply(judged.where(F.col("reason").isNull()))
     log.info("loaded %d rows into %s, rejected %d", n_loaded, table.definition.name, n_rejected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.jobs.landing import drop_key, land
 from rosterlake.models.unusual_files import HOLD_SCORE, judge_files
 from rosterlake.quality.files import json_field_profile
-from rosterlake.sinks.parquet import Written, replace_dataset
+from rosterlake.sinks.parquet import Written, replace_dataset, replace_findings
 from rosterlake.sources.json_files import json_records, parse_arrays, scan_json_files
 from rosterlake.sources.origin import FILE_KEY, scan_whole_files
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, INTERMEDIATE, RAW, REJECTED, Lake
@@ -36,7 +36,7 @@ def profile_department_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """The `json_field_profile` of the raw department files. Broken ones are listed in the rejected zone."""
     folder = lake.path(RAW, DEPARTMENTS)
     unreadable = parse_arrays(scan_json_files(spark, folder)).where(F.col("records").isNull())
-    broken = replace_dataset(unreadable.select(*FILE_KEY), lake.path(REJECTED, "broken_files"))
+    broken = replace_findings(unreadable.select(*FILE_KEY), lake.path(REJECTED, "broken_files"))
     if broken.n_rows:
         log.warning("skipping %d broken JSON files, listed in %s", broken.n_rows, broken.uri)
     return json_field_profile(json_records(scan_whole_files(spark, folder)))

@@ -12,7 +12,7 @@ from rosterlake.plans.lookup import INPUT_ORDER, department_fault, enrich_lookup
 from rosterlake.plans.typed import STANDARD_RULES, CleaningRules, enrich_typed
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE, LOOKUP_DEFAULTS
 from rosterlake.session import side_by_side
-from rosterlake.sinks.parquet import Written, replace_dataset
+from rosterlake.sinks.parquet import Written, replace_dataset, replace_findings
 from rosterlake.sources.csv_files import scan_csv_by_header, scan_csv_typed
 from rosterlake.sources.json_files import bind_by_key, json_records, scan_json_files, scan_json_typed
 from rosterlake.sources.origin import FILE_ORDER
@@ -86,7 +86,7 @@ def look_up_raw_files(
     faulty = departments.read().dropna(subset="reason").drop(FILE_ORDER)
     n_faulty, (employees, n_bad) = side_by_side(
         spark,
-        lambda: replace_dataset(faulty, lake.path(REJECTED, DEPARTMENTS)).n_rows,
+        lambda: replace_findings(faulty, lake.path(REJECTED, DEPARTMENTS)).n_rows,
         lambda: _look_up_raw_employees(departments.read(), lake, run_at),
     )
     counts = {
@@ -118,4 +118,4 @@ def _look_up_raw_employees(departments: DataFrame, lake: Lake, run_at: datetime
         n_read=F.zeroifnull(F.sum("n_copies")),
     )
     bad = employees.read().dropna(subset="bad_salary").select(f"{INPUT_ORDER}.*", "emp_id", "bad_salary")
-    return employees, replace_dataset(bad, lake.path(REJECTED, "salaries")).n_rows
+    return employees, replace_findings(bad, lake.path(REJECTED, "salaries")).n_rows

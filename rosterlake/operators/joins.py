@@ -15,6 +15,7 @@ from rosterlake.functions.text import normalize_key
 from rosterlake.operators.dedup import keep_last
 from rosterlake.operators.salting import join_salting_left, left_join_salting_both
 from rosterlake.session import fits_broadcast
+from rosterlake.storage.scratch import with_true_size
 
 
 def balanced_join(
@@ -84,4 +85,4 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     Rows with a null key get null totals.
     """
     groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    return balanced_join(rows, groups, key)
+    return balanced_join(rows, with_true_size(groups, "group-totals"), key)

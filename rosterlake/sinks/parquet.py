@@ -44,6 +44,11 @@ def replace_dataset(
     return _write(rows if schema is None else project(rows, schema), uri, partition_by, "static", observation)
 
 
+def replace_findings(rows: DataFrame, uri: str) -> Written:
+    """`replace_dataset` for a few rows picked from many, which would else make a tiny file per task."""
+    return replace_dataset(rows.hint("rebalance"), uri)
+
+
 def replace_partitions(rows: DataFrame, uri: str, partition_by: str) -> Written:
     """Replace only the folders whose value of `partition_by` occurs in `rows`.
 

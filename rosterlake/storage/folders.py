@@ -7,7 +7,8 @@ class Folder:
     """A folder of a few small files. Data files go through Spark jobs, never through this class."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(uri)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
@@ -39,8 +40,11 @@ class Folder:
         """The visible entries in name order; none if the folder is absent."""
         if not self._files.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith("."))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # Fetched from the JVM in one piece, since a stream adds a marker with every batch.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith("."))
 
     def read_text(self, name: str) -> str:
         """The content of a file."""

@@ -15,12 +15,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.numbers import bytes_to_kb
 from rosterlake.storage.folders import Folder
 
+MAX_KEY_BYTES, MAX_NAME_BYTES = 1024, 255
 CHUNK_BYTES = 8 * 1024 * 1024
 # A request for a small object is nearly all waiting, so each task keeps several under way.
 REQUESTS_PER_TASK = 8
@@ -33,6 +34,15 @@ _ATOMIC_STORES = ("s3", "gcs")
 Batches = Iterator[pa.RecordBatch]
 
 
+def is_valid_key(key: Column) -> Column:
+    """Whether any store can hold an object at this key, and only inside the root."""
+
+    def is_name(part: Column) -> Column:
+        return F.octet_length(part).between(1, MAX_NAME_BYTES) & ~part.isin(".", "..") & ~part.contains("\0")
+
+    return (F.octet_length(key) <= MAX_KEY_BYTES) & F.forall(F.split(key, "/"), is_name)
+
+
 def put_objects(files: DataFrame, root: str) -> int:
     """Store each row at `root/object_key`, replacing an older copy, and return how many there were.
 

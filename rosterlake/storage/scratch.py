@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rosterlake.session import runs_in_one_process
+from rosterlake.session import fits_broadcast, runs_in_one_process
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder
 
@@ -28,6 +28,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_scratch(rows, label).read()
 
 
+def with_true_size(rows: DataFrame, label: str) -> DataFrame:
+    """`rows`, stored first unless known to be small, so that a join can broadcast them if they are.
+
+    Spark estimates a filter or an aggregation to be about as large as its input.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

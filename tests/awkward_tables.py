@@ -26,6 +26,10 @@ TIMES += [datetime(2024, 1, 10, 23, 59, 59, 999_999), datetime(2024, 1, 21), dat
 DELAYS = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=-400)]
 DELAYS += [timedelta(hours=48), timedelta(hours=48, microseconds=1)]
 
+# Values that only the feeds can carry, and the ends of the ranges of positions and times.
+CONTROL_TEXTS = ["a\nb", "tab\there", "nul\0x", "\r", "\N{LINE SEPARATOR}", "\\u0041", "%s"]
+EXTREMES = {INT64_MIN: datetime(1, 1, 1), INT64_MAX: datetime(9999, 12, 28, 23, 59, 59, 999_999)}
+
 HEADERS = [HEADER] * 4 + [
     "emp_id,department,name,salary,joining_date",
     '"emp_id","name",department,salary,joining_date',
@@ -141,6 +145,12 @@ def write_awkward_tables(folder, seed=1):
     csv_files = [make.csv_file() for _ in range(18)]
     json_files = [make.json_file() for _ in range(9)]
     loaded = [make.loaded_row(record) for record in employees[::3] + [make.employee() for _ in range(40)]]
+    employees += [
+        {**make.feed_record(row_seq), "emp_id": row_seq, "name": text, "department": text}
+        for row_seq, text in enumerate(CONTROL_TEXTS, start=6000)
+    ]
+    employees += [{**make.feed_record(n), "exported_at": time, "landed_at": time} for n, time in EXTREMES.items()]
+    departments += [{"row_seq": n, "dept_name": text, "location": text} for n, text in enumerate(CONTROL_TEXTS, 600)]
     return write_tables(
         folder,
         employees=employees,

@@ -123,6 +123,14 @@ def test_a_missing_file_leaves_the_older_copy_and_a_rerun_gives_the_same(spark,
     assert "skipped 2 of 4 entries" in caplog.text
 
 
+def test_an_unusable_key_is_reported_and_the_other_files_still_land(spark, lake, tmp_path):
+    unusable = ["", "/raw/a", "../a", "raw/../../a", "raw//a", "raw/./a", "raw/", "a\0b", "é" * 128, "a/" * 512 + "a"]
+    manifest = table(spark, "upload_manifest", [{"file_id": 1, "raw_key": key} for key in [*unusable, "raw/..a"]])
+    report = land_manifest(manifest, dropped(spark, "text"), dropped(spark), lake)
+    assert bag(report.read(), "status", "size_bytes") == {("invalid_key", None): len(unusable), ("landed", 4): 1}
+    assert os.listdir(lake.path(RAW)) == ["..a"] and len(os.listdir(tmp_path)) == 1
+
+
 def test_reprocessing_leaves_the_raw_files_untouched(spark, lake):
     write_files(lake.root, {"raw/employees/1.csv": f"{HEADER}\n1,Ada,lab,5,", "raw/departments/2.json": LAB})
     before = snapshot(lake.path(RAW))
@@ -165,6 +173,11 @@ def test_redoing_one_day_replaces_only_that_day(spark, lake):
     assert redone.read().count() == 3 and snapshot(lake.path("load_date=2024-01-01")) == before
 
 
+def test_a_range_of_days_may_span_the_whole_calendar(spark, lake):
+    feed = table(spark, "employees", [{"landed_at": each} for each in (datetime.min, datetime.max)])
+    assert backfill_days(feed, table(spark, "departments", []), lake.root, date.min, date.max).n_rows == 2
+
+
 @pytest.fixture
 def ingest(spark, lake):
     write_files(lake.path(RAW), {"5.csv": f"{HEADER}\n1,Ada\n,Nobody", "6.csv": ""})

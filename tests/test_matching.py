@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -107,6 +108,18 @@ def test_records_with_hidden_ids_and_spoiled_names_find_their_person(spark, samp
     assert len({row.person_key for row in people.values() if row.emp_id}) >= 0.96 * len(ids)
 
 
+def test_one_shared_word_links_people_only_where_the_other_values_are_rare(spark):
+    def person(emp_id, name, department, day):
+        return {"emp_id": emp_id, "name": name, "department": department, "joining_date": f"2020-01-{day:02d}"}
+
+    surnames = ("".join(letters) for letters in product("abcdefghij", repeat=3))
+    crowd = [person(n, f"Ada {surname}", "Yard", 1) for n, surname in enumerate(surnames, start=10)]
+    feed = [person(1, "Zora Quist", "Lab", 9), person(None, "Qvist, Zora", "LAB ", 9), person(None, "Ada X", "Yard", 1)]
+    people = resolve_people(table(spark, "employees", feed + crowd))
+    assert bag(people.where("emp_id IS NULL"), "person_key") == Counter(zip(["id:1", "record:3"]))
+    assert people.where("emp_id <> resolved_emp_id").isEmpty()
+
+
 def test_every_record_gets_one_person_and_nameless_ones_stay_apart(spark, awkward_tables):
     rows = match_people_fuzzy(spark, awkward_tables).collect()
     feed = read_records(awkward_tables, "employees")

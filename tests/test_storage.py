@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.schemas import LONG, schema_of
 from rosterlake.sinks.json_arrays import write_json_arrays
-from rosterlake.sinks.parquet import replace_dataset, replace_partitions
+from rosterlake.sinks.parquet import replace_dataset, replace_findings, replace_partitions
 from rosterlake.sources.json_files import scan_json_in_order
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.objects import describe_objects, list_objects, put_objects
@@ -75,6 +75,13 @@ def test_a_smaller_or_empty_dataset_replaces_all_earlier_rows(spark, lake):
     assert spark.read.parquet(lake.root).dtypes == [("id", "bigint")]
 
 
+@pytest.mark.parametrize("n_found", [0, 10])
+def test_a_few_findings_from_many_tasks_make_one_file(spark, lake, n_found):
+    rows = spark.range(1000, numPartitions=10).where(f"id % 100 = 0 AND id < {100 * n_found}")
+    assert replace_findings(rows, lake.root).n_rows == n_found
+    assert len(list(Path(lake.root).glob("part-*"))) == 1
+
+
 def test_replacing_partitions_leaves_the_others(spark, lake):
     replace_partitions(frame(spark, "n int, day int", [(1, 1), (2, 2), (3, 2)]), lake.root, "day")
     redone = replace_partitions(frame(spark, "n int, day int", [(9, 2)]), lake.root, "day")
