@@ -21,7 +21,7 @@ def monthly_hires(employees: DataFrame) -> DataFrame:
     """Hires per department and `join_month`, with a running total.
 
     Records without a valid `yyyy-MM-dd` joining date are counted under a null month, outside the
-    running total.
+    running total. Its window sees one row per calendar month, however large the department.
     """
     text = F.col("joining_date")
     month = F.when(parse_iso_date(text).isNotNull(), F.substring_index(text, "-", 2))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +24,7 @@ from rosterlake.storage.folders import Folder
 
 MAX_KEY_BYTES, MAX_NAME_BYTES = 1024, 255
 CHUNK_BYTES = 8 * 1024 * 1024
+ENTRIES_PER_BATCH = 10_000
 # A request for a small object is nearly all waiting, so each task keeps several under way.
 REQUESTS_PER_TASK = 8
 
@@ -167,14 +169,14 @@ def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch["object_key"].filter(is_folder).to_pylist():
             path = _path_of(base, folder).rstrip("/")
-            entries = [
+            entries = (
                 {
                     "object_key": posixpath.relpath(entry.path, base),
                     "size_bytes": entry.size if entry.is_file else None,
                     "modified_ns": entry.mtime_ns,
                 }
                 for entry in files.get_file_info(fs.FileSelector(path, True, recursive))
-                if (entry.is_file or not recursive)
-                and not re.search(r"/[._]", entry.path[len(path) :])
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+                if (entry.is_file or not recursive) and not re.search(r"/[._]", entry.path[len(path) :])
+            )
+            while some := list(islice(entries, ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)

@@ -80,9 +80,11 @@ class Stream(ABC):
 
     def _start(self, writer: DataStreamWriter, name: str, trigger: Trigger) -> StreamingQuery:
         progress = Folder(self.spark, f"{self.root}/progress/{name}").uri
+        # Spark cannot merge the partitions of a stream's state, so one machine should not get its 200.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         settings = {
             **SETTINGS,
-            **({} if runs_in_one_process(self.spark) else CLUSTER_SETTINGS),
+            **(one_per_core if runs_in_one_process(self.spark) else CLUSTER_SETTINGS),
             **(LOCAL_DISK_SETTINGS if progress.startswith("file:") else {}),
         }
         # A query keeps the settings that it was started with.

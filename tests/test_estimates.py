@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 from statistics import mean, median
 
 import pytest
@@ -151,6 +152,11 @@ def test_columns_are_recognised_by_their_values_wherever_they_stand(spark, sampl
     assert labels.test_accuracy == pytest.approx(mean(row.predicted_label == row.header_name for row in held_out))
 
 
+def test_two_files_are_enough_to_learn_the_columns(spark, sample_tables):
+    files = Tables(spark, str(Path(sample_tables).with_name("sf0.001"))).employee_files
+    assert label_columns(dropped_csv_records(files)).test_accuracy == 1
+
+
 def test_one_long_remark_does_not_decide_what_a_column_is(spark):
     # Made-up files: the remark is a name where the model learns, and a department where it is asked.
     remark, usual = "see the note " * 400, "\n".join(f"{n},Ada Ost,Cold Store 7,500,2020-01-02" for n in range(20))
