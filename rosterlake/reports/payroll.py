@@ -2,13 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.clean import fill_null
 from rosterlake.operators.frames import small_frame
 from rosterlake.operators.joins import balanced_join
 from rosterlake.operators.quantiles import exact_quantiles
+from rosterlake.operators.ranking import top_ranked
 from rosterlake.plans.feeds import current_departments, first_records
 from rosterlake.schemas import EMPLOYEE_DEFAULTS, LONG, schema_of
 from rosterlake.storage.scratch import materialize
@@ -77,14 +78,9 @@ def location_rollup(employees: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def top_earners(employees: DataFrame, places: int = 3) -> DataFrame:
-    """The best-paid employees of each department, ties included, with their `salary_rank`.
-
-    Spark applies the rank limit inside each task first, so only contenders are shuffled.
-    """
-    paid = first_records(employees, "name", "salary").dropna(subset="salary")
-    by_pay = Window.partitionBy("department").orderBy(F.desc("salary"))
-    ranked = paid.withColumn("salary_rank", F.rank().over(by_pay))
-    return fill_null(ranked.where(F.col("salary_rank") <= places), EMPLOYEE_DEFAULTS)
+    """The best-paid employees of each department, ties included, with their `salary_rank`."""
+    staff = first_records(employees, "name", "salary")
+    return fill_null(top_ranked(staff, "department", "salary", places, "salary_rank"), EMPLOYEE_DEFAULTS)
 
 
 def outlying_salaries(employees: DataFrame, min_group: int = 10) -> DataFrame:

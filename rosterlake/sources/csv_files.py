@@ -21,7 +21,7 @@ from rosterlake.sources.origin import (
     scanned_file_key,
     scanned_path,
 )
-from rosterlake.storage.scratch import materialize
+from rosterlake.storage.scratch import materialize, with_true_size
 
 # The parser's default buffer takes megabytes, and every file gets a new one.
 CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true", "inputBufferSize": "32768"}
@@ -186,7 +186,7 @@ def _number_split_lines(scan: DataFrame, uri: str) -> DataFrame:
         (lines_before - F.col("first_serial")).alias("shift"),
         F.first("first_line").over(in_file).alias("header"),
     ).withColumn("header", header_names(F.col("header")))
-    numbered = lines.join(splits, ["source_file", "split"])
+    numbered = lines.join(with_true_size(splits, "csv-splits"), ["source_file", "split"])
     return numbered.withColumn("record_no", F.col("serial") + F.col("shift")).where("record_no > 0")
 
 

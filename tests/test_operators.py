@@ -15,6 +15,7 @@ from rosterlake.operators.clean import add_audit_timestamp, fill_blank, fill_nul
 from rosterlake.operators.dedup import keep_any, keep_first, keep_last
 from rosterlake.operators.joins import balanced_join, join_left_normalized, join_lookup_defaults, with_group_totals
 from rosterlake.operators.quantiles import exact_quantiles
+from rosterlake.operators.ranking import top_ranked
 from rosterlake.operators.sampling import frequent_values, sample_per_group
 from rosterlake.operators.windows import SlicedWindow, last_before, next_value, sum_before, sum_of_key
 from rosterlake.schemas import LONG, TEXT, schema_of
@@ -188,6 +189,18 @@ def test_a_sliced_window_spreads_a_hot_key_over_the_tasks(unadapted_spark):
     assert rows_in_fullest_task(numbered) < 240_000 / 12
 
 
+def test_top_ranks_count_ties_and_treat_null_as_a_key(spark):
+    values = {None: [9, 9, 7, 7, 6], "a": [5, 5, 5, 4], "b": [1, None]}
+    rows = frame(spark, "key string, value int", [(key, each) for key in values for each in values[key]])
+    expected = {(None, 9, 1): 2, (None, 7, 3): 2, ("a", 5, 1): 3, ("b", 1, 1): 1}
+    assert bag(top_ranked(rows, "key", "value", places=3)) == expected
+
+
+def test_the_tied_winners_of_a_hot_key_are_spread_over_the_tasks(unadapted_spark):
+    all_tied = skewed(unadapted_spark, 7).withColumn("value", F.col("id") % 1)
+    assert rows_in_fullest_task(top_ranked(all_tied, "key", "value", places=3)) < 240_000 / 8
+
+
 def test_exact_quantiles_match_sorting(spark):
     draw = random.Random(5)
     groups = {size: [draw.randrange(-50, 2000) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 3000)}
