@@ -1,12 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node moves to the neighbour with the lowest hash, or stays. That removes a
-constant share of the nodes whatever the graph's shape, so a chain of any length takes a
-logarithmic number of ever cheaper steps.
+In each step every node moves to the node with the lowest hash that it is seen to reach, which is at
+least as low as any of its neighbours. That removes a constant share of the nodes whatever the graph's
+shape, so a chain of any length takes a logarithmic number of ever cheaper steps. Steps go on until no
+edge is left.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,6 @@ from rosterlake.operators.joins import balanced_join
 from rosterlake.sinks.parquet import Written
 from rosterlake.storage.scratch import materialize, write_scratch
 
-# Once no more edges than this remain, one task finishes sooner than further shuffles would.
-FINAL_EDGES = 100_000
-
 
 def linked_components(rows: DataFrame, node: str, key: str) -> DataFrame:
     """`connected_components` where two values of `node` are linked if they share a non-null `key`.
@@ -30,7 +29,7 @@ def linked_components(rows: DataFrame, node: str, key: str) -> DataFrame:
     return connected_components(balanced_join(rows, shared, key, how="inner").select(node, "_hub"))
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each node that the two-column `edges` link to another.
 
     A component is named after one of its nodes. Every step is stored in the shared scratch folder,
@@ -38,51 +37,52 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     """
     remaining = _store_edges(edges.toDF("a", "b"))
     steps = []
-    while remaining.n_rows > final_edges:
+    while remaining.n_rows:
         moves = materialize(_choose_moves(remaining.read(), seed=len(steps)), "moves")
         remaining = _store_edges(_follow(_follow(remaining.read(), "a", moves), "b", moves))
         steps.append(moves)
 
-    rest = remaining.read().toDF("node", "component").coalesce(1)
-    labels = materialize(rest.mapInArrow(_union_find, rest.schema), "components")
+    labels = steps.pop() if steps else remaining.read().toDF("node", "component")
     for moves in reversed(steps):
         labels = materialize(_follow(moves, "component", labels), "components")
     return labels
 
 
+def lowest_reached(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes of one batch of edges, numbered from 0: the lowest node that each one reaches."""
+    lowest = np.arange(n_nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+        a, b = lowest[a], lowest[b]
+    return lowest
+
+
 def _store_edges(edges: DataFrame) -> Written:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return write_scratch(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
+    offers = ranked.mapInArrow(_offer_moves, ranked.select("a", "b_rank", "b").toDF("node", "rank", "target").schema)
+    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("component"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("lower")
-    )
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+
+def _offer_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a batch with the best node that it reaches over that batch's edges."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[numbers] = np.concatenate([batch["a_rank"], batch["b_rank"]])
+        order = np.argsort(ranks)
+        nodes, best = ends.dictionary.take(order), lowest_reached(len(order), *np.split(np.argsort(order)[numbers], 2))
+        yield pa.record_batch({"node": nodes, "rank": ranks[order][best], "target": nodes.take(best)})
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by where they moved, if they did."""
     moved = balanced_join(rows, moves.toDF(column, "_target"), column)
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent, schema = {}, None
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(*batch.to_pydict().values()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)

@@ -90,7 +90,7 @@ def list_objects(
     )
 
 
-def _locate(uri: str, clients: dict) -> tuple[fs.FileSystem, str]:
+def locate(uri: str, clients: dict) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a full Hadoop URI, reusing the `clients` made so far."""
     scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", uri).groups()
     if scheme == "file":
@@ -113,7 +113,8 @@ def _chunks(files: fs.FileSystem, path: str) -> Iterator[bytes]:
         yield from iter(partial(stream.read, CHUNK_BYTES), b"")
 
 
-def _store(files: fs.FileSystem, path: str, chunks: Iterable[bytes], in_place: bool) -> None:
+def store(files: fs.FileSystem, path: str, chunks: Iterable[bytes], in_place: bool = False) -> None:
+    """Write an object, by way of a hidden draft unless `in_place`, so that it appears whole or not at all."""
     folder = posixpath.dirname(path)
     if files.type_name not in _ATOMIC_STORES:
         files.create_dir(folder)
@@ -127,14 +128,14 @@ def _store(files: fs.FileSystem, path: str, chunks: Iterable[bytes], in_place: b
 
 def _put(root: str, batches: Batches) -> Batches:
     clients = {}
-    files, base = _locate(root, clients)
+    files, base = locate(root, clients)
 
     def put(key: pa.Scalar, value: pa.Scalar) -> None:
         source, path = value.as_py(), _path_of(base, key.as_py())
         if isinstance(source, bytes):
-            _store(files, path, [source], in_place=files.type_name in _ATOMIC_STORES)
+            store(files, path, [source], in_place=files.type_name in _ATOMIC_STORES)
         else:
-            _store(files, path, _chunks(*_locate(source, clients)), in_place=False)
+            store(files, path, _chunks(*locate(source, clients)), in_place=False)
 
     with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
         for batch in batches:
@@ -152,7 +153,7 @@ def _size_and_digest(files: fs.FileSystem, path: str) -> tuple[int | None, str |
 
 
 def _describe(root: str, batches: Batches) -> Batches:
-    files, base = _locate(root, {})
+    files, base = locate(root, {})
     with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
         for batch in batches:
             paths = (_path_of(base, key) for key in batch["object_key"].to_pylist())
@@ -163,7 +164,7 @@ def _describe(root: str, batches: Batches) -> Batches:
 
 def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
     """Pass objects on and replace each folder, which is an entry without a size, by its content."""
-    files, base = _locate(root, {})
+    files, base = locate(root, {})
     for batch in batches:
         is_folder = batch["size_bytes"].is_null()
         yield batch.filter(batch["size_bytes"].is_valid())

@@ -27,15 +27,17 @@ def nearest(text, known):
     return next(((name, n) for n in range(3) for name in similar if within(text, name, n)), (None, None))
 
 
-@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, final_edges):
+@pytest.mark.parametrize("edges_per_batch", [1, 40, 10_000])
+def test_components_of_chains_stars_and_cycles(spark, edges_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     nodes = iter(random.Random(2).sample(range(-10**6, 10**6), 700))
     chain, star, cycle, pair = ([next(nodes) for _ in range(size)] for size in (200, 300, 30, 2))
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
     edges += [pair, pair[::-1], (next(nodes),) * 2, (next(nodes), None)]
 
     found = defaultdict(list)
-    for node, component in connected_components(frame(spark, "x long, y long", edges), final_edges).collect():
+    for node, component in connected_components(frame(spark, "x long, y long", edges)).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, cycle, pair]))
     assert all(component in members for component, members in found.items())
