@@ -61,6 +61,11 @@ def identity(id_column: str, text_column: str) -> Column:
     return F.struct(*parts).alias("identity")
 
 
+def seniority() -> Column:
+    """Orders stored rows of `identity` and a unique `serial`: by id, null last, and without ties."""
+    return F.struct(F.isnull("identity.id").alias("unnamed"), "identity", "serial")
+
+
 def boxed(docs: DataFrame, *working: Column) -> DataFrame:
     """Each row as the struct `row`, beside `working` columns whose names thus cannot clash with its own."""
     return docs.select(F.struct(*map(column, docs.columns)).alias("row"), *working)
@@ -75,9 +80,10 @@ def unboxed(rows: DataFrame, /, **added: Column) -> DataFrame:
 
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive pieces of a column of texts or lists, each of about `size` bytes or items."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return (values[part] for part in portions(measure(values).fill_null(0).to_numpy(), size))
+    """Consecutive pieces of about `size` bytes of text or items of lists; structs go by their first field."""
+    bulk = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
+    return (values[part] for part in portions(measure(bulk).fill_null(0).to_numpy(), size))
 
 
 def with_computed(

@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.llm.corpus import identity, keep_documents, stage, text_of
+from rosterlake.llm.corpus import identity, keep_documents, seniority, stage, text_of
 from rosterlake.llm.words import SPACE
 from rosterlake.operators.joins import balanced_join
 from rosterlake.storage.folders import Folder
@@ -84,8 +84,7 @@ class DigestIndex:
             F.monotonically_increasing_id().alias("serial"),
         )
         rows = stage(digested, "digests").read()
-        seniority = F.struct(F.isnull("identity.id").alias("unnamed"), "identity", "serial")
-        grouped = rows.groupBy("digest").agg(F.min(seniority).alias("first"), F.count("*").alias("group_size"))
+        grouped = rows.groupBy("digest").agg(F.min(seniority()).alias("first"), F.count("*").alias("group_size"))
         groups = stage(grouped, "digest-groups").read()
 
         entries = groups.select("digest", F.col("first.identity.id").alias("keep_id"), F.lit(batch).alias("batch"))

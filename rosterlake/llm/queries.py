@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.corpus import text_of
 from rosterlake.llm.exact_dedup import DigestIndex
+from rosterlake.llm.jaccard import JaccardJoin
 from rosterlake.llm.mixing import Mixture, plan_mix, source_counts
 from rosterlake.llm.pieces import decode_pieces, encode_pieces
 from rosterlake.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
+from rosterlake.llm.repeats import RepeatRemoval
 from rosterlake.llm.sharding import ShardLayout
 from rosterlake.llm.token_counts import count_tokens
+from rosterlake.llm.token_files import TokenFiles
+from rosterlake.llm.toxicity import fit_lexicon, score_toxicity
 from rosterlake.llm.vocabularies import tokenizer_file
 from rosterlake.storage.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 CONTEXT_TOKENS = 4_096
+N_FOLDS = 5
 N_SHARDS = 24
 # Given to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -41,6 +48,31 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its 4-word shingles, its links of 85% similarity or more, and the group that they form."""
+    return JaccardJoin(width=4, percent=85).classes(read_documents(spark, sf_dir))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: what is removed, and what is left, when 50 bytes seen in an earlier document must go."""
+    return RepeatRemoval(width=50).apply(read_documents(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id",
+        (F.col("n_removed") + F.octet_length("kept_bytes")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its toxicity under a lexicon fitted to the table `labels`, a fifth of it held out."""
+    docs, labels = read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS).eqNullSafe(0)
+    return score_toxicity(docs, fit_lexicon(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
     docs = read_documents(spark, sf_dir)
@@ -84,6 +116,13 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return DigestIndex(spark, scratch_folder(spark, "digest-index")).add(read_documents(spark, sf_dir), "documents")
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the place, number and checksum of its token ids, as read back from token files."""
+    files = TokenFiles(spark, scratch_folder(spark, "token-files"))
+    files.write(read_documents(spark, sf_dir), tokenizer_file(BYTE_TOKENIZER), END_ID)
+    return files.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its bytes and SentencePiece tokens, and whether it overflows a context of 4,096."""
     return count_tokens(read_documents(spark, sf_dir), tokenizer_file(PIECE_MODEL)).select(
