@@ -55,7 +55,8 @@ class RunIndex:
                 position, first, alphabet, row, at, length = (each[running] for each in state)
             if not len(position):
                 return statistics
-            symbol = alphabet | patterns.values[position]
+            # An empty match has no row yet; one before the first makes it jump to a sampled one.
+            symbol, row = alphabet | patterns.values[position], np.where(length, row, -1)
             run = np.searchsorted(self._keys, symbol * self._n_rows + row, "right")
             offset = row - self._starts[run]
             lost = np.flatnonzero((self._symbols[run] != symbol) | (offset >= self._lengths[run]))
