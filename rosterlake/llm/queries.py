@@ -116,6 +116,15 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return DigestIndex(spark, scratch_folder(spark, "digest-index")).add(read_documents(spark, sf_dir), "documents")
 
 
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    row_number() OVER (PARTITION BY text_sha256 ORDER BY doc_id NULLS LAST) = 1 AS kept, text_sha256
+FROM (
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents)
+WINDOW same AS (PARTITION BY text_sha256)"""
+
+
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the place, number and checksum of its token ids, as read back from token files."""
     files = TokenFiles(spark, scratch_folder(spark, "token-files"))
