@@ -28,8 +28,9 @@ def _files(spark: SparkSession, args: Namespace) -> Counts:
 @commands.add("stream-first", *_FROM_TABLES)
 def _first(spark: SparkSession, args: Namespace) -> Counts:
     """Pass on each employee's first feed record, cleaned and joined."""
-    departments = Tables(spark, args.tables).departments
-    return _run(FirstRecordStream(spark, args.lake), args, _arriving(spark, args).employees, departments)
+    # Waiting files are in no known order, so they make one batch, whatever their size.
+    feed = Tables(spark, args.tables, streaming=True, batch_bytes=None).employees
+    return _run(FirstRecordStream(spark, args.lake), args, feed, Tables(spark, args.tables).departments)
 
 
 @commands.add("stream-latest", *_FROM_TABLES)

@@ -1,5 +1,6 @@
 """CSV files with a header line, read by position or by each file's own header."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from rosterlake.functions.numbers import parse_integer
 from rosterlake.functions.text import empty_to_null, is_blank
 from rosterlake.operators.frames import spread_small_input
 from rosterlake.schemas import TEXT, schema_of
+from rosterlake.sources.arrivals import BATCH_BYTES, arriving_files
 from rosterlake.sources.origin import (
     FILE_KEY,
     FILE_ORDER,
@@ -23,8 +25,17 @@ from rosterlake.sources.origin import (
 )
 from rosterlake.storage.scratch import materialize, with_true_size
 
-# The parser's default buffer takes megabytes, and every file gets a new one.
-CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true", "inputBufferSize": "32768"}
+# Spark's CSV reader only finds the records, by skipping the header and blank lines. It would fail on a line
+# with too many fields, so it is given a separator that no file holds, and each line is one field.
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": f"\x1f{uuid.uuid4().hex}",
+    "quote": "",
+    "recursiveFileLookup": "true",
+    # The parser's default buffer takes megabytes, and every file gets a new one.
+    "inputBufferSize": "32768",
+}
+LINE = schema_of(line=TEXT)
 
 # A larger file is read by several tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -37,28 +48,28 @@ def scan_csv_typed(
 ) -> DataFrame:
     """Records bound to `schema` by position, with `source_file`, `file_id` and `file_order`.
 
-    Empty, missing and unreadable fields are null and surplus ones are dropped. This is Spark's own
-    splittable CSV scan, which looks for the header only in a file's first split of several
+    Empty, missing and unreadable fields are null and surplus ones, however many, are dropped. This is
+    Spark's own splittable CSV scan, which looks for the header only in a file's first split of several
     megabytes. Files whose `_metadata` fails `only` are not opened.
     """
-    text = spark.read.schema(_as_text(schema)).options(**CSV_OPTIONS).csv(uri)
-    text = text if only is None else text.where(only)
-    located = text.select(
-        *(_typed(F.col(field.name), field) for field in schema),
+    lines = spark.read.schema(LINE).options(**CSV_OPTIONS).csv(uri)
+    lines = lines if only is None else lines.where(only)
+    located = lines.select(
+        split_fields(F.col("line")).alias("fields"),
         *scanned_file_key(spark, uri),
         scanned_path(spark, uri).alias("source_file"),
         *_position_in_split(),
     )
-    return located.select("source_file", "file_id", file_order("split", "serial"), *schema.names)
+    return located.select("source_file", "file_id", file_order("split", "serial"), *typed_fields(schema))
 
 
 def stream_csv_typed(
-    spark: SparkSession, uri: str, schema: StructType, **options: str
+    spark: SparkSession, uri: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """The records of each file that appears in a folder, bound as `scan_csv_typed` binds them."""
-    text = spark.readStream.schema(_as_text(schema)).options(**CSV_OPTIONS, **options).csv(uri)
+    lines = arriving_files(spark, LINE, batch_bytes).options(**CSV_OPTIONS).csv(uri)
     file_id, _ = scanned_file_key(spark, uri)
-    return text.select(file_id, *(_typed(F.col(field.name), field) for field in schema))
+    return lines.select(file_id, split_fields(F.col("line")).alias("fields")).select("file_id", *typed_fields(schema))
 
 
 def scan_csv_by_header(spark: SparkSession, uri: str, names: Sequence[str]) -> DataFrame:
@@ -129,10 +140,6 @@ def named_fields(records: DataFrame) -> DataFrame:
     return columns.select(*FILE_KEY, "record_no", "column_name", value)
 
 
-def _as_text(schema: StructType) -> StructType:
-    return schema_of(**dict.fromkeys(schema.names, TEXT))
-
-
 def _typed(text: Column, field: StructField) -> Column:
     value = parse_integer(text) if isinstance(field.dataType, IntegralType) else text
     return value.try_cast(field.dataType).alias(field.name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterlake.schemas import CLOCK, DEPARTMENT, EMPLOYEE, LONG, TEXT, WAREHOUSE, schema_of
+from rosterlake.sources.arrivals import BATCH_BYTES, arriving_files
 
 # `row_seq` is a record's unique position in its feed and decides which is first and which is last.
 EMPLOYEE_FEED = schema_of(
@@ -20,12 +21,14 @@ MANIFEST_ENTRY = schema_of(entry_id=LONG, file_id=LONG, raw_key=TEXT, due_at=CLO
 class Tables:
     """The tables stored as `<name>.parquet` in one folder, read with their declared schemas.
 
-    A table is a file or a folder of files. With `streaming`, files added later are picked up too.
+    A table is a file or a folder of files. With `streaming`, files added later are picked up too, at
+    most `batch_bytes` at a time.
     """
 
     spark: SparkSession
     folder: str
     streaming: bool = False
+    batch_bytes: int | None = BATCH_BYTES
 
     @property
     def employees(self) -> DataFrame:
@@ -72,4 +75,4 @@ class Tables:
             return stored
         # Spark streams a single file only if it is named by a pattern. A pattern may match nothing, so
         # it is the read above that reports an absent table.
-        return self.spark.readStream.schema(stored.schema).parquet(self.path(f"{{{name}}}"))
+        return arriving_files(self.spark, stored.schema, self.batch_bytes).parquet(self.path(f"{{{name}}}"))

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.sources.arrivals import BATCH_BYTES, arriving_files
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.scratch import scratch_folder
 
@@ -42,7 +43,9 @@ def replay(rows: DataFrame, position: Column | None = None, n: int = INSTALMENTS
     waiting, inbox = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/inbox")
     rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(waiting.uri)
     inbox.create()
-    stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
+    # The files of an instalment are in no order, so where order matters they have to make one batch.
+    batch_bytes = BATCH_BYTES if position is None else None
+    stream = arriving_files(spark, rows.schema, batch_bytes).parquet(inbox.uri, recursiveFileLookup=True)
     filled = waiting.names()
     for name in (f"instalment={index}" for index in range(n)):
         if name in filled:
