@@ -30,6 +30,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root, schema
         self._markers = Folder(spark, f"{root}/commits")
+        self._last_written: int | None = None
 
     def version(self) -> int | None:
         """The number of the last commit, or None if nothing was ever committed."""
@@ -54,16 +55,22 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame, **metrics: Column) -> Written:
         """Write `rows` without making them visible yet."""
-        return replace_dataset(rows, self._data(uuid.uuid4().hex), schema=self.schema, **metrics)
+        return replace_dataset(rows, self.new_folder(), schema=self.schema, **metrics)
+
+    def new_folder(self) -> str:
+        """A place for rows that are to be committed."""
+        return self._data(uuid.uuid4().hex)
 
     def commit(self, staged: Written, mode: str, version: int | None = None) -> int:
         """Make staged rows visible as `version`, by default the next, and return their number."""
-        last = self.version()
+        # A stream numbers its own commits, and need not list its whole history for each.
+        last = self.version() if version is None or self._last_written is None else self._last_written
         earliest = 0 if last is None else last + 1
         version = earliest if version is None else version
         if version < earliest:
             raise ValueError(f"{self.root} is already at version {last}")
         self._markers.add_file(f"{version:012d}-{mode}-{staged.uri.rpartition('/')[2]}")
+        self._last_written = version
         return staged.n_rows
 
     def superseded_folders(self) -> list[str]:

@@ -31,8 +31,8 @@ class KeyedTable:
         compact_every: int = 20,
     ):
         self.versions = VersionedTable(spark, root, schema_of(schema, batch_id=LONG))
-        self._keys, self._compact_every = list(keys), compact_every
-        self._combine = combine or partial(keep_last, keys=self._keys, order_by=BATCH_ID)
+        self._compact_every = compact_every
+        self._combine = combine or partial(keep_last, keys=keys, order_by=BATCH_ID)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge `changes`, which has at most one row per key, into the table."""
@@ -45,12 +45,3 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._combine(self.versions.read()).drop(BATCH_ID)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some non-null keys. Other keys' rows are dropped before combining."""
-        wanted = self.versions.read().join(keys.select(self._keys), self._keys, "left_semi")
-        return self._combine(wanted).drop(BATCH_ID)
-
-    def last_changes(self) -> DataFrame:
-        """The rows that the last batch merged."""
-        return self.versions.read().where(F.col(BATCH_ID) == self.versions.version()).drop(BATCH_ID)

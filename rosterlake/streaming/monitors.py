@@ -1,185 +1,134 @@
-"""Live figures on the feed and its files."""
+"""Live figures on the feed and its files. A batch reads no earlier output, and writes only what it changes."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
-from rosterlake.functions.times import clock_to_instant, instant_to_clock, run_instant, start_of_hour
-from rosterlake.operators.joins import balanced_join
-from rosterlake.plans.feeds import (
-    LATE_AFTER_HOURS,
-    is_late,
-    latest_records,
-    missing_values,
-    recency,
-    with_department_key,
-)
-from rosterlake.schemas import CLOCK, INSTANT, LONG, TEXT, schema_of
+from rosterlake.functions.hashing import hash_bucket
+from rosterlake.functions.times import instant_to_clock, run_instant, start_of_hour
+from rosterlake.plans.feeds import is_late, missing_values
+from rosterlake.schemas import CLOCK, LONG, TEXT, schema_of
 from rosterlake.storage.lake import Lake
-from rosterlake.storage.versioned import VersionedTable
+from rosterlake.streaming.contributions import payroll_moves
 from rosterlake.streaming.keyed import KeyedTable
 from rosterlake.streaming.stream import SET_ASIDE, UNTIL_CAUGHT_UP, Stream, Trigger
 
 # How long after its deadline a file may be dropped without an alert.
 GRACE = "INTERVAL 1 HOUR"
+# The entries that announce one file are shared among this many partitions of the state.
+ENTRY_SALTS = 16
 
 
 class HourlyCountStream(Stream):
-    """Counts records and missing values per export hour and sender.
+    """Counts records and missing values per export hour and sender. Late and undated ones are set aside.
 
-    Batches must come in landing order. Late and undated records are set aside, which is what lets
-    the watermark forget hours that can no longer change.
+    Each batch adds its own counts to the table, so batches may come in any order.
     """
 
     dataset = "hourly_counts"
     keys = schema_of(hour_start=CLOCK, source_system=TEXT)
-    counts = schema_of(n_records=LONG, n_null_id=LONG, n_null_name=LONG, n_null_salary=LONG)
+    schema = schema_of(keys, n_records=LONG, n_null_id=LONG, n_null_name=LONG, n_null_salary=LONG)
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
-        keys = schema_of(self.keys, window_start=INSTANT)
-        self._table = KeyedTable(spark, f"{self.root}/counts", schema_of(keys, self.counts), keys.names)
+        add_up = partial(_sums, keys=self.keys.names)
+        self._table = KeyedTable(spark, f"{self.root}/counts", self.schema, self.keys.names, add_up)
 
     def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume reading the streaming `feed`."""
         unusable = F.coalesce(is_late(), F.lit(True))
-        # A sender's clock may run ahead. Capping event time at the landing time keeps such a record
-        # from pushing the watermark past records that are on time; it still counts under its own hour.
-        # The floor is where Spark's watermark starts.
-        capped = clock_to_instant(F.least("exported_at", "landed_at"))
-        event_time = F.greatest(capped, F.timestamp_seconds(F.lit(0)))
-        nulls = (F.count_if(is_null).alias(name) for name, is_null in missing_values().items())
-        counts = (
-            feed.where(~unusable)
-            .withColumns({"event_time": event_time, "hour_start": start_of_hour(F.col("exported_at"))})
-            .withWatermark("event_time", f"{LATE_AFTER_HOURS} hours")
-            .groupBy(*self.keys.names, F.window("event_time", "1 hour"))
-            .agg(F.count("*").alias("n_records"), *nulls)
-            .select(*self.keys.names, F.col("window.start").alias("window_start"), *self.counts.names)
-        )
         return [
-            self._for_each_new_batch(counts, self._table.merge, self._table.versions, trigger),
+            self._for_each_new_batch(feed.where(~unusable), self._add, self._table.versions, trigger),
             self._append_parquet(feed.where(unusable), SET_ASIDE, trigger),
         ]
 
     def read(self) -> DataFrame:
         """The counts so far, including hours that are still open."""
-        totals = (F.sum(name).alias(name) for name in self.counts.names)
-        return self._table.read().groupBy(*self.keys.names).agg(*totals)
+        return self._table.read()
 
     def set_aside(self) -> DataFrame:
         """The records that were late or undated."""
         return self.spark.read.parquet(f"{self.root}/{SET_ASIDE}")
 
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        nulls = (F.count_if(is_null).alias(name) for name, is_null in missing_values().items())
+        hours = batch.groupBy(start_of_hour(F.col("exported_at")).alias("hour_start"), "source_system")
+        self._table.merge(hours.agg(F.count("*").alias("n_records"), *nulls), batch_id)
+
 
 class PayrollStream(Stream):
     """Keeps headcount and payroll per department, counting each id by its latest record.
 
-    Spark's aggregations cannot withdraw a value. So each id's contribution is stored next to the
-    one it displaced, and a batch moves the totals by the difference between the two.
+    Spark's aggregations cannot withdraw a value, so a batch adds up the `payroll_moves` of its ids.
     """
 
     dataset = "live_payroll"
-    schema = schema_of(department=TEXT, headcount=LONG, payroll=LONG)
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
-        pay = schema_of(department=TEXT, salary=LONG)
-        per_id = schema_of(
-            emp_id=LONG, recency=schema_of(exported_at=CLOCK, row_seq=LONG), pay=pay, displaced=pay
-        )
-        self._ids = KeyedTable(spark, f"{self.root}/contributions", per_id, ["emp_id"])
-        self._totals = VersionedTable(spark, f"{self.root}/totals", self.schema)
+        # A change may exceed 64 bits even where the totals before and after it do not.
+        change = schema_of(department=TEXT, headcount=LONG, payroll=DecimalType(38))
+        add_up = partial(_sums, keys=["department"])
+        self._totals = KeyedTable(spark, f"{self.root}/totals", change, ["department"], add_up)
 
     def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume reading the streaming `feed`."""
-        return [self._for_each_new_batch(feed, self._apply, self._totals, trigger)]
+        return [self._for_each_new_batch(payroll_moves(feed), self._add, self._totals.versions, trigger)]
 
     def read(self) -> DataFrame:
         """The totals of the departments that have staff."""
-        return self._totals.read()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._ids.versions.version() != batch_id:
-            self._ids.merge(self._newer_contributions(batch), batch_id)
-
-        def signed(pay: str, sign: int) -> Column:
-            entry = F.struct(
-                F.col(pay)["department"].alias("department"),
-                F.lit(sign).cast("long").alias("headcount"),
-                (F.col(pay)["salary"].cast("decimal(20,0)") * sign).alias("payroll"),
-            )
-            return F.when(F.col(pay).isNotNull(), entry)
-
-        moves = F.inline(F.array(signed("pay", 1), signed("displaced", -1)))
-        entries = self._ids.last_changes().select(moves).unionByName(self._totals.read())
-        totals = entries.groupBy("department").agg(
-            F.sum("headcount").alias("headcount"), F.sum("payroll").alias("payroll")
-        )
-        self._totals.replace(totals.where(F.col("headcount") > 0), batch_id)
-
-    def _newer_contributions(self, batch: DataFrame) -> DataFrame:
-        pay = F.struct("department", F.zeroifnull("salary").alias("salary"))
-        offered = with_department_key(latest_records(batch)).select(
-            "emp_id", recency().alias("recency"), pay.alias("pay")
-        )
-        held = self._ids.lookup(offered).select(
-            "emp_id", F.col("recency").alias("held_recency"), F.col("pay").alias("displaced")
-        )
-        is_newer = F.coalesce(F.col("recency") > F.col("held_recency"), F.lit(True))
-        return offered.join(held, "emp_id", "left").where(is_newer).drop("held_recency")
+        return self._totals.read().where(F.col("headcount") > 0).withColumn("payroll", F.col("payroll").cast("long"))
+
+    def _add(self, moves: DataFrame, batch_id: int) -> None:
+        pay = (F.col("salary").cast("decimal(20,0)") * F.col("sign").cast("byte")).alias("payroll")
+        changes = moves.select("department", F.col("sign").alias("headcount"), pay)
+        self._totals.merge(_sums(changes, ["department"]), batch_id)
 
 
 class OverdueFileStream(Stream):
     """Matches manifest entries with file drops, and alerts on files that are late or missing.
 
-    A file may come any time before or after its entry, which no stream-stream join can wait for.
-    Both are therefore stored, and a batch judges anew just the entries of the files it mentions.
+    An entry is stored as missing when it comes, and again with its time whenever it meets a drop. A file
+    may come any time before or after its entry, so the join keeps both in its state without a watermark.
     """
 
     dataset = "overdue_files"
-    event = schema_of(entry_id=LONG, file_id=LONG, due_at=CLOCK, dropped_at=CLOCK)
+    entry = schema_of(entry_id=LONG, file_id=LONG, due_at=CLOCK)
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
-        self._events = VersionedTable(spark, f"{self.root}/events", schema_of(self.event, batch_id=LONG))
-        verdict = schema_of(self.event, status=TEXT)
-        self._verdicts = KeyedTable(spark, f"{self.root}/verdicts", verdict, ["entry_id"])
+        sighting = schema_of(self.entry, dropped_at=CLOCK)
+        self._entries = KeyedTable(spark, f"{self.root}/entries", sighting, self.entry.names, self._first_drops)
 
     def start(
         self, entries: DataFrame, drops: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> list[StreamingQuery]:
         """Start or resume reading the streams of manifest `entries` and of file `drops`."""
-        deadlines = entries.dropna(subset="due_at").select("entry_id", "file_id", "due_at")
-        events = deadlines.unionByName(drops.select("file_id", "dropped_at"), allowMissingColumns=True)
-        return [self._for_each_new_batch(events, self._apply, self._verdicts.versions, trigger)]
+        deadlines = entries.dropna(subset="due_at").select(*self.entry.names)
+        salted = deadlines.withColumn("salt", hash_bucket(ENTRY_SALTS, "entry_id").cast("int"))
+        copies = drops.select("file_id", "dropped_at", F.explode(F.lit(list(range(ENTRY_SALTS)))).alias("salt"))
+        met = salted.join(copies, ["file_id", "salt"]).drop("salt")
+        news = met.unionByName(deadlines, allowMissingColumns=True)
+        return [self._for_each_new_batch(news, self._add, self._entries.versions, trigger, "append")]
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The entries that are `late` or `missing`; with `now`, only those overdue by then."""
-        alerts = self._verdicts.read().where(F.col("status") != "met")
-        if now is None:
-            return alerts
-        return alerts.where(F.col("due_at") + F.expr(GRACE) < instant_to_clock(run_instant(now)))
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._events.version() != batch_id:
-            self._events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        events = self._events.read()
-        is_news = F.col("batch_id") == batch_id
-        files = (
-            events.where(is_news | F.col("dropped_at").isNotNull())
-            .groupBy("file_id")
-            .agg(F.min("dropped_at").alias("dropped_at"), F.bool_or(is_news).alias("has_news"))
-            .where("has_news")
-            .drop("has_news")
-        )
-        entries = events.dropna(subset="entry_id").select("entry_id", "file_id", "due_at")
-        status = (
-            F.when(F.col("dropped_at").isNull(), "missing")
-            .when(F.col("dropped_at") > F.col("due_at") + F.expr(GRACE), "late")
-            .otherwise("met")
-        )
-        judged = balanced_join(entries, files, "file_id", how="inner").withColumn("status", status)
-        self._verdicts.merge(judged, batch_id)
+        limit = F.col("due_at") + F.expr(GRACE)
+        status = F.when(F.col("dropped_at").isNull(), "missing").when(F.col("dropped_at") > limit, "late")
+        alerts = self._entries.read().withColumn("status", status).dropna(subset="status")
+        return alerts if now is None else alerts.where(limit < instant_to_clock(run_instant(now)))
+
+    def _add(self, news: DataFrame, batch_id: int) -> None:
+        self._entries.merge(self._first_drops(news), batch_id)
+
+    def _first_drops(self, sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*self.entry.names).agg(F.min("dropped_at").alias("dropped_at"))
+
+
+def _sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -59,15 +59,20 @@ class Stream(ABC):
         return self._start(rows.writeStream.format("parquet").option("path", f"{self.root}/{name}"), name, trigger)
 
     def _for_each_new_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], Any], last_table: VersionedTable, trigger: Trigger
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], Any],
+        last_table: VersionedTable,
+        trigger: Trigger,
+        output_mode: str = "update",
     ) -> StreamingQuery:
         """Pass the changed rows of each batch to `handle`, unless the batch was already handled.
 
         The last thing that `handle` does must be to commit the batch's id as a version of `last_table`.
         """
+        done = last_table.version()
 
         def handle_once(batch: DataFrame, batch_id: int) -> None:
-            done = last_table.version()
             if done is None or done < batch_id:
                 handle(batch, batch_id)
             elif done == batch_id:
@@ -76,7 +81,7 @@ class Stream(ABC):
             else:
                 raise RuntimeError(f"{last_table.root} is ahead of the progress under {self.root}")
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle_once), "batches", trigger)
+        return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_once), "batches", trigger)
 
     def _start(self, writer: DataStreamWriter, name: str, trigger: Trigger) -> StreamingQuery:
         progress = Folder(self.spark, f"{self.root}/progress/{name}").uri

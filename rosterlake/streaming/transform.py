@@ -23,14 +23,23 @@ class FileDropStream(Stream):
     dataset = "dropped_records"
     schema = schema_of(schema_of(file_id=LONG), EMPLOYEE, DEPARTMENT)
 
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
+        self._output = VersionedTable(spark, f"{self.root}/records", self.schema)
+
     def start(self, raw_folder: str, current: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume watching `raw_folder`, with the given `current_departments`."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            # Joined batch by batch, because only then can a hot department be counted and salted.
+            self._output.append(join_current_department(batch, current), batch_id)
+
         records = stream_csv_typed(self.spark, raw_folder, EMPLOYEE)
-        return [self._append_parquet(join_current_department(records, current), "records", trigger)]
+        return [self._for_each_new_batch(records, append, self._output, trigger)]
 
     def read(self) -> DataFrame:
         """All records so far."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/records")
+        return self._output.read()
 
 
 class FirstRecordStream(Stream):
@@ -51,19 +60,19 @@ class FirstRecordStream(Stream):
         self, feed: DataFrame, departments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> list[StreamingQuery]:
         """Start or resume reading the streaming `feed`."""
-        # Streaming dropDuplicates keeps an arbitrary record of a batch, so this aggregates instead.
-        # An id is new while all its records carry the time of one and the same batch.
-        records = feed.select(FEED_ORDER, *EMPLOYEE.names, "landed_at", F.current_timestamp().alias("batch_time"))
-        is_new = F.min("batch_time") == F.max("batch_time")
-        firsts = keep_first(records, ["emp_id"], FEED_ORDER, is_new=is_new).where("is_new")
-        departments = departments.select(*DEPARTMENT.names)
+        # Streaming dropDuplicates keeps an arbitrary record of a batch. So the state is a count per id,
+        # which travels beside the records, and an id is new if the batch holds all that were counted.
+        counts = feed.groupBy("emp_id").agg(F.count("*").alias("n_so_far"))
+        counted = counts.unionByName(feed.select(FEED_ORDER, *EMPLOYEE.names, "landed_at"), allowMissingColumns=True)
+        is_new, departments = F.max("n_so_far") == F.count(FEED_ORDER), departments.select(*DEPARTMENT.names)
 
         def append(batch: DataFrame, batch_id: int) -> None:
+            firsts = keep_first(batch, ["emp_id"], FEED_ORDER, is_new=is_new).where("is_new")
             # A salted join reads its left side twice, and every read of a batch updates the state.
-            once = batch if fits_broadcast(departments) else replace_dataset(batch, f"{self.root}/batch").read()
+            once = firsts if fits_broadcast(departments) else replace_dataset(firsts, f"{self.root}/batch").read()
             self._output.append(join_all_departments(once, departments), batch_id)
 
-        return [self._for_each_new_batch(firsts, append, self._output, trigger)]
+        return [self._for_each_new_batch(counted, append, self._output, trigger)]
 
     def read(self) -> DataFrame:
         """All rows passed on so far."""

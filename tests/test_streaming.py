@@ -1,15 +1,21 @@
 """Streams across batches, restarts and replays. All people are made up."""
 
+import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rosterlake.operators import salting
 from rosterlake.plans.feeds import current_departments
 from rosterlake.schemas import LONG, schema_of
+from rosterlake.sources.tables import Tables
+from rosterlake.storage.lake import Lake
 from rosterlake.storage.versioned import VersionedTable
 from rosterlake.streaming.keyed import KeyedTable
 from rosterlake.streaming.monitors import HourlyCountStream, OverdueFileStream, PayrollStream
@@ -41,15 +47,15 @@ def deliver(spark, lake):
 
 @pytest.fixture
 def crash_and_restart(monkeypatch):
-    """Runs a stream that dies right after its n-th table commit, so Spark replays the batch."""
+    """Runs a stream that dies just before or after its table's commit, so Spark replays the batch."""
 
-    def run(start, n=1):
-        commit, countdown = VersionedTable.commit, iter(range(n - 1, -1, -1))
+    def run(start, committed=True):
+        commit = VersionedTable.commit
 
         def commit_and_die(*arguments):
-            commit(*arguments)
-            if next(countdown) == 0:
-                raise OSError("power cut")
+            if committed:
+                commit(*arguments)
+            raise OSError("power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(VersionedTable, "commit", commit_and_die)
@@ -67,14 +73,67 @@ def test_each_dropped_file_is_appended_once(spark, lake):
     assert bag(stream.read(), "file_id", "salary", "location") == Counter([(1, 0, "Oslo"), (2, 0, "Oslo")])
 
 
-def test_first_records_pass_once_through_a_replayed_batch(spark, lake, deliver, crash_and_restart):
+def backdate(paths):
+    for path in paths:
+        os.utime(path, (time.time() - timedelta(days=8).total_seconds(),) * 2)
+
+
+def test_a_file_dated_over_a_week_back_or_with_a_very_wide_line_is_appended_once(spark, lake):
+    stream, current = FileDropStream(spark, lake), current_departments(table(spark, "departments", []))
+    wait_for(stream.start(write_files(lake.path("raw"), {"1.csv": f"{HEADER}\n1"}), current))
+    write_files(lake.path("raw"), {"2.csv": f"{HEADER}\n2", "3.csv": f"{HEADER}\n3{',x' * 21_000}"})
+    backdate([lake.path("raw", "2.csv")])
+    for _ in range(2):
+        wait_for(stream.start(lake.path("raw"), current))
+    assert bag(stream.read(), "emp_id") == Counter(zip([1, 2, 3]))
+
+
+def test_a_backlog_of_old_table_files_is_worked_off_in_bounded_batches(spark, lake):
+    tables, stream = Tables(spark, lake.root, streaming=True, batch_bytes=1), LatestRecordStream(spark, lake)
+    table(spark, "employees", [record(1, 1)]).write.parquet(tables.path("employees"))
+    first = set(Path(tables.path("employees")).iterdir())
+    wait_for(stream.start(tables.employees))
+    for n in (2, 3):
+        table(spark, "employees", [record(n, n)]).write.parquet(tables.path("employees"), mode="append")
+    backdate(set(Path(tables.path("employees")).iterdir()) - first)
+    wait_for(queries := stream.start(tables.employees))
+    assert bag(stream.read(), "emp_id") == Counter(zip([1, 2, 3])) and len(queries[0].recentProgress) == 2
+
+
+def test_a_hot_department_in_dropped_files_is_shared_among_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = (f"{n},Ada,Yard" for n in range(2_000))
+    stream = FileDropStream(session, lake)
+    folder = write_files(lake.path("raw"), {"1.csv": "\n".join([HEADER, *lines])})
+    wait_for(stream.start(folder, current_departments(table(session, "departments", [{"dept_name": "Yard"}]))))
+    assert bag(stream.read(), "dept_name") == {("YARD",): 2_000}
+    assert max(pq.read_metadata(path).num_rows for path in Path(stream.root).rglob("part-*.parquet")) < 700
+
+
+def test_a_batch_needs_none_of_the_rows_that_earlier_batches_stored(spark, lake, deliver, monkeypatch):
+    payroll, overdue = PayrollStream(spark, lake), OverdueFileStream(spark, lake)
+    with monkeypatch.context() as patch:
+        patch.delattr(VersionedTable, "read")
+        for n in (1, 2):
+            wait_for(payroll.start(deliver(record(n, 7, f"d{n}", n))))
+            entries = deliver({"entry_id": n, "file_id": n, "due_at": hour(0)}, name="upload_manifest")
+            wait_for(overdue.start(entries, deliver({"file_id": 3 - n, "dropped_at": hour(n)}, name="employee_files")))
+    assert bag(payroll.read()) == {("D2", 1, 2): 1} and bag(overdue.read(), "entry_id", "status") == {(1, "late"): 1}
+
+
+def test_first_records_pass_once_through_a_replayed_batch(spark, tmp_path, deliver, crash_and_restart):
     departments = table(spark, "departments", [{"dept_name": "Lab"}, {"dept_name": "LAB"}])
-    stream = FirstRecordStream(spark, lake)
+    stream = FirstRecordStream(spark, Lake(str(tmp_path)))
     wait_for(stream.start(deliver(record(2, 7, salary=2), record(1, 7, salary=1), record(3, None)), departments))
     feed = deliver(record(4, 7, salary=4), record(5, None, salary=5), record(6, 8, "lab", 6))
     crash_and_restart(lambda: stream.start(feed, departments))
     wait_for(stream.start(deliver(record(7, 8, salary=7)), departments))
     assert bag(stream.read(), "emp_id", "salary") == {(7, 1): 1, (None, 0): 1, (8, 6): 2}
+    state = spark.read.load(f"{stream.root}/progress/batches", "statestore")
+    assert bag(state, "key.*", "value.*") == Counter([(7, 3), (None, 2), (8, 2)])
 
 
 def test_on_a_cluster_the_ids_are_kept_in_rocksdb_and_the_session_is_left_as_it_was(other_spark, lake, monkeypatch):
@@ -117,18 +176,25 @@ def test_a_sender_clock_that_runs_ahead_loses_no_record(spark, lake, deliver, cr
     assert bag(stream.set_aside(), "row_seq") == Counter([(4,), (5,)])
 
 
-@pytest.mark.parametrize("commits_before_crash", [1, 2])
-def test_a_transfer_withdraws_the_old_contribution_once(spark, lake, deliver, crash_and_restart, commits_before_crash):
+def test_hourly_counts_take_batches_in_any_order(spark, lake, deliver):
+    stream = HourlyCountStream(spark, lake)
+    for n, exported in enumerate([900, 901, 0, 900]):
+        wait_for(stream.start(deliver(record(n, 1, exported=exported, landed=exported))))
+    assert bag(stream.read(), "hour_start", "n_records") == Counter([(hour(0), 1), (hour(900), 2), (hour(901), 1)])
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_transfer_withdraws_the_old_contribution_once(spark, lake, deliver, crash_and_restart, committed):
     stream = PayrollStream(spark, lake)
     wait_for(stream.start(deliver(record(1, 7, "lab", 10, 1), record(2, 8, "ops", 20, 5), record(3, None, "ops", 1))))
     assert bag(stream.read()) == Counter([("LAB", 1, 10), ("OPS", 1, 20)])
     feed = deliver(record(4, 7, "Ops", 15, 2), record(5, 8, "lab", 99, 4), record(6, 9))
-    crash_and_restart(lambda: stream.start(feed), commits_before_crash)
+    crash_and_restart(lambda: stream.start(feed), committed)
     assert bag(stream.read()) == Counter([("OPS", 2, 35), (None, 1, 0)])
 
 
-@pytest.mark.parametrize("commits_before_crash", [1, 2])
-def test_alerts_follow_entries_and_drops_in_any_order(spark, lake, deliver, crash_and_restart, commits_before_crash):
+@pytest.mark.parametrize("committed", [False, True])
+def test_alerts_follow_entries_and_drops_in_any_order(spark, lake, deliver, crash_and_restart, committed):
     def arrive(entries, drops):
         announced = ({"entry_id": n, "file_id": n, "due_at": hour(due)} for n, due in entries.items())
         dropped = ({"file_id": n, "dropped_at": hour(time)} for n, time in drops.items())
@@ -138,7 +204,7 @@ def test_alerts_follow_entries_and_drops_in_any_order(spark, lake, deliver, cras
     wait_for(stream.start(*arrive({1: 0, 2: 0, 3: 100, 4: None}, {5: 9})))
     assert bag(stream.read(now=datetime(2024, 1, 2)), "entry_id", "status") == {(1, "missing"): 1, (2, "missing"): 1}
     streams = arrive({5: 0}, {1: 1, 2: 1.001})
-    crash_and_restart(lambda: stream.start(*streams), commits_before_crash)
+    crash_and_restart(lambda: stream.start(*streams), committed)
     assert bag(stream.read(), "entry_id", "status") == Counter([(2, "late"), (3, "missing"), (5, "late")])
 
 
@@ -146,6 +212,6 @@ def test_a_keyed_table_folds_its_changes_now_and_then(spark, lake):
     keyed = KeyedTable(spark, lake.root, schema_of(key=LONG, value=LONG), ["key"], compact_every=3)
     for batch_id, changes in enumerate([[(1, 0), (None, 0)], [(2, 1)], [(1, 2)], [(None, 3)]]):
         keyed.merge(frame(spark, "key long, value long", changes), batch_id)
-        assert bag(keyed.last_changes()) == Counter(changes)
+        assert Counter(changes) <= bag(keyed.read())
     assert bag(keyed.read()) == Counter([(1, 2), (2, 1), (None, 3)])
     assert keyed.versions.read().count() == 4
