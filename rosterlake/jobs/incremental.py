@@ -14,7 +14,7 @@ from rosterlake.schemas import EMPLOYEE, INSTANT, LONG, TEXT, schema_of
 from rosterlake.sinks.parquet import Written
 from rosterlake.sources.csv_files import scan_csv_typed
 from rosterlake.sources.origin import FILE_ORDER
-from rosterlake.storage.objects import list_objects
+from rosterlake.storage.objects import is_scanned, list_objects
 from rosterlake.storage.versioned import APPEND, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,10 @@ class IncrementalIngest:
         new_files = self.taken.stage(
             listed.join(self.taken.read(), "object_key", "left_anti"),
             oldest=F.min(F.unix_seconds("modified_at")),
+            hidden=F.min(F.when(~is_scanned(F.col("object_key")), F.col("object_key"))),
         )
+        if hidden := new_files.metrics["hidden"]:
+            log.warning("%s and any other hidden files give no records; land them under visible names", hidden)
         n_inserted = 0
         if new_files.n_rows:
             rows = self._unknown_employees(self._records_of(new_files))

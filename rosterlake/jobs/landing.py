@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.dedup import keep_last
 from rosterlake.operators.frames import small_frame, spread_small_input
-from rosterlake.operators.joins import balanced_join
+from rosterlake.operators.joins import balanced_join, might_match
 from rosterlake.schemas import TEXT, schema_of
+from rosterlake.session import fits_broadcast
 from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, RAW, RUNS, Lake
-from rosterlake.storage.objects import describe_objects, is_valid_key, list_objects, put_objects
+from rosterlake.storage.objects import describe_objects, has_folders, is_valid_key, list_objects, put_objects
 from rosterlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 EXTENSIONS = {EMPLOYEES: ".csv", DEPARTMENTS: ".json"}
-SKIP_REASONS = {"missing": "file not found", "invalid_key": "key is no plain relative path"}
+SKIP_REASONS = {
+    "missing": "file not found",
+    "invalid_key": "key is no plain relative path, or the store refuses it",
+    "key_clash": "key is the folder of another key",
+}
 
 
 def drop_key(dataset: str, zone: str = RAW) -> Column:
@@ -44,7 +49,11 @@ def table_drops(employee_files: DataFrame, department_files: DataFrame) -> DataF
 
 
 def folder_drops(spark: SparkSession, source: str) -> DataFrame:
-    """Drops for a folder whose CSV files hold employees and whose JSON files hold departments."""
+    """Drops for a folder whose CSV files hold employees and whose JSON files hold departments.
+
+    Spark's readers skip names that begin with a dot or an underscore, so that character is percent-encoded
+    in the key, as is a leading percent sign.
+    """
     source, name = Folder(spark, source).uri, F.col("object_key")
     dataset = F.coalesce(
         *(F.when(F.lower(name).endswith(ending), each) for each, ending in EXTENSIONS.items())
@@ -52,8 +61,11 @@ def folder_drops(spark: SparkSession, source: str) -> DataFrame:
     found = list_objects(spark, source, parallel_levels=1).where(dataset.isNotNull())
     if found.isEmpty():
         raise FileNotFoundError(f"no CSV or JSON files under {source}")
+    visible = name
+    for character in "%._":
+        visible = F.regexp_replace(visible, rf"(?<=\A|/)[{character}]", f"%{ord(character):02X}")
     return found.repartition(spark.sparkContext.defaultParallelism, name).select(
-        F.concat_ws("/", F.lit(RAW), dataset, name).alias("object_key"),
+        F.concat_ws("/", F.lit(RAW), dataset, visible).alias("object_key"),
         F.concat_ws("/", F.lit(source), name).alias("source_uri"),
     )
 
@@ -91,28 +103,32 @@ def land(drops: DataFrame, lake: Lake) -> int:
 def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_files: DataFrame, lake: Lake) -> Written:
     """Copy the files that a manifest lists to their keys, and account for every entry.
 
-    An entry is `missing` if its file never came, `invalid_key` if its key is no plain relative path,
-    `replaced` if a later entry put a file at the same key, and otherwise `landed`. Only the last file
-    of each key is written, so tasks never compete for one. `size_bytes` and `sha256` are read back from
-    the key afterwards. The account is stored in the lake, with the count of each status as its metrics.
+    An entry is `missing` if its file never came, `key_clash` or `invalid_key` for the other
+    `SKIP_REASONS`, `replaced` if a later entry put a file at the same key, and otherwise `landed`. Only
+    the last file of each key is written, so tasks never compete for one. `size_bytes` and `sha256` are
+    read back from the key afterwards. The account is stored in the lake, with the count of each status as
+    its metrics.
     """
-    other_files = department_files.join(employee_files, "file_id", "left_anti")
-    files = employee_files.unionByName(other_files).select("file_id", "content")
-    arrived = files.select("file_id", F.lit(True).alias("arrived"))
+    employees, departments = (
+        files.select(F.struct(F.lit(rank).alias("table"), "file_id").alias("file"), "content")
+        for rank, files in enumerate([employee_files, department_files])
+    )
+    files = employees.unionByName(departments)
+    # Everything is decided on ids, so that content is shuffled at most once, and only if it is wanted.
+    arrived = files.groupBy(F.col("file.file_id").alias("file_id")).agg(F.min("file").alias("file"))
     entries = balanced_join(manifest.select("entry_id", "file_id", "raw_key"), arrived, "file_id")
     entries = materialize(entries, "manifest")
+    final = _final_entries(entries, has_folders(manifest.sparkSession, lake.root))
 
-    valid = entries.where(is_valid_key(F.col("raw_key")))
-    # An entry whose file is missing comes last only where no file came at all.
-    final = keep_last(valid, ["raw_key"], F.struct("arrived", "entry_id")).withColumnsRenamed(
-        {"raw_key": "object_key", "entry_id": "final_entry"}
-    )
-    put_objects(balanced_join(final, files, "file_id", how="inner"), lake.root)
+    wanted = final.where(~F.col("clashes")).select("file", "object_key")
+    sides = (files, wanted) if fits_broadcast(wanted) else (wanted, might_match(files, wanted, "file"))
+    put_objects(balanced_join(*sides, "file", how="inner"), lake.root, skip_refused=True)
 
-    keys = spread_small_input(final.select("object_key", "final_entry"), "object_key")
+    keys = spread_small_input(final.drop("file"), "object_key")
     status = (
-        F.when(F.col("arrived").isNull(), "missing")
-        .when(F.col("final_entry").isNull(), "invalid_key")
+        F.when(F.col("file").isNull(), "missing")
+        .when(F.col("clashes"), "key_clash")
+        .when(F.col("size_bytes").isNull(), "invalid_key")
         .when(F.col("entry_id") < F.col("final_entry"), "replaced")
         .otherwise("landed")
     )
@@ -126,3 +142,18 @@ def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_fil
         if n_skipped := written.metrics[each]:
             log.warning("skipped %d of %d entries: %s; see %s", n_skipped, written.n_rows, reason, written.uri)
     return written
+
+
+def _final_entries(entries: DataFrame, can_clash: bool) -> DataFrame:
+    """Per valid `object_key`: its `final_entry`, that entry's `file`, and whether the key `clashes`."""
+    valid = entries.where(is_valid_key(F.col("raw_key")))
+    names = F.split("raw_key", "/")
+    paths = F.transform(names, lambda _, index: F.array_join(F.slice(names, 1, index + 1), "/"))
+    # An entry claims its key and, if a file will be written there, each folder on the way.
+    claims = F.when(F.col("file").isNotNull() & F.lit(can_clash), paths).otherwise(F.array("raw_key"))
+    claimed = valid.withColumn("object_key", F.explode(claims))
+    as_file = F.col("object_key") == F.col("raw_key")
+    # An entry whose file is missing comes last only where no file came at all.
+    order = F.when(as_file, F.struct(F.col("file").isNotNull(), "entry_id"))
+    final = keep_last(claimed, ["object_key"], order, clashes=F.bool_or(~as_file)).dropna(subset="entry_id")
+    return materialize(final.select("object_key", F.col("entry_id").alias("final_entry"), "file", "clashes"), "keys")

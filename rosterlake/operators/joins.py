@@ -1,8 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of the data. Null keys never match.
 
 A right side within the session's broadcast threshold is left for Spark to broadcast. Beyond it both
-sides are shuffled and hot keys are salted. A stream cannot be counted ahead of its join, so there
-hot keys are left to adaptive execution.
+sides are shuffled and hot keys are salted. That takes a count, so a stream joins batch by batch.
 """
 
 from collections.abc import Mapping
@@ -11,12 +10,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.hashing import hash_bucket
 from rosterlake.functions.text import normalize_key
 from rosterlake.operators.dedup import keep_last
 from rosterlake.operators.salting import join_salting_left, left_join_salting_both
 from rosterlake.session import fits_broadcast
 from rosterlake.storage.scratch import with_true_size
 
+# The size of the filter of `might_match`, which is broadcast as at most a million 64-bit words.
+FILTER_BITS = 1 << 26
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None, how: str = "left"
@@ -30,11 +33,19 @@ def balanced_join(
     if right_key is None:
         renamed = right.withColumnRenamed(left_key, "_right_key")
         return balanced_join(left, renamed, left_key, "_right_key", how).drop("_right_key")
-    if left.isStreaming or fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, F.col(left_key) == F.col(right_key), how)
     return join_salting_left(left, right, {left_key: right_key}, how)
 
 
+def might_match(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is in `keys`, and a few more, found by a bit per hash without moving a row."""
+    bit = hash_bucket(FILTER_BITS, key)
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def join_left_normalized(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, trim: bool = False
 ) -> DataFrame:
@@ -44,7 +55,7 @@ def join_left_normalized(
     """
     left = left.withColumn(left_key, normalize_key(left_key, trim))
     right = right.withColumn(right_key, normalize_key(right_key, trim))
-    if left.isStreaming or fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, F.col(left_key) == F.col(right_key), "left")
     return left_join_salting_both(left, right, left_key, right_key)
 

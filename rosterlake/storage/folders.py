@@ -32,9 +32,18 @@ class Folder:
         return child.toString()
 
     def move_child(self, name: str, target: "Folder") -> None:
-        """Move an entry into an existing folder of the same file system."""
-        if not self._files.rename(self._new_path(self._path, name), self._new_path(target.uri, name)):
-            raise OSError(f"could not move {name} to {target.uri}")
+        """Move an entry into a folder of the same file system, which is made if it is absent."""
+        target.create()
+        self.rename_child(name, f"{target.uri}/{name}")
+
+    def rename_child(self, name: str, uri: str) -> None:
+        """Move an entry to a free place in an existing folder of the same file system."""
+        if not self._files.rename(self._new_path(self._path, name), self._new_path(uri)):
+            raise OSError(f"could not move {name} to {uri}")
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._new_path(self._path, name))
 
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder is absent."""

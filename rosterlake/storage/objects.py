@@ -5,12 +5,15 @@ keep an exact key and exact bytes go through Arrow's file systems inside Spark t
 credentials come from each executor's environment.
 """
 
+import errno
 import hashlib
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import islice
 
@@ -22,7 +25,6 @@ from pyspark.sql import functions as F
 from rosterlake.functions.numbers import bytes_to_kb
 from rosterlake.storage.folders import Folder
 
-MAX_KEY_BYTES, MAX_NAME_BYTES = 1024, 255
 CHUNK_BYTES = 8 * 1024 * 1024
 ENTRIES_PER_BATCH = 10_000
 # A request for a small object is nearly all waiting, so each task keeps several under way.
@@ -30,32 +32,46 @@ REQUESTS_PER_TASK = 8
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# Stores on which an object appears only once its upload is complete.
-_ATOMIC_STORES = ("s3", "gcs")
+# Stores without real folders, on which an object appears only once its upload is complete.
+_OBJECT_STORES = ("s3", "gs", "gcs")
+# How a file system says that a key is too long, or is taken by or leads through something of the other kind.
+_KEY_ERRORS = (errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR, errno.EEXIST)
+# The names of markers, checksum files and drafts, and of folders that hold only such.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|.*_\$folder\$|\..*\.crc|\.[0-9a-f]{32}\.partial", re.DOTALL
+)
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def is_valid_key(key: Column) -> Column:
-    """Whether any store can hold an object at this key, and only inside the root."""
+    """Whether a key is a plain relative path, which stays inside the root. Its length is up to the store."""
+    return F.forall(F.split(key, "/"), lambda part: ~part.isin("", ".", "..") & ~part.contains("\0"))
 
-    def is_name(part: Column) -> Column:
-        return F.octet_length(part).between(1, MAX_NAME_BYTES) & ~part.isin(".", "..") & ~part.contains("\0")
 
-    return (F.octet_length(key) <= MAX_KEY_BYTES) & F.forall(F.split(key, "/"), is_name)
+def is_scanned(key: Column) -> Column:
+    """Whether Spark's readers see the object; they skip names that begin with a dot or an underscore."""
+    return ~key.rlike(r"(\A|/)(\.|_(?![^/]*=))")
 
 
-def put_objects(files: DataFrame, root: str) -> int:
-    """Store each row at `root/object_key`, replacing an older copy, and return how many there were.
+def has_folders(spark: SparkSession, root: str) -> bool:
+    """Whether the store has real folders, so that one key cannot also be the folder of another."""
+    scheme = Folder(spark, root).uri.partition(":")[0]
+    return _ARROW_SCHEMES.get(scheme, scheme) not in _OBJECT_STORES
+
+
+def put_objects(files: DataFrame, root: str, skip_refused: bool = False) -> int:
+    """Store each row at `root/object_key`, replacing an older copy, and return how many were stored.
 
     A row's bytes are its `content` (text is stored as UTF-8) or, without such a column, those of
-    the file at `source_uri`, which are streamed. Keys must be unique. A repeated task stores the
-    same bytes again, so a lost executor does no harm.
+    the file at `source_uri`, which are streamed. Keys must be unique. One that the store cannot hold
+    fails the job unless `skip_refused`. A repeated task stores the same bytes again, so a lost executor
+    does no harm.
     """
     source = F.col("content").cast("binary") if "content" in files.columns else F.col("source_uri")
-    task = partial(_put, Folder(files.sparkSession, root).uri)
+    task = partial(_put, Folder(files.sparkSession, root).uri, skip_refused)
     counts = files.select("object_key", source.alias("source")).mapInArrow(task, "n long")
-    return counts.agg(F.sum("n")).first()[0] or 0
+    return sum(n for (n,) in counts.collect())
 
 
 def describe_objects(keys: DataFrame, root: str) -> DataFrame:
@@ -69,8 +85,8 @@ def list_objects(
 ) -> DataFrame:
     """`object_key`, `size_bytes`, `size_kb` and `modified_at` of all objects under a folder prefix.
 
-    Keys are relative to `root`. Empty objects are listed; folders, markers and checksum files are
-    not, and an absent prefix gives no rows. The folders found on each of the first
+    Keys are relative to `root`. Empty and hidden objects are listed; folders, markers, checksum files
+    and drafts are not, and an absent prefix gives no rows. The folders found on each of the first
     `parallel_levels` levels are spread over the cluster before they are opened.
     """
     root = Folder(spark, root).uri
@@ -116,40 +132,57 @@ def _chunks(files: fs.FileSystem, path: str) -> Iterator[bytes]:
 def store(files: fs.FileSystem, path: str, chunks: Iterable[bytes], in_place: bool = False) -> None:
     """Write an object, by way of a hidden draft unless `in_place`, so that it appears whole or not at all."""
     folder = posixpath.dirname(path)
-    if files.type_name not in _ATOMIC_STORES:
+    if files.type_name not in _OBJECT_STORES:
         files.create_dir(folder)
     draft = path if in_place else f"{folder}/.{uuid.uuid4().hex}.partial"
     with files.open_output_stream(draft, compression=None) as stream:
         for chunk in chunks:
             stream.write(chunk)
     if not in_place:
-        files.move(draft, path)
+        try:
+            files.move(draft, path)
+        except OSError:
+            files.delete_file(draft)
+            raise
+
 
+@contextmanager
+def _skipping_refused_keys(skip: bool = True) -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        if not (skip and (error.errno in _KEY_ERRORS or "KeyTooLong" in str(error))):
+            raise
 
-def _put(root: str, batches: Batches) -> Batches:
+
+def _put(root: str, skip_refused: bool, batches: Batches) -> Batches:
     clients = {}
     files, base = locate(root, clients)
 
-    def put(key: pa.Scalar, value: pa.Scalar) -> None:
+    def put(key: pa.Scalar, value: pa.Scalar) -> bool:
         source, path = value.as_py(), _path_of(base, key.as_py())
-        if isinstance(source, bytes):
-            store(files, path, [source], in_place=files.type_name in _ATOMIC_STORES)
-        else:
-            store(files, path, _chunks(*locate(source, clients)), in_place=False)
+        with _skipping_refused_keys(skip_refused):
+            if isinstance(source, bytes):
+                store(files, path, [source], in_place=files.type_name in _OBJECT_STORES)
+            else:
+                store(files, path, _chunks(*locate(source, clients)))
+            return True
+        return False
 
     with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
-        for batch in batches:
-            yield pa.record_batch({"n": [len(list(pool.map(put, batch["object_key"], batch["source"])))]})
+        n_stored = sum(sum(pool.map(put, batch["object_key"], batch["source"])) for batch in batches)
+    yield pa.record_batch({"n": [n_stored]})
 
 
 def _size_and_digest(files: fs.FileSystem, path: str) -> tuple[int | None, str | None]:
-    if not files.get_file_info(path).is_file:
-        return None, None
-    size, digest = 0, hashlib.sha256()
-    for chunk in _chunks(files, path):
-        size += len(chunk)
-        digest.update(chunk)
-    return size, digest.hexdigest()
+    with _skipping_refused_keys():
+        if files.get_file_info(path).is_file:
+            size, digest = 0, hashlib.sha256()
+            for chunk in _chunks(files, path):
+                size += len(chunk)
+                digest.update(chunk)
+            return size, digest.hexdigest()
+    return None, None
 
 
 def _describe(root: str, batches: Batches) -> Batches:
@@ -169,15 +202,29 @@ def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
         is_folder = batch["size_bytes"].is_null()
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch["object_key"].filter(is_folder).to_pylist():
-            path = _path_of(base, folder).rstrip("/")
-            entries = (
-                {
-                    "object_key": posixpath.relpath(entry.path, base),
-                    "size_bytes": entry.size if entry.is_file else None,
-                    "modified_ns": entry.mtime_ns,
-                }
-                for entry in files.get_file_info(fs.FileSelector(path, True, recursive))
-                if (entry.is_file or not recursive) and not re.search(r"/[._]", entry.path[len(path) :])
-            )
+            entries = _entries_under(files, base, folder, recursive)
             while some := list(islice(entries, ENTRIES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, batch.schema)
+                yield pa.record_batch(list(map(list, zip(*some))), schema=batch.schema)
+
+
+def _entries_under(files: fs.FileSystem, base: str, folder: str, recursive: bool) -> Iterator[tuple]:
+    for name, size, modified in _folder_content(files, _path_of(base, folder).rstrip("/")):
+        if _BOOKKEEPING.fullmatch(name):
+            continue
+        if size is None and recursive:
+            yield from _entries_under(files, base, posixpath.join(folder, name), recursive)
+        else:
+            yield posixpath.join(folder, name), size, modified
+
+
+def _folder_content(files: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name, size and time of each entry. Mounted folders are streamed; Arrow lists others at once."""
+    if files.type_name != "local":
+        for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            yield entry.base_name, entry.size if entry.is_file else None, entry.mtime_ns
+    elif os.path.isdir(path):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield entry.name, None if entry.is_dir() else status.st_size, status.st_mtime_ns
