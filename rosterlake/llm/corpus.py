@@ -52,7 +52,7 @@ def column(name: str) -> Column:
 
 def text_of(name: str) -> Column:
     """A text column as the operators see it: never null, and valid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(column(name), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
 def identity(id_column: str, text_column: str) -> Column:

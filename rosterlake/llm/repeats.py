@@ -80,7 +80,8 @@ class RepeatRemoval:
 
         parallelism = texts.sparkSession.sparkContext.defaultParallelism
         n_shards = max((originals.metrics["n_fragments"] or 0) // SHARD_FRAGMENTS, parallelism)
-        sources = texts.dropDuplicates(["identity"]).join(originals.read(), "identity")
+        # Sorted, so that a task that is run again sends the same parcels.
+        sources = texts.dropDuplicates(["identity"]).join(originals.read(), "identity").sortWithinPartitions("identity")
         dealt = sources.select("text", _rank().alias("id"), "serial", "shared", "hot").mapInArrow(
             lambda batches: self._deal(batches, n_shards), "shard long, origins binary, fragments binary"
         )
