@@ -14,7 +14,7 @@ HOMOGLYPHS = {
     **dict(zip("ɑɡı", "agi")),
 }
 # Digits and signs, each with the letter that it is written for.
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+SUBSTITUTES = dict(zip("01345789@$!", "oieastbgasi"))
 
 _LETTER = r"[^\W\d_]"
 _LETTERS_FOR = str.maketrans(SUBSTITUTES)

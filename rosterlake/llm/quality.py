@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import Ragged, bounds_of, probe, scramble, span_hashes
+from rosterlake.llm.arrays import Ragged, probe, scramble, span_hashes
 from rosterlake.llm.corpus import boxed, chunks, sample_texts, text_of, unboxed, with_computed
 from rosterlake.llm.words import Words, in_word, window_hashes
 

@@ -184,7 +184,8 @@ def _write_files(root: str, plan: PerWorker[tuple[FrequencyTable, np.ndarray]],
     drafts = (draft for batch in batches for draft in batch.to_struct_array())
 
     def as_block(draft: pa.StructScalar) -> Block:
-        tokens = Ragged(np.frombuffer(draft["tokens"].as_buffer(), dtype), bounds_of(draft["lengths"].values.to_numpy()))
+        bounds = bounds_of(draft["lengths"].values.to_numpy())
+        tokens = Ragged(np.frombuffer(draft["tokens"].as_buffer(), dtype), bounds)
         return Block(int(part_starts[draft["part"].as_py()]) + draft["before"].as_py(), draft["doc_ids"].values, tokens)
 
     def encoded(name: str, blocks: Iterator[Block], checkpoints: list[dict]) -> Iterator[bytes]:
