@@ -122,6 +122,24 @@ def test_one_shared_word_links_people_only_where_the_other_values_are_rare(spark
     assert people.where("emp_id <> resolved_emp_id").isEmpty()
 
 
+def test_people_are_linked_although_no_word_of_the_name_is_intact(spark, sample_tables):
+    pairs = [
+        ("Wirasasmita", "Wirasasmitta"),
+        ("Zorana Quistgaard", "ZoranaQuistgaard"),
+        ("Ylvali Brockhaus", "Ylvalli Brokhaus"),
+        ("Oksanen", "Oksnaen"),
+        ("Keihanaikukauakahihuliheekahaunaele", "Keihanaikukauakahihuliheekahaunaela"),
+    ]
+    twins = [
+        {"emp_id": emp_id, "name": name, "department": "Yard", "joining_date": "2020-01-09", "salary": 123_457 + n}
+        for n, names in enumerate(pairs)
+        for emp_id, name in zip([10**7 + n, None], names)
+    ]
+    feed = read_records(sample_tables, "employees") + [{**row, "row_seq": -n} for n, row in enumerate(twins, start=1)]
+    people = resolve_people(table(spark, "employees", feed)).where("row_seq < 0")
+    assert bag(people, "resolved_emp_id") == {(10**7 + n,): 2 for n in range(len(pairs))}
+
+
 def test_every_record_gets_one_person_and_nameless_ones_stay_apart(spark, awkward_tables):
     rows = match_people_fuzzy(spark, awkward_tables).collect()
     feed = read_records(awkward_tables, "employees")
