@@ -14,10 +14,9 @@ from rosterlake.plans.feeds import current_departments, first_records
 from rosterlake.schemas import EMPLOYEE_DEFAULTS, LONG, schema_of
 from rosterlake.storage.scratch import materialize
 
-PAY_QUANTILES = {"p10": Fraction(1, 10), "p50": Fraction(1, 2), "p90": Fraction(9, 10)}
-# A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the ranks.
-SKETCH_ACCURACY = 2_000
-LARGEST_EXACT_DOUBLE = 2**53
+PAY_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+# With sketches of this size, 99 quantiles in 100 are off by less than 0.15% of the ranks.
+SKETCH_SIZE = 2_048
 
 
 def department_totals(employees: DataFrame) -> DataFrame:
@@ -99,15 +98,11 @@ def outlying_salaries(employees: DataFrame, min_group: int = 10) -> DataFrame:
 def salary_quantiles(employees: DataFrame) -> DataFrame:
     """Per department: the number of known salaries, and estimates of low, median and high pay.
 
-    Each estimate is a salary that occurs. The sketch holds doubles, so a feed with amounts too
-    large for those gets exact quantiles instead.
+    Each estimate is a salary that occurs, since a KLL sketch holds 64-bit values as they are.
     """
     paid = first_records(employees, "salary").dropna(subset="salary")
-    too_large = ~F.col("salary").between(-LARGEST_EXACT_DOUBLE, LARGEST_EXACT_DOUBLE)
-    if not employees.where(too_large).isEmpty():
-        exact = exact_quantiles(paid, "department", "salary", **PAY_QUANTILES)
-        return exact.withColumnRenamed("n_values", "n_salaries")
-    shares = [float(share) for share in PAY_QUANTILES.values()]
-    sketch = F.percentile_approx("salary", shares, SKETCH_ACCURACY)
-    estimates = (sketch[index].alias(name) for index, name in enumerate(PAY_QUANTILES))
-    return paid.groupBy("department").agg(F.count("*").alias("n_salaries"), *estimates)
+    sketched = paid.groupBy("department").agg(
+        F.count("*").alias("n_salaries"), F.kll_sketch_agg_bigint("salary", SKETCH_SIZE).alias("sketch")
+    )
+    estimates = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in PAY_QUANTILES.items())
+    return sketched.select("department", "n_salaries", *estimates)
