@@ -22,6 +22,8 @@ ROWS_PER_TRIP = "10000"
 STAGING_ATTEMPTS = 3
 
 _DERBY_LONGEST_VARCHAR = 32_672
+# How far apart `monotonically_increasing_id` starts the numbers of two tasks.
+_ROWS_PER_TASK = 1 << 33
 
 
 class JdbcTable(WarehouseTable):
@@ -99,14 +101,24 @@ class JdbcTable(WarehouseTable):
 
     def _stage(self, rows: DataFrame, staging: str) -> int:
         """Fill the staging table, again if a task lost after its commit left its rows twice."""
-        n_rows, n_too_wide = rows.agg(F.count("*"), F.count(self.definition.too_wide_column(rows))).first()
-        # Checked here because a database, depending on its settings, may cut such text silently.
-        self.definition.refuse_too_wide(n_too_wide)
+        # Each task numbers its rows, so the database can tell how many there should be and `rows` is read once.
+        marked = rows.withColumns(
+            {
+                "task_no": F.spark_partition_id(),
+                "row_no": F.monotonically_increasing_id() % _ROWS_PER_TASK + 1,
+                "too_wide": F.when(self.definition.too_wide_column(rows).isNotNull(), 1),
+            }
+        )
         options = {"batchsize": ROWS_PER_TRIP, "numPartitions": str(self._connections)}
         for _ in range(STAGING_ATTEMPTS):
-            rows.write.jdbc(self._url, staging, "overwrite", {**options, **self._properties})
+            marked.write.jdbc(self._url, staging, "overwrite", {**options, **self._properties})
             with self._connect() as database:
-                n_staged = database.count(staging)
+                task_no, row_no, too_wide = map(database.quote, ("task_no", "row_no", "too_wide"))
+                per_task = f"SELECT COUNT(*) AS a, MAX({row_no}) AS b, COUNT({too_wide}) AS c FROM {staging}"
+                totals = f"SELECT SUM(a), SUM(b), SUM(c) FROM ({per_task} GROUP BY {task_no}) tasks"
+                n_staged, n_rows, n_too_wide = database.numbers(totals)
+            # Checked here because a database, depending on its settings, may cut such text silently.
+            self.definition.refuse_too_wide(n_too_wide)
             if n_staged == n_rows:
                 return n_rows
         raise RuntimeError(f"staged {n_staged} rows instead of {n_rows} for {self.definition.name}")
@@ -173,10 +185,11 @@ class _Database:
             return False
         return True
 
-    def count(self, table: str) -> int:
-        result = self._statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+    def numbers(self, query: str) -> list[int]:
+        """The one row of a query, with 0 for null."""
+        result = self._statement.executeQuery(query)
         result.next()
-        return result.getLong(1)
+        return [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
 
     def run(self, *statements: str) -> None:
         """Run the statements as one transaction."""
