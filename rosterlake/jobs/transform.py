@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.jobs.stages import Counts
@@ -34,11 +34,12 @@ def typed_raw_rows(
     raw_root: str,
     run_at: datetime | None = None,
     rules: CleaningRules = STANDARD_RULES,
+    tally: Observation | None = None,
 ) -> DataFrame:
     """The typed transform of the CSV and JSON files of a raw zone."""
     employees = scan_csv_typed(spark, f"{raw_root}/{EMPLOYEES}", EMPLOYEE)
     departments = scan_json_typed(spark, f"{raw_root}/{DEPARTMENTS}", DEPARTMENT)
-    return enrich_typed(employees, departments, run_at, FILE_ORDER, rules)
+    return enrich_typed(employees, departments, run_at, FILE_ORDER, rules, tally)
 
 
 def current_raw_departments(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -55,11 +56,10 @@ def transform_raw_files(
     rules: CleaningRules = STANDARD_RULES,
 ) -> Counts:
     """Replace the dataset at `output` with the `typed_raw_rows`."""
-    written = replace_dataset(typed_raw_rows(spark, raw_root, run_at, rules), output)
-    # The join keeps every id, so one stored column gives this count without parsing the files again.
-    n_kept = written.read().select("emp_id").distinct().count()
-    log.info("%d employees after deduplication, %d rows in %s", n_kept, written.n_rows, output)
-    return {"deduplicated": n_kept, "joined": written.n_rows}
+    tally = Observation()
+    written = replace_dataset(typed_raw_rows(spark, raw_root, run_at, rules, tally), output)
+    log.info("%d employees after deduplication, %d rows in %s", tally.get["deduplicated"], written.n_rows, output)
+    return {**tally.get, "joined": written.n_rows}
 
 
 def transform_feeds(

@@ -7,9 +7,11 @@ gets a row for each.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rosterlake.functions.text import normalize_key
 from rosterlake.operators.clean import add_audit_timestamp, fill_null
@@ -57,13 +59,31 @@ def enrich_typed(
     run_at: datetime | None = None,
     order_by: str | None = FEED_ORDER,
     rules: CleaningRules = STANDARD_RULES,
+    tally: Observation | None = None,
 ) -> DataFrame:
-    """One record per id, cleaned, joined and stamped: the first by `order_by`, else any one."""
+    """One record per id, cleaned, joined and stamped: the first by `order_by`, else any one.
+
+    When the result is written, `tally` gets the numbers `employees_read` and `deduplicated`.
+    """
+    totals = {"n_copies": F.count("*")} if tally else {}
     if order_by is None:
-        kept = keep_any(employees.select(*EMPLOYEE.names), ["emp_id"])
+        kept = keep_any(employees.select(*EMPLOYEE.names), ["emp_id"], **totals)
     else:
-        kept = keep_first(employees.select(order_by, *EMPLOYEE.names), ["emp_id"], order_by)
-    joined = join_all_departments(
-        kept.select(*EMPLOYEE.names), departments.select(*DEPARTMENT.names), rules
-    )
+        kept = keep_first(employees.select(order_by, *EMPLOYEE.names), ["emp_id"], order_by, **totals)
+    kept, departments = kept.select(*EMPLOYEE.names, *totals), departments.select(*DEPARTMENT.names)
+    join = partial(_join_and_count, tally=tally) if tally else join_all_departments
+    joined = join(kept, departments, rules)
     return add_audit_timestamp(joined, run_at).select(*PROCESSED_PARQUET.names)
+
+
+def _join_and_count(kept: DataFrame, departments: DataFrame, rules: CleaningRules, tally: Observation) -> DataFrame:
+    """Count after the join, in the writing stage, where a repeated task is not counted twice.
+
+    The join may multiply a record, so each name gets one more row, which is counted and then dropped.
+    """
+    names = departments.groupBy(normalize_key("dept_name", rules.trim_department_names).alias("key"))
+    counters = names.agg(F.min("dept_name").alias("dept_name"), F.lit(True).alias("is_counter")).drop("key")
+    joined = join_all_departments(kept, departments.unionByName(counters, allowMissingColumns=True), rules)
+    n_copies = F.when(F.col("is_counter") | F.col("dept_name").isNull(), F.col("n_copies"))
+    counts = F.zeroifnull(F.sum(n_copies)).alias("employees_read"), F.count(n_copies).alias("deduplicated")
+    return joined.observe(tally, *counts).where(F.col("is_counter").isNull())
