@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.queries import sql_parts as sql
-from rosterlake.reports.movement import distinct_ids_by_day, monthly_hires, transfers
+from rosterlake.reports.movement import distinct_ids_by_day, headcount_rollforward, monthly_hires, transfers
 from rosterlake.reports.payroll import (
     location_rollup,
     outlying_salaries,
@@ -113,3 +113,32 @@ def approx_distinct_employees(spark: SparkSession, folder: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated low, median and high pay of every department."""
     return salary_quantiles(Tables(spark, folder).employees)
+
+
+def daily_headcount_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's headcount and payroll on every load day, with the hires and moves that explain it."""
+    return headcount_rollforward(Tables(spark, folder).employees)
+
+
+HEADCOUNT_ROLLFORWARD_SQL = f"""
+WITH records AS (
+    SELECT * REPLACE ({sql.DEPARTMENT_KEY} AS department), landed_at::DATE AS landed_on
+    FROM employees WHERE emp_id IS NOT NULL
+), days AS (
+    SELECT landed_on AS load_date, row_number() OVER (ORDER BY landed_on) AS day_no FROM records GROUP BY landed_on
+), staff AS (
+    SELECT day_no, emp_id, department, salary FROM days JOIN records ON landed_on <= load_date
+    QUALIFY row_number() OVER (PARTITION BY day_no, emp_id ORDER BY exported_at DESC NULLS LAST, row_seq DESC) = 1
+), steps AS (
+    SELECT s.*, p.emp_id IS NULL AS is_new, p.department AS previous,
+        p.emp_id IS NOT NULL AND p.department IS DISTINCT FROM s.department AS moved
+    FROM staff s LEFT JOIN staff p ON p.emp_id = s.emp_id AND p.day_no = s.day_no - 1
+)
+SELECT load_date, department, count(*) FILTER (present) AS headcount, coalesce(sum(salary), 0)::BIGINT AS payroll,
+    count(*) FILTER (is_new) AS n_new, count(*) FILTER (present AND moved) AS n_moved_in,
+    count(*) FILTER (NOT present) AS n_moved_out
+FROM (
+    SELECT day_no, department, true AS present, salary, is_new, moved FROM steps
+    UNION ALL SELECT day_no, previous, false, NULL, false, true FROM steps WHERE moved
+) JOIN days USING (day_no)
+GROUP BY load_date, department"""

@@ -10,8 +10,10 @@ from rosterlake.plans.feeds import (
     first_records,
     has_real_id,
     load_date,
+    recency,
     with_department_key,
 )
+from rosterlake.storage.scratch import materialize
 
 # 2**14 registers per sketch, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -54,6 +56,33 @@ def transfers(employees: DataFrame) -> DataFrame:
     )
 
 
+def headcount_rollforward(employees: DataFrame) -> DataFrame:
+    """Per load day and department: headcount and payroll, and the new ids and moves since the day before.
+
+    On each day a non-null id counts by its latest record landed so far. A department has a row while it
+    has staff, and on the day it loses the last. Only changes are summed, so no day's staff is ever
+    listed, and every window sees at most one row per calendar day.
+    """
+    changes = materialize(_daily_changes(employees), "daily-changes")
+    calendar = changes.select("load_date").distinct().withColumns(
+        {"day_no": F.row_number().over(Window.orderBy("load_date")), "n_days": F.count("*").over(Window.partitionBy())}
+    )
+    so_far = Window.partitionBy("department").orderBy("day_no")
+    levels = changes.join(F.broadcast(calendar), "load_date").withColumns(
+        {
+            "headcount": F.sum(F.col("n_new") + F.col("n_moved_in") - F.col("n_moved_out")).over(so_far),
+            "payroll": F.sum("pay_change").over(so_far).cast("long"),
+            "last_day_no": F.coalesce(F.lead("day_no").over(so_far) - 1, F.col("n_days").cast("int")),
+        }
+    )
+    until = F.when(F.col("headcount") > 0, F.col("last_day_no")).otherwise(F.col("day_no"))
+    days = F.posexplode(F.sequence("day_no", until)).alias("days_since", "day_no")
+    moves = ("n_new", "n_moved_in", "n_moved_out")
+    daily = levels.select(days, "department", "headcount", "payroll", *moves).join(F.broadcast(calendar), "day_no")
+    on_their_day = (F.when(F.col("days_since") == 0, F.col(name)).otherwise(0).alias(name) for name in moves)
+    return daily.select("load_date", "department", "headcount", "payroll", *on_their_day)
+
+
 def distinct_ids_by_day(employees: DataFrame) -> DataFrame:
     """Per landing day: its records, and estimated distinct ids that day, that week and so far.
 
@@ -75,3 +104,28 @@ def distinct_ids_by_day(employees: DataFrame) -> DataFrame:
         since(-6).alias("ids_week"),
         since(Window.unboundedPreceding).alias("ids_to_date"),
     )
+
+
+def _daily_changes(employees: DataFrame) -> DataFrame:
+    """What the records of each load day add to and take from each department."""
+    records = with_department_key(employees.dropna(subset="emp_id"))
+    standing = F.struct(recency().alias("recency"), "department", F.zeroifnull("salary").alias("salary"))
+    offers = records.groupBy("emp_id", load_date()).agg(F.max(standing).alias("offer"))
+    days = Window.partitionBy("emp_id").orderBy("load_date")
+    steps = offers.select(
+        "load_date",
+        F.max("offer").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        F.max("offer").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+    is_new, never = F.col("before").isNull(), F.lit(False)
+    moved = ~is_new & ~F.col("now.department").eqNullSafe(F.col("before.department"))
+
+    def entry(side: str, sign: int, *flags: Column) -> Column:
+        pay = (F.col(side)["salary"].cast("decimal(20,0)") * sign).alias("pay")
+        named = (flag.alias(name) for flag, name in zip(flags, ("new", "moved_in", "moved_out")))
+        return F.struct(F.col(side)["department"].alias("department"), pay, *named)
+
+    both = F.array(entry("now", 1, is_new, moved, never), F.when(~is_new, entry("before", -1, never, never, moved)))
+    entries = steps.select("load_date", F.inline(F.array_compact(both)))
+    counts = (F.count_if(name).alias(f"n_{name}") for name in ("new", "moved_in", "moved_out"))
+    return entries.groupBy("load_date", "department").agg(F.sum("pay").alias("pay_change"), *counts)
