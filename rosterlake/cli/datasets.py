@@ -16,9 +16,17 @@ from rosterlake.cli.options import (
     table_of,
 )
 from rosterlake.jobs.backfill import backfill_days
+from rosterlake.jobs.compaction import compact_days
 from rosterlake.jobs.incremental import IncrementalIngest
 from rosterlake.jobs.landing import land, land_manifest
-from rosterlake.jobs.publish import log_listing, publish_history, publish_json, publish_parquet, republish_from_raw
+from rosterlake.jobs.publish import (
+    publish_history,
+    publish_json,
+    publish_master,
+    publish_parquet,
+    record_listing,
+    republish_from_raw,
+)
 from rosterlake.jobs.refresh import FeedRefresh, run_daily_refresh, run_typed_refresh
 from rosterlake.jobs.stages import Counts
 from rosterlake.jobs.transform import look_up_raw_files, transform_raw_files
@@ -33,7 +41,6 @@ from rosterlake.storage.lake import (
     PROCESSED,
     RAW,
 )
-from rosterlake.storage.objects import list_objects
 
 commands = Commands()
 
@@ -120,9 +127,20 @@ def _history(spark: SparkSession, args: Namespace) -> Counts:
     return {"published": publish_history(Tables(spark, args.tables).employees, args.lake).n_rows}
 
 
+@commands.add("consolidate", "--tables", "--lake")
+def _consolidate(spark: SparkSession, args: Namespace) -> Counts:
+    """Publish one master row per employee from the feed and the raw CSV files."""
+    tables = Tables(spark, args.tables)
+    return {"published": publish_master(tables.employees, tables.employee_files, args.lake).n_rows}
+
+
+@commands.add("compact", "--dataset", "--records-per-file")
+def _compact(spark: SparkSession, args: Namespace) -> Counts:
+    """Merge the small files of each day of a Parquet dataset."""
+    return compact_days(spark, args.dataset, args.records_per_file)
+
+
 @commands.add("list", "--lake", "--prefix")
 def _list(spark: SparkSession, args: Namespace) -> Counts:
-    """List the objects under a folder of the lake."""
-    listing = list_objects(spark, args.lake.root, args.prefix, parallel_levels=2)
-    log_listing(listing, args.prefix)
-    return {"objects": listing.count()}
+    """Store a list of all objects under a folder of the lake, and show the first."""
+    return {"objects": record_listing(spark, args.lake, args.prefix, parallel_levels=2).n_rows}

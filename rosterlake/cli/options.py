@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.jobs.compaction import RECORDS_PER_FILE
 from rosterlake.jobs.landing import folder_drops, report_missing
 from rosterlake.jobs.stages import RETRY_ONCE, Counts, Retry
 from rosterlake.plans.typed import CleaningRules
@@ -38,6 +39,8 @@ OPTIONS = {
     "--first-day": dict(type=date.fromisoformat, help="default: the first delivery"),
     "--last-day": dict(type=date.fromisoformat, help="default: the last delivery"),
     "--every": dict(type=int, metavar="SECONDS", help="keep running at this interval (default: catch up and stop)"),
+    "--dataset": dict(required=True, help="Parquet dataset with a folder per load_date"),
+    "--records-per-file": dict(type=int, default=RECORDS_PER_FILE, help="default: %(default)s"),
     "--prefix": dict(default="", help="folder under the lake root"),
     "--output": dict(help="write the result here as Parquet instead of showing its first rows"),
 }

@@ -41,10 +41,11 @@ def _upsert(spark: SparkSession, args: Namespace) -> Counts:
     return load.upsert_feed(tables.employees, tables.departments, table, args.lake.rejected_rows, args.run_at)
 
 
-@commands.add("restate", "--tables", *WAREHOUSE, "--run-at")
+@commands.add("restate", "--tables", "--lake", *WAREHOUSE, "--run-at")
 def _restate(spark: SparkSession, args: Namespace) -> Counts:
-    """Bring the warehouse table's department columns up to date."""
-    return load.restate_departments(Tables(spark, args.tables).departments, table_of(spark, args), args.run_at)
+    """Bring the warehouse table's department columns up to date, setting aside updates that are too wide."""
+    departments, table = Tables(spark, args.tables).departments, table_of(spark, args)
+    return load.restate_departments(departments, table, args.lake.rejected_updates, args.run_at)
 
 
 @commands.add("changes", "--tables", "--lake", *WAREHOUSE)
@@ -65,4 +66,4 @@ def _export(spark: SparkSession, args: Namespace) -> Counts:
 @commands.add("restore", "--lake", *WAREHOUSE)
 def _restore(spark: SparkSession, args: Namespace) -> Counts:
     """Put the warehouse table back as it was at the last export."""
-    return load.restore_snapshot(args.lake.read(spark, PROCESSED, SNAPSHOT), table_of(spark, args))
+    return load.restore_stored_snapshot(spark, args.lake.path(PROCESSED, SNAPSHOT), table_of(spark, args))

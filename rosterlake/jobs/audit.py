@@ -11,11 +11,9 @@ from rosterlake.plans.typed import clean_employees, enrich_typed, join_all_depar
 from rosterlake.schemas import DEPARTMENT, EMPLOYEE, PROCESSED_PARQUET, schema_of
 from rosterlake.sinks.json_arrays import write_json_arrays
 from rosterlake.sinks.parquet import replace_dataset
-from rosterlake.sources.csv_files import scan_csv_typed
-from rosterlake.sources.json_files import json_records, scan_json_files, scan_json_strict
+from rosterlake.sources.json_files import PublishedArrays, json_records, scan_json_files
 from rosterlake.storage.lake import (
     DEPARTMENTS,
-    EMPLOYEES,
     EMPLOYEES_PARQUET,
     INTERMEDIATE,
     PROCESSED,
@@ -33,14 +31,11 @@ def account_for_rows(
 ) -> DataFrame:
     """`stage` and `n_rows` along a finished typed refresh, given the counts that it `reported`.
 
-    Inputs and outputs are counted as they are stored. A broken department file counts as one record.
+    Departments and outputs are counted as they are stored. A broken department file counts as one record.
     """
     departments = scan_json_files(spark, lake.path(RAW, DEPARTMENTS))
-    inputs = {
-        "employees_read": scan_csv_typed(spark, lake.path(RAW, EMPLOYEES), EMPLOYEE),
-        "departments_read": json_records(departments, keep_broken=True),
-    }
-    steps = counts_frame(spark, {name: reported[name] for name in ("deduplicated", "joined")})
+    inputs = {"departments_read": json_records(departments, keep_broken=True)}
+    steps = counts_frame(spark, {name: reported[name] for name in ("employees_read", "deduplicated", "joined")})
     outputs = {
         "published": lake.read(spark, PROCESSED, EMPLOYEES_PARQUET, schema=PROCESSED_PARQUET),
         "loaded": table.read(),
@@ -73,5 +68,5 @@ def verify_outputs(
     as_parquet = replace_dataset(expected, lake.path(INTERMEDIATE, "verify_parquet")).read()
     json_folder = lake.path(INTERMEDIATE, "verify_json")
     write_json_arrays(as_parquet, json_folder)
-    as_json = scan_json_strict(spark, json_folder, COMPARED)
+    as_json = PublishedArrays(spark, json_folder).records(COMPARED)
     return compare_rows(expected, {"parquet": as_parquet, "json": as_json, "warehouse": loaded})

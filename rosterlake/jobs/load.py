@@ -17,16 +17,21 @@ from rosterlake.functions.times import clock_to_text, instant_to_text
 from rosterlake.jobs.stages import Counts
 from rosterlake.operators.clean import AUDIT_COLUMN
 from rosterlake.plans.changes import latest_warehouse_rows, restated_rows
-from rosterlake.plans.feeds import FEED_ORDER
+from rosterlake.plans.feeds import FEED_ORDER, current_departments
 from rosterlake.schemas import EMPLOYEE, PROCESSED_JSON
 from rosterlake.sinks.parquet import Written, replace_dataset, replace_findings
-from rosterlake.sources.json_files import scan_json_strict
-from rosterlake.storage.scratch import materialize, write_scratch
-from rosterlake.warehouse.table import WarehouseTable
+from rosterlake.sources.json_files import PublishedArrays
+from rosterlake.storage.publications import current_publication
+from rosterlake.storage.scratch import materialize
+from rosterlake.warehouse.table import ACCEPTED, WarehouseTable
 
 log = logging.getLogger(__name__)
 
 
+class MissingKeyError(ValueError):
+    """Published objects lack a key that the load needs."""
+
+
 def load_rows(processed: DataFrame, table: WarehouseTable, rejects: str) -> Counts:
     """Replace all rows of the table with the output of the typed transform."""
     stamp = instant_to_text(F.col(AUDIT_COLUMN))
@@ -39,17 +44,29 @@ def load_parquet(spark: SparkSession, dataset: str, table: WarehouseTable, rejec
 
 
 def load_json(spark: SparkSession, folder: str, table: WarehouseTable, rejects: str) -> Counts:
-    """Replace all rows of the table with published JSON arrays, which have no `dept_id`.
+    """Replace all rows of the table with the current publication of JSON arrays, which have no `dept_id`.
 
-    All files are parsed first, so invalid JSON fails the job before the table is touched. An id
-    that is not an integer is one more reason to reject a row.
+    The table is not touched if the publication is absent, unfinished or short of records, if a file is
+    invalid, or if an object lacks a key. An id that is not an integer is one more reason to reject a row.
     """
-    records = write_scratch(scan_json_strict(spark, folder, PROCESSED_JSON), "records")
-    log.info("read %d records from %s", records.n_rows, folder)
-    text = F.col("emp_id")
-    rows = records.read().withColumns({"emp_id": parse_padded_integer(text), "emp_id_text": text})
-    bad_id = F.when(F.col("emp_id").isNull() & F.col("emp_id_text").isNotNull(), "bad_emp_id")
-    return {"records_read": records.n_rows, **_load(rows, table, table.replace, rejects, bad_id)}
+    published, text = PublishedArrays(spark, folder), F.col("emp_id")
+    number = parse_padded_integer(text)
+    rows = published.checked_for_keys(PROCESSED_JSON).withColumns(
+        {"emp_id": number, "emp_id_text": F.when(number.isNull(), text)}
+    )
+    judged = _judged(rows, table, F.when(F.col("emp_id_text").isNotNull(), "bad_emp_id"))
+    staged = table.stage(judged.withColumn(ACCEPTED, F.col("reason").isNull()), n_lacking=F.count_if("lacks_key"))
+    log.info("read %d records from %s", staged.n_rows, folder)
+    if n_lacking := staged.metrics["n_lacking"]:
+        raise MissingKeyError(f"{n_lacking} objects in {folder} lack one of {', '.join(PROCESSED_JSON.names)}")
+    if published.n_records not in (None, staged.n_rows):
+        raise ValueError(f"{folder} holds {staged.n_rows} records, but {published.n_records} were published")
+
+    n_rejected = replace_findings(staged.read().where(~F.col(ACCEPTED)).drop(ACCEPTED, "lacks_key"), rejects).n_rows
+    table.ensure()
+    n_loaded = table.replace_with_staged(staged)
+    log.info("loaded %d rows into %s, rejected %d", n_loaded, table.definition.name, n_rejected)
+    return {"records_read": staged.n_rows, "loaded": n_loaded, "rows_rejected": n_rejected}
 
 
 def append_feed(employees: DataFrame, table: WarehouseTable, rejects: str) -> Counts:
@@ -76,13 +93,17 @@ def upsert_feed(
 
 
 def restate_departments(
-    departments: DataFrame, table: WarehouseTable, run_at: datetime | None = None
+    departments: DataFrame, table: WarehouseTable, rejects: str, run_at: datetime | None = None
 ) -> Counts:
     """Bring the department columns of all loaded rows up to date.
 
-    No loaded row may be dropped, so a new value that is too wide fails the job and changes nothing.
+    A department whose current record is too wide for the table is set aside, and its rows stay as they are.
     """
-    return {"loaded": table.replace(restated_rows(table.read(), departments, run_at))}
+    updates = materialize(_judged(current_departments(departments), table), "updates")
+    n_rejected = replace_findings(updates.where(F.col("reason").isNotNull()), rejects).n_rows
+    n_rows = table.restore(restated_rows(table.read(), updates.where(F.col("reason").isNull()), run_at))
+    log.info("restated the %d rows of %s, rejected %d updates", n_rows, table.definition.name, n_rejected)
+    return {"loaded": n_rows, "updates_rejected": n_rejected}
 
 
 def export_snapshot(table: WarehouseTable, uri: str) -> Written:
@@ -100,6 +121,17 @@ def restore_snapshot(snapshot: DataFrame, table: WarehouseTable) -> Counts:
     return {"restored": n_rows}
 
 
+def restore_stored_snapshot(spark: SparkSession, uri: str, table: WarehouseTable) -> Counts:
+    """`restore_snapshot` from the export at `uri`. One that is absent or unfinished changes nothing."""
+    return restore_snapshot(spark.read.parquet(current_publication(spark, uri).uri), table)
+
+
+def _judged(rows: DataFrame, table: WarehouseTable, *other_reasons: Column) -> DataFrame:
+    """The rows with the `reason` why the table cannot take them, or null."""
+    too_wide = F.concat(table.definition.too_wide_column(rows), F.lit("_too_wide"))
+    return rows.withColumn("reason", F.coalesce(*other_reasons, too_wide))
+
+
 def _load(
     rows: DataFrame,
     table: WarehouseTable,
@@ -107,8 +139,7 @@ def _load(
     rejects: str,
     *other_reasons: Column,
 ) -> Counts:
-    too_wide = F.concat(table.definition.too_wide_column(rows), F.lit("_too_wide"))
-    judged = rows.withColumn("reason", F.coalesce(*other_reasons, too_wide))
+    judged = _judged(rows, table, *other_reasons)
     n_rejected = replace_findings(judged.where(F.col("reason").isNotNull()), rejects).n_rows
     table.ensure()
     n_loaded = apply(judged.where(F.col("reason").isNull()))

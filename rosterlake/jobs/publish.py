@@ -1,6 +1,8 @@
 """Replacing the datasets of the processed zone."""
 
 import logging
+import uuid
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +11,60 @@ from pyspark.sql import functions as F
 from rosterlake.jobs.transform import typed_raw_rows
 from rosterlake.operators.audit import PREVIEW_ROWS
 from rosterlake.plans.changes import change_set
+from rosterlake.plans.feeds import has_real_id
 from rosterlake.plans.history import employee_versions
 from rosterlake.plans.lookup import INPUT_ORDER
+from rosterlake.plans.master import master_rows, records_of_both_routes
 from rosterlake.plans.typed import STANDARD_RULES, CleaningRules
-from rosterlake.schemas import PROCESSED_JSON
+from rosterlake.schemas import EMPLOYEE, PROCESSED_JSON
 from rosterlake.sinks.json_arrays import write_json_arrays
-from rosterlake.sinks.parquet import Written, replace_dataset
-from rosterlake.storage.lake import EMPLOYEES_JSON, EMPLOYEES_PARQUET, PROCESSED, RAW, Lake
+from rosterlake.sinks.parquet import Written, replace_dataset, replace_findings
+from rosterlake.sources.csv_files import scan_csv_by_header
+from rosterlake.storage.folders import Folder
+from rosterlake.storage.lake import (
+    EMPLOYEES,
+    EMPLOYEES_JSON,
+    EMPLOYEES_PARQUET,
+    PROCESSED,
+    RAW,
+    REJECTED,
+    RUNS,
+    STAGED,
+    SUPERSEDED,
+    Lake,
+)
 from rosterlake.storage.objects import list_objects
+from rosterlake.storage.scratch import materialize, with_true_size
 
 log = logging.getLogger(__name__)
 
 
 def publish_rows(rows: DataFrame, lake: Lake, dataset: str) -> Written:
-    """Replace a Parquet dataset of the processed zone with `rows`."""
-    written = replace_dataset(rows, lake.path(PROCESSED, dataset))
-    log.info("published %d rows to %s", written.n_rows, written.uri)
-    return written
+    """Replace a Parquet dataset of the processed zone with `rows`, or leave it as it is if that fails.
+
+    The rows are written elsewhere and then moved in. The dataset that they replace is moved to the
+    superseded zone, for a retention policy to expire.
+    """
+    spark, attempt = rows.sparkSession, uuid.uuid4().hex
+    written = replace_dataset(rows, lake.path(STAGED, attempt, dataset))
+    zone, superseded = Folder(spark, lake.path(PROCESSED)), Folder(spark, lake.path(SUPERSEDED, attempt))
+    if zone.has(dataset):
+        zone.move_child(dataset, superseded)
+    try:
+        Folder(spark, lake.path(STAGED, attempt)).move_child(dataset, zone)
+    finally:
+        if superseded.has(dataset) and not zone.has(dataset):
+            superseded.move_child(dataset, zone)
+    log.info("published %d rows to %s", written.n_rows, lake.path(PROCESSED, dataset))
+    return replace(written, uri=lake.path(PROCESSED, dataset))
 
 
 def publish_parquet(
     spark: SparkSession, intermediate: str, lake: Lake, dataset: str = EMPLOYEES_PARQUET
 ) -> Written:
-    """Publish a stored dataset unchanged, and log the files that it became."""
+    """Publish a stored dataset unchanged, and list the files that it became."""
     written = publish_rows(spark.read.parquet(intermediate), lake, dataset)
-    prefix = f"{PROCESSED}/{dataset}"
-    log_listing(list_objects(spark, lake.root, prefix), prefix)
+    record_listing(spark, lake, f"{PROCESSED}/{dataset}")
     return written
 
 
@@ -69,12 +99,28 @@ def publish_changes(employees: DataFrame, loaded: DataFrame, lake: Lake) -> Writ
     return publish_rows(change_set(employees, loaded), lake, "employee_changes")
 
 
-def log_listing(listing: DataFrame, prefix: str) -> None:
-    """Log the first objects of a listing with their sizes, or warn that it has none."""
-    first = listing.orderBy("object_key").take(PREVIEW_ROWS + 1)
-    if not first:
+def publish_master(employees: DataFrame, dropped_files: DataFrame, lake: Lake) -> Written:
+    """Publish the `master_rows` of the feed and the raw CSV files, whose times `dropped_files` has.
+
+    Records with a null or placeholder id are set aside in the rejected zone.
+    """
+    file_records = scan_csv_by_header(employees.sparkSession, lake.path(RAW, EMPLOYEES), EMPLOYEE.names)
+    drop_times = with_true_size(dropped_files.select("file_id", "dropped_at"), "drop-times")
+    records = materialize(records_of_both_routes(employees, file_records, drop_times), "both-routes")
+    unidentified = replace_findings(records.where(~has_real_id()), lake.path(REJECTED, "unidentified_records"))
+    log.info("set aside %d records without a real id in %s", unidentified.n_rows, unidentified.uri)
+    return publish_rows(master_rows(records), lake, "employee_master")
+
+
+def record_listing(spark: SparkSession, lake: Lake, prefix: str, parallel_levels: int = 0) -> Written:
+    """Store the whole listing of a folder under `runs/listings`, and log its size and first objects."""
+    listing = replace_dataset(
+        list_objects(spark, lake.root, prefix, parallel_levels), lake.path(RUNS, "listings", uuid.uuid4().hex)
+    )
+    if not listing.n_rows:
         log.warning("no files under %s", prefix)
-    for entry in first[:PREVIEW_ROWS]:
-        log.info("%s (%s KB)", entry.object_key, entry.size_kb)
-    if len(first) > PREVIEW_ROWS:
-        log.info("and more files under %s", prefix)
+    elif log.isEnabledFor(logging.INFO):
+        for entry in listing.read().orderBy("object_key").take(PREVIEW_ROWS):
+            log.info("%s (%s KB)", entry.object_key, entry.size_kb)
+        log.info("all %d files under %s are listed in %s", listing.n_rows, prefix, listing.uri)
+    return listing

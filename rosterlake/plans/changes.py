@@ -54,14 +54,12 @@ def latest_warehouse_rows(
     return add_audit_timestamp(enriched, run_at, as_text=True).select(*WAREHOUSE.names)
 
 
-def restated_rows(
-    loaded: DataFrame, departments: DataFrame, run_at: datetime | None = None
-) -> DataFrame:
-    """Every loaded row with its department's current data, stamped anew only if that changes it.
+def restated_rows(loaded: DataFrame, updates: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Every loaded row with its department's data, stamped anew only if that changes it.
 
-    A row whose department is unknown stays as it is.
+    `updates` are rows of `current_departments`. A row whose department has none stays as it is.
     """
-    current = current_departments(departments).select(
+    current = updates.select(
         F.col("dept_name").alias("dept_key"), F.struct(*DEPARTMENT.names).alias("current")
     )
     keyed = loaded.withColumn("dept_key", normalize_key("department"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.jobs.publish import publish_history
+from rosterlake.jobs.landing import dataset_drops, land
+from rosterlake.jobs.publish import publish_history, publish_master
 from rosterlake.operators.dedup import keep_any
 from rosterlake.plans.feeds import FEED_ORDER, department_lookup
 from rosterlake.plans.history import departments_as_of_export
@@ -13,6 +14,7 @@ from rosterlake.queries import sql_parts as sql
 from rosterlake.queries.sandbox import RUN_AT, new_lake
 from rosterlake.schemas import EMPLOYEE
 from rosterlake.sources.tables import Tables
+from rosterlake.storage.lake import EMPLOYEES
 
 
 def typed_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +98,32 @@ SELECT e.row_seq, emp_id, e.exported_at, {sql.DEPARTMENT_KEY} AS department,
 FROM employees e LEFT JOIN departments d
     ON {sql.DEPARTMENT_KEY} = {sql.DEPT_NAME_KEY} AND d.exported_at <= e.exported_at
 QUALIFY row_number() OVER (PARTITION BY e.row_seq ORDER BY d.exported_at DESC, d.row_seq DESC) = 1"""
+
+
+def consolidate_employee_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one master row per employee from the feed and the dropped files, and read it back."""
+    tables, lake = Tables(spark, folder), new_lake(spark)
+    land(dataset_drops(tables.employee_files, EMPLOYEES), lake)
+    return publish_master(tables.employees, tables.employee_files, lake).read()
+
+
+MASTER_ROWS_SQL = f"""
+WITH records AS (
+    SELECT emp_id, name, department, salary, joining_date, landed_at AS arrived_at, true AS from_feed, row_seq
+    FROM employees
+    UNION ALL
+    SELECT {sql.padded_integer("emp_id")}, name, department, {sql.padded_integer("salary")}, joining_date,
+        dropped_at, false, row_seq
+    FROM {sql.CSV_BY_HEADER} JOIN employee_files USING (file_id)
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY arrived_at, from_feed, row_seq) AS age FROM records WHERE emp_id <> 0
+), merged AS (
+    SELECT emp_id, arg_max(name, age) FILTER (trim(name, ' ') <> '') AS name,
+        arg_max(department, age) FILTER (trim(department, ' ') <> '') AS department,
+        arg_max(salary, age) AS salary,
+        arg_max(joining_date, age) FILTER (trim(joining_date, ' ') <> '') AS joining_date,
+        count(*) FILTER (from_feed) AS n_feed_records, count(*) FILTER (NOT from_feed) AS n_file_records,
+        arg_max(ranked.salary, age) FILTER (from_feed) <> arg_max(ranked.salary, age) FILTER (NOT from_feed) AS differ
+    FROM ranked GROUP BY emp_id
+)
+SELECT {sql.CLEANED_COLUMNS}, n_feed_records, n_file_records, coalesce(differ, false) AS salary_conflict FROM merged"""

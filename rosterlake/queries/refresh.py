@@ -25,7 +25,7 @@ from rosterlake.queries.sandbox import (
     new_warehouse,
 )
 from rosterlake.schemas import PROCESSED_JSON, PROCESSED_PARQUET
-from rosterlake.sources.json_files import scan_json_in_order, scan_json_inferred
+from rosterlake.sources.json_files import PublishedArrays, scan_json_inferred
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import (
     EMPLOYEES,
@@ -37,6 +37,7 @@ from rosterlake.storage.lake import (
     PROCESSED,
     RAW,
 )
+from rosterlake.storage.publications import current_publication
 from rosterlake.streaming.replay import split_at
 
 # The days on which the first two incremental runs take place.
@@ -68,7 +69,7 @@ SELECT * FROM {sql.typed_transform("employees", "departments", sql.RUN_AT_TIMEST
 
 def publish_processed_json(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the lookup transform of the raw files as JSON arrays and read them back in order."""
-    return scan_json_in_order(spark, _published_json(Tables(spark, folder)), PROCESSED_JSON)
+    return PublishedArrays(spark, _published_json(Tables(spark, folder))).in_order(PROCESSED_JSON)
 
 
 _LOOKED_UP_FILES = sql.lookup_transform(sql.CSV_BY_HEADER, sql.JSON_WITH_DEFAULTS)
@@ -78,7 +79,8 @@ SELECT row_number() OVER (ORDER BY row_seq) AS position, * EXCLUDE (row_seq) FRO
 
 def read_published_json_untyped(spark: SparkSession, folder: str) -> DataFrame:
     """The published JSON arrays as a consumer reads them who has no schema."""
-    return project(scan_json_inferred(spark, _published_json(Tables(spark, folder))), PROCESSED_JSON)
+    current = current_publication(spark, _published_json(Tables(spark, folder)))
+    return project(scan_json_inferred(spark, current.uri), PROCESSED_JSON)
 
 
 PUBLISHED_RECORDS_SQL = f"SELECT * EXCLUDE (row_seq) FROM {_LOOKED_UP_FILES}"

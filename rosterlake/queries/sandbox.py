@@ -1,14 +1,12 @@
 """Throw-away lakes and warehouses for the queries to work in."""
 
 import uuid
-from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from rosterlake.jobs.landing import land, table_drops
 from rosterlake.jobs.load import restore_snapshot
-from rosterlake.schemas import WAREHOUSE_WIDTHS
 from rosterlake.session import runs_in_one_process
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import Lake
@@ -36,12 +34,10 @@ def landed_lake(tables: Tables) -> Lake:
     return lake
 
 
-def new_warehouse(
-    spark: SparkSession, widths: Mapping[str, int] = WAREHOUSE_WIDTHS
-) -> WarehouseTable:
+def new_warehouse(spark: SparkSession) -> WarehouseTable:
     """A table that does not exist yet: in the configured database, else in the lake."""
     location = spark.conf.get(DATABASE_SETTING, None) or scratch_folder(spark, "warehouse")
-    return connect(spark, location, _new_table_name(), widths=widths)
+    return connect(spark, location, _new_table_name())
 
 
 def loaded_warehouse(tables: Tables, table: WarehouseTable | None = None) -> WarehouseTable:

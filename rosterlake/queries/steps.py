@@ -19,7 +19,7 @@ from rosterlake.schemas import DEPARTMENT, EMPLOYEE_DEFAULTS, LOOKUP_DEFAULTS, W
 from rosterlake.sinks.json_arrays import write_json_arrays
 from rosterlake.sinks.parquet import replace_dataset
 from rosterlake.sources.csv_files import bind_by_header, dropped_csv_records
-from rosterlake.sources.json_files import scan_json_in_order
+from rosterlake.sources.json_files import PublishedArrays
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import DEPARTMENTS, EMPLOYEES, INTERMEDIATE, PROCESSED, RAW
 
@@ -33,10 +33,10 @@ def read_stored_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwrite_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the employee feed and store it again, as a rerun does: every record is there once."""
-    feed, dataset = Tables(spark, folder).employees, new_lake(spark).path(INTERMEDIATE, EMPLOYEES)
-    replace_dataset(feed, dataset)
-    return replace_dataset(feed, dataset).read()
+    """Store the employee feed where the earlier loads' rows were: none of those is left."""
+    tables, dataset = Tables(spark, folder), new_lake(spark).path(INTERMEDIATE, EMPLOYEES)
+    replace_dataset(tables.warehouse_employees, dataset)
+    return replace_dataset(tables.employees, dataset).read()
 
 
 def store_in_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def departments_through_json(spark: SparkSession, folder: str) -> DataFrame:
     target = new_lake(spark).path(PROCESSED, DEPARTMENTS)
     records = Tables(spark, folder).departments.select(FEED_ORDER, *DEPARTMENT.names)
     write_json_arrays(records, target, order_by=FEED_ORDER)
-    return scan_json_in_order(spark, target, DEPARTMENT)
+    return PublishedArrays(spark, target).in_order(DEPARTMENT)
 
 
 NUMBERED_DEPARTMENTS_SQL = """

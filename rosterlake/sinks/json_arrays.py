@@ -1,64 +1,78 @@
 """JSON array files, for consumers that cannot read Spark's one-object-per-line JSON."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An array has to be parsed whole, so files are kept to a few tens of megabytes.
-RECORDS_PER_FILE = 100_000
+from rosterlake.storage.objects import locate, store
+from rosterlake.storage.publications import FINISHED, next_publication
+
+# An array has to be parsed whole, by one task, so files are kept to about ten megabytes.
+RECORDS_PER_FILE = 40_000
 
 _JSON_OPTIONS = {"pretty": "true", "ignoreNullFields": "false"}
-_INDENT = "  "
+_NEW_LINE = "\n  "
 
 
 def write_json_arrays(
     rows: DataFrame, uri: str, order_by: str | None = None, records_per_file: int = RECORDS_PER_FILE
 ) -> int:
-    """Replace the folder at `uri` with indented JSON arrays and return the number of records.
+    """Make indented `.json` arrays the current publication at `uri`, and return the number of records.
 
-    Null fields are written, and no rows give one file holding `[]`. With `order_by`, a unique
-    column that is not written itself, the files in order of their names hold the rows in order.
-    Without it nothing is shuffled.
+    If this fails, the earlier publication stays current. Null fields are written, and no rows give one
+    file holding `[]`. With `order_by`, a unique column that is not written itself, the files in plain
+    order of their names hold the rows in order. Without it nothing is shuffled.
     """
     if order_by is not None:
         rows = rows.repartitionByRange(order_by).sortWithinPartitions(order_by).drop(order_by)
     record = F.to_json(F.struct("*"), _JSON_OPTIONS)
-    indented = F.concat(F.lit(_INDENT), F.replace(record, F.lit("\n"), F.lit("\n" + _INDENT)))
-    counted = Observation()
-    records = rows.select(indented.alias("value")).observe(counted, F.count("*").alias("n_rows"))
-
-    # Spark starts a new file at the same records at which the task starts a new array.
-    texts = records.mapInArrow(partial(_punctuate, records_per_file), "value string")
-    texts.write.option("maxRecordsPerFile", records_per_file).mode("overwrite").text(uri)
-    if counted.get["n_rows"] == 0:
-        rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]")).write.mode("overwrite").text(uri)
-    return counted.get["n_rows"]
-
-
-def _punctuate(array_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the brackets and commas that make arrays of a task's records, one batch at a time."""
-
-    def punctuated(records: pa.Array, n_before: int, is_last: bool) -> pa.RecordBatch:
-        place = (n_before + np.arange(len(records))) % array_length
-        opening = pc.if_else(place == 0, "[\n", "")
-        closing = pc.if_else((place == array_length - 1) | is_last, "\n]", ",")
-        return pa.record_batch({"value": pc.binary_join_element_wise(opening, records, closing, "")})
-
-    # A record is held back until it is known whether another follows.
-    n_done, held = 0, pa.array([], pa.string())
-    for batch in batches:
-        records = pa.concat_arrays([held, batch["value"].cast(pa.string())])
-        ready, held = records[:-1], records[-1:]
-        yield punctuated(ready, n_done, is_last=False)
-        n_done += len(ready)
-    if len(held):
-        yield punctuated(held, n_done, is_last=True)
-    elif TaskContext.get().partitionId() == 0:
-        # The first task writes a file even without rows, and an empty file is not JSON.
-        yield pa.record_batch({"value": ["[]"]})
+    listed = F.concat(F.lit("," + _NEW_LINE), F.replace(record, F.lit("\n"), F.lit(_NEW_LINE)))
+    folder = next_publication(rows.sparkSession, uri)
+    written = rows.select(listed).mapInArrow(partial(_write_files, folder.uri, records_per_file), "task long, n long")
+
+    counts = dict(written.collect())
+    per_task = [counts.get(task, 0) for task in range(max(counts, default=0) + 1)]
+    if not any(per_task):
+        folder.add_file(_file_name(0, 0), "[]\n")
+    folder.add_file(FINISHED, json.dumps({"records_per_file": records_per_file, "records_per_task": per_task}))
+    return sum(per_task)
+
+
+def _file_name(task: int, number: int) -> str:
+    return f"part-{task:010d}-{number:010d}.json"
+
+
+def _write_files(folder: str, records_per_file: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream a task's records into files. A repeated task writes the same names again."""
+    (files, base), task, n_records = locate(folder, {}), TaskContext.get().partitionId(), 0
+
+    def stretches() -> Iterator[tuple[int, pa.Buffer]]:
+        """The bytes of consecutive records, uncopied, with the number of the file that they belong to."""
+        nonlocal n_records
+        for batch in batches:
+            records = batch.column(0).cast(pa.large_string())
+            _, offsets, data = records.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[records.offset :][: len(records) + 1]
+            while n_taken := min(len(bounds) - 1, records_per_file - n_records % records_per_file):
+                yield n_records // records_per_file, data[bounds[0] : bounds[n_taken]]
+                bounds, n_records = bounds[n_taken:], n_records + n_taken
+
+    for number, of_file in groupby(stretches(), key=itemgetter(0)):
+        store(files, f"{base}/{_file_name(task, number)}", _as_array(map(itemgetter(1), of_file)))
+    yield pa.record_batch({"task": [task], "n": [n_records]})
+
+
+def _as_array(stretches: Iterator[pa.Buffer]) -> Iterable[bytes]:
+    """Every record starts with a comma, and the first one's becomes the opening bracket."""
+    yield b"["
+    yield next(stretches)[1:]
+    yield from stretches
+    yield b"\n]\n"

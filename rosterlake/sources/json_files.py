@@ -4,43 +4,92 @@ Such a file cannot be split, so the unit of parallelism is the file. One that is
 a valid array of objects is *broken*.
 """
 
+import json
+import uuid
 from collections.abc import Mapping
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    MapType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StructField, StructType, VariantType
 
 from rosterlake.schemas import TEXT, schema_of
+from rosterlake.session import estimated_bytes
 from rosterlake.sources.origin import (
     FILE_KEY,
     FILE_ORDER,
     file_key,
     file_order,
+    scan_plain_files,
     scan_whole_files,
     scanned_file_key,
 )
-from rosterlake.storage.objects import list_objects
-from rosterlake.storage.scratch import materialize
+from rosterlake.storage.objects import is_scanned, list_objects
+from rosterlake.storage.publications import FINISHED, NotPublishedError, current_publication
 
 # Keeps every key with its JSON type, and tells an absent key from an explicit null.
 ANY_OBJECT = MapType(TEXT, VariantType())
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMIT = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
+# A key that no file can know.
+_SECRET_KEY = f"key_{uuid.uuid4().hex}"
+
+
+class PublishedArrays:
+    """The `.json` files of the current publication at `uri`; a `NotPublishedError` if there are none.
+
+    `write_json_arrays` notes its counts in the publication's marker. The marker of another writer may be
+    empty, and then `n_records` is None and positions are unknown.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str):
+        folder = current_publication(spark, uri)
+        self._counts = json.loads(folder.read_text(FINISHED) or "{}")
+        self.n_records = sum(self._counts["records_per_task"]) if "records_per_task" in self._counts else None
+        if not estimated_bytes(spark.read.load(folder.uri, "binaryFile", pathGlobFilter="*.json")):
+            raise NotPublishedError(f"{folder.uri} holds no JSON files")
+        # A file that has become empty shows in the count, and without one it has to be looked for.
+        if self.n_records is None:
+            self._files = scan_json_files(spark, folder.uri)
+        else:
+            self._files = scan_plain_files(spark, folder.uri, only=F.lit(True))
+
+    def records(self, schema: StructType) -> DataFrame:
+        """The objects with the columns of `schema`. A broken file or a mistyped value fails the job."""
+        return _strict_records(self._files, schema).select(*_fields(schema))
+
+    def in_order(self, schema: StructType) -> DataFrame:
+        """The `records`, each with its `position` from 1 across all files."""
+        task, number = (F.regexp_extract("file_path", r"-([0-9]+)-([0-9]+)\.json", n).cast("int") for n in (1, 2))
+        task_starts = F.lit(json.dumps([0, *accumulate(self._counts["records_per_task"])]))
+        before = F.from_json(task_starts, "array<long>")[task] + number.cast("long") * self._counts["records_per_file"]
+        records = _strict_records(self._files, schema, before.alias("before"))
+        return records.select((F.col("before") + F.col("index") + 1).alias("position"), *_fields(schema))
+
+    def checked_for_keys(self, schema: StructType) -> DataFrame:
+        """The `records`, with `lacks_key` true where a column's key is absent rather than null."""
+        objects = self.records(schema_of(**dict.fromkeys(schema.names, VariantType())))
+
+        def value(field: StructField) -> Column:
+            variant = F.col(field.name)
+            failure = F.when(variant.isNotNull() & ~F.is_variant_null(variant), F.raise_error(f"mistyped {field.name}"))
+            return F.coalesce(_typed(variant, field), failure).alias(field.name)
+
+        return objects.select(*map(value, schema), reduce(or_, map(F.isnull, schema.names)).alias("lacks_key"))
 
 
 def scan_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a folder as one row, including the empty ones that Spark's scans skip."""
-    empty = list_objects(spark, folder).where(F.col("size_bytes") == 0)
+    empty = list_objects(spark, folder).where((F.col("size_bytes") == 0) & is_scanned(F.col("object_key")))
     empty = empty.select(*file_key(F.col("object_key")), F.lit("").alias("content"))
     return scan_whole_files(spark, folder).unionByName(empty)
 
@@ -63,33 +112,20 @@ def scan_json_inferred(spark: SparkSession, uri: str) -> DataFrame:
 
 def scan_json_strict(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The objects with the columns of `schema`. A broken file or a mistyped value fails the job."""
-    return _strict_records(scan_json_files(spark, folder), schema).select("record.*")
+    return _strict_records(scan_json_files(spark, folder), schema).select(*_fields(schema))
 
 
-def scan_json_in_order(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The output of `write_json_arrays`, with each record's `position` from 1 across all files."""
-    files = scan_whole_files(spark, folder)
-    sizes = files.select("file_path", F.json_array_length("content").alias("n_records"))
-    # The order of names, also once a number in them has outgrown its padding.
-    task = F.regexp_extract("file_path", r"\Apart-([0-9]+)", 1).cast("long")
-    by_name = Window.orderBy(task, F.length("file_path"), "file_path")
-    # One number per file is summed and stored, so Spark sees how small it is and shuffles no records.
-    before = F.sum("n_records").over(by_name) - F.col("n_records")
-    offsets = materialize(sizes.select("file_path", before.alias("before")), "offsets")
-    records = _strict_records(files, schema).join(offsets, "file_path", "left")
-    return records.select((F.col("before") + F.col("index") + 1).alias("position"), "record.*")
-
-
-def parse_arrays(files: DataFrame, element: DataType = ANY_OBJECT) -> DataFrame:
+def parse_arrays(files: DataFrame, element: MapType | StructType = ANY_OBJECT) -> DataFrame:
     """The file key and array of `records` of whole `files`; the array is null for a broken file."""
-    # Spark stops after the first JSON value. It only reaches the end of the envelope, with exactly
-    # one document inside, if nothing is missing from that value and nothing follows it.
-    envelope = F.concat(F.lit('{"documents":['), "content", F.lit('],"closed":true}'))
-    layout = schema_of(documents=ArrayType(ArrayType(element)), closed=BooleanType(), fault=TEXT)
+    # Spark stops after the first JSON value. So the content is put in a list before an end mark, which is
+    # the list's second item only if nothing is missing from the content's value and nothing follows it.
+    envelope = F.concat(F.lit(f'{{"{_SECRET_KEY}":['), "content", F.lit(f',[{{"{_SECRET_KEY}":""}}]]}}'))
+    element = schema_of(element, **{_SECRET_KEY: TEXT}) if isinstance(element, StructType) else element
+    layout = schema_of(**{_SECRET_KEY: ArrayType(ArrayType(element))}, fault=TEXT)
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
     parsed = files.select(*FILE_KEY, F.inline(F.array(F.from_json(envelope, layout, options))))
-    records = F.get("documents", 0)
-    whole = F.col("closed") & F.col("fault").isNull() & (F.size("documents") == 1)
+    records, end_mark = F.get(_SECRET_KEY, 0), F.get(F.get(_SECRET_KEY, 1), 0)[_SECRET_KEY]
+    whole = end_mark.isNotNull() & F.col("fault").isNull()
     only_objects = F.forall(records, lambda record: record.isNotNull())
     return parsed.select(*FILE_KEY, F.when(whole & only_objects, records).alias("records"))
 
@@ -120,14 +156,22 @@ def bind_by_key(
 
 def _value(field: StructField, if_absent: Any) -> Column:
     variant = F.try_element_at("record", F.lit(field.name))
+    return F.when(variant.isNull(), F.lit(if_absent)).otherwise(_typed(variant, field)).alias(field.name)
+
+
+def _typed(variant: Column, field: StructField) -> Column:
     value = variant.try_cast(field.dataType)
     if isinstance(field.dataType, IntegralType):
-        value = F.when(F.schema_of_variant(variant) == "BIGINT", value)
-    return F.when(variant.isNull(), F.lit(if_absent)).otherwise(value).alias(field.name)
+        return F.when(F.schema_of_variant(variant) == "BIGINT", value)
+    return value
+
+
+def _fields(schema: StructType) -> list[Column]:
+    return [F.col("record")[name].alias(name) for name in schema.names]
 
 
-def _strict_records(files: DataFrame, schema: StructType) -> DataFrame:
+def _strict_records(files: DataFrame, schema: StructType, *per_file: Column) -> DataFrame:
     name = F.coalesce("file_path", F.col("file_id").cast("string"))
     failure = F.raise_error(F.concat(F.lit("not a JSON array of the expected records: "), name))
-    records = F.posexplode(F.coalesce("records", failure)).alias("index", "record")
-    return parse_arrays(files, schema).select(*FILE_KEY, records)
+    arrays = parse_arrays(files, schema).select(F.coalesce("records", failure).alias("records"), *per_file)
+    return arrays.select("*", F.posexplode("records").alias("index", "record")).drop("records")

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 # Zones.
 RAW, INTERMEDIATE, PROCESSED, REJECTED, RUNS = "raw", "intermediate", "processed", "rejected", "runs"
+# Where a dataset waits until it is published, and where the one that it replaces is kept.
+STAGED, SUPERSEDED = "staged", "superseded"
 
 # Datasets that more than one job needs to find.
 EMPLOYEES, DEPARTMENTS = "employees", "departments"
@@ -29,6 +31,11 @@ class Lake:
         """Where a load puts the rows that the warehouse table cannot take."""
         return self.path(REJECTED, "warehouse_rows")
 
+    @property
+    def rejected_updates(self) -> str:
+        """Where a restatement puts the department records that the warehouse table cannot take."""
+        return self.path(REJECTED, "department_updates")
+
     def read(
         self,
         spark: SparkSession,

@@ -1,13 +1,16 @@
 """A warehouse table kept in the lake, for volumes that one database server cannot take."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.operators.clean import project
 from rosterlake.operators.joins import balanced_join
+from rosterlake.sinks.parquet import Written
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.versioned import APPEND, REPLACE, VersionedTable
-from rosterlake.warehouse.table import TableDefinition, WarehouseTable
+from rosterlake.warehouse.table import ACCEPTED, TableDefinition, WarehouseTable
 
 DEFINITION_FILE = "columns.ddl"
 
@@ -46,6 +49,19 @@ class ParquetTable(WarehouseTable):
         self._require_table()
         return self.versions.replace(snapshot)
 
+    def replace_with_staged(self, staged: Written) -> int:
+        self._require_table()
+        # The accepted files become the new version as they are.
+        split, version = Folder(staged.spark, staged.uri), self.versions.new_folder()
+        if split.has(f"{ACCEPTED}=true"):
+            split.rename_child(f"{ACCEPTED}=true", version)
+        Folder(staged.spark, version).create()
+        accepted = replace(staged, uri=version, metrics={"n_rows": staged.metrics["n_accepted"]})
+        return self.versions.commit(accepted, REPLACE)
+
+    def _staging_folder(self, spark: SparkSession) -> str:
+        return self.versions.new_folder()
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         """New rows with `_fits`. Old ones are never checked again, so narrowing a column keeps them."""
         rows = project(rows, self.definition.schema)

@@ -5,11 +5,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.functions.text import is_longer
+from rosterlake.sinks.parquet import Written, replace_dataset
+from rosterlake.storage.scratch import scratch_folder
+
+# The boolean column that says which staged rows are meant for the table.
+ACCEPTED = "accepted"
 
 
 @dataclass(frozen=True)
@@ -71,5 +76,17 @@ class WarehouseTable(ABC):
         """Insert `rows` in place of all old rows that share a non-null `key` with one of them."""
 
     def restore(self, snapshot: DataFrame) -> int:
-        """Swap all rows for those of an earlier `snapshot` of the table."""
+        """Swap all rows for rows that came from the table itself, such as an earlier `snapshot`."""
         return self.replace(snapshot)
+
+    def stage(self, rows: DataFrame, **metrics: Column) -> Written:
+        """Compute costly `rows` once and store them split by `ACCEPTED`, without touching the table."""
+        folder = self._staging_folder(rows.sparkSession)
+        return replace_dataset(rows, folder, partition_by=ACCEPTED, n_accepted=F.count_if(ACCEPTED), **metrics)
+
+    def replace_with_staged(self, staged: Written) -> int:
+        """Swap all old rows for the accepted ones of `stage`, which must have the table's types and fit."""
+        return self.replace(staged.read().where(F.col(ACCEPTED)))
+
+    def _staging_folder(self, spark: SparkSession) -> str:
+        return scratch_folder(spark, "staged-rows")

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -7,6 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +20,7 @@ from rosterlake.sources.tables import DEPARTMENT_FEED, DROPPED_FILE, EMPLOYEE_FE
 
 HEADER = "emp_id,name,department,salary,joining_date"
 NEW_YEAR = datetime(2024, 1, 1)
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 SCHEMAS = {
     "employees": EMPLOYEE_FEED,
@@ -54,6 +59,12 @@ def frame(spark, columns, rows):
     return small_frame(spark, rows, StructType.fromDDL(columns))
 
 
+def failing(rows, column):
+    """The rows and one more, in one task, which fails when it gets to that row's number `column`."""
+    fault = rows.sparkSession.range(1).select(F.raise_error("disk full").cast("long").alias(column))
+    return rows.unionByName(fault, allowMissingColumns=True).coalesce(1)
+
+
 def write_files(folder, files):
     for name, text in files.items():
         path = Path(folder) / name
@@ -96,3 +107,15 @@ def final_plan(rows):
     """The physical plan after running it, with the changes of adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def steps_after(plan, pattern):
+    """For each of the plan's nodes that match, the names of the nodes that its rows then pass, in order."""
+    path, found = {}, []
+    for node in filter(None, (re.search("[A-Z][A-Za-z]+", line) for line in plan.splitlines())):
+        path = {depth: name for depth, name in path.items() if depth < node.string.find("- ")}
+        if re.search(pattern, node.string):
+            found.append(list(path.values())[::-1])
+        path[node.string.find("- ")] = node.group()
+    assert found, plan
+    return found

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from rosterlake.cli import main
 from rosterlake.queries import streams
 from rosterlake.warehouse import connect
-from tests.helpers import HEADER, bag, run_sql, write_files
+from tests.helpers import HEADER, bag, run_sql, write_files, write_tables
 
 EMPLOYEES = f"""{HEADER}
 1,Ada Ost,Foundry,61000,2021-03-01
@@ -86,13 +86,24 @@ def test_a_missing_file_is_reported_or_stops_the_run(run, caplog, tmp_path):
 def test_commands_on_the_feed_tables(spark, run, loaded, tmp_path):
     run("upsert TABLES LAKE WAREHOUSE AT")
     merged = loaded()
-    run("restate TABLES WAREHOUSE")
+    run("restate TABLES LAKE WAREHOUSE")
     assert merged and loaded() == merged
     run("backfill TABLES LAKE --first-day 2024-01-02 --last-day 2024-01-03")
     assert len(list(tmp_path.glob("lake/processed/employees_by_day/load_date=*"))) == 2
+    by_day = f"--dataset={tmp_path}/lake/processed/employees_by_day"
+    assert run(f"compact {by_day} --records-per-file 5") == "days_compacted: 2\n"
     assert run(f"query column_profile TABLES --output={tmp_path}/profile") == "written: 9\n"
 
 
+def test_a_restatement_goes_on_past_an_overlong_location(run, loaded, tmp_path):
+    moves = [DEPARTMENTS[0] | {"location": "x" * 101}, DEPARTMENTS[1] | {"location": "Kyiv"}]
+    run("refresh SOURCE LAKE WAREHOUSE AT")
+    printed = run(f"restate --tables={write_tables(tmp_path, departments=moves)} LAKE WAREHOUSE AT")
+    assert printed == "loaded: 4\nupdates_rejected: 1\n"
+    assert loaded() == Counter((*row[:8], row[8].replace("Lima", "Kyiv"), row[9]) for row in LOADED)
+    assert run("consolidate TABLES LAKE").startswith("published: ")
+
+
 def test_the_json_steps_one_by_one_and_a_rollback(run, loaded):
     run("refresh SOURCE LAKE WAREHOUSE AT")
     run("export LAKE WAREHOUSE")

@@ -6,24 +6,26 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from rosterlake.jobs import stages
+from rosterlake.jobs import landing, stages
 from rosterlake.jobs.backfill import backfill_days
+from rosterlake.jobs.compaction import compact_days, files_per_day
 from rosterlake.jobs.gate import run_gated_refresh
 from rosterlake.jobs.incremental import IncrementalIngest
-from rosterlake.jobs.landing import land_manifest, table_drops
-from rosterlake.jobs.publish import log_listing, republish_from_raw
+from rosterlake.jobs.landing import folder_drops, land_manifest, table_drops
+from rosterlake.jobs.publish import publish_parquet, record_listing, republish_from_raw
 from rosterlake.jobs.quarantine import split_malformed
-from rosterlake.jobs.refresh import run_daily_refresh, run_typed_refresh
+from rosterlake.jobs.refresh import FeedRefresh, run_daily_refresh, run_typed_refresh
 from rosterlake.jobs.stages import NO_RETRY, RETRY_ONCE, RunLog, StageFailedError, run_stages
 from rosterlake.queries.sandbox import RUN_AT
 from rosterlake.schemas import EMPLOYEE
 from rosterlake.sources.csv_files import scan_csv_records
-from rosterlake.storage.lake import PROCESSED, RAW
-from rosterlake.storage.objects import list_objects
+from rosterlake.storage.folders import Folder
+from rosterlake.storage.lake import EMPLOYEES_PARQUET, PROCESSED, RAW, RUNS
 from rosterlake.warehouse import connect
-from tests.helpers import HEADER, bag, table, write_files
+from tests.helpers import HEADER, bag, failing, final_plan, steps_after, table, write_files
 
 LAB = '[{"dept_id": 1, "dept_name": "Lab", "location": "Oslo", "budget": 10}]'
 
@@ -124,11 +126,62 @@ def test_a_missing_file_leaves_the_older_copy_and_a_rerun_gives_the_same(spark,
 
 
 def test_an_unusable_key_is_reported_and_the_other_files_still_land(spark, lake, tmp_path):
-    unusable = ["", "/raw/a", "../a", "raw/../../a", "raw//a", "raw/./a", "raw/", "a\0b", "é" * 128, "a/" * 512 + "a"]
-    manifest = table(spark, "upload_manifest", [{"file_id": 1, "raw_key": key} for key in [*unusable, "raw/..a"]])
+    unusable = ["", "/raw/a", "../a", "raw/../../a", "raw//a", "raw/./a", "raw/", "a\0b", "raw/" + "é" * 128]
+    usable = ["raw/..a", "/".join(["long" * 60] * 5) + "/123456.csv"]
+    manifest = table(spark, "upload_manifest", [{"file_id": 1, "raw_key": key} for key in [*unusable, *usable]])
     report = land_manifest(manifest, dropped(spark, "text"), dropped(spark), lake)
-    assert bag(report.read(), "status", "size_bytes") == {("invalid_key", None): len(unusable), ("landed", 4): 1}
-    assert os.listdir(lake.path(RAW)) == ["..a"] and len(os.listdir(tmp_path)) == 1
+    assert bag(report.read(), "status", "size_bytes") == {("invalid_key", None): len(unusable), ("landed", 4): 2}
+    assert len(usable[1]) == 1215 and os.listdir(lake.path(RAW)) == ["..a"] and len(os.listdir(tmp_path)) == 1
+
+
+def test_a_key_that_is_also_a_folder_is_reported_and_the_rest_lands(spark, lake):
+    write_files(lake.root, {"raw/file": "old", "raw/folder/x": "old"})
+    expected = {"raw/a": "key_clash", "raw/a/b/c": "landed", "raw/d": "landed", "raw/d/e": "missing"}
+    expected |= {"raw/file/x": "invalid_key", "raw/folder": "invalid_key"}
+    entries = [{"file_id": 9 if status == "missing" else 1, "raw_key": key} for key, status in expected.items()]
+    report = land_manifest(table(spark, "upload_manifest", entries), dropped(spark, "text"), dropped(spark), lake)
+    assert bag(report.read(), "raw_key", "status") == Counter(expected.items())
+
+
+def test_without_broadcasts_content_is_shuffled_once_and_only_if_it_is_listed(other_spark, lake, monkeypatch):
+    plans = []
+    monkeypatch.setattr(landing, "put_objects", lambda files, *_, **__: plans.append(files.select("content")))
+    manifest = table(other_spark, "upload_manifest", [{"file_id": n, "raw_key": f"raw/{n}"} for n in (1, 3)])
+    land_manifest(manifest, dropped(other_spark, "a", "b"), dropped(other_spark, "c", "d", "e"), lake)
+    assert bag(plans[0]) == Counter([("a",), ("e",)])
+    for steps in steps_after(final_plan(plans[0]), "Scan.*content"):
+        assert [step for step in steps if step in ("BroadcastHashJoin", "Exchange")][0] == "BroadcastHashJoin"
+        assert steps.count("Exchange") == 1
+
+
+def test_files_with_hidden_names_are_landed_where_the_transform_sees_them(spark, lake, target, tmp_path):
+    names = ["_late/1.csv", ".2.csv", "%5Flate/1.csv"]
+    source = write_files(tmp_path / "in", {name: f"{HEADER}\n{n}" for n, name in enumerate(names)})
+    run_typed_refresh(folder_drops(spark, source), lake, target, RUN_AT)
+    assert bag(target.read(), "emp_id") == Counter(zip(range(3)))
+
+
+@pytest.mark.parametrize("stage", ["publish", "load"])
+def test_a_refresh_that_fails_in_mid_write_keeps_the_old_output_and_resumes(spark, lake, target, monkeypatch, stage):
+    def refresh(emp_id):
+        feed = table(spark, "employees", [{"emp_id": emp_id}])
+        return FeedRefresh(feed, table(spark, "departments", []), lake, target, RUN_AT + timedelta(emp_id))
+
+    def outputs():
+        published = lake.read(spark, PROCESSED, EMPLOYEES_PARQUET)
+        return [rows.select("emp_id").collect() for rows in (published, target.read())]
+
+    refresh(1).run(NO_RETRY)
+    second = refresh(2)
+    owner, method = (second, "publish") if stage == "publish" else (target, "replace")
+    with monkeypatch.context() as patch, pytest.raises(StageFailedError, match=stage):
+        write = getattr(owner, method)
+        patch.setattr(owner, method, lambda rows: write(failing(rows, "salary")))
+        second.run(NO_RETRY)
+    assert outputs() == [[(1 if stage == "publish" else 2,)], [(1,)]]
+    second.run(NO_RETRY)
+    assert outputs() == [[(2,)], [(2,)]]
+    assert next(each.stage for each in second.log.attempts() if each.run_no == 2) == stage
 
 
 def test_reprocessing_leaves_the_raw_files_untouched(spark, lake):
@@ -142,8 +195,55 @@ def test_a_listing_is_logged_with_sizes_or_as_empty(spark, lake, caplog):
     caplog.set_level(logging.INFO, "rosterlake")
     write_files(lake.root, {"raw/a": "x" * 128})
     for prefix in (RAW, PROCESSED):
-        log_listing(list_objects(spark, lake.root, prefix), prefix)
-    assert caplog.messages == ["raw/a (0.12 KB)", "no files under processed"]
+        record_listing(spark, lake, prefix)
+    assert caplog.messages[::2] == ["raw/a (0.12 KB)", "no files under processed"]
+
+
+def test_every_published_file_is_listed(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    spark.range(50).write.parquet(lake.path("fifty"))
+    publish_parquet(session, lake.path("fifty"), lake)
+    listing = spark.read.parquet(lake.path(RUNS, "listings", "*"))
+    assert listing.where("size_kb > 0").select("object_key").distinct().count() == 50
+
+
+@pytest.fixture
+def small_files(spark, lake):
+    """Three days: ten records in five files, four in one, and five in one."""
+    for day, (n_records, n_files) in enumerate([(10, 5), (4, 1), (5, 1)], start=1):
+        spark.range(n_records, numPartitions=n_files).write.parquet(lake.path("days", f"load_date=2024-01-0{day}"))
+    return lake.path("days")
+
+
+def test_compaction_leaves_the_fewest_files_and_then_rewrites_none(spark, small_files):
+    records, compact_day = bag(spark.read.parquet(small_files)), snapshot(f"{small_files}/load_date=2024-01-02")
+    assert compact_days(spark, small_files, 4) == {"days_compacted": 2}
+    assert {day.day: n for day, n in files_per_day(spark, small_files).collect()} == {1: 3, 2: 1, 3: 2}
+    assert max(pq.read_metadata(path).num_rows for path in Path(small_files).rglob("part-*")) == 4
+    after = snapshot(small_files)
+    assert bag(spark.read.parquet(small_files)) == records and compact_day.items() <= after.items()
+    assert compact_days(spark, small_files, 4) == {"days_compacted": 0} and snapshot(small_files) == after
+
+
+@pytest.mark.parametrize(("n_moves", "delivered_since"), [(0, True), (1, False), (1, True), (2, False)])
+def test_a_restarted_compaction_loses_and_doubles_nothing(spark, small_files, monkeypatch, n_moves, delivered_since):
+    records, move, allowed = bag(spark.read.parquet(small_files)), Folder.move_child, iter(range(n_moves))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise SystemExit
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "move_child", move_or_stop)
+        compact_days(spark, small_files, 4)
+    if delivered_since:
+        spark.range(99, 100).write.parquet(f"{small_files}/load_date=2024-01-01", mode="append")
+        records[99, date(2024, 1, 1)] += 1
+    compact_days(spark, small_files, 4)
+    assert bag(spark.read.parquet(small_files)) == records
+    assert bag(files_per_day(spark, small_files), "n_files") == Counter(zip([3, 1, 2]))
 
 
 def test_every_record_is_accepted_or_quarantined_and_a_rerun_replaces_both(spark, lake):

@@ -32,6 +32,7 @@ from tests.helpers import HEADER, bag, table, write_files
 
 BROKEN_JSON = ["", " ", "null", "{}", "[1]", "[null]", "[[]]", "[{},]", "[{}", "[{}]]", "[{}] x", "[{}],[{}]"]
 BROKEN_JSON += ['[{"budget": NaN}]', '[{"budget": 01}]', "[{'budget': 1}]", "[{}] // note", "[{} {}]"]
+BROKEN_JSON += ['[{"dept_name":"A"}]],"x":[1', '[{}],[{"":""}]]}', '[]],"documents":[[{}]']
 
 
 @pytest.fixture
@@ -85,6 +86,13 @@ def test_fields_longer_than_the_parser_buffer_stay_whole(spark, tmp_path):
     assert bag(records, "name", "department", "salary") == Counter((name, name, 5) for name in names)
 
 
+@pytest.mark.parametrize("surplus", [",x", ',"x,y"'])
+def test_any_number_of_surplus_fields_is_dropped(spark, tmp_path, surplus):
+    text = f"{HEADER}{surplus * 21_000}\n1,Ada,Lab,5,2020{surplus * 21_000}\n2,Bo"
+    records = scan_csv_typed(spark, write_files(tmp_path, {"1.csv": text}), EMPLOYEE)
+    assert bag(records, *EMPLOYEE.names) == Counter([(1, "Ada", "Lab", 5, "2020"), (2, "Bo", None, None, None)])
+
+
 @pytest.mark.parametrize("folder", ["plain", "with space", "ü%"])
 def test_only_files_directly_in_the_folder_are_numbered(spark, tmp_path, folder):
     files = dict.fromkeys(["7.csv", "a/7.csv", "ü +%.csv"], f"{HEADER}\n1")
@@ -132,6 +140,12 @@ def test_a_mistyped_value_spoils_nothing_else_and_absent_differs_from_null(spark
     )
 
 
+def test_a_number_of_any_length_is_only_mistyped(spark, tmp_path):
+    text = f'[{{"dept_id": 1, "budget": {"9" * 1001}}}, {{"dept_id": 2, "budget": 5}}]'
+    records = scan_json_typed(spark, write_files(tmp_path, {"1.json": text}), DEPARTMENT)
+    assert bag(records, "dept_id", "budget") == Counter([(1, None), (2, 5)])
+
+
 def test_inferred_json_keeps_its_order_and_fails_on_invalid_text(spark, tmp_path):
     folder = write_files(tmp_path, {"2.json": '[{"b": 2}, {"a": "x"}]', "10.json": '[{"b": 1}]'})
     objects = scan_json_inferred(spark, folder).orderBy(FILE_ORDER).select("a", "b")

@@ -4,20 +4,24 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rosterlake.schemas import LONG, schema_of
 from rosterlake.sinks.json_arrays import write_json_arrays
 from rosterlake.sinks.parquet import replace_dataset, replace_findings, replace_partitions
-from rosterlake.sources.json_files import scan_json_in_order
+from rosterlake.sources.json_files import PublishedArrays
+from rosterlake.storage import objects
 from rosterlake.storage.folders import Folder
 from rosterlake.storage.objects import describe_objects, list_objects, put_objects
+from rosterlake.storage.publications import NotPublishedError, current_publication
 from rosterlake.storage.scratch import scratch_folder
 from rosterlake.storage.versioned import VersionedTable
-from tests.helpers import bag, frame, write_files
+from tests.helpers import SPARK_FAILURES, bag, failing, frame, write_files
 
 CONTENTS = {"raw/a.csv": "é\r\n𠮷", "raw/deep/er/ü b%+.csv.gz": "not gzip", "raw/empty": "", "top": "x" * 128}
 
@@ -31,6 +35,57 @@ def stored(root):
     return {str(path.relative_to(root)): path.read_bytes().decode() for path in files}
 
 
+def published(spark, uri):
+    """The texts of the current publication's `.json` files, in plain order of their names."""
+    folder = Path(current_publication(spark, uri).uri.removeprefix("file:"))
+    return [path.read_text() for path in sorted(folder.glob("*.json"))]
+
+
+class Bucket:
+    """An in-memory file system that passes for an object store, and notes which of its calls are used."""
+
+    type_name = "s3"
+
+    def __init__(self):
+        self.files, self.used = fs._MockFileSystem(), set()
+
+    def open_output_stream(self, path, **options):
+        self.files.create_dir(path.rpartition("/")[0])
+        return self.files.open_output_stream(path, **options)
+
+    def __getattr__(self, name):
+        self.used.add(name)
+        return getattr(self.files, name)
+
+
+def test_an_object_store_is_written_in_place_through_one_client_and_listed(monkeypatch):
+    bucket, opened, root = Bucket(), [], "s3a://example-bucket/lake"
+    connector = SimpleNamespace(from_uri=lambda uri: opened.append(uri) or (bucket, "example-bucket"))
+    monkeypatch.setattr(objects, "fs", SimpleNamespace(FileSystem=connector, FileSelector=fs.FileSelector))
+    contents = pa.record_batch({"object_key": list(CONTENTS), "source": [text.encode() for text in CONTENTS.values()]})
+    assert [batch["n"].to_pylist() for batch in objects._put(root, False, [contents[:1], contents[1:]])] == [[4]]
+    assert (opened, bucket.used) == (["s3://example-bucket/"], set())
+
+    sizes = {key: len(text.encode()) for key, text in CONTENTS.items()}
+    (described,) = objects._describe(root, [pa.record_batch({"object_key": [*CONTENTS, "absent"]})])
+    assert described["size_bytes"].to_pylist() == [*sizes.values(), None]
+    unknown = pa.nulls(1, pa.int64())
+    top = pa.record_batch({"object_key": [""], "size_bytes": unknown, "modified_ns": unknown})
+    listed = pa.Table.from_batches(objects._open_folders(root, True, [top])).to_pydict()
+    assert dict(zip(listed["object_key"], listed["size_bytes"])) == sizes
+
+
+def test_a_large_folder_is_listed_piece_by_piece(lake, monkeypatch):
+    write_files(lake.root, dict.fromkeys(map(str, range(30)), ""))
+    monkeypatch.setattr(objects, "ENTRIES_PER_BATCH", 10)
+    unknown = pa.nulls(1, pa.int64())
+    top = pa.record_batch({"object_key": [""], "size_bytes": unknown, "modified_ns": unknown})
+    batches = filter(len, objects._open_folders(f"file:{lake.root}", True, [top]))
+    assert len(next(batches)) == 10
+    write_files(lake.root, dict.fromkeys(map(str, range(30)), "grown"))
+    assert [set(batch["size_bytes"].to_pylist()) for batch in batches] == [{5}, {5}]
+
+
 def test_objects_are_stored_byte_for_byte_and_replace_older_copies(spark, lake):
     put_objects(drops(spark, {"raw/a.csv": "a much longer, older copy"}), lake.root)
     assert put_objects(drops(spark, CONTENTS), f"file://{lake.root}") == 4
@@ -56,10 +111,11 @@ def test_a_key_cannot_leave_the_lake(spark, lake, tmp_path, key):
 
 
 @pytest.mark.parametrize("parallel_levels", [0, 1, 4])
-def test_a_listing_has_empty_objects_but_no_markers(spark, lake, parallel_levels):
-    write_files(lake.root, CONTENTS | {"raw/_SUCCESS": "", "raw/.a.crc": "x", "raw/_temporary/part": "x"})
+def test_a_listing_has_empty_and_hidden_objects_but_no_markers(spark, lake, parallel_levels):
+    contents = CONTENTS | {"raw/_late/1.csv": "x", "raw/.notes": "xy", "raw/_2.csv": ""}
+    write_files(lake.root, contents | {"raw/_SUCCESS": "", "raw/.a.crc": "x", "raw/_temporary/part": "x"})
     listing = list_objects(spark, lake.root, "raw/", parallel_levels)
-    expected = {(key, len(text.encode())): 1 for key, text in CONTENTS.items() if key != "top"}
+    expected = {(key, len(text.encode())): 1 for key, text in contents.items() if key != "top"}
     assert bag(listing, "object_key", "size_bytes") == expected
 
 
@@ -93,11 +149,11 @@ def test_json_arrays_are_indented_ordered_and_keep_nulls(spark, lake):
     rows = spark.range(25_000).select((-F.col("id")).alias("place"), "id", text.alias("text"))
     assert write_json_arrays(rows, lake.root, order_by="place", records_per_file=13_000) == 25_000
 
-    files = [path.read_text() for path in sorted(Path(lake.root).glob("part-*"))]
+    files = published(spark, lake.root)
     expected = [{"id": n, "text": [None, 'a "b"\n𠮷', ""][n % 3]} for n in reversed(range(25_000))]
     assert len(files) == 2 and files[0].startswith('[\n  {\n    "id"')
     assert [record for text in files for record in json.loads(text)] == expected
-    positions = scan_json_in_order(spark, lake.root, schema_of(id=LONG))
+    positions = PublishedArrays(spark, lake.root).in_order(schema_of(id=LONG))
     assert bag(positions) == {(25_000 - n, n): 1 for n in range(25_000)}
 
 
@@ -105,7 +161,7 @@ def test_json_arrays_are_indented_ordered_and_keep_nulls(spark, lake):
 def test_every_json_file_is_a_whole_array_even_if_a_task_has_no_rows(spark, lake, records_per_file):
     rows = spark.range(20, numPartitions=4).where("id BETWEEN 5 AND 14")
     assert write_json_arrays(rows, lake.root, records_per_file=records_per_file) == 10
-    arrays = [json.loads(path.read_text()) for path in sorted(Path(lake.root).glob("part-*"))]
+    arrays = list(map(json.loads, published(spark, lake.root)))
     assert max(map(len, arrays)) <= records_per_file
     assert [record["id"] for array in arrays for record in array] == list(range(5, 15))
 
@@ -113,7 +169,18 @@ def test_every_json_file_is_a_whole_array_even_if_a_task_has_no_rows(spark, lake
 def test_no_records_replace_earlier_json_with_one_empty_array(spark, lake):
     write_json_arrays(spark.range(10), lake.root, records_per_file=4)
     assert write_json_arrays(spark.range(0), lake.root) == 0
-    assert [json.loads(path.read_text()) for path in Path(lake.root).glob("part-*")] == [[]]
+    assert list(map(json.loads, published(spark, lake.root))) == [[]]
+
+
+def test_a_failed_publication_leaves_the_earlier_one_current(spark, lake):
+    with pytest.raises(SPARK_FAILURES, match="disk full"):
+        write_json_arrays(failing(spark.range(5), "id"), lake.root)
+    with pytest.raises(NotPublishedError):
+        current_publication(spark, lake.root)
+    write_json_arrays(spark.range(1), lake.root)
+    with pytest.raises(SPARK_FAILURES, match="disk full"):
+        write_json_arrays(failing(spark.range(30_000), "id"), lake.root, records_per_file=5_000)
+    assert list(map(json.loads, published(spark, lake.root))) == [[{"id": 0}]]
 
 
 def test_a_versioned_table_shows_only_whole_changes(spark, lake):

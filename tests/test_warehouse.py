@@ -1,6 +1,8 @@
 """Both kinds of warehouse table keep the same promises. The JDBC one runs on embedded Derby."""
 
+import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,15 +10,28 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rosterlake.jobs.load import load_json, restate_departments, restore_snapshot, upsert_feed
+from rosterlake.jobs.load import (
+    MissingKeyError,
+    export_snapshot,
+    load_json,
+    restate_departments,
+    restore_snapshot,
+    restore_stored_snapshot,
+    upsert_feed,
+)
+from rosterlake.operators.clean import project
 from rosterlake.queries import refresh, warehouse
 from rosterlake.queries.sandbox import DATABASE_SETTING, RUN_AT, embedded_database_url, new_database_table
-from rosterlake.schemas import WAREHOUSE
+from rosterlake.schemas import PROCESSED_JSON, WAREHOUSE
+from rosterlake.sinks.json_arrays import write_json_arrays
+from rosterlake.storage.publications import NotPublishedError
 from rosterlake.warehouse import connect
 from tests.helpers import bag, comparable, frame, run_sql, table, write_files
 
 FAILURES = (PySparkException, Py4JJavaError, ValueError)
 OLD_ROWS = [(1, "Ada"), (1, "Ada"), (2, ""), (None, None), (-(2**63), " 𠮷" * 50)]
+RECORD = dict.fromkeys(PROCESSED_JSON.names) | {"emp_id": "5"}
+WHOLE_ARRAY = json.dumps([RECORD])
 
 
 def people(spark, rows):
@@ -74,14 +89,53 @@ def test_text_that_is_too_wide_is_refused_rather_than_cut(spark, target):
     assert held(target) == Counter(OLD_ROWS)
 
 
-def test_invalid_json_fails_before_the_table_is_touched(spark, target, lake):
-    # The second file is cut short on purpose.
-    folder = write_files(lake.path("json"), {"1.json": '[{"emp_id": "5"}]', "2.json": '[{"emp_id": '})
-    with pytest.raises(FAILURES):
-        load_json(spark, folder, target, lake.rejected_rows)
+# The files are cut short, emptied or stripped of keys on purpose.
+@pytest.mark.parametrize(
+    ("files", "failure"),
+    [
+        pytest.param({}, NotPublishedError, id="absent"),
+        pytest.param({"_SUCCESS": ""}, NotPublishedError, id="fileless"),
+        pytest.param({"1.json": WHOLE_ARRAY, "v0000000001/1.json": WHOLE_ARRAY}, NotPublishedError, id="unfinished"),
+        pytest.param({"_SUCCESS": "", "1.json": WHOLE_ARRAY, "2.json": '[{"emp_id": '}, PySparkException, id="cut"),
+        pytest.param({"_SUCCESS": "", "1.json": WHOLE_ARRAY, "2.json": ""}, PySparkException, id="emptied"),
+        pytest.param({"_SUCCESS": "", "1.json": json.dumps([RECORD | {"budget": 1.5}])}, PySparkException, id="type"),
+        pytest.param({"_SUCCESS": "", "1.json": '[{"foo":1},{}]'}, MissingKeyError, id="foreign"),
+        pytest.param({"_SUCCESS": "", "1.json": WHOLE_ARRAY.replace("location", "town")}, MissingKeyError, id="key"),
+    ],
+)
+def test_unusable_json_fails_before_the_table_is_touched(spark, target, lake, files, failure):
+    with pytest.raises(failure):
+        load_json(spark, write_files(lake.path("json"), files), target, lake.rejected_rows)
     assert held(target) == Counter(OLD_ROWS)
 
 
+def test_a_publication_loads_only_while_it_is_whole_even_if_it_is_empty(spark, target, lake):
+    def publish_and_load(rows, damage=lambda path: None):
+        write_json_arrays(project(people(spark, rows), PROCESSED_JSON), lake.path("json"), records_per_file=1)
+        damage(max(Path(lake.path("json")).rglob("*.json")))
+        return load_json(spark, lake.path("json"), target, lake.rejected_rows)
+
+    assert publish_and_load([(7, None), (8, "x" * 101)]) == {"records_read": 2, "loaded": 1, "rows_rejected": 1}
+    with pytest.raises(ValueError, match="but 2 were published"):
+        publish_and_load([(1, "Ada"), (2, "Bo")], Path.unlink)
+    assert held(target) == {(7, None): 1}
+    assert publish_and_load([])["loaded"] == 0 and not held(target)
+
+
+def test_only_a_finished_snapshot_is_restored(spark, target, lake):
+    export_snapshot(target, lake.path("snapshot"))
+    export_snapshot(target, lake.path("unfinished"))
+    Path(lake.path("unfinished", "_SUCCESS")).unlink()
+    target.replace(people(spark, [(7, "Bo")]))
+    for name in ("absent", "unfinished"):
+        with pytest.raises(NotPublishedError):
+            restore_stored_snapshot(spark, lake.path(name), target)
+    assert held(target) == {(7, "Bo"): 1}
+    for _ in range(2):
+        restore_stored_snapshot(spark, lake.path("snapshot"), target)
+        assert held(target) == Counter(OLD_ROWS)
+
+
 def test_an_upsert_sets_aside_null_ids_and_wide_rows(spark, target, lake):
     feed = [{"name": "Nobody"}, {"emp_id": 1, "name": "x" * 101}, {"emp_id": 2, "name": "Bo"}]
     counts = upsert_feed(
@@ -94,12 +148,13 @@ def test_an_upsert_sets_aside_null_ids_and_wide_rows(spark, target, lake):
     )
 
 
-def test_a_restatement_that_does_not_fit_changes_nothing(spark, target):
+def test_a_restatement_sets_aside_the_updates_that_do_not_fit(spark, target, lake):
     target.replace(frame(spark, "department string, location string", [("OPS", "Oslo"), ("LAB", "Oslo")]))
-    moves = [{"dept_name": "Ops", "location": "Lima"}, {"dept_name": "Lab", "location": "x" * 101}]
-    with pytest.raises(FAILURES):
-        restate_departments(table(spark, "departments", moves), target, RUN_AT)
-    assert bag(target.read(), "location") == {("Oslo",): 2}
+    towns = [("Ops", "Lima"), ("Lab", "Pisa"), ("Lab", "x" * 101)]
+    moves = table(spark, "departments", [{"dept_name": name, "location": town} for name, town in towns])
+    assert restate_departments(moves, target, lake.rejected_updates, RUN_AT) == {"loaded": 2, "updates_rejected": 1}
+    assert bag(target.read(), "dept_name", "location") == Counter([("OPS", "Lima"), (None, "Oslo")])
+    assert bag(spark.read.parquet(lake.rejected_updates), "dept_name", "reason") == {("LAB", "location_too_wide"): 1}
 
 
 def test_restored_rows_from_before_a_column_was_narrowed_survive_later_loads(spark, tmp_path):
@@ -111,18 +166,18 @@ def test_restored_rows_from_before_a_column_was_narrowed_survive_later_loads(spa
 
 
 def test_rows_that_a_repeated_task_staged_twice_are_loaded_once(spark, monkeypatch):
-    write, extra_copies = DataFrameWriter.jdbc, [people(spark, OLD_ROWS[:2])]
+    write, repeats = DataFrameWriter.jdbc, ["append"]
 
     def write_with_a_repeated_task(writer, url, name, mode, properties):
         write(writer, url, name, mode, properties)
-        if extra_copies:
-            write(extra_copies.pop().write, url, name, "append", properties)
+        if repeats:
+            write(writer, url, name, repeats.pop(), properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeated_task)
     target = new_database_table(spark)
     target.ensure()
     target.append(people(spark, OLD_ROWS))
-    assert not extra_copies and held(target) == Counter(OLD_ROWS)
+    assert not repeats and held(target) == Counter(OLD_ROWS)
 
 
 def test_a_table_name_cannot_carry_sql(spark):
