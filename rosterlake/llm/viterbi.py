@@ -7,6 +7,7 @@ such steps 0 and all others minus infinity makes the same search give exactly th
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 import numpy as np
 
@@ -15,6 +16,8 @@ from rosterlake.llm.caches import Memo
 
 NO_PIECE = -1
 PAIR_CACHE_BITS = 20
+# Beyond this many characters, the last few words are finished one by one: array calls no longer pay.
+LONG_WORD, FEW_WORDS = 256, 8
 
 
 def piece_key(text: str) -> int:
@@ -79,23 +82,37 @@ class Lattice:
         """The backpointers: for every character, the last piece of the best path that ends with it."""
         best, last = np.zeros(len(edges), np.float32), np.zeros(len(edges), np.int32)
         n_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        for step, count in enumerate(n_running):
+        n_steps = max(np.count_nonzero(n_running > FEW_WORDS), LONG_WORD, edges.shape[1])
+        for step, count in enumerate(n_running[:n_steps]):
             positions = starts[:count] + step
             offered = edges[positions, : step + 1]
             word, extra = np.nonzero(offered != NO_PIECE)
             pieces, before, continues = offered[word, extra], positions[word] - extra - 1, extra < step
-            if self._merges:
-                previous = np.where(continues, last[before], self._unknown)
-                gains = np.where(self._merges.allows(previous, pieces), 0, -np.inf)
-            else:
-                gains = self._scores[pieces]
+            gains = self._gains(np.where(continues, last[before], self._unknown), pieces)
             totals = np.full(offered.shape, -np.inf, np.float32)
             totals[word, extra] = best[before] * continues + gains
             # Of equally good paths, the one with the longest last piece wins.
             winners = np.arange(count), -1 - totals[:, ::-1].argmax(axis=1)
             best[positions], last[positions] = totals[winners], offered[winners]
+        for start, length in zip(starts[:FEW_WORDS], lengths):
+            self._run_on(edges, range(start + n_steps, start + length), best, last)
         return last
 
+    def _run_on(self, edges: np.ndarray, positions: range, best: np.ndarray, last: np.ndarray) -> None:
+        """Take the steps of `_forward` for the rest of one long word."""
+        gain = cache(lambda previous, piece: self._gains(np.array([previous]), np.array([piece]))[0])
+        for position in positions:
+            best[position], _, last[position] = max(
+                (best[position - length] + gain(last.item(position - length), piece), length, piece)
+                for length, piece in enumerate(edges[position].tolist(), start=1)
+                if piece != NO_PIECE
+            )
+
+    def _gains(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        if self._merges:
+            return np.where(self._merges.allows(previous, pieces), np.float32(0), np.float32(-np.inf))
+        return self._scores[pieces]
+
 
 class MergeOrder:
     """Tells which pieces BPE leaves side by side, from the merges that build each piece on its own.

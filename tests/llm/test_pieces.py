@@ -51,12 +51,18 @@ def test_pieces_run_together_are_merged_as_the_library_merges_them(vocabulary, e
     assert encode([*texts, *vocabulary.pieces]) == vocabulary.processor.encode([*texts, *vocabulary.pieces])
 
 
+def test_very_long_words_get_the_ids_of_the_library(vocabulary, encode):
+    texts = ["x" * 200_001, "=" * 5_003, " " * 4_000, "tionat" * 1_000, *("a" * n for n in range(250, 270))]
+    assert encode(texts) == vocabulary.processor.encode(texts)
+
+
 def test_a_unigram_model_gets_its_likeliest_path():
     draw = random.Random(2)
     strings = ["".join(letters) for length in (1, 2, 3) for letters in product("abc", repeat=length)]
     scores = {piece: -draw.randint(64, 640) / 64 for piece in ["▁", *strings, *("▁" + each for each in strings[:9])]}
     unigram = PieceVocabulary(unigram_model(scores))
     texts = ["".join(draw.choices("abc ?é", [6, 6, 6, 2, 1, 1], k=n % 60)) for n in range(500)]
+    texts.append("".join(draw.choices("abc", k=2_000)))
     assert encoder_of(unigram)(texts) == unigram.processor.encode(texts)
 
 
