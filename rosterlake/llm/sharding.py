@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.hashing import hash_bucket
 from rosterlake.llm.corpus import boxed, column, identity, text_of, unboxed
-from rosterlake.sinks.parquet import Written, replace_dataset
 from rosterlake.storage.folders import Folder
 
 N_SLOTS = 8_192
@@ -100,9 +99,9 @@ class ShardLayout:
         position = _of_slot(offsets, "long") + in_slot
         return unboxed(self._slotted(docs), **self._placement(slot_map), position=position)
 
-    def write(self, docs: DataFrame, uri: str, version: int | None = None) -> Written:
-        """Write the rows of `assign` as Parquet with a folder per shard; a large shard gets many files."""
-        return replace_dataset(self.assign(docs, version).hint("rebalance", "shard"), uri, partition_by="shard")
+    def write(self, docs: DataFrame, uri: str, version: int | None = None) -> None:
+        """Write the rows of `assign` to a new Parquet dataset with a folder of full-sized files per shard."""
+        self.assign(docs, version).hint("rebalance", "shard").write.parquet(uri, partitionBy="shard")
 
     def _slotted(self, docs: DataFrame) -> DataFrame:
         text = text_of(self._text)

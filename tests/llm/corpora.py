@@ -27,14 +27,14 @@ def edited(text, seed, n_edits):
 
 LONG = prose(0, 60_000)
 ODD_DOCUMENTS = [
-    *enumerate([None, "", " ", " \t\n\x0b\x0c\r ", "x", "X", "two words", "Two\nWORDS", "É", "é", "\0", "a b c"]),
+    *enumerate([None, "", " ", " \t\n\x0b\x0c\r ", "x", "X", "two words", "Two\nWORDS", "É", "é", "\0", "a\u00a0b c"]),
     (20, LONG),
     (21, edited(LONG, 1, 30)),
     (22, "z" * 3_000),
     (23, "z" * 700 + " " + "ab" * 400),
     (24, "spam and eggs " * 200),
     (25, "a line\n\n \na line\n \nanother line\na line\r\na line"),
-    (26, "  <s> <|endoftext|>it's     \u0085 ▁marked ▁ 𠮷野家 🙂 � 12345 \n\n  #tag 100% $5 | <b> & *  "),
+    (26, "  <s> <|endoftext|>it's   \u2003 \u0085 ▁marked ▁ 𠮷野家 🙂 \ufffd 12345 \n\n  #tag 100% $5 | <b> & *  "),
     (27, "日本語の文には空白がありません。" * 40),
     (28, "gap" + " " * 67 + "gap"),
     (30, prose(1, 80)),

@@ -63,7 +63,7 @@ def test_a_hot_source_is_spread_and_only_the_seed_changes_the_choice(spark):
 
 
 def test_sources_are_listed_by_code_point_with_null_last(spark):
-    names = ["B", "a", "￿", "𠮷", None]
+    names = ["B", "a", "\uffff", "𠮷", None]
     assert list(source_counts(frame(spark, "source string", zip(names[::-1])))) == names
 
 

@@ -4,9 +4,8 @@ import corpus_pipeline
 from rosterlake.llm.corpus import stage
 from rosterlake.llm.queries import PIECE_MODEL, read_documents
 from tests.helpers import bag
-from tests.llm.brute_force import exact_groups, quality_counts, similarity_classes, words
+from tests.llm.brute_force import exact_groups, library_encoder, quality_counts, similarity_classes, words
 from tests.llm.corpora import documents
-from tests.llm.test_token_counts import library_encoder
 
 
 def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, sample_tables):

@@ -41,7 +41,8 @@ def test_rebalancing_edits_few_slots_and_keeps_earlier_versions(spark, tmp_path)
     assert len(shrunk.moved_since(grown)) < 1_024 / 2 and layout.versions() == [0, 1, 2, 3]
     for slot_map in (first, grown, shrunk):
         assert imbalance(layout.assign(docs, slot_map.version)) == (slot_map.n_shards, pytest.approx(0, abs=0.01))
-    assert layout.write(docs, str(tmp_path / "shards")).n_rows == 20_000
+    layout.write(docs, str(tmp_path / "shards"))
+    assert bag(spark.read.parquet(str(tmp_path / "shards"))) == bag(layout.assign(docs))
     assert len(list(tmp_path.glob("shards/shard=*"))) == 5
 
 

@@ -3,26 +3,18 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from rosterlake.llm.arrays import Ragged
 from rosterlake.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, document_token_counts
 from rosterlake.llm.token_counts import LengthTable, count_tokens
 from rosterlake.llm.vocabularies import open_vocabulary, tokenizer_file
 from tests.helpers import bag, final_plan
+from tests.llm.brute_force import library_encoder
 from tests.llm.corpora import assert_passed_on, documents
 
-TRICKY_PARTS = [*"  \n\t\x1c\x85\xa0᠎  　à▁1.", "'s", "word", "<|endoftext|>"]
-
-
-def library_encoder(name):
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(name)).encode
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+TRICKY_PARTS = [*"  \n\t\x1c\x85\xa0\u180e\u2003\u2028\u3000à▁1.", "'s", "word", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [PIECE_MODEL, BYTE_TOKENIZER])

@@ -14,9 +14,8 @@ from rosterlake.llm.rans import FrequencyTable
 from rosterlake.llm.token_files import TokenFiles
 from rosterlake.llm.vocabularies import tokenizer_file
 from tests.helpers import bag
-from tests.llm.brute_force import rank
+from tests.llm.brute_force import library_encoder, rank
 from tests.llm.corpora import documents, prose
-from tests.llm.test_token_counts import library_encoder
 
 
 @settings(deadline=None)
