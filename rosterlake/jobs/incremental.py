@@ -38,14 +38,11 @@ class IncrementalIngest:
     def run(self) -> Counts:
         """Take the files that are new, and insert the first record of each id that is new."""
         run_no = (self.taken.version() or 0) + 1
-        listed = list_objects(self._spark, self._raw_folder).withColumn("run_no", F.lit(run_no))
+        listed = list_objects(self._spark, self._raw_folder).where(is_scanned(F.col("object_key")))
         new_files = self.taken.stage(
-            listed.join(self.taken.read(), "object_key", "left_anti"),
+            listed.join(self.taken.read(), "object_key", "left_anti").withColumn("run_no", F.lit(run_no)),
             oldest=F.min(F.unix_seconds("modified_at")),
-            hidden=F.min(F.when(~is_scanned(F.col("object_key")), F.col("object_key"))),
         )
-        if hidden := new_files.metrics["hidden"]:
-            log.warning("%s and any other hidden files give no records; land them under visible names", hidden)
         n_inserted = 0
         if new_files.n_rows:
             rows = self._unknown_employees(self._records_of(new_files))
