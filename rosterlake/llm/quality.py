@@ -141,7 +141,7 @@ MAX_REPEAT_PERCENT = 20
 DEFAULT_RULES = (
     Rule("too_short", lambda text: text.n_words < MIN_WORDS),
     Rule("repetitive", lambda text: 100 * text.n_repeat_words > MAX_REPEAT_PERCENT * text.n_words),
-    Rule("repeated_lines", lambda text: 100 * text.n_dup_lines > 30 * text.n_lines),
+    Rule("repeated_lines", lambda text: 100 * text.n_dup_lines > 50 * text.n_lines),
     Rule("symbols", lambda text: 100 * text.n_symbols > 25 * text.n_words),
     Rule("shouting", lambda text: 100 * text.n_upper_words > 50 * text.n_words),
     Rule("few_letters", lambda text: 100 * text.n_letter_words < 60 * text.n_words),
