@@ -11,6 +11,7 @@ A folder holds:
 
 import itertools
 import json
+import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ CHECKPOINT = "file string, offset long, n_bytes long, start long, n_tokens long"
 # A block holds the documents of about this much text.
 BLOCK_TEXT_BYTES = 1 << 21
 BLOCKS_PER_TASK = 32
+# The partitions' counts are added up in a tree, in which a task takes this many.
+COUNTS_PER_TASK = 64
 
 # A block starts with these bytes and the checksum of all that follows it.
 MAGIC = b"rANS"
@@ -168,13 +171,21 @@ def _tokenize(encoder: PerWorker[tuple[Vocabulary, CachedEncoder]], end_id: int,
 
 def _totals(summaries: DataFrame, n_ids: int) -> tuple[FrequencyTable, np.ndarray]:
     """The frequency table of all partitions, and the position at which each partition starts."""
-    tallies = summaries.select(F.posexplode("counts").alias("id", "count")).where(F.col("count") > 0)
-    counts = np.zeros(n_ids, np.int64)
-    ids, totals = tallies.groupBy("id").sum("count").toArrow().columns
-    counts[ids.to_numpy()] = totals.to_numpy()
     sizes = dict(summaries.select("part", "before").collect())
     per_part = np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
-    return FrequencyTable.from_counts(counts), bounds_of(per_part)
+    sums, n_sums = summaries.select("counts"), len(sizes)
+    while n_sums > 1:
+        n_sums = math.ceil(n_sums / COUNTS_PER_TASK)
+        sums = sums.repartition(n_sums).mapInArrow(partial(_add_up, n_ids), sums.schema)
+    counts = sums.first()["counts"] if sizes else [0] * n_ids
+    return FrequencyTable.from_counts(np.array(counts)), bounds_of(per_part)
+
+
+def _add_up(n_ids: int, batches: Batches) -> Batches:
+    total = np.zeros(n_ids, np.int64)
+    for batch in batches:
+        total += batch["counts"].flatten().to_numpy().reshape(-1, n_ids).sum(axis=0)
+    yield pa.record_batch({"counts": [total]})
 
 
 def _write_files(root: str, plan: PerWorker[tuple[FrequencyTable, np.ndarray]], batches: Batches) -> Batches:
