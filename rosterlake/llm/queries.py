@@ -53,6 +53,33 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return JaccardJoin(width=4, percent=85).classes(read_documents(spark, sf_dir))
 
 
+SIMILARITY_CLASSES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS key
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM worded)
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 3, 1)
+), sizes AS (
+    SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
+), links AS (
+    SELECT a, b
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y ON x.key = y.key AND x.doc_id <> y.doc_id GROUP BY a, b)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 85 * (x.n + y.n - common)
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT b, origin FROM reached JOIN links ON a = doc_id WHERE origin < b
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(origin) AS component_id,
+    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id"""
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: what is removed, and what is left, when 50 bytes seen in an earlier document must go."""
     return RepeatRemoval(width=50).apply(read_documents(spark, sf_dir).select("doc_id", "text")).select(

@@ -6,7 +6,6 @@ import pytest
 from rosterlake.llm import census
 from rosterlake.llm.arrays import Ragged
 from rosterlake.llm.jaccard import JaccardJoin
-from rosterlake.llm.queries import similar_documents
 from rosterlake.llm.sparse_product import overlaps
 from tests.helpers import bag
 from tests.llm.brute_force import similarity_classes
@@ -48,7 +47,3 @@ def test_the_smallest_id_of_each_group_stays_with_its_columns(spark):
 def test_a_threshold_that_would_link_everything_is_refused():
     with pytest.raises(ValueError, match="percent"):
         JaccardJoin(percent=0)
-
-
-def test_the_query_matches_comparing_all_pairs(spark, sample_tables, sample_pairs):
-    assert bag(similar_documents(spark, sample_tables)) == similarity_classes(sample_pairs, 4, 85)

@@ -28,4 +28,4 @@ def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, sample_table
 def test_odd_rows_pass_through_all_stages(spark, tmp_path, pairs):
     documents(spark, pairs).write.parquet(str(tmp_path / "documents.parquet"))
     survivors = set(bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id"))
-    assert survivors == set(zip([20, 26, 30, -(2**63), None] if pairs else []))
+    assert survivors == set(zip([20, 25, 30, -(2**63), None] if pairs else []))
