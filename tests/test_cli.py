@@ -57,7 +57,7 @@ def loaded(spark, tmp_path):
 
 def test_the_four_steps_one_by_one(run, loaded):
     assert run("land SOURCE LAKE") == "files_landed: 2\n"
-    assert run("transform LAKE AT") == "deduplicated: 4\njoined: 4\n"
+    assert run("transform LAKE AT") == "employees_read: 4\ndeduplicated: 4\njoined: 4\n"
     assert run("publish LAKE") == "published: 4\n"
     assert run("load LAKE WAREHOUSE") == "loaded: 4\nrows_rejected: 0\n"
     assert loaded() == Counter(LOADED)
