@@ -57,8 +57,9 @@ def text_of(name: str) -> Column:
 
 def identity(id_column: str, text_column: str) -> Column:
     """The struct `identity` of `id` and `text_hash`, which tells documents apart even if ids repeat."""
-    parts = column(id_column).cast("long").alias("id"), F.xxhash64(text_of(text_column)).alias("text_hash")
-    return F.struct(*parts).alias("identity")
+    parts = F.struct(column(id_column), F.xxhash64(text_of(text_column)))
+    # Nullable like a stored one, or a join of the two would cast its key and shuffle again.
+    return parts.cast("struct<id: long, text_hash: long>").alias("identity")
 
 
 def seniority() -> Column:

@@ -63,7 +63,9 @@ class RepeatRemoval:
         replaced.
         """
         rows = boxed(docs, identity(self.id_column, self.text_column), text_of(self.text_column).alias("text"))
-        marked = rows.join(self._findings(rows.drop("row")), "identity", "left")
+        marked = rows.drop("text").join(self._findings(rows.drop("row")), "identity", "left")
+        # Taken from the row only after the join, so that it is not shuffled twice.
+        marked = marked.withColumn("text", F.col("row")[self.text_column]).withColumn("text", text_of("text"))
         everything = F.array(F.octet_length("text").cast("long"))
         marks = F.when(F.col("is_copy"), everything).otherwise(F.col("marks")).alias("marks")
         fields = "spans array<struct<start: long, end: long>>, n_removed long, kept_bytes binary"
