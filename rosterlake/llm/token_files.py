@@ -5,7 +5,7 @@ A folder holds:
 - `blocks/*.rans`: files that, in the order of their names, hold all blocks in order. A block is a header,
   the ids and lengths of some whole documents, and their tokens coded by `rans`. It starts with the
   coder's states and carries a checksum, so it is decoded and verified without any other block.
-- `checkpoints/`: a Parquet row per block with its file, its bytes there and its first token's position.
+- `checkpoints-*/`: a Parquet row per block with its file, its bytes there and its first token's position.
 - `tokens.json`: the frequency table of the whole corpus. It is written last and marks the folder complete.
 """
 
@@ -13,6 +13,7 @@ import itertools
 import json
 import math
 import struct
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -116,14 +117,16 @@ class TokenFiles:
         plan = PerWorker(self.spark, lambda: (table, part_starts))
         blocks = drafts.drop("counts").where(F.col("tokens").isNotNull())
         checkpoints = blocks.mapInArrow(partial(_write_files, self.root, plan), CHECKPOINT)
-        written = replace_dataset(checkpoints, f"{self.root}/checkpoints")
-        manifest = {"n_blocks": written.n_rows, "end_id": end_id, "frequencies": table.frequencies.tolist()}
+        # Named anew, so that whatever a failed attempt left is neither read nor removed.
+        name = f"checkpoints-{uuid.uuid4().hex}"
+        manifest = {"checkpoints": name, "n_blocks": replace_dataset(checkpoints, f"{self.root}/{name}").n_rows}
+        manifest |= {"end_id": end_id, "frequencies": table.frequencies.tolist()}
         self._folder.add_file(MANIFEST, json.dumps(manifest))
         return int(part_starts[-1])
 
     def checkpoints(self) -> DataFrame:
         """Where each block lies, and which tokens it holds."""
-        return self.spark.read.schema(CHECKPOINT).parquet(f"{self.root}/checkpoints")
+        return self.spark.read.schema(CHECKPOINT).parquet(f"{self.root}/{self._manifest()['checkpoints']}")
 
     def read(self, packed: bool = False, positions: range | None = None) -> DataFrame:
         """Each document's `doc_id`, the number of tokens before it as `start`, its `n_tokens` and its `ids`.
@@ -131,9 +134,7 @@ class TokenFiles:
         `ids` is a list, or if `packed` the bytes of little-endian unsigned 32-bit numbers. With `positions`,
         only the documents that hold those tokens are returned, and only their blocks are read.
         """
-        if MANIFEST not in self._folder.names():
-            raise FileNotFoundError(f"{self.root} holds no complete token files")
-        manifest, checkpoints = json.loads(self._folder.read_text(MANIFEST)), self.checkpoints()
+        manifest, checkpoints = self._manifest(), self.checkpoints()
         frequencies = np.array(manifest["frequencies"])
         table = PerWorker(self.spark, lambda: FrequencyTable(frequencies))
         wanted = F.lit(True)
@@ -144,6 +145,11 @@ class TokenFiles:
         shares = checkpoints.where(wanted).repartition(n_tasks)
         return shares.mapInArrow(partial(_read_blocks, self.root, table, packed), fields).where(wanted)
 
+    def _manifest(self) -> dict:
+        if MANIFEST not in self._folder.names():
+            raise FileNotFoundError(f"{self.root} holds no complete token files")
+        return json.loads(self._folder.read_text(MANIFEST))
+
 
 def _seal(body: bytes) -> bytes:
     return MAGIC + zlib.crc32(body).to_bytes(4, "little")
