@@ -4,6 +4,9 @@ Most n-grams of a corpus occur once, and a shuffled row for each would take many
 task sorts the keys of a *block* of documents and sends each *bucket* of the key space one packed slice,
 with one entry and a count per distinct key. A key that a third of all documents hold is thus still one
 entry per block. The bucket adds the counts up, and answers each block with its shared keys only.
+
+Blocks and buckets have fixed sizes, which bounds a task's memory. Slices therefore get thinner as the
+corpus grows, until at some terabytes the shuffle costs as much as a row per key would.
 """
 
 import itertools

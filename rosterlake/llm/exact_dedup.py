@@ -59,9 +59,10 @@ class DigestIndex:
         """Index a batch and give, per row, its id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
         Of equal texts, the one indexed first stays, and within a batch the smallest id; null ids come
-        last, and of repeated rows exactly one is `kept`. A null text equals an empty one. `group_size`
-        counts the batch's own rows. Adding a batch again under the same name changes nothing and gives
-        the same answer, so a failed run is simply repeated. Other columns are ignored.
+        last, and of repeated rows exactly one is `kept`. Texts of any length are compared whole, and a
+        null one equals an empty one. `group_size` counts the batch's own rows. Other columns are ignored,
+        and an empty batch gives no rows. Adding a batch again under the same name changes nothing and
+        gives the same answer, so a failed run is simply repeated.
         """
         return self._add(docs, batch, id_column, text_column).select(
             F.col("identity.id").alias(id_column),

@@ -41,8 +41,8 @@ class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have a similarity of `percent` or more.
 
     A-Z is lower-cased first. A text with fewer words is one shingle. A null, empty or blank text has no
-    shingles and links with nothing. Repeated rows link with each other, null ids rank after all others,
-    and an empty table gives an empty result.
+    shingles and links with nothing, and a very long one counts whole. Repeated rows link with each
+    other, null ids rank after all others, and an empty table gives an empty result.
     """
 
     width: int = 5

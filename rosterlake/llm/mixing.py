@@ -75,9 +75,10 @@ def plan_mix(
     """Add each row's `size` in words, its `source_size` and `target`, and the words `taken` from it.
 
     A source's taken words, repeats counted, add up to its target rounded to a whole word. Null is a
-    source like any other. A null or empty text has size 0 and is never taken, repeated rows each count,
-    an empty table stays empty, and input columns with the added names are replaced. The result does not
-    depend on how the input is partitioned.
+    source like any other. A null or empty text has size 0 and is never taken, and one longer than the
+    budget is taken in part. Ids may be null; rows with the same id and text each count, one after the
+    other. An empty table stays empty, and input columns with the added names are replaced. The result does
+    not depend on how the input is partitioned.
     """
     planned = _planned(docs, mixture, id_column, text_column, source_column)
     return unboxed(planned, **{name: F.col(name) for name in ("size", "source_size", "target", "taken")})

@@ -179,8 +179,9 @@ def judge_quality(
 ) -> DataFrame:
     """Add `kept`, the name of the rejecting rule as `rejected_by`, and the named `Measures` of every text.
 
-    A null or empty text has no words and is too short. Repeated rows are judged alike, an empty table
-    stays empty, and input columns with the added names are replaced.
+    A null or empty text has no words and is too short, and a very long one is judged whole. Ids play no
+    part, so repeated rows are judged alike. An empty table stays empty, and input columns with the added
+    names are replaced.
     """
     cascade = [profile.rule for profile in profile_rules(docs, rules, text_column, sample_rows)]
 

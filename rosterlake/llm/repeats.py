@@ -58,9 +58,9 @@ class RepeatRemoval:
         """Add the removed `spans` as byte offsets, their length `n_removed`, and the remaining `kept_bytes`.
 
         Strings are judged on the input, and a span may end inside a character. A null, empty or short
-        text loses nothing. Rows with equal ids, repeated rows among them, take nothing from each other,
-        and null ids come last. An empty table stays empty, and input columns with the added names are
-        replaced.
+        text loses nothing, and a very long one is searched whole. Rows with equal ids, repeated rows among
+        them, take nothing from each other, and null ids come last. An empty table stays empty, and input
+        columns with the added names are replaced.
         """
         rows = boxed(docs, identity(self.id_column, self.text_column), text_of(self.text_column).alias("text"))
         marked = rows.drop("text").join(self._findings(rows.drop("row")), "identity", "left")

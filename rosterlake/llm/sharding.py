@@ -80,8 +80,8 @@ class ShardLayout:
     def assign(self, docs: DataFrame, version: int | None = None) -> DataFrame:
         """Add each row's `size` in bytes, `virtual_slot` and `shard`, without a shuffle.
 
-        A null or empty text weighs only its id, an empty table stays empty, and input columns with the
-        added names are replaced.
+        A null or empty text weighs only its id, and a very long one is never split, even if its shard then
+        stands out. An empty table stays empty, and input columns with the added names are replaced.
         """
         return unboxed(self._slotted(docs), **self._placement(self.slot_map(version)))
 

@@ -1,11 +1,13 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rosterlake.llm.corpus import stage
 from rosterlake.llm.queries import PIECE_MODEL, read_documents
 from tests.helpers import bag
 from tests.llm.brute_force import exact_groups, library_encoder, quality_counts, similarity_classes, words
-from tests.llm.corpora import documents
+from tests.llm.corpora import assert_passed_on, documents
 
 
 def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, sample_tables):
@@ -25,6 +27,28 @@ def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, sample_table
     assert Counter((row.doc_id, *row.ids) for row in tables[-1].collect()) == Counter((n, *whole(t)) for n, t in mixed)
 
 
+@pytest.mark.parametrize(
+    ("function", "n_dropped"),
+    [
+        (corpus_pipeline.drop_low_quality, 19),
+        (corpus_pipeline.drop_exact_copies, 8),
+        (corpus_pipeline.drop_near_copies, 8),
+    ],
+)
+def test_each_filter_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, pairs, function, n_dropped):
+    kept = function(spark, documents(spark, pairs), "")
+    assert_passed_on(kept)
+    assert bag(kept, "doc_id", "text") <= Counter(pairs) and kept.count() == max(len(pairs) - n_dropped, 0)
+
+
+def test_mixing_and_encoding_take_odd_rows_that_no_earlier_stage_has_cleaned(spark, pairs):
+    mixed = corpus_pipeline.mix(spark, documents(spark, pairs), "")
+    assert_passed_on(mixed)
+    assert all(words(row.text) for row in mixed.collect()) and mixed.isEmpty() == (not pairs)
+    encoded, whole = corpus_pipeline.encode(spark, documents(spark, pairs), ""), library_encoder(PIECE_MODEL)
+    assert bag(encoded, "doc_id", "n_tokens") == Counter((n, len(whole(text or ""))) for n, text in pairs)
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path, pairs):
     documents(spark, pairs).write.parquet(str(tmp_path / "documents.parquet"))
     survivors = set(bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id"))
