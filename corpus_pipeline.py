@@ -3,9 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 
 Each stage gets all that the one before it kept, and its result is stored before the next begins. All but
-the last return the columns of `documents`. Null and empty texts are rejected by the first stage, and of
-repeated rows the second keeps one. Null ids rank last, null is a source like any other, further columns
-are passed on, and an empty table stays empty.
+the last return the columns of `documents`. In every stage, texts count whole however long they are, null
+ids rank last, null is a source like any other, further columns are passed on, and an empty table stays
+empty.
 """
 
 import argparse
@@ -26,28 +26,34 @@ from rosterlake.storage.scratch import scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects."""
+    """The documents that no quality rule rejects. Null and empty texts go; repeated rows fare alike."""
     return filter_quality(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each text, whatever its white space."""
+    """The first document of each text, whatever its white space. Null and empty texts are one text."""
     return DigestIndex(spark, scratch_folder(spark, "digest-index")).deduplicate(docs, "documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group linked by 5-word shingles at a similarity of 80% or more."""
+    """The first document of each group linked by 5-word shingles at a similarity of 80% or more.
+
+    Texts without words link with nothing and stay, though a repeated row stays only once.
+    """
     return JaccardJoin(width=5, percent=80).deduplicate(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each use that the standard mixture makes of a document; a source's last one may be cut."""
+    """A row for each use that the standard mixture makes of a document; a source's last one may be cut.
+
+    Texts without words are never used, and repeated rows each count.
+    """
     mixed = mix_sources(docs, standard_mixture(docs), epoch_column=None)
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document with its SentencePiece `ids` and their number in place of its text."""
+    """Each document with its SentencePiece `ids` and their number in place of its text; none for null."""
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
