@@ -50,7 +50,7 @@ def raw_lake(lake):
 def test_the_typed_transform(spark, raw_lake):
     counts = transform_raw_files(spark, raw_lake.path(RAW), raw_lake.path("out"), RUN_AT)
     rows = spark.read.parquet(raw_lake.path("out"))
-    assert counts == {"deduplicated": 5, "joined": 6}
+    assert counts == {"employees_read": 8, "deduplicated": 5, "joined": 6}
     assert set(rows.toArrow()["ingestion_timestamp"].to_pylist()) == {RUN_AT}
     assert bag(rows.drop("ingestion_timestamp")) == Counter(
         [
@@ -96,7 +96,7 @@ def test_without_an_order_the_typed_transform_keeps_any_one_record(spark):
 def test_the_lookup_transform(spark, raw_lake):
     counts = look_up_raw_files(spark, raw_lake, RUN_AT)
     assert publish_json(spark, raw_lake.path(INTERMEDIATE, EMPLOYEES_JSON), raw_lake) == 6
-    [published] = Path(raw_lake.path(PROCESSED, EMPLOYEES_JSON)).glob("part-*")
+    [published] = Path(raw_lake.path(PROCESSED, EMPLOYEES_JSON)).glob("*/*.json")
     records = json.loads(published.read_text())
 
     assert all(list(record) == PROCESSED_JSON.names for record in records)
