@@ -117,7 +117,6 @@ def land_manifest(manifest: DataFrame, employee_files: DataFrame, department_fil
     # Everything is decided on ids, so that content is shuffled at most once, and only if it is wanted.
     arrived = files.groupBy(F.col("file.file_id").alias("file_id")).agg(F.min("file").alias("file"))
     entries = balanced_join(manifest.select("entry_id", "file_id", "raw_key"), arrived, "file_id")
-    entries = materialize(entries, "manifest")
     final = _final_entries(entries, has_folders(manifest.sparkSession, lake.root))
 
     wanted = final.where(~F.col("clashes")).select("file", "object_key")

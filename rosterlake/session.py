@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins by hashing instead of sorting once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Noting the Python line of every column expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SLICES_PER_TASK = 4

@@ -1,6 +1,5 @@
 """CSV files with a header line, read by position or by each file's own header."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,10 +25,10 @@ from rosterlake.sources.origin import (
 from rosterlake.storage.scratch import materialize, with_true_size
 
 # Spark's CSV reader only finds the records, by skipping the header and blank lines. It would fail on a line
-# with too many fields, so it is given a separator that no file holds, and each line is one field.
+# with too many fields, so its separator is a line end, which no line holds, and each line is one field.
 CSV_OPTIONS = {
     "header": "true",
-    "sep": f"\x1f{uuid.uuid4().hex}",
+    "sep": "\r",
     "quote": "",
     "recursiveFileLookup": "true",
     # The parser's default buffer takes megabytes, and every file gets a new one.
