@@ -1,5 +1,6 @@
 """Each id's contribution to the payroll, kept in Spark's state store so that it can be withdrawn."""
 
+from collections import namedtuple
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,6 +20,7 @@ MOVE = schema_of(department=TEXT, salary=LONG, sign=LONG)
 SHARED_ID_BITS = 8
 
 _UNDATED = -(2**63)
+_Contribution = namedtuple("_Contribution", CONTRIBUTION.names)
 
 
 def payroll_moves(feed: DataFrame) -> DataFrame:
@@ -42,9 +44,16 @@ def _latest(records: pd.DataFrame) -> pd.DataFrame:
 
 
 def _displace(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = after = pd.DataFrame(dict(zip(CONTRIBUTION.names, state.get))) if state.exists else None
+    held = {each.emp_id: each for each in map(_Contribution, *state.get)} if state.exists else {}
+    moves = []
     for offers in frames:
-        after = _latest(pd.concat([after, offers[CONTRIBUTION.names]]))
-    state.update(tuple(after[name].tolist() for name in CONTRIBUTION.names))
-    both = pd.concat([after.assign(sign=1), None if before is None else before.assign(sign=-1)])
-    yield both.drop_duplicates(CONTRIBUTION.names, keep=False)[MOVE.names]
+        for offer in map(_Contribution, *(offers[name].tolist() for name in CONTRIBUTION.names)):
+            if old := held.get(offer.emp_id):
+                if (offer.exported, offer.row_seq) <= (old.exported, old.row_seq):
+                    continue
+                moves.append((old.department, old.salary, -1))
+            held[offer.emp_id] = offer
+            moves.append((offer.department, offer.salary, 1))
+    if moves:
+        state.update(tuple(map(list, zip(*held.values()))))
+        yield pd.DataFrame(moves, columns=MOVE.names)
