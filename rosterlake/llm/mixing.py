@@ -20,7 +20,7 @@ from rosterlake.llm.words import SPACE, WORD, word_count
 from rosterlake.operators.frames import small_frame
 from rosterlake.session import slice_count
 
-# The plan of a mix has a row per source and per key range. This and `slice_count` bound its size.
+# The plan of a mix has a row per source and per key range. This and the shuffle partitions bound its size.
 MAX_SOURCES = 100_000
 
 Source = str | None
@@ -109,7 +109,7 @@ def mix_sources(
 def _planned(docs: DataFrame, mixture: Mixture, id_column: str, text_column: str, source_column: str) -> DataFrame:
     spark, text = docs.sparkSession, text_of(text_column)
     counts = source_counts(docs, source_column)
-    rows_per_range = sum(counts.values()) / slice_count(spark)
+    rows_per_range = sum(counts.values()) / max(slice_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_ranges = [(source, math.ceil(count / rows_per_range)) for source, count in counts.items()]
     keyed = boxed(
         docs,
