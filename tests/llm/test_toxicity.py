@@ -13,7 +13,9 @@ from tests.helpers import bag, frame, read_records
 from tests.llm.corpora import assert_passed_on, documents, edited, prose
 
 
-@pytest.mark.parametrize("disguise", ["IDIOT", "1d10t", "!d!ot!!!", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "idio7$$$"])
+@pytest.mark.parametrize(
+    "disguise", ["IDIOT", "1d10t", "!d!ot!!!", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "idio7$$$"]
+)
 def test_disguises_are_folded_away(disguise):
     assert TextFolding()(f"You {disguise}, it's 2024: café!") == " you idiot it s 2024 café "
 
