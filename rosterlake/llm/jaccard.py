@@ -17,17 +17,14 @@ n² steps in all, which are spread over as many tiles as they need.
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import Ragged, bounds_of
 from rosterlake.llm.census import shared_keys
 from rosterlake.llm.corpus import identity, keep_documents, seniority, stage, text_of
-from rosterlake.llm.sparse_product import overlaps
+from rosterlake.llm.tiles import TiledProduct
 from rosterlake.llm.words import shingles
-from rosterlake.operators.components import connected_components, lowest_reached
+from rosterlake.operators.components import connected_components
 from rosterlake.operators.joins import balanced_join, with_group_totals
 
 BYTES_PER_WORD = 6
@@ -75,10 +72,8 @@ class JaccardJoin:
     def _classify(self, docs: DataFrame) -> DataFrame:
         members = self._incidence(docs)
         rows = stage(self._blocked_rows(members), "matrix-rows").read()
-        tiles = self._tile_entries(rows).join(members.select(F.col("serial").alias("node"), "size", "keys"), "node")
-        by_tile = tiles.groupBy(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        products = by_tile.applyInArrow(lambda tile: self._multiply(tile), "node long, hub long, n_links long")
-        links = stage(products, "links").read()
+        product = TiledProduct(members.select(F.col("serial").alias("node"), "size", "keys"), self.percent)
+        links = product.all_links(self._postings(rows))
 
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         labelled = rows.join(degrees, "node", "left").join(connected_components(links["node", "hub"]), "node", "left")
@@ -124,37 +119,15 @@ class JaccardJoin:
         block = F.call_function("div", F.monotonically_increasing_id(), per_block) * 64 + F.col("magnitude")
         return sets.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("block", block)
 
-    def _tile_entries(self, rows: DataFrame) -> DataFrame:
-        """Each row with every `partner` block that may hold a row similar to it."""
+    def _postings(self, rows: DataFrame) -> DataFrame:
+        """A posting, as `tiles` describes it, for each shingle in a row's prefix."""
         postings = rows.select(
             "node", "block", "size", "copies", F.size("prefix").alias("n"), F.posexplode("prefix").alias("place", "key")
         )
         # If this is the first shingle that two rows share, only the shingles from it on can overlap.
         left_over = self._least_overlap() + F.col("n") - 1 - F.col("place")
         largest = F.call_function("div", left_over * (100 + self.percent), F.lit(self.percent)) - F.col("size")
-        postings = postings.select("node", "block", "size", "copies", "key", largest.alias("largest_partner"))
-        blocks = postings.groupBy("key", F.col("block").alias("partner")).agg(
-            F.min("size").alias("smallest"), F.max("largest_partner").alias("accepted"), F.count("*").alias("n_rows")
-        )
-        sizes_fit = (F.col("smallest") <= F.col("largest_partner")) & (F.col("size") <= F.col("accepted"))
-        not_alone = (F.col("partner") != F.col("block")) | (F.col("n_rows") > 1)
-        met = balanced_join(postings, blocks, "key", how="inner").where(sizes_fit & not_alone)
-        return met.select("node", "block", "copies", "partner").distinct()
-
-    def _multiply(self, tile: pa.Table) -> pa.Table:
-        node, block, size, copies = (tile[name].to_numpy() for name in ("node", "block", "size", "copies"))
-        keys = tile["keys"].combine_chunks()
-        matrix = Ragged(keys.flatten().to_numpy(), bounds_of(keys.value_lengths().to_numpy()))
-        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        if block.min() == block.max():
-            shared = np.triu(overlaps(matrix, matrix), 1)
-        else:
-            shared = overlaps(matrix.take(left), matrix.take(right))
-        a, b = np.nonzero(shared * (100 + self.percent) >= self.percent * (size[left, None] + size[right]))
-        a, b = left[a], right[b]
-        n_links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        hubs = node[lowest_reached(len(node), a, b)]
-        return pa.table({"node": node, "hub": hubs, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+        return postings.select("node", "block", "size", "copies", "key", largest.alias("largest_partner"))
 
     def _least_overlap(self) -> Column:
         """How many of its shingles a row shares with any similar row."""

@@ -1,12 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterlake.llm import census
 from rosterlake.llm.arrays import Ragged
 from rosterlake.llm.jaccard import JaccardJoin
 from rosterlake.llm.sparse_product import overlaps
+from rosterlake.llm.tiles import multiply_tile
 from tests.helpers import bag
 from tests.llm.brute_force import similarity_classes
 from tests.llm.corpora import assert_passed_on, documents, edited, prose
@@ -20,6 +22,15 @@ def test_thin_and_dense_columns_add_up_to_the_overlaps():
     assert overlaps(left, right).tolist() == [[len(a & b) for b in rows[100:]] for a in rows[:100]]
 
 
+@pytest.mark.parametrize(
+    ("blocks", "partners", "n_links"),
+    [([0, 0], [0, 0], [1, 1]), ([0, 1], [1, 0], [1, 1]), ([0, 0], [1, 1], []), ([1, 1], [0, 0], [])],
+)
+def test_two_rows_link_only_in_the_tile_of_their_own_blocks(blocks, partners, n_links):
+    rows = {"node": [1, 2], "size": [5, 4], "copies": [1, 1], "keys": [[1, 2, 3, 4, 5], [1, 2, 3, 4]]}
+    assert multiply_tile(pa.table({**rows, "block": blocks, "partner": partners}), 80)["n_links"].to_pylist() == n_links
+
+
 def test_odd_rows_are_classed_as_by_comparing_all_pairs(spark, pairs):
     assert bag(JaccardJoin(4, 85).classes(documents(spark, pairs))) == similarity_classes(pairs, 4, 85)
 
