@@ -12,7 +12,8 @@ from set sizes (Xiao, Wang, Lin and Yu, 2008) leave little of it to compute, and
    that keeps the tile's groups connected.
 
 Shingles are compared by 52-bit hashes. Counting the links within a group of n distinct near copies takes
-n² steps in all, which are spread over as many tiles as they need.
+n² steps in all, which are spread over as many tiles as they need. Deduplication needs no counts, and
+leaves out the tiles whose rows are already known to be in one group.
 """
 
 from dataclasses import dataclass
@@ -57,37 +58,31 @@ class JaccardJoin:
 
         Other columns are ignored.
         """
-        return self._classify(docs).select(
+        members, rows, product = self._matrix(docs)
+        links = product.all_links(self._postings(rows))
+        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        n_links = F.zeroifnull("n_links") + F.col("copies") - 1
+        counted = rows.join(degrees, "node", "left").select("node", "digest", "first", n_links.alias("n_links"))
+        return _with_leaders(members, counted, links.drop("n_links")).select(
             F.col("identity.id").alias(self.id_column),
             F.col("size").alias("n_shingles"),
             F.col("leader.identity.id").alias("component_id"),
-            "n_links",
+            F.zeroifnull("n_links").alias("n_links"),
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Of each group of linked rows the one with the smallest id, with all its columns."""
-        verdicts = self._classify(docs).withColumn("kept", F.col("leader.serial") == F.col("serial"))
+        members, rows, product = self._matrix(docs)
+        edges = product.spanning_links(self._postings(rows))
+        led = _with_leaders(members, rows.select("node", "digest", "first"), edges)
+        verdicts = led.withColumn("kept", F.col("leader.serial") == F.col("serial"))
         return keep_documents(docs, verdicts, self.id_column, self.text_column)
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _matrix(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, TiledProduct]:
+        """All documents, the distinct rows of the matrix, and its product with itself."""
         members = self._incidence(docs)
         rows = stage(self._blocked_rows(members), "matrix-rows").read()
-        product = TiledProduct(members.select(F.col("serial").alias("node"), "size", "keys"), self.percent)
-        links = product.all_links(self._postings(rows))
-
-        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        labelled = rows.join(degrees, "node", "left").join(connected_components(links["node", "hub"]), "node", "left")
-        sets = labelled.select(
-            "digest",
-            "first",
-            F.coalesce("component", "node").alias("component"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        led = with_group_totals(stage(sets, "linked-sets").read(), "component", leader=F.min("first"))
-        outcomes = stage(led.select("digest", "leader", "n_links"), "set-leaders").read()
-        return balanced_join(members.drop("keys"), outcomes, "digest").withColumns(
-            {"leader": F.coalesce("leader", seniority()), "n_links": F.coalesce("n_links", F.lit(0))}
-        )
+        return members, rows, TiledProduct(members.select(F.col("serial").alias("node"), "size", "keys"), self.percent)
 
     def _incidence(self, docs: DataFrame) -> DataFrame:
         """Every document, with its shared shingles as `keys` if they are enough for a link."""
@@ -132,3 +127,13 @@ class JaccardJoin:
     def _least_overlap(self) -> Column:
         """How many of its shingles a row shares with any similar row."""
         return F.call_function("div", F.col("size") * self.percent + 99, F.lit(100))
+
+
+def _with_leaders(members: DataFrame, sets: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each document with the `leader` of its group, and with any further columns of its set."""
+    grouped = sets.join(connected_components(edges), "node", "left")
+    labelled = stage(grouped.withColumn("component", F.coalesce("component", "node")), "linked-sets").read()
+    led = with_group_totals(labelled, "component", leader=F.min("first"))
+    outcomes = stage(led.drop("node", "first", "component"), "set-leaders").read()
+    judged = balanced_join(members.drop("keys"), outcomes, "digest")
+    return judged.withColumn("leader", F.coalesce("leader", seniority()))

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import Ragged, bounds_of
 from rosterlake.llm.corpus import stage
 from rosterlake.llm.sparse_product import overlaps
-from rosterlake.operators.components import lowest_reached
+from rosterlake.operators.components import connected_components, lowest_reached
 from rosterlake.operators.joins import balanced_join
 
+# A key with postings in more blocks than this is *crowded*. The number changes no result.
+CROWDED_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class TiledProduct:
@@ -29,6 +32,31 @@ class TiledProduct:
         """Edges from `node` to `hub` that connect every group, with `n_links` that add up to each node's links."""
         return self._multiply(tile_entries(postings, postings))
 
+    def spanning_links(self, postings: DataFrame) -> DataFrame:
+        """Edges from `node` to `hub` that connect the same groups, without finding every link inside one.
+
+        The holders of a crowded key first meet only its fullest block, which unites most of them. After
+        that, only those outside the key's largest group still have to meet the others.
+        """
+        crowded = stage(_commonest(postings, "block").where(F.col("n_kinds") > CROWDED_BLOCKS), "crowded-keys")
+        if not crowded.n_rows:
+            return self.all_links(postings).drop("n_links")
+        marked = balanced_join(postings, crowded.read(), "key")
+        waits = F.col("commonest").isNotNull() & (F.col("block") != F.col("commonest"))
+        split = stage(marked.select(*postings.columns, waits.alias("waits")), "split-postings").read()
+        edges = self._links_of_active(split)
+
+        waiting = split.where("waits").join(connected_components(edges), "node", "left")
+        grouped = stage(waiting.withColumn("component", F.coalesce("component", "node")), "waiting-postings").read()
+        marked = balanced_join(grouped, stage(_commonest(grouped, "component"), "largest-groups").read(), "key")
+        settled = F.col("component") == F.col("commonest")
+        return edges.unionByName(self._links_of_active(marked.withColumn("waits", settled)))
+
+    def _links_of_active(self, postings: DataFrame) -> DataFrame:
+        """The edges that are found if a posting that `waits` meets only those that do not."""
+        active, waiting = postings.where(~F.col("waits")), postings.where("waits")
+        return self._multiply(tile_entries(postings, active).unionByName(tile_entries(active, waiting))).drop("n_links")
+
     def _multiply(self, entries: DataFrame) -> DataFrame:
         tiles, percent = entries.distinct().join(self.matrix, "node"), self.percent
         by_tile = tiles.groupBy(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
@@ -67,3 +95,9 @@ def multiply_tile(tile: pa.Table, percent: int) -> pa.Table:
     n_links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
     hubs = node[lowest_reached(len(node), a, b)]
     return pa.table({"node": node, "hub": hubs, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+
+
+def _commonest(postings: DataFrame, name: str) -> DataFrame:
+    """Per key, the `commonest` value of a column, and in `n_kinds` how many values it has."""
+    counts = postings.groupBy("key", name).count().groupBy("key")
+    return counts.agg(F.max(F.struct("count", name))[name].alias("commonest"), F.count("*").alias("n_kinds"))

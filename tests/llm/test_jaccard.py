@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterlake.llm import census
+from rosterlake.llm import census, tiles
 from rosterlake.llm.arrays import Ragged
 from rosterlake.llm.jaccard import JaccardJoin
 from rosterlake.llm.sparse_product import overlaps
-from rosterlake.llm.tiles import multiply_tile
+from rosterlake.llm.tiles import TiledProduct, multiply_tile
 from tests.helpers import bag
 from tests.llm.brute_force import similarity_classes
 from tests.llm.corpora import assert_passed_on, documents, edited, prose
@@ -55,6 +55,29 @@ def test_the_smallest_id_of_each_group_stays_with_its_columns(spark):
     assert bag(kept, "doc_id") == Counter(zip([4, 7, 8, 9]))
 
 
+def test_crowded_shingles_lose_no_group_and_join_none(other_spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CROWDED_BLOCKS", 1)
+    draw = np.random.default_rng(2)
+    # So few words make every key crowded, and groups of all sizes that hang on single links.
+    pairs = [(n, " ".join(f"w{word}" for word in draw.choice(18, 8, replace=False))) for n in range(500)]
+    leaders = {leader for _, _, leader, _ in similarity_classes(pairs, 1, 75)}
+    kept = JaccardJoin(1, 75, block_rows=4).deduplicate(documents(other_spark, pairs))
+    assert 100 < len(leaders) < 400 and bag(kept, "doc_id") == Counter(zip(leaders))
+
+
+def test_a_crowd_of_near_copies_is_deduplicated_without_pairing_all_its_blocks(spark, monkeypatch):
+    n_tiles, multiply = [], TiledProduct._multiply
+
+    def counted(product, entries):
+        n_tiles.append(entries.where("block <= partner").select("block", "partner").distinct().count())
+        return multiply(product, entries)
+
+    monkeypatch.setattr(TiledProduct, "_multiply", counted)
+    crowd, n_blocks = [(n, f"{prose(5, 60)} number{n}") for n in range(1_600)], 200
+    kept = JaccardJoin(block_rows=len(crowd) // n_blocks).deduplicate(documents(spark, crowd))
+    assert bag(kept, "doc_id") == Counter([(0,)]) and sum(n_tiles) < 2 * n_blocks
+
+
 def test_a_threshold_that_would_link_everything_is_refused():
     with pytest.raises(ValueError, match="percent"):
         JaccardJoin(percent=0)
