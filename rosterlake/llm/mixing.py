@@ -1,29 +1,20 @@
 """Mixing sources so that each supplies an exact number of words.
 
-Every document gets a random key from a hash. Each source's key space is cut into ranges, more of them
-for a larger source, and each range is sorted on its own. The total of every range, carried over to the
-next, turns the running sums within ranges into prefix sums of the whole source. A source supplies as
-many whole epochs as fit into its budget, and then its documents in key order up to the very word.
+Every document gets a random key from a hash, and `KeyOrder` gives each source's prefix sums of words in
+the order of those keys. A source supplies as many whole epochs as fit into its budget, and then its
+documents in key order up to the very word. Only keys and sizes are shuffled, never a text.
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rosterlake.llm.corpus import boxed, column, text_of, unboxed
+from rosterlake.llm.prefix_sums import KeyOrder, Source, random_key, source_counts, with_plan
 from rosterlake.llm.words import SPACE, WORD, word_count
-from rosterlake.operators.frames import small_frame
-from rosterlake.session import slice_count
-
-# The plan of a mix has a row per source and per key range. This and the shuffle partitions bound its size.
-MAX_SOURCES = 100_000
-
-Source = str | None
 
 
 @dataclass(frozen=True)
@@ -57,14 +48,6 @@ class Mixture:
         return targets
 
 
-def source_counts(docs: DataFrame, source_column: str = "source") -> dict[Source, int]:
-    """The number of rows of each source, in code point order with null last."""
-    counts = docs.groupBy(column(source_column).cast("string")).count().limit(MAX_SOURCES + 1).collect()
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"{source_column} has over {MAX_SOURCES} values; group them into sources first")
-    return dict(sorted(counts, key=lambda row: (row[0] is None, row[0])))
-
-
 def plan_mix(
     docs: DataFrame,
     mixture: Mixture,
@@ -107,43 +90,21 @@ def mix_sources(
 
 
 def _planned(docs: DataFrame, mixture: Mixture, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    spark, text = docs.sparkSession, text_of(text_column)
-    counts = source_counts(docs, source_column)
-    rows_per_range = sum(counts.values()) / max(slice_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_ranges = [(source, math.ceil(count / rows_per_range)) for source, count in counts.items()]
-    keyed = boxed(
-        docs,
-        column(source_column).cast("string").alias("source"),
-        word_count(text).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), column(id_column), text), 1).alias("key"),
+    text = text_of(text_column)
+    order = KeyOrder(
+        boxed(
+            docs,
+            column(source_column).cast("string").alias("source"),
+            random_key(F.lit(mixture.seed), column(id_column), text).alias("key"),
+            word_count(text).alias("size"),
+        )
     )
-    # Keys are uniform, so equal parts of the key space are equally full and need no sampling.
-    key_range = F.shiftright(F.shiftright("key", 31) * F.col("n_ranges"), 32)
-    ranged = _with_plan(keyed, n_ranges, "source string, n_ranges long", 1).withColumn("range", key_range)
-
-    sizes, carried = Counter(), []
-    totals = ranged.groupBy("source", "range").agg(F.sum("size")).collect()
-    for source, number, total in sorted(totals, key=lambda row: row["range"]):
-        carried.append((source, number, sizes[source]))
-        sizes[source] += total
-    targets = mixture.targets(sizes)
-    plan = [(source, number, before, sizes[source], targets[source]) for source, number, before in carried]
-    planned = _with_plan(ranged, plan, "source string, range long, carried long, source_size long, target double", 2)
-
-    so_far = Window.partitionBy("source", "range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    size, budget = F.col("size"), F.round("target").cast("long")
-    before = F.col("carried") + F.sum(size).over(so_far) - size
-    per_epoch = F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least(size, F.greatest(budget % per_epoch - before, F.lit(0)))
-    return planned.withColumn("taken", F.call_function("div", budget, per_epoch) * size + in_last_epoch)
-
-
-def _with_plan(rows: DataFrame, plan: list[tuple], fields: str, n_keys: int) -> DataFrame:
-    """Add the columns of a small table, matched on its first `n_keys` columns, nulls included."""
-    table = small_frame(rows.sparkSession, plan, StructType.fromDDL(fields))
-    keys = {name: f"planned_{name}" for name in table.columns[:n_keys]}
-    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in keys.items()]
-    return rows.join(F.broadcast(table.withColumnsRenamed(keys)), same, "left").drop(*keys.values())
+    plan, last_epoch = [], {}
+    for source, target in mixture.targets(order.sizes).items():
+        n_epochs, last_epoch[source] = divmod(math.floor(target + 0.5), max(order.sizes[source], 1))
+        plan.append((source, order.sizes[source], target, n_epochs))
+    planned = with_plan(order.take(last_epoch), plan, "source string, source_size long, target double, n_epochs long")
+    return planned.withColumn("taken", F.col("n_epochs") * F.col("size") + F.col("taken"))
 
 
 def _first_words(text: Column, n_words: Column) -> Column:

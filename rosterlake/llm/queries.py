@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rosterlake.llm.corpus import text_of
 from rosterlake.llm.exact_dedup import DigestIndex
 from rosterlake.llm.jaccard import JaccardJoin
-from rosterlake.llm.mixing import Mixture, plan_mix, source_counts
+from rosterlake.llm.mixing import Mixture, plan_mix
 from rosterlake.llm.pieces import decode_pieces, encode_pieces
+from rosterlake.llm.prefix_sums import source_counts
 from rosterlake.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from rosterlake.llm.repeats import RepeatRemoval
 from rosterlake.llm.sharding import ShardLayout

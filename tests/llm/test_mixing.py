@@ -5,9 +5,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterlake.llm.mixing import Mixture, mix_sources, plan_mix, source_counts
+from rosterlake.llm.mixing import Mixture, mix_sources, plan_mix
+from rosterlake.llm.prefix_sums import source_counts
 from rosterlake.llm.queries import source_mix
-from tests.helpers import bag, frame
+from tests.helpers import bag, final_plan, frame
 from tests.llm.brute_force import words
 from tests.llm.corpora import assert_passed_on, documents
 
@@ -62,6 +63,14 @@ def test_a_hot_source_is_spread_and_only_the_seed_changes_the_choice(spark):
     assert max(per_task.values()) < 700
 
 
+def test_a_budget_may_run_out_among_repeated_rows_and_no_text_is_shuffled(spark):
+    rows = [*[(None, "one two three", "web")] * 2_000, *((n, "four five", None) for n in range(100))]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    mixed = mix_sources(docs, Mixture({"web": 3_001, None: 99}, scale=0.5))
+    assert bag(mixed, "text") == Counter({("one two three",): 1_000, ("one",): 1, ("four five",): 49, ("four",): 1})
+    assert "Exchange" not in final_plan(mixed).replace("BroadcastExchange", "").replace("ReusedExchange", "")
+
+
 def test_sources_are_listed_by_code_point_with_null_last(spark):
     names = ["B", "a", "\uffff", "𠮷", None]
     assert list(source_counts(frame(spark, "source string", zip(names[::-1])))) == names
