@@ -70,8 +70,8 @@ class Block:
     @classmethod
     def from_bytes(cls, stored: bytes, table: FrequencyTable) -> "Block":
         """Decode a block. Damage, or another table than it was written with, is a `ValueError`."""
-        body = stored[SEAL_BYTES :]
-        if stored[: SEAL_BYTES] != _seal(body):
+        body = stored[SEAL_BYTES:]
+        if stored[:SEAL_BYTES] != _seal(body):
             raise ValueError("a token block does not match its checksum")
         table_checksum, start, n_named, n_unnamed = struct.unpack_from(HEADER, body)
         if table_checksum != table.checksum:
@@ -139,7 +139,8 @@ class TokenFiles:
         table = PerWorker(self.spark, lambda: FrequencyTable(frequencies))
         wanted = F.lit(True)
         if positions is not None:
-            wanted = (F.col("start") < positions.stop) & (F.col("start") + F.col("n_tokens") > positions.start)
+            start, end = F.col("start"), F.col("start") + F.col("n_tokens")
+            wanted = (start < positions.stop) & (end > positions.start) if positions else F.lit(False)
         n_tasks = max(manifest["n_blocks"] // BLOCKS_PER_TASK, self.spark.sparkContext.defaultParallelism)
         fields = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
         shares = checkpoints.where(wanted).repartition(n_tasks)

@@ -66,6 +66,7 @@ def test_blocks_are_read_on_their_own_and_damage_is_found(spark, tmp_path, monke
     stored[100] ^= 1
     (tmp_path / blocks[0].file).write_bytes(stored)
     assert bag(files.read(positions=range(n_tokens - 1, n_tokens)), "doc_id") == {(99,): 1}
+    assert not files.read(positions=range(n_tokens - 1, n_tokens - 1)).collect()
     with pytest.raises(PySparkException, match="checksum"):
         files.read().collect()
 
