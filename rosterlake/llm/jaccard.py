@@ -4,16 +4,17 @@ The product of the document-by-shingle matrix with its transpose holds every ove
 from set sizes (Xiao, Wang, Lin and Yu, 2008) leave little of it to compute, and lose no link:
 
 1. A shingle that one document alone holds adds to no overlap, and a document with too many of those
-   cannot be similar to any. Documents with equal sets are one row.
+   cannot be similar to any. Similar documents of one size that differ only in such shingles, like copies
+   or the fillings of a template, have the same links and are one row.
 2. The other rows are cut into blocks of bounded weight, similar rows side by side.
 3. Similar rows share one of their rarest few shingles. Those say which *tiles*, or pairs of blocks, a
    row has to enter.
 4. A task multiplies a tile. It returns no pairs, but each row's number of links and one edge per row
    that keeps the tile's groups connected.
 
-Shingles are compared by 52-bit hashes. Counting the links within a group of n distinct near copies takes
-n² steps in all, which are spread over as many tiles as they need. Deduplication needs no counts, and
-leaves out the tiles whose rows are already known to be in one group.
+Shingles are compared by 52-bit hashes. Counting the links within a group of n rows takes n² steps in all,
+which are spread over as many tiles as they need. Deduplication needs no counts, and leaves out the tiles
+whose rows are already known to be in one group.
 """
 
 from dataclasses import dataclass
@@ -85,15 +86,22 @@ class JaccardJoin:
         return members, rows, TiledProduct(members.select(F.col("serial").alias("node"), "size", "keys"), self.percent)
 
     def _incidence(self, docs: DataFrame) -> DataFrame:
-        """Every document, with its shared shingles as `keys` if they are enough for a link."""
+        """Every document, with its shared shingles as `keys` if they are enough for a link.
+
+        Documents with the same `digest` link with each other and with the same others.
+        """
         texts = docs.select(identity(self.id_column, self.text_column), text_of(self.text_column).alias("text"))
         described = shared_keys(texts, lambda chunk: shingles(chunk, self.width), BYTES_PER_WORD)
         linkable = (F.col("size") > 0) & (F.size("keys") >= self._least_overlap())
         keys, serial = F.when(linkable, F.col("keys")).alias("keys"), F.monotonically_increasing_id().alias("serial")
-        return stage(described.select("identity", "size", "digest", keys, serial), "incidence").read()
+        # Two documents of one size with the same shared shingles overlap in exactly those.
+        links_with_twins = F.size("keys").cast("long") * (100 + self.percent) >= 2 * self.percent * F.col("size")
+        twin_digest = F.unhex(F.format_string("%016x%016x", F.xxhash64("size", "keys"), F.xxhash64("keys", "size")))
+        digest = F.when(linkable & links_with_twins, twin_digest).otherwise(F.col("digest")).alias("digest")
+        return stage(described.select("identity", "size", digest, keys, serial), "incidence").read()
 
     def _blocked_rows(self, members: DataFrame) -> DataFrame:
-        """One `node` per distinct set that can link, with its `block` and the `prefix` of its rarest shingles."""
+        """One `node` per `digest` that can link, with its `block` and the `prefix` of its rarest shingles."""
         described = members.where(F.col("keys").isNotNull()).withColumns(
             {
                 "prefix": F.slice("keys", 1, (F.size("keys") - self._least_overlap() + 1).cast("int")),

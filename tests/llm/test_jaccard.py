@@ -73,9 +73,33 @@ def test_a_crowd_of_near_copies_is_deduplicated_without_pairing_all_its_blocks(s
         return multiply(product, entries)
 
     monkeypatch.setattr(TiledProduct, "_multiply", counted)
-    crowd, n_blocks = [(n, f"{prose(5, 60)} number{n}") for n in range(1_600)], 200
-    kept = JaccardJoin(block_rows=len(crowd) // n_blocks).deduplicate(documents(spark, crowd))
-    assert bag(kept, "doc_id") == Counter([(0,)]) and sum(n_tiles) < 2 * n_blocks
+    # Each text comes twice, which makes its last shingle a shared one and keeps it a row of its own.
+    n_texts, n_blocks = 1_600, 200
+    crowd = [(n, f"{prose(5, 60)} number{n % n_texts}") for n in range(2 * n_texts)]
+    kept = JaccardJoin(block_rows=n_texts // n_blocks).deduplicate(documents(spark, crowd))
+    assert bag(kept, "doc_id") == Counter([(0,)]) and n_blocks <= sum(n_tiles) < 2 * n_blocks
+
+
+def test_the_fillings_of_one_template_are_multiplied_as_one_row(spark, monkeypatch):
+    n_rows, multiply = [], TiledProduct._multiply
+
+    def counted(product, entries):
+        n_rows.append(entries.select("node").distinct().count())
+        return multiply(product, entries)
+
+    monkeypatch.setattr(TiledProduct, "_multiply", counted)
+    letters = [(n, f"{prose(5, 40)} {f'name{n} ' * (1 + n % 2)}{prose(6, 40)}") for n in range(3_000)]
+    classes = JaccardJoin(4, 85).classes(documents(spark, letters))
+    assert bag(classes, "component_id", "n_links") == {(0, 2_999): 3_000} and n_rows == [2]
+
+
+def test_fillings_too_long_to_link_with_each_other_still_link_with_their_template(spark):
+    def fillings(seed):
+        own_words = ([f"s{seed}n{n}w{word}" for word in range(n // 3 + 1)] for n in range(36))
+        return [" ".join([prose(seed, 44), *words]) for words in own_words]
+
+    pairs = list(enumerate([*fillings(7), *fillings(8), prose(8, 44)]))
+    assert bag(JaccardJoin(5, 80).classes(documents(spark, pairs))) == similarity_classes(pairs, 5, 80)
 
 
 def test_a_threshold_that_would_link_everything_is_refused():
