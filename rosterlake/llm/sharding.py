@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.hashing import hash_bucket
-from rosterlake.llm.corpus import boxed, column, identity, text_of, unboxed
+from rosterlake.llm.corpus import boxed, column, identity, stage, text_of, unboxed
+from rosterlake.operators.windows import SlicedWindow, sum_before
+from rosterlake.session import slice_count
 from rosterlake.storage.folders import Folder
 
 N_SLOTS = 8_192
@@ -22,6 +24,8 @@ N_SLOTS = 8_192
 ID_BYTES = 8
 # Rebalancing stops once the largest and the smallest shard differ by this share of the mean.
 TOLERANCE = 0.01
+# A slot of up to this many records is never worth cutting into slices. The number changes no result.
+MIN_CROWD = 1_000
 
 
 @dataclass(frozen=True)
@@ -88,16 +92,16 @@ class ShardLayout:
     def number(self, docs: DataFrame, version: int | None = None) -> DataFrame:
         """`assign`, plus each row's `position` in its shard: gapless from 0, repeated rows included.
 
-        Slots are numbered separately and their counts carried over, so no task sees a whole shard.
+        Slots are numbered separately and their counts carried over, so no task sees a whole shard. A slot
+        that repeated records crowd is in turn numbered in slices.
         """
         slot_map, counts = self.slot_map(version), self._per_slot(docs, F.count("*"))
         filled, offsets = [0] * slot_map.n_shards, []
         for shard, count in zip(slot_map.shards, counts.tolist()):
             offsets.append(filled[shard])
             filled[shard] += count
-        in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("identity")) - 1
-        position = _of_slot(offsets, "long") + in_slot
-        return unboxed(self._slotted(docs), **self._placement(slot_map), position=position)
+        position = _of_slot(offsets, "long") + F.col("rank")
+        return unboxed(_ranked_in_slots(self._slotted(docs), counts), **self._placement(slot_map), position=position)
 
     def write(self, docs: DataFrame, uri: str, version: int | None = None) -> None:
         """Write the rows of `assign` to a new Parquet dataset with a folder of full-sized files per shard."""
@@ -132,6 +136,19 @@ def _of_slot(values: list[int], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("virtual_slot")]
 
 
+def _ranked_in_slots(rows: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Add each row's `rank` from 0 in its slot, given the number of rows in every slot."""
+    rank = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("identity")) - 1
+    most_rows = max(counts.sum() / slice_count(rows.sparkSession), 2 * counts.mean(), MIN_CROWD)
+    if not (crowded := np.flatnonzero(counts > most_rows).tolist()):
+        return rows.withColumn("rank", rank)
+    in_crowd = F.col("virtual_slot").isin(crowded)
+    # Stored, so that the serials which tell repeated records apart are the same in every pass.
+    crowd = stage(rows.where(in_crowd).withColumn("serial", F.monotonically_increasing_id()), "crowded-slots").read()
+    sliced = SlicedWindow(crowd, "virtual_slot", ["identity", "serial"]).apply(crowd, rank=sum_before(F.lit(1)))
+    return rows.where(~in_crowd).withColumn("rank", rank).unionByName(sliced.drop("serial"))
+
+
 def _place(shards: np.ndarray, weights: np.ndarray, n_shards: int) -> np.ndarray:
     """Give each slot whose shard does not exist, heaviest first, to the lightest shard."""
     homeless = np.flatnonzero(shards >= n_shards)

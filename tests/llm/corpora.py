@@ -57,6 +57,22 @@ def documents(spark, pairs, n_partitions=3):
     return docs.select("*", *(F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING))
 
 
+def with_hot_record(spark, n_rows, doc_id):
+    """A table in 16 partitions, in which every third row is one and the same record."""
+    is_hot = F.col("id") % 3 == 0
+    return spark.range(n_rows, numPartitions=16).select(
+        F.when(is_hot, F.lit(doc_id)).otherwise(F.col("id")).alias("doc_id"),
+        F.concat(F.lit("text number "), F.when(is_hot, n_rows + 1).otherwise(F.col("id"))).alias("text"),
+    )
+
+
+def without_coalescing(spark):
+    """A session that spreads a small table over its tasks as it would a large one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 def assert_passed_on(result, *added):
     """The input columns come first and unchanged, except those that an added column replaces."""
     others = [name for name in CLASHING if name.lower() not in added]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.queries import shard_assignment
 from rosterlake.llm.sharding import ShardLayout
 from tests.helpers import bag
-from tests.llm.corpora import assert_passed_on, documents
+from tests.llm.corpora import assert_passed_on, documents, with_hot_record, without_coalescing
 
 
 def assert_gapless(places):
@@ -28,6 +28,18 @@ def test_odd_rows_are_sized_and_numbered_without_gaps(other_spark, tmp_path, pai
     assert_gapless(bag(numbered, "shard", "position"))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_record_that_fills_a_third_of_the_table_is_numbered_by_many_tasks(spark, tmp_path, doc_id):
+    session = without_coalescing(spark)
+    layout, docs = ShardLayout(session, str(tmp_path), n_slots=256), with_hot_record(session, 9_000, doc_id)
+    layout.rebalance(docs, 2)
+    numbered = layout.number(docs)
+    assert_gapless(bag(numbered, "shard", "position"))
+    assert bag(numbered, "doc_id", "text") == bag(docs)
+    tasks = numbered.select(F.spark_partition_id(), "position").collect()
+    assert max(Counter(task for task, _ in tasks).values()) < 1_500
+
+
 def test_rebalancing_edits_few_slots_and_keeps_earlier_versions(spark, tmp_path):
     text = F.when(F.col("id") % 3 == 0, "copy").otherwise(F.repeat(F.lit("x"), (F.col("id") % 500).cast("int")))
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"))
