@@ -107,7 +107,10 @@ class TokenFiles:
 
         texts = docs.select(text_of(text_column).alias("text"), identity(id_column, text_column))
         order = F.col("id").asc_nulls_last(), "text_hash"
-        ordered = texts.select("text", "identity.*").repartitionByRange(*order).sortWithinPartitions(*order)
+        # Ranges may end among repeated rows. The partition that a row comes from tells them apart, and
+        # unlike a serial number it stays the same when a task is run again.
+        keyed = texts.select("text", "identity.*", F.spark_partition_id().alias("origin"))
+        ordered = keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("origin")
         encoder = PerWorker(self.spark, lambda: (vocabulary, CachedEncoder(vocabulary.encode, vocabulary.n_ids)))
         fields = "part int, before long, doc_ids array<long>, lengths array<long>, tokens binary, counts array<long>"
         # Stored, because no block can be coded before all are counted, and tokenizing is the costly part.
