@@ -4,6 +4,7 @@ Hot keys are found by counting inside the same plan, so the joins stay lazy, and
 feeds both the count and the join runs only once.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,9 +75,10 @@ def _one_of(count: str, rows: DataFrame) -> Column:
     """A number below the column `count`, or 0 where that is null.
 
     Unlike a random number it comes out the same when a lost task is redone. The task's own number
-    takes part so that exact copies of a row are spread too.
+    takes part so that exact copies of a row are spread too. Columns that Spark cannot hash do not.
     """
-    drawn = hash_bucket(F.col(count), F.spark_partition_id(), *rows.columns)
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map|variant)\b", kind))
+    drawn = hash_bucket(F.col(count), F.spark_partition_id(), *hashable)
     return F.when(F.col(count).isNotNull(), drawn).otherwise(0)
 
 

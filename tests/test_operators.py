@@ -246,3 +246,9 @@ def test_previews_are_limited_and_do_not_sort_everything(spark):
     assert preview(rows).count() == 20
     assert bag(preview(rows, 2, ["n"])) == Counter([(1, -99), (2, -98)])
     assert "TakeOrderedAndProject" in final_plan(preview(rows, 2, ["n"]))
+
+
+def test_rows_with_maps_and_variants_can_be_salted(other_spark):
+    left = other_spark.sql("SELECT id % 2 AS key, struct(map('a', id)) AS tags, parse_json('1') AS extra FROM range(4)")
+    joined = balanced_join(left, other_spark.sql("SELECT 1L AS key, 'odd' AS kind"), "key")
+    assert bag(joined, "key", "kind") == {(0, None): 2, (1, "odd"): 2}
