@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rosterlake.llm.arrays import portions
+from rosterlake.operators.joins import balanced_join
 from rosterlake.session import defaults
 from rosterlake.sinks.parquet import Written
 from rosterlake.storage.scratch import write_scratch
@@ -130,8 +131,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, id_column: str, text_co
     unsettled = tallies.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows")
     exceptions = stage(unsettled, "exceptions", n_repeated=F.count_if("kept"))
     rows = boxed(docs, identity(id_column, text_column))
-    kept = rows.join(exceptions.read(), "identity", "left_anti")
+    kept = balanced_join(rows, exceptions.read(), "identity", how="left_anti")
     if exceptions.metrics["n_repeated"]:
-        repeated = rows.join(exceptions.read().where("kept"), "identity", "left_semi")
+        repeated = balanced_join(rows, exceptions.read().where("kept"), "identity", how="left_semi")
         kept = kept.unionByName(repeated.groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row")))
     return unboxed(kept)

@@ -63,7 +63,7 @@ class RepeatRemoval:
         columns with the added names are replaced.
         """
         rows = boxed(docs, identity(self.id_column, self.text_column), text_of(self.text_column).alias("text"))
-        marked = rows.drop("text").join(self._findings(rows.drop("row")), "identity", "left")
+        marked = balanced_join(rows.drop("text"), self._findings(rows.drop("row")), "identity")
         # Taken from the row only after the join, so that it is not shuffled twice.
         marked = marked.withColumn("text", F.col("row")[self.text_column]).withColumn("text", text_of("text"))
         everything = F.array(F.octet_length("text").cast("long"))
@@ -94,7 +94,8 @@ class RepeatRemoval:
         judged = balanced_join(holders.select("identity", "content"), stage(outcomes, "marks").read(), "content")
         is_copy = _rank() > F.col("first_id")
         findings = judged.select("identity", is_copy.alias("is_copy"), F.when(~is_copy, F.col("marks")).alias("marks"))
-        return findings.where(F.col("is_copy") | F.col("marks").isNotNull()).dropDuplicates(["identity"])
+        losses = findings.where(F.col("is_copy") | F.col("marks").isNotNull()).dropDuplicates(["identity"])
+        return stage(losses, "findings").read()
 
     @property
     def _windows_per_anchor(self) -> int:

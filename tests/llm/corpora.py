@@ -66,10 +66,11 @@ def with_hot_record(spark, n_rows, doc_id):
     )
 
 
-def without_coalescing(spark):
+def spreading_session(spark):
     """A session that spreads a small table over its tasks as it would a large one."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 

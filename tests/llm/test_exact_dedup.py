@@ -3,9 +3,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from rosterlake.llm.exact_dedup import DigestIndex
+from rosterlake.operators import salting
 from tests.helpers import bag, final_plan
 from tests.llm.brute_force import exact_groups
-from tests.llm.corpora import assert_passed_on, documents
+from tests.llm.corpora import assert_passed_on, documents, spreading_session, with_hot_record
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(other_spark, tmp_path, pairs):
@@ -34,3 +35,12 @@ def test_a_later_batch_is_held_against_the_sorted_buckets_without_shuffling_them
     plan = final_plan(index.unseen(spark.sql("SELECT unhex(sha2(string(id), 256)) AS digest FROM range(9)")))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_a_record_that_fills_a_third_of_the_table_is_salted_and_stays_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 10)
+    docs = with_hot_record(spreading_session(spark), 900, None)
+    kept = DigestIndex(docs.sparkSession, str(tmp_path)).deduplicate(docs, "all")
+    assert bag(kept) == bag(docs.distinct())
+    joins = [line for line in final_plan(kept).splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_salt" in join for join in joins)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rosterlake.llm import repeats
 from rosterlake.llm.arrays import Ragged
@@ -14,9 +15,10 @@ from rosterlake.llm.fragments import seen_earlier
 from rosterlake.llm.queries import repeated_passages
 from rosterlake.llm.repeats import RepeatRemoval
 from rosterlake.llm.run_index import RunIndex
+from rosterlake.operators import salting
 from tests.helpers import bag
 from tests.llm.brute_force import removed_repeats
-from tests.llm.corpora import assert_passed_on, documents, edited, prose
+from tests.llm.corpora import assert_passed_on, documents, edited, prose, spreading_session, with_hot_record
 
 SECTIONED = st.lists(st.tuples(st.integers(0, 2), st.text("ab\0", max_size=30)), min_size=1, max_size=8)
 
@@ -84,3 +86,12 @@ def test_the_query_matches_brute_force(spark, sample_tables, sample_pairs):
 
     expected = Counter(digest(*outcome) for outcome in removed_repeats(sample_pairs, 50))
     assert bag(repeated_passages(spark, sample_tables)) == expected
+
+
+def test_a_record_that_fills_a_third_of_the_table_is_cut_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 10)
+    records = with_hot_record(spreading_session(spark), 900, None)
+    docs = records.withColumn("text", F.concat("text", F.lit(f": {prose(1, 12)}")))
+    rows = RepeatRemoval().apply(docs).select("*", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 900 and {row.doc_id for row in rows if not row.n_removed} == {1}
+    assert max(Counter(row.task for row in rows if row.doc_id is None).values()) < 150

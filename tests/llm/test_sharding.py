@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.queries import shard_assignment
 from rosterlake.llm.sharding import ShardLayout
 from tests.helpers import bag
-from tests.llm.corpora import assert_passed_on, documents, with_hot_record, without_coalescing
+from tests.llm.corpora import assert_passed_on, documents, spreading_session, with_hot_record
 
 
 def assert_gapless(places):
@@ -30,7 +30,7 @@ def test_odd_rows_are_sized_and_numbered_without_gaps(other_spark, tmp_path, pai
 
 @pytest.mark.parametrize("doc_id", [7, None])
 def test_a_record_that_fills_a_third_of_the_table_is_numbered_by_many_tasks(spark, tmp_path, doc_id):
-    session = without_coalescing(spark)
+    session = spreading_session(spark)
     layout, docs = ShardLayout(session, str(tmp_path), n_slots=256), with_hot_record(session, 9_000, doc_id)
     layout.rebalance(docs, 2)
     numbered = layout.number(docs)

@@ -15,7 +15,7 @@ from rosterlake.llm.token_files import TokenFiles
 from rosterlake.llm.vocabularies import tokenizer_file
 from tests.helpers import bag
 from tests.llm.brute_force import library_encoder, rank
-from tests.llm.corpora import documents, prose, with_hot_record, without_coalescing
+from tests.llm.corpora import documents, prose, spreading_session, with_hot_record
 
 
 @settings(deadline=None)
@@ -49,7 +49,7 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, pairs):
 
 @pytest.mark.parametrize("doc_id", [7, None])
 def test_a_record_that_fills_a_third_of_the_table_is_stored_by_many_tasks(spark, tmp_path, doc_id):
-    session, whole = without_coalescing(spark), library_encoder(BYTE_TOKENIZER)
+    session, whole = spreading_session(spark), library_encoder(BYTE_TOKENIZER)
     files, docs = TokenFiles(session, str(tmp_path)), with_hot_record(session, 9_000, doc_id)
     n_tokens = files.write(docs, tokenizer_file(BYTE_TOKENIZER), 2)
     rows = sorted(files.read().collect(), key=lambda row: row.start)
@@ -60,7 +60,7 @@ def test_a_record_that_fills_a_third_of_the_table_is_stored_by_many_tasks(spark,
 
 def test_blocks_are_read_on_their_own_and_damage_is_found(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TEXT_BYTES", 2_000)
-    session = without_coalescing(spark)
+    session = spreading_session(spark)
     files, docs = TokenFiles(session, str(tmp_path)), documents(session, [(n, prose(n, 100)) for n in range(100)])
     with pytest.raises(FileNotFoundError):
         files.read()
