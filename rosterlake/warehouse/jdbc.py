@@ -3,9 +3,12 @@
 Spark commits each partition of a JDBC write separately, so writing straight into the table could
 leave it half loaded. The executors therefore fill a staging table in parallel, and one transaction
 inside the database then moves its rows into place.
+
+A new table gets an index on its first integer column, so that each reader scans only its own range.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -44,6 +47,7 @@ class JdbcTable(WarehouseTable):
         self._spark, self._url, self._connections = spark, url, connections
         self._properties = dict(properties or {})
         self._is_derby = url.startswith("jdbc:derby:")
+        self._integers = [field.name for field in definition.schema if isinstance(field.dataType, IntegralType)]
 
     def ensure(self) -> None:
         with self._connect() as database:
@@ -56,7 +60,8 @@ class JdbcTable(WarehouseTable):
                 f"{database.quote(field.name)} {self._sql_type(field)}"
                 for field in self.definition.schema
             )
-            database.run(f"CREATE TABLE {self.definition.name} ({columns})")
+            indexes = (_create_index(self.definition.name, database.quote(key)) for key in self._integers[:1])
+            database.run(f"CREATE TABLE {self.definition.name} ({columns})", *indexes)
 
     def read(self) -> DataFrame:
         rows = self._spark.read.jdbc(
@@ -88,7 +93,7 @@ class JdbcTable(WarehouseTable):
             n_rows = self._stage(project(rows, self.definition.schema), staging)
             with self._connect() as database:
                 if index_on:
-                    database.run(f"CREATE INDEX key_{uuid.uuid4().hex} ON {staging} ({index_on})")
+                    database.run(_create_index(staging, index_on))
                 columns = ", ".join(map(database.quote, names))
                 values = ", ".join(self._staged_value(database, name) for name in names)
                 insert = f"INSERT INTO {self.definition.name} ({columns}) SELECT {values} FROM {staging}"
@@ -124,21 +129,40 @@ class JdbcTable(WarehouseTable):
         raise RuntimeError(f"staged {n_staged} rows instead of {n_rows} for {self.definition.name}")
 
     def _slices(self) -> list[str]:
-        """Conditions that each row meets exactly one of.
+        """Conditions, at most one per connection, that each row meets exactly one of.
 
-        They take remainders of all integer columns together, because ranges of one column are
-        uneven as soon as it has outliers or a frequent value.
+        They are ranges between quantiles of the indexed column, which outliers do not make uneven. A value
+        that fills more than a range, null included, is divided by remainders of all integer columns.
         """
-        n = self._connections
-        with self._connect() as database:
-            remainders = [
-                f"COALESCE(ABS(MOD({database.quote(field.name)}, 1009)), 0)"
-                for field in self.definition.schema
-                if isinstance(field.dataType, IntegralType)
-            ]
-        if not remainders:
+        if not self._integers or self._connections == 1:
             return ["1 = 1"]
-        return [f"MOD({' + '.join(remainders)}, {n}) = {index}" for index in range(n)]
+        with self._connect() as database:
+            columns = list(map(database.quote, self._integers))
+            key = columns[0]
+            n_rows, n_keys = database.numbers(f"SELECT COUNT(*), COUNT({key}) FROM {self.definition.name}")
+            step = n_rows // (self._connections - 1) + 1
+            cuts = Counter(database.numbers(self._every_nth(key, step)))
+        mixed = " + ".join(f"COALESCE(ABS(MOD({column}, 1009)), 0)" for column in columns)
+
+        def shares(count: int) -> list[str]:
+            return [f"MOD({mixed}, {count}) = {number}" for number in range(count)]
+
+        slices = [f"{key} IS NULL AND {share}" for share in shares((n_rows - n_keys) // step + 1)]
+        start = f"{key} IS NOT NULL"
+        for value, n_cuts in sorted(cuts.items()):
+            # The last share of a value's rows goes with the range that follows it.
+            *earlier, last = shares(n_cuts)
+            slices += [f"{start} AND {key} < {value}", *(f"{key} = {value} AND {share}" for share in earlier)]
+            start = f"{key} >= {value} AND ({key} > {value} OR {last})"
+        return [*slices, start]
+
+    def _every_nth(self, key: str, step: int) -> str:
+        """A query for every `step`-th value of a column in ascending order."""
+        keys = f"SELECT {key} FROM {self.definition.name} WHERE {key} IS NOT NULL"
+        # Derby cannot order a window, but unlike other databases it keeps the order of a subquery.
+        window, source = ("", f"{keys} ORDER BY {key}") if self._is_derby else (f"ORDER BY {key}", keys)
+        numbered = f"SELECT {key}, ROW_NUMBER() OVER ({window}) AS place FROM ({source}) all_keys"
+        return f"SELECT {key} FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0"
 
     def _sql_type(self, field: StructField) -> str:
         if not isinstance(field.dataType, StringType):
@@ -167,6 +191,10 @@ class JdbcTable(WarehouseTable):
             connection.close()
 
 
+def _create_index(table: str, column: str) -> str:
+    return f"CREATE INDEX key_{uuid.uuid4().hex} ON {table} ({column})"
+
+
 class _Database:
     """Statements that Spark's JDBC source has no call for. No table rows pass through here."""
 
@@ -186,10 +214,11 @@ class _Database:
         return True
 
     def numbers(self, query: str) -> list[int]:
-        """The one row of a query, with 0 for null."""
-        result = self._statement.executeQuery(query)
-        result.next()
-        return [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
+        """The few numbers that a query gives, row after row, with 0 for null."""
+        result, found = self._statement.executeQuery(query), []
+        while result.next():
+            found += [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
+        return found
 
     def run(self, *statements: str) -> None:
         """Run the statements as one transaction."""

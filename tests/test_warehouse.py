@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rosterlake.jobs.load import (
@@ -180,6 +180,26 @@ def test_rows_that_a_repeated_task_staged_twice_are_loaded_once(spark, monkeypat
     assert not repeats and held(target) == Counter(OLD_ROWS)
 
 
+@pytest.mark.parametrize("hot_id", [500, None])
+def test_a_read_is_cut_into_even_ranges_despite_outliers_and_a_hot_id(spark, monkeypatch, hot_id):
+    read, conditions = DataFrameReader.jdbc, []
+
+    def noting_conditions(reader, url, name, predicates, properties):
+        conditions.extend(predicates)
+        return read(reader, url, name, predicates=predicates, properties=properties)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", noting_conditions)
+    rows = [(n * 7 % 2_400 if n % 3 else hot_id, n // 3) for n in range(2_400)] + [(-(2**63), 1), (2**63 - 1, None)]
+    target = new_database_table(spark)
+    target.ensure()
+    target.append(frame(spark, "emp_id long, salary long", rows))
+    found = target.read().select("emp_id", "salary", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    per_task = Counter(row[2] for row in found)
+    assert len(per_task) <= 8 and max(per_task.values()) <= len(rows) / 4
+    assert all(condition.startswith('"emp_id" ') for condition in conditions)
+
+
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="plain database.table"):
         connect(spark, "jdbc:derby:memory:unused", "staff.employees; DROP TABLE x")
