@@ -80,8 +80,8 @@ class RepeatRemoval:
         n_fragments = F.sum(F.size("shared") + self._windows_per_anchor * F.size("hot"))
         originals = stage(numbered, "distinct-texts", n_fragments=n_fragments)
 
-        parallelism = texts.sparkSession.sparkContext.defaultParallelism
-        n_shards = max((originals.metrics["n_fragments"] or 0) // SHARD_FRAGMENTS, parallelism)
+        n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shards = max((originals.metrics["n_fragments"] or 0) // SHARD_FRAGMENTS, n_tasks)
         # Sorted, so that a task that is run again sends the same parcels.
         sources = texts.dropDuplicates(["identity"]).join(originals.read(), "identity").sortWithinPartitions("identity")
         dealt = sources.select("text", _rank().alias("id"), "serial", "shared", "hot").mapInArrow(
