@@ -2,14 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
+from math import prod
+from string import ascii_uppercase
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from rosterlake.matching.name_forms import hash_forms
 from rosterlake.matching.people import resolve_people
+from rosterlake.operators.blocking import BLOCK, gather_blocks, shared_in_block
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.edit_distance import SHORT_TEXT, nearest_within
 from rosterlake.queries.matching import match_people_fuzzy, suggest_department_names
+from rosterlake.storage import scratch
 from tests.helpers import bag, final_plan, frame, read_records, table
 
 
@@ -148,3 +155,98 @@ def test_every_record_gets_one_person_and_nameless_ones_stay_apart(spark, awkwar
     assert len(identified) == len(dict(identified))
     nameless = [row for row in rows if not row.emp_id and row.name in (None, "", " ", "null", "Unknown")]
     assert nameless and all(row.person_key == f"record:{row.row_seq}" for row in nameless)
+
+
+def spelled_forms(name):
+    """The set of all words, and every other form as text."""
+    words = name.split()
+    typos = {word[:n] + word[n + 1 :] for word in words if 5 <= len(word) <= 32 for n in range(len(word))}
+    ends = {end for word in words if len(word) > 32 for end in (word[:16], word[-16:])}
+    return {frozenset(words), "".join(words), *words, *typos, *ends}
+
+
+def test_names_share_as_many_hashes_as_they_share_forms():
+    draw = random.Random(3)
+    stem = "AB" * 8
+    words = ["".join(draw.choices("A𠮷", k=draw.randint(1, 7))) for _ in range(60)]
+    words += [stem, stem * 2, stem * 2 + "C", "C" + stem * 2, stem + "C"]
+    names = [" ".join(draw.choices(words, k=draw.randint(1, 3))) for _ in range(300)] + words
+    forms = zip(map(set, hash_forms(pa.array(names)).to_pylist()), map(spelled_forms, names))
+    assert all(len(a[0] & b[0]) == len(a[1] & b[1]) for a, b in product(forms, repeat=2))
+
+
+@pytest.mark.parametrize("max_false_links", [0.001, 0.3])
+def test_people_are_those_that_comparing_every_pair_gives(spark, max_false_links):
+    draw, traits = random.Random(4), ("joining_date", "department", "salary")
+    words = ["".join(draw.choices("ABC", k=draw.randint(3, 6))) for _ in range(150)]
+
+    def skewed(values):
+        return draw.choices(values, [1 / n**1.5 for n in range(1, len(values) + 1)])[0]
+
+    feed = [
+        {
+            "emp_id": draw.randint(1, 3000),
+            "name": " ".join(draw.choice([skewed, draw.choice])(words) for _ in range(draw.randint(1, 2))),
+            "joining_date": skewed([f"2020-01-{day:02d}" if day != 3 else None for day in range(1, 29)]),
+            "department": skewed(["YARD", "LAB", None, *ascii_uppercase]),
+            "salary": skewed([10, 20, None, *range(30, 90)]),
+        }
+        for _ in range(500)
+    ]
+    firsts = {row["emp_id"]: row for row in reversed(feed)}
+    forms, n = {row["name"]: spelled_forms(row["name"]) for row in feed}, len(firsts)
+    held = Counter(value for row in firsts.values() for value in (*forms[row["name"]], *row.items()))
+    person = {emp_id: {emp_id} for emp_id in firsts}
+    for a, b in combinations(feed, 2):
+        shares = [max(held[trait, a[trait]], 1) / n for trait in traits if a[trait] and a[trait] == b[trait]]
+        for form in forms[a["name"]] & forms[b["name"]] if shares else ():
+            is_rare = prod(shares, start=max(held[form], 1) / n) * n <= max_false_links
+            if is_rare or (isinstance(form, frozenset) and len(shares) == 3):
+                joined = person[a["emp_id"]] | person[b["emp_id"]]
+                person |= dict.fromkeys(joined, joined)
+
+    people = resolve_people(table(spark, "employees", feed), max_false_links)
+    expected = Counter((row["emp_id"], min(person[row["emp_id"]])) for row in feed)
+    assert any(emp_id != resolved for emp_id, resolved in expected)
+    assert bag(people, "emp_id", "resolved_emp_id") == expected
+
+
+def test_forms_that_link_nobody_are_not_stored(spark, tmp_path, monkeypatch):
+    draw = random.Random(5)
+    names = [" ".join("".join(draw.choices(ascii_uppercase, k=20)) for _ in range(2)) for _ in range(4000)]
+    feed = [
+        {"emp_id": n, "name": name, "department": f"Unit {n // 2}", "salary": 1000 + n}
+        for n, name in enumerate(names, start=1)
+    ]
+    twin = {**feed[0], "emp_id": None, "name": names[0][1:-1]}
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    people = resolve_people(table(spark, "employees", [*feed, twin]))
+    assert bag(people.where("NOT emp_id <=> resolved_emp_id"), "emp_id", "resolved_emp_id") == {(None, 1): 1}
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 4 * sum(map(len, names))
+
+
+@pytest.mark.parametrize("min_crowd, max_values", [(1000, 1000), (1000, 90), (100, 1000)])
+def test_no_shared_value_is_lost_across_batches_or_in_a_large_block(spark, min_crowd, max_values):
+    session, draw = spark.newSession(), random.Random(8)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hashes = [draw.getrandbits(63) for _ in range(200)]
+    blocks = [0] * 200 + [block for block in range(1, 60) for _ in range(block % 30)]
+    rows = [(n, block, draw.randrange(4), draw.choices(hashes, k=3)) for n, block in enumerate(blocks)]
+    owners = defaultdict(set)
+    for _, block, owner, values in rows:
+        for value in values:
+            owners[block, value].add(owner)
+
+    stored = frame(session, "n long, block long, owner long, hashes array<long>", rows)
+    gathered = gather_blocks(stored, F.xxhash64("block"), min_crowd)
+    kept = shared_in_block(gathered, "owner", "hashes", max_values=max_values)
+    passed_whole = {0} if min_crowd < 200 or max_values < 600 else set()
+    assert bag(kept, "n", F.explode("hashes")) == Counter(
+        (n, value)
+        for n, block, _, values in rows
+        for value in values
+        if len(owners[block, value]) > 1 or block in passed_whole
+    )
+    tasks = {task for block, task in bag(gathered, BLOCK, F.spark_partition_id()) if block is None}
+    assert (len(tasks) > 1) == (min_crowd < 200)
