@@ -7,11 +7,18 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of this size, each of which is committed on its own.
 BATCH_BYTES = 64 * 1024**3
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def arriving_files(spark: SparkSession, schema: StructType, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
     """A stream reader that takes every new file once. Without `batch_bytes`, a batch is all that has come.
 
     By default Spark skips files that are dated a week before the newest, as moved or restored ones may be.
+    It also looks up each file of a batch in a task of its own, whose report to the driver is many times the
+    size of the file's entry. So unless `LISTING_TASKS_SETTING` is set, the session gets one such task per core.
     """
+    # Left in place, because a file stream reads this from the session at every batch.
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     reader = spark.readStream.schema(schema).option("maxFileAge", f"{2**63 - 1}ms")
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterlake.operators import salting
 from rosterlake.plans.feeds import current_departments
 from rosterlake.schemas import LONG, schema_of
+from rosterlake.sources.csv_files import stream_csv_typed
 from rosterlake.sources.tables import Tables
 from rosterlake.storage.lake import Lake
 from rosterlake.storage.versioned import VersionedTable
@@ -215,3 +216,21 @@ def test_a_keyed_table_folds_its_changes_now_and_then(spark, lake):
         assert Counter(changes) <= bag(keyed.read())
     assert bag(keyed.read()) == Counter([(1, 2), (2, 1), (None, 3)])
     assert keyed.versions.read().count() == 4
+
+
+@pytest.mark.parametrize("own_setting", [None, 3])
+def test_dropped_files_are_not_looked_up_in_a_task_each(spark, lake, own_setting):
+    session, context = spark.newSession(), spark.sparkContext
+    if own_setting:
+        session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", own_setting)
+    n_files, seen = 40 + context.defaultParallelism, Counter()
+    folder = write_files(lake.path("drops"), {f"{n}.csv": f"emp_id\n{n}" for n in range(n_files)})
+    records = stream_csv_typed(session, folder, schema_of(emp_id=LONG))
+    writer = records.writeStream.foreachBatch(lambda batch, _: seen.update(bag(batch)))
+    query = writer.option("checkpointLocation", lake.path("progress")).trigger(availableNow=True).start()
+    wait_for([query])
+
+    assert seen == {(n, n): 1 for n in range(n_files)}
+    tracker = context.statusTracker()
+    (listing,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(query.runId))).stageIds
+    assert tracker.getStageInfo(listing).numTasks == (own_setting or context.defaultParallelism)
