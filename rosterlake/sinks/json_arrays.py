@@ -8,6 +8,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,7 @@ def write_json_arrays(
     """
     if order_by is not None:
         rows = rows.repartitionByRange(order_by).sortWithinPartitions(order_by).drop(order_by)
-    record = F.to_json(F.struct("*"), _JSON_OPTIONS)
-    listed = F.concat(F.lit("," + _NEW_LINE), F.replace(record, F.lit("\n"), F.lit(_NEW_LINE)))
+    listed = F.concat(F.lit(",\n"), F.to_json(F.struct("*"), _JSON_OPTIONS))
     folder = next_publication(rows.sparkSession, uri)
     written = rows.select(listed).mapInArrow(partial(_write_files, folder.uri, records_per_file), "task long, n long")
 
@@ -55,10 +55,10 @@ def _write_files(folder: str, records_per_file: int, batches: Iterator[pa.Record
     (files, base), task, n_records = locate(folder, {}), TaskContext.get().partitionId(), 0
 
     def stretches() -> Iterator[tuple[int, pa.Buffer]]:
-        """The bytes of consecutive records, uncopied, with the number of the file that they belong to."""
+        """The bytes of consecutive records, indented, with the number of the file that they belong to."""
         nonlocal n_records
         for batch in batches:
-            records = batch.column(0).cast(pa.large_string())
+            records = pc.replace_substring(batch.column(0).cast(pa.large_string()), "\n", _NEW_LINE)
             _, offsets, data = records.buffers()
             bounds = np.frombuffer(offsets, np.int64)[records.offset :][: len(records) + 1]
             while n_taken := min(len(bounds) - 1, records_per_file - n_records % records_per_file):

@@ -27,6 +27,7 @@ from rosterlake.sources.origin import (
     scan_whole_files,
     scanned_file_key,
 )
+from rosterlake.sources.regular_arrays import read_regular_arrays
 from rosterlake.storage.objects import is_scanned, list_objects
 from rosterlake.storage.publications import FINISHED, NotPublishedError, current_publication
 
@@ -76,15 +77,24 @@ class PublishedArrays:
         return records.select((F.col("before") + F.col("index") + 1).alias("position"), *_fields(schema))
 
     def checked_for_keys(self, schema: StructType) -> DataFrame:
-        """The `records`, with `lacks_key` true where a column's key is absent rather than null."""
-        objects = self.records(schema_of(**dict.fromkeys(schema.names, VariantType())))
+        """The `records`, with `lacks_key` true where a column's key is absent rather than null.
+
+        Only variants tell those apart, and they are slow to build. So they are used just for the files whose
+        text does not already show that every object has every key.
+        """
+        variants = schema_of(**dict.fromkeys(schema.names, VariantType()))
+        rows = parse_arrays(read_regular_arrays(self._files, schema), variants, "regular")
+        regular, loose = F.col("regular"), F.col("loose")
+        itself = F.when(regular.isNotNull(), F.array(F.lit(None)))
+        objects = rows.select("regular", F.explode(F.coalesce(itself, "records", _refusal())).alias("loose"))
 
         def value(field: StructField) -> Column:
-            variant = F.col(field.name)
+            variant = loose[field.name]
             failure = F.when(variant.isNotNull() & ~F.is_variant_null(variant), F.raise_error(f"mistyped {field.name}"))
-            return F.coalesce(_typed(variant, field), failure).alias(field.name)
+            return F.coalesce(regular[field.name], _typed(variant, field), failure).alias(field.name)
 
-        return objects.select(*map(value, schema), reduce(or_, map(F.isnull, schema.names)).alias("lacks_key"))
+        lacks_key = regular.isNull() & reduce(or_, (loose[name].isNull() for name in schema.names))
+        return objects.select(*map(value, schema), lacks_key.alias("lacks_key"))
 
 
 def scan_json_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,19 +125,19 @@ def scan_json_strict(spark: SparkSession, folder: str, schema: StructType) -> Da
     return _strict_records(scan_json_files(spark, folder), schema).select(*_fields(schema))
 
 
-def parse_arrays(files: DataFrame, element: MapType | StructType = ANY_OBJECT) -> DataFrame:
-    """The file key and array of `records` of whole `files`; the array is null for a broken file."""
+def parse_arrays(files: DataFrame, element: MapType | StructType = ANY_OBJECT, *kept: str) -> DataFrame:
+    """The file key, `kept` columns and array of `records` of whole `files`; the array is null for a broken file."""
     # Spark stops after the first JSON value. So the content is put in a list before an end mark, which is
     # the list's second item only if nothing is missing from the content's value and nothing follows it.
     envelope = F.concat(F.lit(f'{{"{_SECRET_KEY}":['), "content", F.lit(f',[{{"{_SECRET_KEY}":""}}]]}}'))
     element = schema_of(element, **{_SECRET_KEY: TEXT}) if isinstance(element, StructType) else element
     layout = schema_of(**{_SECRET_KEY: ArrayType(ArrayType(element))}, fault=TEXT)
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
-    parsed = files.select(*FILE_KEY, F.inline(F.array(F.from_json(envelope, layout, options))))
+    parsed = files.select(*FILE_KEY, *kept, F.inline(F.array(F.from_json(envelope, layout, options))))
     records, end_mark = F.get(_SECRET_KEY, 0), F.get(F.get(_SECRET_KEY, 1), 0)[_SECRET_KEY]
     whole = end_mark.isNotNull() & F.col("fault").isNull()
     only_objects = F.forall(records, lambda record: record.isNotNull())
-    return parsed.select(*FILE_KEY, F.when(whole & only_objects, records).alias("records"))
+    return parsed.select(*FILE_KEY, *kept, F.when(whole & only_objects, records).alias("records"))
 
 
 def json_records(files: DataFrame, keep_broken: bool = False) -> DataFrame:
@@ -170,8 +180,11 @@ def _fields(schema: StructType) -> list[Column]:
     return [F.col("record")[name].alias(name) for name in schema.names]
 
 
-def _strict_records(files: DataFrame, schema: StructType, *per_file: Column) -> DataFrame:
+def _refusal() -> Column:
     name = F.coalesce("file_path", F.col("file_id").cast("string"))
-    failure = F.raise_error(F.concat(F.lit("not a JSON array of the expected records: "), name))
-    arrays = parse_arrays(files, schema).select(F.coalesce("records", failure).alias("records"), *per_file)
+    return F.raise_error(F.concat(F.lit("not a JSON array of the expected records: "), name))
+
+
+def _strict_records(files: DataFrame, schema: StructType, *per_file: Column) -> DataFrame:
+    arrays = parse_arrays(files, schema).select(F.coalesce("records", _refusal()).alias("records"), *per_file)
     return arrays.select("*", F.posexplode("records").alias("index", "record")).drop("records")
